@@ -16,9 +16,7 @@ from weirwatch.plans.heart_inputs import is_usable
 from weirwatch.runtime import new_folder, stage
 from weirwatch.sources.csv_files import delivered_chunks
 from weirwatch.sources.snapshots import SnapshotTable
-from weirwatch.sources.tables import FLOW_FILE_LABEL, FLOW_MEASURES, HEART_COLUMNS, read_table
-
-FLOW_FILE_COLUMNS = (*FLOW_MEASURES, FLOW_FILE_LABEL)
+from weirwatch.sources.tables import FLOW_FILE_COLUMNS, FLOW_MEASURES, HEART_COLUMNS, read_table
 
 
 class Load(NamedTuple):

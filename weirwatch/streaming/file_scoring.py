@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from weirwatch.functions import clock
 from weirwatch.models.network import Model
 from weirwatch.operators import deliveries, inference
-from weirwatch.plans.file_loads import FLOW_FILE_COLUMNS, flow_records
+from weirwatch.plans.file_loads import flow_records
 from weirwatch.plans.flow_anomalies import DETECTOR
 from weirwatch.runtime import kept, new_folder
 from weirwatch.sources.csv_files import delivered_chunks
 from weirwatch.sources.model_store import load_model
 from weirwatch.sources.snapshots import SnapshotTable
-from weirwatch.sources.tables import FLOW_MEASURES, stream_table
+from weirwatch.sources.tables import FLOW_FILE_COLUMNS, FLOW_MEASURES, stream_table
 from weirwatch.streaming import queries
 from weirwatch.streaming.flow_monitoring import ALERT_THRESHOLD
 
