@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from functools import cached_property
 from typing import Any
@@ -59,6 +60,7 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._root = Folder(spark, self.path)
         self._entries = Folder(spark, f"{self.path}/_commits")
 
     @cached_property
@@ -76,6 +78,11 @@ class CommitLog:
         """An unused folder for the next version, relative to ``path``."""
         return f"v{self.version + 1}-{uuid.uuid4().hex}"
 
+    def data_folders(self) -> list[str]:
+        """The data folders of all versions up to the current one, which leaves out any that is being filled."""
+        matches = (re.fullmatch(r"v(\d+)-[0-9a-f]{32}", name) for name in self._root.names())
+        return [match[0] for match in matches if match and int(match[1]) <= self.version]
+
     def commit(self, entry: dict[str, Any]) -> None:
         self._entries.create(f"{self.version + 1:012d}.json", json.dumps(entry).encode())
         self.version, self.current = self.version + 1, entry

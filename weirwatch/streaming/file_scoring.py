@@ -20,7 +20,7 @@ from weirwatch.streaming import queries
 from weirwatch.streaming.flow_monitoring import ALERT_THRESHOLD
 
 # A day that this many batches have added to is rewritten in one piece.
-_COMPACT_AFTER = 16
+COMPACT_AFTER = 16
 _VERDICTS = (
     "file_id bigint, sensor_id bigint, file_name string, received_at timestamp, "
     "accepted boolean, n_records bigint, n_flagged bigint, max_error double"
@@ -64,7 +64,7 @@ def start_file_scoring(
         with kept(delivered_chunks(batch)) as chunks:
             known_days = table.parts_of(chunks) & table.parts.keys()
             new = deliveries.unseen(chunks, table.read(known_days), "records_before") if known_days else chunks
-            scattered = {day for day in known_days if len(table.parts[day]) >= _COMPACT_AFTER}
+            scattered = {day for day in known_days if len(table.parts[day]) >= COMPACT_AFTER}
             table.write(table.read(scattered).unionByName(file_verdicts(new, model, threshold)), scattered, batch_id)
 
     return queries.for_each_batch(files, judge, output_dir, every)
