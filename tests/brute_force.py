@@ -28,6 +28,10 @@ def scale(x: np.ndarray, lo: np.ndarray | None = None, hi: np.ndarray | None = N
     return np.column_stack([(v - a) / (b - a) if a != b else np.full(len(v), 0.5) for v, a, b in zip(x.T, lo, hi)])
 
 
+def is_held_out(ids: np.ndarray) -> np.ndarray:
+    return np.array([int(hashlib.md5(f"42:{key}".encode()).hexdigest()[:8], 16) % 5 == 0 for key in ids])
+
+
 class Flows(NamedTuple):
     ids: np.ndarray
     sensors: np.ndarray
@@ -40,7 +44,7 @@ class Flows(NamedTuple):
 
     @property
     def held_out(self) -> np.ndarray:
-        return np.array([int(hashlib.md5(f"42:{key}".encode()).hexdigest()[:8], 16) % 5 == 0 for key in self.ids])
+        return is_held_out(self.ids)
 
 
 def flows(data_dir: str) -> Flows:
@@ -58,9 +62,11 @@ def exams(data_dir: str) -> tuple[np.ndarray, np.ndarray]:
     return table["clinic_id"].fill_null(-1).to_numpy(), values
 
 
-def usable_exams(data_dir: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def usable_exams(data_dir: str, held_out: bool | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     clinics, values = exams(data_dir)
     usable = np.isfinite(values).all(axis=1) & np.isin(values[:, -1], (0, 1))
+    if held_out is not None:
+        usable &= is_held_out(pq.read_table(f"{data_dir}/heart_exams.parquet")["exam_id"].to_numpy()) == held_out
     return clinics[usable], values[usable, :-1], values[usable, -1]
 
 

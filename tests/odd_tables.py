@@ -19,7 +19,7 @@ TINY_SIZES = (512, 8, 32, 4, 32, 8, 512, 64)
 BAD_CELLS = (None, "", " \t", "n/a", "?", "1,5", "0x10", "12 ms", "NaN", " nan ", "overrun; " * 400)
 ODD_NUMBERS = (" 1 ", "\t1\t", "+1", "1.", ".5", "1e0", "-0")
 HUGE_CELLS = ("Infinity", "-inf", "+INF", "1e400", "2e10", "-3.5E10")
-ODD_LABELS = (None, "", " ", "NaN", "benign", "BENIGN\t", "BENIGN ", "B-E-N-I-G-N", "SONDEO_RÁPIDO", "OTHER")
+ODD_LABELS = (None, "", " ", "NaN", "benign", "BENIGN\t", "BENIGN\u00a0", "B-E-N-I-G-N", "SONDEO_RÁPIDO", "OTHER")
 
 
 def build(models_dir: str) -> dict[str, pa.Table]:
@@ -61,7 +61,7 @@ def flow_cells(rng: np.random.Generator, attack: bool) -> list[str]:
 def flow_rows(rng: np.random.Generator) -> list[dict]:
     rows = []
     for number in range(900):
-        attack = number % 4 == 0
+        attack, mislabelled = number % 4 == 0, number % 11 == 0
         started = START + timedelta(minutes=5 * int(rng.integers(0, 700)))
         row = {
             "flow_id": 3 * number - 20,
@@ -69,7 +69,7 @@ def flow_rows(rng: np.random.Generator) -> list[dict]:
             "started_at": None if number % 17 == 0 else started,
             "received_at": started + timedelta(seconds=3, days=2 * (number % 29 == 0)),
             **dict(zip(FLOW_MEASURES, flow_cells(rng, attack))),
-            "label": rng.choice(["PORT_SWEEP", " SYN_FLOOD"]) if attack != (number % 11 == 0) else " BENIGN "[number % 2 :],
+            "label": rng.choice(["PORT_SWEEP", " SYN_FLOOD"]) if attack != mislabelled else " BENIGN "[number % 2 :],
         }
         rows.append(row)
     for number, cell in enumerate(BAD_CELLS + ODD_NUMBERS):
@@ -115,13 +115,13 @@ def file_rows(sender: str, columns: tuple[str, ...], record) -> list[dict]:
         return [",".join(record()) for _ in range(count)]
 
     header = ",".join(columns)
-    dirty = [",".join([cell or "", *record()[1:]]) for cell in ("", " 7 ", "n/a", "NaN", '"1,5"', '"3"', "-inf", "63.0")]
-    dirty += [",".join([str(2**63 - extra), *record()[1:]]) for extra in (0, 1)]
+    first_cells = ("", " 7 ", "n/a", "NaN", '"1,5"', '"3"', "-inf", "63.0", str(2**63), str(2**63 - 1))
+    dirty = [",".join([cell, *record()[1:]]) for cell in first_cells]
     ragged = ["1,2,3", ",", lines(1)[0] + ",", lines(1)[0] + ',9,"said ""again"", twice"', "\t", header]
     contents = [
         "\n".join([header, *lines(5)]) + "\n",
-        "﻿" + "\r\n".join([" , ".join(columns) + "\t", *lines(2), "", "   ", *lines(1)]),
-        "﻿\n  \n" + "\n".join([header, *dirty, *ragged]),
+        "\ufeff" + "\r\n".join([" , ".join(columns) + "\t", *lines(2), "", "   ", *lines(1)]),
+        "\ufeff\n  \n" + "\n".join([header, *dirty, *ragged]),
         "\n".join([",".join(reversed(columns)), ",".join(reversed(record()))]),
         "\n".join([f'unit.no,"drops/s, net",{header}', *(f"4,0.5,{line}" for line in lines(2))]),
         "\n".join([f"{header}, {columns[0]}", *lines(1)]),
@@ -158,8 +158,8 @@ def image_rows(rng: np.random.Generator) -> list[dict]:
 
     twin = stroke()
     broken = [None, [], stroke()[1:], [[0] * 27, [0] * 29, *stroke()[2:]], [None, *stroke()[1:]]]
-    pixels = [*broken, with_pixel(None), with_pixel(256), with_pixel(-1), [[0] * 28] * 28, twin, stroke(), stroke(), twin]
-    pixels += [stroke() for _ in range(30)]
+    pixels = [*broken, with_pixel(None), with_pixel(256), with_pixel(-1), [[0] * 28] * 28]
+    pixels += [twin, stroke(), stroke(), twin, *(stroke() for _ in range(30))]
     splits = ("test", "train", "train")
     rows = [{"image_id": n, "split": splits[n % 3], "pixels": grid} for n, grid in enumerate(pixels)]
     return rows + [{"image_id": 1000, "split": "Test", "pixels": stroke()}]

@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
@@ -49,10 +49,17 @@ def test_raw_reading_pads_short_records_and_drops_surplus_cells(spark, tmp_path)
 def test_raw_reading_refuses_files_whose_headers_differ(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a,b\n1,2\n")
     (tmp_path / "b.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(PySparkException, match="FAILED_READ_FILE"):
+    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
         csv_files.read_csv_raw(spark, str(tmp_path)).collect()
 
 
+def test_a_job_refuses_a_folder_with_a_file_that_lacks_a_column(spark, tmp_path):
+    for name, content in {"a": "x,y\n1,2\n", "b": "x, y\n3,4\n", "c": "x\n5\n", "empty": ""}.items():
+        (tmp_path / f"{name}.csv").write_text(content)
+    with pytest.raises(ValueError, match="c.csv': 'missing_name'"):
+        read_flow_csv(spark, str(tmp_path))
+
+
 def test_typed_reading_infers_or_takes_a_schema(spark, tmp_path):
     path = write_csv(tmp_path / "a.csv", "abc", [(1, 1.5, "x"), (2, 2, "3")])
     assert csv_files.read_csv_typed(spark, path).dtypes == [("a", "int"), ("b", "double"), ("c", "string")]
@@ -66,7 +73,8 @@ def test_a_folder_of_flow_files_reads_like_the_table_of_them(spark, odd_dir, tmp
     session.conf.set("spark.sql.files.maxPartitionNum", "16")
     folder = as_folder(odd_dir, "flow_files", "sensor_id", tmp_path)
     chunks = with_original_ids(csv_files.folder_chunks(session, folder, "sensor_id"))
-    assert_same_rows(deliveries.check_files(chunks, FLOW_FILE_COLUMNS), run_sql(odd_dir, file_loads_sql.FLOW_FILES_CHECK))
+    checked = deliveries.check_files(chunks, FLOW_FILE_COLUMNS)
+    assert_same_rows(checked, run_sql(odd_dir, file_loads_sql.FLOW_FILES_CHECK))
     load = file_loads.ingest_flow_files(chunks, str(tmp_path / "out"))
     assert_same_rows(load.records, run_sql(odd_dir, file_loads_sql.FLOW_FILES_INGEST))
 
@@ -112,7 +120,7 @@ def test_heart_commands_run_on_a_csv_file_without_ids(spark, odd_dir, tmp_path):
     assert metrics("evaluate-saved", "--model", odd_dir, "--model-name", "heart_ae") == pytest.approx(expected)
 
     trained = metrics("federate-clinics", "--output", tmp_path / "federated", "--rounds", 2)
-    assert trained["n_clients"] == 1
+    assert trained["n_clients"] == 10
     assert metrics("evaluate-saved", "--model", tmp_path / "federated/model")["mse"] == pytest.approx(trained["mse"])
 
 
@@ -122,8 +130,9 @@ def test_flow_jobs_follow_the_width_of_a_csv_file(spark, tmp_path):
     rows = [[*values, " BENIGN" if values[1] > 0 else "PORT_SWEEP"] for values in x]
     rows[0][0], rows[1][0], rows[2][0] = "Infinity", "NaN", ""
     (tmp_path / "flows").mkdir()
-    for number in range(2):
-        write_csv(tmp_path / "flows" / f"site_{number}.csv", header, rows[number::2])
+    write_csv(tmp_path / "flows" / "first.csv", header, rows[:150])
+    reordered = [["x", *reversed(row)] for row in rows[150:]]
+    write_csv(tmp_path / "flows" / "second.csv", ["note", *(name.strip() for name in reversed(header))], reordered)
     folder, output = str(tmp_path / "flows"), str(tmp_path / "out")
 
     assert dict(cli.run(lambda: spark, ["classify-flows", folder, "--output", output]).collect())["accuracy"] == 1

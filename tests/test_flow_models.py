@@ -10,7 +10,8 @@ from tests.compare import assert_same_rows, columns
 from weirwatch.models import presets
 from weirwatch.models.network import Bounds, Model
 from weirwatch.operators import anomaly, features, inference
-from weirwatch.operators.training import Recipe
+from weirwatch.operators.shards import Examples
+from weirwatch.operators.training import Recipe, fit_autoencoder
 from weirwatch.plans import flow_classification, flow_training
 from weirwatch.plans.flow_inputs import flows_for_model, read_flows
 from weirwatch.runtime import small_table
@@ -116,7 +117,7 @@ def test_planted_outliers_get_the_highest_errors(spark):
     x[:100] = rng.random((100, 16))
     table = small_table(spark, enumerate(x), "flow_id int, features array<double>")
     model = Model.fresh("m", presets.autoencoder("deep_sigmoid", 16), Bounds.uniform(list(map(str, range(16)))))
-    model = flow_training.fit_autoencoder(table, model, Recipe(epochs=20, batch_size=64))
+    model = fit_autoencoder(Examples(table, model.bounds, key="flow_id"), model, Recipe(epochs=20, batch_size=64))
     flagged = anomaly.flag_by_percentile(inference.score_errors(table, "features", model).drop("features"))
     assert columns(flagged, "flow_id")["is_anomaly"][:100].sum() >= 98
 
@@ -172,14 +173,30 @@ def test_local_updates_equal_a_sequential_loop(spark, odd_dir):
         np.testing.assert_allclose(weights, expected.ravel(), atol=1e-12)
 
 
-def test_federated_rounds_equal_a_sequential_loop_even_across_a_crash(spark, odd_dir, tmp_path, monkeypatch):
-    x, by_sensor = _scaled_by_sensor(odd_dir)
-    trail = [brute_force.stored_tensors(odd_dir, "flow_tiny")]
+def _federate(data_dir, weighted=False):
+    groups, trail = _scaled_by_sensor(data_dir)[1].values(), [brute_force.stored_tensors(data_dir, "flow_tiny")]
+    shares = [len(own) if weighted else 1 for own in groups]
     for _ in range(5):
-        trained = [brute_force.adam(trail[-1], brute_force.in_batches(own, 256))[-1] for own in by_sensor.values()]
-        trail.append([np.mean(tensors, axis=0) for tensors in zip(*trained)])
+        trained = [brute_force.adam(trail[-1], brute_force.in_batches(own, 256))[-1] for own in groups]
+        trail.append([np.average(tensors, axis=0, weights=shares) for tensors in zip(*trained)])
+    return trail
+
+
+def test_both_weightings_equal_a_sequential_loop(spark, odd_dir):
+    _, by_sensor = _scaled_by_sensor(odd_dir)
+    start, *_, unweighted = _federate(odd_dir)
+    models = (start, unweighted, _federate(odd_dir, weighted=True)[-1])
+    rows = flow_training.flow_weighting_compared(spark, odd_dir).collect()
+    assert len(rows) == len(by_sensor)
+    for sensor, *figures in rows:
+        own = by_sensor[sensor]
+        assert figures == pytest.approx([len(own), *(brute_force.mse(tensors, own) for tensors in models)])
+
+
+def test_federated_rounds_equal_a_sequential_loop_even_across_a_crash(spark, odd_dir, tmp_path, monkeypatch):
+    (x, by_sensor), trail = _scaled_by_sensor(odd_dir), _federate(odd_dir)
     unbroken = flow_training.flow_federated_rounds(spark, odd_dir)
-    expected = [(number, len(by_sensor), len(x), pytest.approx(brute_force.mse(t, x))) for number, t in enumerate(trail)]
+    expected = [(n, len(by_sensor), len(x), pytest.approx(brute_force.mse(t, x))) for n, t in enumerate(trail)]
     assert unbroken.collect() == expected
 
     def save_or_crash(spark, model, path, progress, save=flow_training.save_model):
@@ -194,7 +211,8 @@ def test_federated_rounds_equal_a_sequential_loop_even_across_a_crash(spark, odd
     assert load_checkpoint(spark, str(tmp_path)).progress["history"][-1][0] == 2
     ignored = start.with_weights(np.zeros_like(start.weights))
     assert_same_rows(flow_training.federate_sensors(flows, ignored, str(tmp_path)), unbroken)
-    np.testing.assert_allclose(load_model(spark, str(tmp_path)).weights, np.concatenate(trail[-1], axis=None), atol=1e-10)
+    saved = load_model(spark, str(tmp_path))
+    np.testing.assert_allclose(saved.weights, np.concatenate(trail[-1], axis=None), atol=1e-10)
 
 
 def test_every_training_mode_beats_the_untrained_model(spark, odd_dir):

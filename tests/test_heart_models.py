@@ -65,19 +65,46 @@ def test_each_clinic_gets_its_best_fit(spark, request, tables):
         assert loss <= brute_force.log_loss(intercept + x @ best, y) + 1e-6
 
 
-def test_federated_logistic_equals_a_sequential_loop(spark, odd_dir):
-    clinics, x, y = brute_force.usable_exams(odd_dir)
-    design, shared = np.column_stack([np.ones(len(x)), brute_force.scale(x)]), np.zeros(14)
-    history = heart_classification.heart_federated_logistic(spark, odd_dir).collect()
-    assert [row["round_no"] for row in history] == list(range(1, 21))
-    for _, n_clients, coefficients, loss in history:
+def _federate(clinics, scaled, y):
+    """The global coefficients after each of twenty rounds."""
+    design, shared = np.column_stack([np.ones(len(y)), scaled]), np.zeros(14)
+    for _ in range(20):
         local = {clinic: shared for clinic in set(clinics)}
         for clinic in 5 * list(local):
             own, labels = design[clinics == clinic], y[clinics == clinic]
-            local[clinic] = local[clinic] - 0.5 * own.T @ (brute_force.sigmoid(own @ local[clinic]) - labels) / len(own)
+            residual = brute_force.sigmoid(own @ local[clinic]) - labels
+            local[clinic] = local[clinic] - 0.5 * own.T @ residual / len(own)
         shared = np.mean(list(local.values()), axis=0)
-        assert (n_clients, loss) == (len(local), pytest.approx(brute_force.log_loss(design @ shared, y)))
-        np.testing.assert_allclose(coefficients, shared, atol=1e-12)
+        yield shared
+
+
+def test_federated_logistic_equals_a_sequential_loop(spark, odd_dir):
+    clinics, x, y = brute_force.usable_exams(odd_dir)
+    scaled = brute_force.scale(x)
+    history = heart_classification.heart_federated_logistic(spark, odd_dir).collect()
+    assert [row["round_no"] for row in history] == list(range(1, 21))
+    for row, expected in zip(history, _federate(clinics, scaled, y)):
+        assert row["n_clients"] == len(set(clinics))
+        assert row["log_loss"] == pytest.approx(brute_force.log_loss(expected[0] + scaled @ expected[1:], y))
+        np.testing.assert_allclose(row["coefficients"], expected, atol=1e-12)
+
+
+def test_strategies_are_fitted_without_the_exams_that_they_are_rated_on(spark, odd_dir):
+    clinics, x, y = brute_force.usable_exams(odd_dir, held_out=False)
+    *_, federated = _federate(clinics, brute_force.scale(x), y)
+    test_clinics, test_x, test_y = brute_force.usable_exams(odd_dir, held_out=True)
+    rated = test_clinics == 1
+    log_odds = {"federated": federated[0] + brute_force.scale(test_x[rated], x.min(0), x.max(0)) @ federated[1:]}
+    for strategy, seen in (("pooled", slice(None)), ("own", clinics == 1)):
+        intercept, coefficients = brute_force.maximum_likelihood(x[seen], y[seen])
+        log_odds[strategy] = intercept + test_x[rated] @ coefficients
+
+    rows = heart_classification.heart_strategies_compared(spark, odd_dir).collect()
+    assert sum(row["n_rows"] for row in rows if row["strategy"] == "pooled") == len(test_y)
+    found = {row["strategy"]: (row["accuracy"], row["log_loss"]) for row in rows if row["clinic_id"] == 1}
+    for strategy, z in log_odds.items():
+        expected = ((z > 0) == test_y[rated]).mean(), brute_force.log_loss(z, test_y[rated])
+        assert found[strategy] == pytest.approx(expected, abs=1e-4)
 
 
 def test_federated_autoencoder_improves_and_replaces_the_saved_model(spark, odd_dir, small_dir, tmp_path):
@@ -128,7 +155,8 @@ def test_resumed_training_equals_full_batch_adam_even_across_a_crash(spark, odd_
     assert load_checkpoint(spark, str(tmp_path)).optimizer_state[-1] == 10
     assert_same_rows(heart_training.resume_training(exams, start, str(tmp_path)), unbroken)
     assert len(calls) == 13 + 10
-    np.testing.assert_allclose(load_model(spark, str(tmp_path)).weights, np.concatenate(trail[-1], axis=None), atol=1e-8)
+    saved = load_model(spark, str(tmp_path))
+    np.testing.assert_allclose(saved.weights, np.concatenate(trail[-1], axis=None), atol=1e-8)
 
 
 def test_screening_refuses_exams_that_do_not_fit_the_model(spark, odd_dir):

@@ -43,7 +43,8 @@ def test_running_totals_carry_across_ranges(session):
 
 
 def test_group_percentiles_equal_numpy(table, sample):
-    found = ranking.percentiles(ranking.ranked_values(table, "error", ["group"]), [0, 0.4, 0.95, 1], ["group"]).collect()
+    ranked = ranking.ranked_values(table, "error", ["group"])
+    found = ranking.percentiles(ranked, [0, 0.4, 0.95, 1], ["group"]).collect()
     assert len(found) == 16
     for row in found:
         values = sample["error"][sample["group"] == (row["group"] or -1)]

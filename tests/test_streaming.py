@@ -1,4 +1,4 @@
-"""Every stream must end up with the batch result, though rows come shuffled, in several runs, and a batch is repeated."""
+"""Every stream must reach the batch result, though rows come shuffled, over several runs, and a batch is repeated."""
 
 from collections.abc import Callable
 from pathlib import Path
@@ -126,7 +126,8 @@ def test_files_arriving_in_a_folder(spark, odd_dir, tmp_path):
 def test_online_learning_adapts_and_a_crash_changes_nothing(spark, replay, detector, tmp_path, monkeypatch):
     output = replay("flows", lambda flows, to: online_learning.start_online_autoencoder(flows, detector, to))
     scores = online_learning.score_table(spark, output).read()
-    by_batch = columns(scores.groupBy("batch_id").agg(F.avg("error"), F.avg("starting_error"), F.count("*")), "batch_id")
+    means = scores.groupBy("batch_id").agg(F.avg("error"), F.avg("starting_error"), F.count("*"))
+    by_batch = columns(means, "batch_id")
     assert by_batch["count(1)"].tolist() == [320] * 3
     assert by_batch["avg(error)"][0] == by_batch["avg(starting_error)"][0]
     assert (by_batch["avg(error)"][1:] < by_batch["avg(starting_error)"][1:]).all()

@@ -33,12 +33,12 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=1, keepdims=True)
 
 
-_ACTIVATIONS = {
-    "linear": lambda z: z,
-    "relu": lambda z: np.maximum(z, 0, out=z),
-    "sigmoid": sigmoid,
-    "softmax": _softmax,
-}
+def _relu(z: np.ndarray) -> np.ndarray:
+    # NumPy vectorises the comparison with a row of zeros, but not with a scalar.
+    return np.maximum(z, np.zeros(z.shape[1:], z.dtype), out=z)
+
+
+_ACTIVATIONS = {"linear": lambda z: z, "relu": _relu, "sigmoid": sigmoid, "softmax": _softmax}
 
 
 def _windows(x: np.ndarray, width: int, left: int) -> np.ndarray:
@@ -59,7 +59,7 @@ def _convolve(x: np.ndarray, kernel: np.ndarray) -> np.ndarray:
         return (_windows(x, width, left) @ kernel.reshape(-1, n_filters)).reshape(n_rows, n_positions, n_filters)
     total = np.zeros((n_rows, n_positions + width - 1, n_filters), x.dtype)
     for shift, tap in enumerate(kernel[::-1]):
-        total[:, shift : shift + n_positions] += (x.reshape(-1, n_channels) @ tap).reshape(n_rows, n_positions, -1)
+        total[:, shift : shift + n_positions] += x @ tap
     return total[:, width - 1 - left : width - 1 - left + n_positions]
 
 

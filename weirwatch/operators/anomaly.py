@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weirwatch.operators import ranking
 from weirwatch.operators.skew import attach
-from weirwatch.runtime import small_table, stage
+from weirwatch.runtime import few_partitions, small_table, stage
 
 
 def flag_by_threshold(
@@ -34,7 +34,8 @@ def flag_by_percentile(
 def flag_by_group_estimate(df: DataFrame, by: str, key: str, col: str = "error", q: float = 0.95) -> DataFrame:
     """Add ``threshold``, a sketch's estimate of the percentile within the row's group, and ``is_anomaly``."""
     df = stage(df)
-    thresholds = df.groupBy(by).agg(F.percentile_approx(col, q, ranking.SKETCH_ACCURACY).alias("threshold"))
+    estimate = F.percentile_approx(col, q, ranking.SKETCH_ACCURACY)
+    thresholds = few_partitions(df).groupBy(by).agg(estimate.alias("threshold"))
     return flag_by_threshold(attach(df, thresholds, [by], spread_by=key), col, F.col("threshold"))
 
 
@@ -68,7 +69,7 @@ def threshold_sweep(df: DataFrame, is_positive: Column, quantiles: Sequence[floa
 
 
 def whole_threshold_scores(df: DataFrame, label: str, col: str = "error", also: Sequence[int] = ()) -> DataFrame:
-    """``n_rows`` and ``correct`` at each whole ``threshold`` at which predictions change, at 0 and at those in ``also``.
+    """``n_rows`` and ``correct`` at each whole ``threshold`` where predictions change, at 0 and at those in ``also``.
 
     A row is predicted 1 until the threshold reaches its error, so the counts are running totals over the errors rounded
     up. A label other than 0 or 1 is wrong at every threshold.

@@ -88,6 +88,17 @@ def clean_table(
     return fill_missing(replace_infinite(cast_numeric(df, features), features), features)
 
 
+def unpivot_cells(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """One row per cell, for statistics by column: ``pos``, raw ``cell``, its ``number`` and cleaned ``value``."""
+    require_columns(df, columns)
+    row = F.expr(f"array({', '.join(map(cells.quoted, columns))})")
+    return (
+        df.select(*keep, F.posexplode(row).alias("pos", "cell"))
+        .withColumn("number", cells.as_number(F.col("cell")))
+        .withColumn("value", cells.cleaned(F.col("number")))
+    )
+
+
 def clean_features(df: DataFrame, columns: Sequence[str], output: str = "features") -> DataFrame:
     """Add the cleaned values of text columns as one vector.
 

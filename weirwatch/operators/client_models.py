@@ -21,7 +21,9 @@ from weirwatch.operators.skew import attach, deal, join_on
 GROUP_ROWS = 65_536
 
 
-def score_with_client_models(df: DataFrame, col: str, client: str, key: str, own: DataFrame, shared: Model) -> DataFrame:
+def score_with_client_models(
+    df: DataFrame, col: str, client: str, key: str, own: DataFrame, shared: Model
+) -> DataFrame:
     """Replace ``col`` by ``model_id``, ``own_error`` and ``shared_error``.
 
     ``own`` has at most one row per client, with a ``model_id`` and flat ``weights`` that stand in for those of

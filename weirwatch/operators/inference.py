@@ -104,7 +104,7 @@ def feature_errors(df: DataFrame, col: str, model: Model, output: str = "feature
 
 
 def score_sequences(df: DataFrame, col: str, model: Model) -> DataFrame:
-    """Add a classifier's ``probabilities``, and of its best class ``predicted_no``, ``predicted_name``, ``probability``."""
+    """Add all ``probabilities``, and the best class's ``predicted_no``, ``predicted_name`` and ``probability``."""
     probabilities = F.col("probabilities")
     return (
         reconstruct(df, col, model, "probabilities")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weirwatch.operators.skew import join_on
-from weirwatch.runtime import stage
+from weirwatch.runtime import few_partitions, stage
 
 SKETCH_ACCURACY = 10_000
 _RANGE, _ALL = "_range", "_all"
@@ -104,7 +104,7 @@ def error_percentile(df: DataFrame, col: str = "error", q: float = 0.95, exact:
     """
     margin = 4 / SKETCH_ACCURACY
     probes = [max(q - margin, 0.0), float(q), min(q + margin, 1.0)]
-    n, estimates = df.agg(F.count(col), F.percentile_approx(col, probes, SKETCH_ACCURACY)).first()
+    n, estimates = few_partitions(df).agg(F.count(col), F.percentile_approx(col, probes, SKETCH_ACCURACY)).first()
     if n == 0:
         return None
     lo, estimate, hi = estimates

@@ -84,16 +84,11 @@ class Examples:
 
     def in_place(self) -> Shards:
         """Shards of the rows as they lie, for sums to which order and grouping make no difference."""
-        rows = spread(self._rows()).withColumn("shard", F.monotonically_increasing_id())
-        rows = rows.withColumns(
-            {
-                "shard": F.floor(F.col("shard") / self._rows_in(4 * _BLOCK_BYTES)),
-                "client_rows": F.lit(None).cast("bigint"),
-                "n_shards": F.lit(1),
-                "copies": F.lit(1),
-            }
-        )
-        return Shards(self._pack(rows), self.bounds, self.width, self.dtype)
+        rows = self._rows()
+        n_tasks = max(rows.rdd.getNumPartitions(), self.df.sparkSession.sparkContext.defaultParallelism)
+        number = F.floor(F.monotonically_increasing_id() / self._rows_in(4 * _BLOCK_BYTES))
+        blocks = self._pack(_as_whole_clients(spread(rows)).withColumn("shard", number))
+        return Shards(blocks, self.bounds, self.width, self.dtype, n_tasks)
 
     def evenly(self, min_rows: int, max_rows: int | None = None) -> Shards:
         """Random shards of equal size: one per core, unless they would fall outside ``min_rows``..``max_rows``."""
@@ -102,8 +97,7 @@ class Examples:
         needed = math.ceil(n_rows / (max_rows or self._rows_in(SHARD_BYTES)))
         n_shards = max(min(cores, n_rows // min_rows), needed, 1)
         rows = self._rows().withColumns({"client_rows": F.lit(n_rows).cast("bigint"), "n_shards": F.lit(n_shards)})
-        blocks = self._shuffle_and_pack(deal(rows, "key", self.unique_key), n_shards)
-        return Shards(blocks, self.bounds, self.width, self.dtype, n_rows, min(n_rows, 1), n_shards)
+        return replace(self._shuffled(deal(rows, "key", self.unique_key), n_shards), n_rows=n_rows, depth=n_shards)
 
     def by_client(self, client: str, max_rows: int | None = None, ordered_batch: int | None = None) -> Shards:
         """One shard per client, null being a client too, or several for a client of more than ``max_rows``.
@@ -121,28 +115,25 @@ class Examples:
         summary = sizes.agg(F.count("*"), F.sum("client_rows"), F.max("client_rows")).first()
         n_clients, n_rows, largest = (value or 0 for value in summary)
 
-        one_shard = {"n_shards": F.lit(1), "shard": F.lit(0), "copies": F.lit(1)}
         if largest <= max_rows:
-            placed = rows.withColumns({"client_rows": F.lit(None).cast("bigint"), **one_shard})
+            rows = _as_whole_clients(rows)
         else:
-            large_sizes = sizes.where(F.col("client_rows") > max_rows)
-            rows = attach(rows, large_sizes, ["client"], spread_by="key", how="left")
-            large = rows.where(F.col("client_rows").isNotNull())
-            large = large.withColumn("n_shards", F.ceil(F.col("client_rows") / max_rows).cast("int"))
-            large = deal(large, "key", self.unique_key) if ordered_batch is None else _cut_in_order(large, max_rows)
-            placed = rows.where(F.col("client_rows").isNull()).withColumns(one_shard).unionByName(large)
+            rows = attach(rows, sizes.where(F.col("client_rows") > max_rows), ["client"], spread_by="key", how="left")
+            rows = rows.withColumn("n_shards", F.ceil(F.coalesce("client_rows", F.lit(1)) / max_rows).cast("int"))
+            rows = deal(rows, "key", self.unique_key) if ordered_batch is None else _cut_in_order(rows, max_rows)
 
         n_tasks = max(self.df.sparkSession.sparkContext.defaultParallelism, n_rows // self._rows_in(SHARD_BYTES))
-        blocks = self._shuffle_and_pack(placed, n_tasks)
         depth = max(math.ceil(largest / max_rows), 1)
-        return Shards(blocks, self.bounds, self.width, self.dtype, n_rows, n_clients, depth, ordered_batch)
+        shards = self._shuffled(rows, n_tasks)
+        return replace(shards, n_rows=n_rows, n_clients=n_clients, depth=depth, ordered_batch=ordered_batch)
 
-    def _shuffle_and_pack(self, rows: DataFrame, n_tasks: int) -> DataFrame:
+    def _shuffled(self, rows: DataFrame, n_tasks: int) -> Shards:
         if self.key is None:
             raise ValueError("spreading rows over shards needs a key")
         # Consecutive tasks take a client's shards, so that two of them never meet by a collision of hashes.
         task = F.pmod(bucket(n_tasks, "client") + F.col("shard"), F.lit(n_tasks))
-        return self._pack(rows.repartitionById(n_tasks, task).sortWithinPartitions("client", "shard", "key"))
+        blocks = self._pack(rows.repartitionById(n_tasks, task).sortWithinPartitions("client", "shard", "key"))
+        return Shards(blocks, self.bounds, self.width, self.dtype, n_tasks)
 
     def _pack(self, rows: DataFrame) -> DataFrame:
         bounds, dtype, has_label = self.bounds, self.dtype, self.label is not None
@@ -167,11 +158,20 @@ class Examples:
         return rows.mapInArrow(pack, _fields(rows, _SHARD_COLUMNS).add("block", LongType()).add("values", BinaryType()))
 
 
+def _as_whole_clients(rows: DataFrame) -> DataFrame:
+    """Put each client into one shard. Its size is then that of the shard, and need not be joined to the rows."""
+    return rows.withColumns(
+        {"client_rows": F.lit(None).cast("bigint"), "n_shards": F.lit(1), "shard": F.lit(0), "copies": F.lit(1)}
+    )
+
+
 def _cut_in_order(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Number each client's rows by key, on the keys alone, and start a new shard after every ``max_rows``."""
-    ranks = running_totals(rows.select("client", "key", F.lit(1).alias("n")), "key", ["n"], by=["client"])
+    """Number each large client's rows by key, on the keys alone, and start a new shard after every ``max_rows``."""
+    large = rows.where(F.col("n_shards") > 1)
+    ranks = running_totals(large.select("client", "key", F.lit(1).alias("n")), "key", ["n"], by=["client"])
     shards = ranks.select("key", F.floor(F.col("n_before") / max_rows).cast("int").alias("shard"))
-    return rows.join(shards, "key").withColumn("copies", F.lit(1))
+    cut = large.join(shards, "key").withColumn("copies", F.lit(1))
+    return _as_whole_clients(rows.where(F.col("n_shards") == 1)).unionByName(cut)
 
 
 def _fields(df: DataFrame, names: tuple[str, ...]) -> StructType:
@@ -198,6 +198,7 @@ class Shards:
     bounds: Bounds
     width: int
     dtype: str
+    n_tasks: int
     n_rows: int | None = None
     n_clients: int | None = None
     depth: int = 1
@@ -220,11 +221,10 @@ class Shards:
     def split_clients(self) -> Shards:
         """The other clients, partitioned so that once they are cached, ``map_with`` moves only the states."""
         blocks = self.blocks.where(F.col("n_shards") > 1)
-        n_tasks = self.blocks.rdd.getNumPartitions()
-        return replace(self, blocks=blocks.repartition(n_tasks, "client", "shard"))
+        return replace(self, blocks=blocks.repartition(self.n_tasks, "client", "shard"))
 
     def legs(self) -> list[Shards]:
-        """The split clients' first shards, their second shards and so on, staged so that each leg reads only its own."""
+        """The split clients' first shards, their second and so on, staged so that each leg reads only its own."""
         blocks = stage(self.blocks.where(F.col("n_shards") > 1), partition_by=["shard"])
         return [replace(self, blocks=blocks.where(F.col("shard") == number)) for number in range(self.depth)]
 
@@ -255,7 +255,7 @@ class Shards:
             return pa.table({"task": table["branch"][:1], "sum": [add(table).tobytes()]})
 
         sums = self.blocks.mapInArrow(sum_shards, "sum binary").withColumn("task", F.spark_partition_id())
-        n_sums, fan = self.blocks.rdd.getNumPartitions(), min(max(GATHER_BYTES // (8 * size), 2), MAX_FAN)
+        n_sums, fan = self.n_tasks, min(max(GATHER_BYTES // (8 * size), 2), MAX_FAN)
         while n_sums > fan:
             n_sums = math.ceil(n_sums / fan)
             branches = sums.withColumn("branch", F.col("task") % n_sums).repartition(n_sums, "branch")

@@ -47,12 +47,13 @@ def deal(rows: DataFrame, key: str, unique_key: bool = True) -> DataFrame:
     A hash would put all copies of a row into one shard. Unless the key is unique, copies are therefore counted first
     and then dealt out in turn. ``copies`` says how many rows each resulting row stands for.
     """
-    n_shards = F.col("n_shards")
+    n_shards, count, turn = F.col("n_shards"), F.col("count"), F.col("turn")
+    hashed = rows.withColumns({"shard": bucket(n_shards, key), "copies": F.lit(1).cast("bigint")})
     if unique_key:
-        return rows.withColumns({"shard": bucket(n_shards, key), "copies": F.lit(1).cast("bigint")})
-    count, turn = F.col("count"), F.col("turn")
-    return (
-        rows.groupBy(*rows.columns)
+        return hashed
+    in_turn = (
+        rows.where(n_shards > 1)
+        .groupBy(*rows.columns)
         .count()
         .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(count, n_shards) - 1)))
         .select(
@@ -61,3 +62,4 @@ def deal(rows: DataFrame, key: str, unique_key: bool = True) -> DataFrame:
             F.ceil((count - turn) / n_shards).alias("copies"),
         )
     )
+    return hashed.where(n_shards == 1).unionByName(in_turn)

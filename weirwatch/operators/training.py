@@ -10,14 +10,14 @@ import math
 import zlib
 from collections import deque
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from weirwatch.models.arithmetic import Adam, backpropagate, summed_loss
 from weirwatch.models.network import Architecture, Model
-from weirwatch.operators.shards import Shard, Shards
+from weirwatch.operators.shards import Examples, Shard, Shards
 from weirwatch.runtime import share, shared_for_now, small_table
 
 # Enough work to outweigh the cost of a job, and too little for the copies to drift apart.
@@ -105,6 +105,19 @@ def fit_network(shards: Shards, model: Model, recipe: Recipe, steps_per_exchange
     return deque(_exchanges(shards, model, recipe, n_exchanges), maxlen=1).pop()
 
 
+def fit_autoencoder(examples: Examples, model: Model, recipe: Recipe) -> Model:
+    """Train one autoencoder on a whole table, starting from ``model``."""
+    with examples.evenly(recipe.min_shard_rows).cached() as shards:
+        return fit_network(shards, model, recipe)
+
+
+def fit_classifier(examples: Examples, model: Model, recipe: Recipe, min_steps: int = 80) -> Model:
+    """Train a classifier on rows labelled with class numbers. A table too small for ``min_steps`` gets more epochs."""
+    with examples.evenly(recipe.min_shard_rows).cached() as shards:
+        epochs = max(recipe.epochs, math.ceil(min_steps / max(recipe.steps_per_epoch(shards), 1)))
+        return fit_network(shards, model, replace(recipe, epochs=epochs))
+
+
 def fit_distributed(shards: Shards, model: Model, recipe: Recipe) -> list[Model]:
     """Train with one exchange per epoch, and return the model before the first epoch and after each."""
     return [model, *_exchanges(shards, model, recipe, recipe.epochs)]

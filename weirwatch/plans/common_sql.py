@@ -89,7 +89,8 @@ files AS (
         coalesce(list_unique(header) = len(header), false) AS names_differ
     FROM parsed),
 records AS (
-    SELECT * EXCLUDE (lines), unnest(lines[2:]) AS cells, generate_subscripts(lines[2:], 1)::INT AS record_no FROM files)"""
+    SELECT * EXCLUDE (lines), unnest(lines[2:]) AS cells, generate_subscripts(lines[2:], 1)::INT AS record_no
+    FROM files)"""
 
 
 def cells_by_name(columns: Iterable[str]) -> str:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from weirwatch.functions import cells
 from weirwatch.operators import deliveries
 from weirwatch.plans.heart_inputs import is_usable
-from weirwatch.runtime import new_folder, stage
-from weirwatch.sources.csv_files import delivered_chunks
+from weirwatch.runtime import kept, new_folder
+from weirwatch.sources.csv_files import delivered_chunks, repeated_chunks
 from weirwatch.sources.snapshots import SnapshotTable
 from weirwatch.sources.tables import FLOW_FILE_COLUMNS, FLOW_MEASURES, HEART_COLUMNS, read_table
 
@@ -39,8 +39,8 @@ def ingest_flow_files(chunks: DataFrame, output_dir: str) -> Load:
 
     Files that a table already holds are skipped, so the job can be repeated, or run on a growing folder.
     """
-    chunks = stage(chunks)
-    records = flow_records(chunks).select("file_id", "record_no", "sensor_id", "features", "is_benign")
+    record_no = F.col("record_no").cast("int")
+    records = flow_records(chunks).select("file_id", record_no, "sensor_id", "features", "is_benign")
     return Load(
         _add_new_files(records, f"{output_dir}/records", spread_by="record_no"),
         _add_new_files(deliveries.refused_files(chunks, FLOW_FILE_COLUMNS), f"{output_dir}/refused_files"),
@@ -57,27 +57,28 @@ def load_heart_files(chunks: DataFrame, output_dir: str) -> Load:
     def finite_or_null(number: Column) -> Column:
         return F.when(cells.is_finite(number), number)
 
-    chunks, values = stage(chunks), F.col("values")
-    records = stage(
+    values = F.col("values")
+    records = (
         deliveries.accepted_records(chunks, HEART_COLUMNS)
         .withColumn("values", F.transform(F.transform("cells", cells.as_number), finite_or_null))
         .select(
             "file_id",
-            "record_no",
+            F.col("record_no").cast("int"),
             "clinic_id",
             *(values[pos].alias(name) for pos, name in enumerate(HEART_COLUMNS)),
             is_usable(values).alias("usable"),
         )
     )
-    return Load(
-        _add_new_files(records.where("usable"), f"{output_dir}/records", spread_by="record_no"),
-        _add_new_files(deliveries.refused_files(chunks, HEART_COLUMNS), f"{output_dir}/refused_files"),
-        _add_new_files(records.where("NOT usable"), f"{output_dir}/unusable_records", spread_by="record_no"),
-    )
+    with kept(records):
+        return Load(
+            _add_new_files(records.where("usable"), f"{output_dir}/records", spread_by="record_no"),
+            _add_new_files(deliveries.refused_files(chunks, HEART_COLUMNS), f"{output_dir}/refused_files"),
+            _add_new_files(records.where("NOT usable"), f"{output_dir}/unusable_records", spread_by="record_no"),
+        )
 
 
 def _add_new_files(rows: DataFrame, path: str, spread_by: str = "file_id") -> DataFrame:
-    """Append the rows of files that the table lacks. Each table is its own ledger, so a stop between two does no harm."""
+    """Append the rows of files that the table lacks. Each table is its own ledger, so a stop does no harm."""
     table = SnapshotTable(rows.sparkSession, path, rows.schema)
     table.write(deliveries.unseen(rows, table.read(), spread_by) if table.parts else rows)
     return table.read()
@@ -85,7 +86,7 @@ def _add_new_files(rows: DataFrame, path: str, spread_by: str = "file_id") -> Da
 
 def flow_files_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered flow file's header status and counts of short and long records, before anything is loaded."""
-    return deliveries.check_files(delivered_chunks(read_table(spark, data_dir, "flow_files")), FLOW_FILE_COLUMNS)
+    return deliveries.check_files(repeated_chunks(read_table(spark, data_dir, "flow_files")), FLOW_FILE_COLUMNS)
 
 
 def flow_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

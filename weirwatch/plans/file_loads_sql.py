@@ -17,7 +17,8 @@ SELECT file_id,
         WHEN NOT {is_accepted(FLOW_FILE_COLUMNS)} THEN 'missing_name'
         ELSE 'ok' END AS status,
     coalesce(len(header), 0)::INT AS n_columns,
-    list_filter({names(FLOW_FILE_COLUMNS)}, lambda name: NOT list_contains(coalesce(header, []), name)) AS missing_names,
+    list_filter({names(FLOW_FILE_COLUMNS)}, lambda name: NOT list_contains(coalesce(header, []), name))
+        AS missing_names,
     len(lines[2:]) AS n_records,
     len(list_filter(lines, lambda cells: len(cells) < len(header))) AS n_short,
     len(list_filter(lines, lambda cells: len(cells) > len(header))) AS n_long
@@ -55,7 +56,8 @@ HEART_FILES_TYPED_LOAD = f"""
 WITH {csv_files("heart_files")},
 typed AS (
     SELECT *, list_transform(
-        {cells_by_name(HEART_COLUMNS)}, lambda cell: CASE WHEN isfinite({number("cell")}) THEN {number("cell")} END) AS x
+        {cells_by_name(HEART_COLUMNS)},
+        lambda cell: CASE WHEN isfinite({number("cell")}) THEN {number("cell")} END) AS x
     FROM records WHERE {is_accepted(HEART_COLUMNS)})
 SELECT file_id, record_no, clinic_id, {", ".join(f"x[{pos}] AS {name}" for pos, name in enumerate(HEART_COLUMNS, 1))},
     list_count(x) = len(x) AND x[-1] IN (0, 1) AS usable

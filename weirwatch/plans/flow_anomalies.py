@@ -1,4 +1,4 @@
-"""Finding and explaining anomalous flows with the stored autoencoder, and judging it as a detector of attacks."""
+"""Finding and explaining anomalous flows with the stored autoencoder, and rating it as a detector of attacks."""
 
 from __future__ import annotations
 
@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.functions import vectors
+from weirwatch.models.network import Model
 from weirwatch.operators import anomaly, features, inference, metrics, ranking
 from weirwatch.operators.logistic import predict_logistic
 from weirwatch.plans.flow_inputs import flows_for_model
-from weirwatch.runtime import small_table, stage
+from weirwatch.runtime import few_partitions, small_table, stage
 from weirwatch.sources.model_store import load_model
 
 DETECTOR = "flow_ae"
 ANOMALY_QUANTILE = 0.95
+# The fixed cut for the stored detector, where no percentile of a whole table can be taken.
+ALERT_THRESHOLD = 0.02
 # Scores are rounded before they are ranked, so that ties and flags do not hang on the last bits of a matrix product.
 SCORE_DECIMALS = 10
 
@@ -24,6 +27,26 @@ def _errors(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     return scored.select(*keep, F.round("error", SCORE_DECIMALS).alias("error"))
 
 
+def _same_inputs(spark: SparkSession, data_dir: str, name: str, other: Model) -> Model:
+    """A stored model that can share the input vectors of ``other``."""
+    model = load_model(spark, data_dir, name)
+    if model.features != other.features:
+        raise ValueError(f"the models {name} and {other.name} do not read the same measures")
+    return model
+
+
+def detection_summary(flagged: DataFrame, anomaly_label: int = 0) -> DataFrame:
+    """One row on flagged flows. A flag is right if ``is_benign`` equals ``anomaly_label``: by default, on an attack."""
+    return metrics.accuracy(
+        flagged.withColumn("expected", (F.col("is_benign") == anomaly_label).cast("int")),
+        "expected",
+        "is_anomaly",
+        mse=F.avg("error"),
+        threshold=F.max("threshold"),
+        n_flagged=F.count_if(F.col("is_anomaly") == 1),
+    )
+
+
 def flow_latent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flow as the 32 values of the autoencoder's bottleneck."""
     flows, model = flows_for_model(spark, data_dir, DETECTOR)
@@ -35,6 +58,25 @@ def flow_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.flag_by_percentile(_errors(spark, data_dir, "flow_id"), q=ANOMALY_QUANTILE)
 
 
+def flow_detector_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored detector's mean error, threshold, alerts and accuracy, as rows of ``metric`` and ``value``."""
+    flagged = anomaly.flag_by_percentile(_errors(spark, data_dir, "is_benign"), q=ANOMALY_QUANTILE)
+    return metrics.metrics_report("stored detector", detection_summary(flagged))
+
+
+def flow_label_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows to relabel: the stored classifier and the detector agree with each other, but not with the label."""
+    flows, classifier = flows_for_model(spark, data_dir, "flow_logit")
+    scored = inference.score_errors(flows, "features", _same_inputs(spark, data_dir, DETECTOR, classifier))
+    scored = predict_logistic(scored, "features", classifier)
+    scored = scored.withColumn("looks_normal", (F.col("error") <= ALERT_THRESHOLD).cast("int"))
+    return (
+        metrics.filter_correct(scored, "looks_normal", "prediction")
+        .where(F.col("prediction") != F.col("is_benign"))
+        .select("flow_id", "sensor_id", "class_name", "is_benign", "probability", "error")
+    )
+
+
 def flow_sensor_flags_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flow's error, flagged where it is above an estimate of its own sensor's 95th percentile."""
     errors = _errors(spark, data_dir, "flow_id", "sensor_id")
@@ -62,7 +104,7 @@ def flow_error_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFra
     per_milles = [500, 900, 950, 990, 999]
     estimates = F.percentile_approx("error", [each / 1000 for each in per_milles], ranking.SKETCH_ACCURACY)
     return (
-        _errors(spark, data_dir)
+        few_partitions(_errors(spark, data_dir))
         .agg(F.count("*").alias("n_rows"), F.avg("error").alias("mean_error"), estimates.alias("estimates"))
         .select("*", F.posexplode(F.lit(per_milles)).alias("pos", "per_mille"))
         .select("per_mille", "n_rows", "mean_error", F.col("estimates")[F.col("pos")].alias("threshold"))
@@ -98,9 +140,7 @@ def flow_detection_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_detector_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve of both stored autoencoders and the logistic model, from one scan."""
     flows, classifier = flows_for_model(spark, data_dir, "flow_logit")
-    autoencoders = {name: load_model(spark, data_dir, name) for name in (DETECTOR, "flow_tiny")}
-    if any(model.features != classifier.features for model in autoencoders.values()):
-        raise ValueError("the detectors do not read the same measures")
+    autoencoders = {name: _same_inputs(spark, data_dir, name, classifier) for name in (DETECTOR, "flow_tiny")}
     scored = predict_logistic(inference.score_errors(flows, "features", autoencoders), "features", classifier)
     names = [*autoencoders, classifier.name]
     scores = (
@@ -142,7 +182,7 @@ def flow_top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_feature_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reconstruction error of each measure, overall, on benign flows and on attacks: what the detector relies on."""
+    """Each measure's reconstruction error overall, on benign flows and on attacks: what the detector relies on."""
     flows, model = flows_for_model(spark, data_dir, DETECTOR)
     by_class = (
         inference.feature_errors(flows, "features", model, "squares")

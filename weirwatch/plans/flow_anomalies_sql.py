@@ -22,6 +22,21 @@ FLOW_ANOMALY_FLAGS = f"""
 WITH {_ERRORS}
 SELECT *, (error > threshold)::INT AS is_anomaly FROM (SELECT flow_id, error, {_THRESHOLD} AS threshold FROM errors)"""
 
+FLOW_DETECTOR_REPORT = f"""
+WITH {_ERRORS},
+summary AS (
+    SELECT count(*) AS n_rows, count(*) FILTER ((error > cut) = (is_benign = 0)) AS correct,
+        correct / n_rows AS accuracy, avg(error) AS mse, max(cut) AS threshold,
+        count(*) FILTER (error > cut) AS n_flagged
+    FROM (SELECT error, is_benign, {_THRESHOLD} AS cut FROM errors))
+SELECT * FROM (SELECT COLUMNS(*)::DOUBLE FROM summary) UNPIVOT (value FOR metric IN (*))"""
+
+FLOW_LABEL_SUSPECTS = f"""
+WITH {SCORED_FLOWS}, {scored("logistic", "clean_flows", "flow_logit", n_layers=1)}
+SELECT flow_id, sensor_id, class_name, is_benign, probability, error
+FROM scored_flows JOIN (SELECT flow_id, output[1] AS probability FROM logistic) USING (flow_id)
+WHERE (probability > 0.5) = (error <= 0.02) AND (probability > 0.5) <> (is_benign = 1)"""
+
 FLOW_SENSOR_THRESHOLDS = f"""
 WITH {_ERRORS},
 own AS (SELECT sensor_id, {_percentile("95")} AS threshold FROM (SELECT sensor_id, {_SORTED} FROM errors GROUP BY ALL))

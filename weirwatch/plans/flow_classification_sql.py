@@ -4,7 +4,8 @@ from weirwatch.plans.common_sql import CLEAN_FLOWS, scored
 
 _PREDICTIONS = f"""{CLEAN_FLOWS}, {scored("logistic", "clean_flows", "flow_logit", n_layers=1)},
 predictions AS (
-    SELECT flow_id, sensor_id, output[1] AS probability, (probability > 0.5)::INT AS prediction, is_benign FROM logistic)"""
+    SELECT flow_id, sensor_id, output[1] AS probability, (probability > 0.5)::INT AS prediction, is_benign
+    FROM logistic)"""
 
 FLOW_LOGISTIC_SCORES = f"""
 WITH {_PREDICTIONS}

@@ -1,6 +1,6 @@
 """What all flow jobs start from: raw flows, and the same flows as cleaned vectors.
 
-Raw flows have ``flow_id``, ``sensor_id``, a text ``label``, perhaps the two timestamps, and any number of text measures.
+Raw flows have ``flow_id``, ``sensor_id``, a text ``label``, perhaps two timestamps, and any number of text measures.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from weirwatch.models.network import Bounds, Model
 from weirwatch.operators.cleaning import clean_features, select_features
 from weirwatch.operators.features import fit_minmax
 from weirwatch.operators.shards import Examples
-from weirwatch.sources.csv_files import read_csv_records
+from weirwatch.plans.csv_inputs import read_csv_records
 from weirwatch.sources.model_store import load_model
 from weirwatch.sources.tables import FLOW_FILE_LABEL, read_table
 
@@ -55,10 +55,11 @@ def flows_for_model(spark: SparkSession, data_dir: str, name: str) -> tuple[Data
     return flow_vectors(read_flows(spark, data_dir), model.features), model
 
 
-def table_bounds(flows: DataFrame) -> Bounds:
-    """The bounds that scale all these flows into 0..1."""
+def table_bounds(flows: DataFrame, vectors: DataFrame | None = None) -> Bounds:
+    """The bounds that scale all these raw flows into 0..1. Pass their ``vectors`` if those are cached."""
     measures = measures_of(flows)
-    return fit_minmax(flow_vectors(flows), "features", measures) or Bounds.uniform(measures)
+    fitted = fit_minmax(flow_vectors(flows) if vectors is None else vectors, "features", measures)
+    return fitted or Bounds.uniform(measures)
 
 
 def flow_examples(vectors: DataFrame, bounds: Bounds, dtype: str = "float64", label: str | None = None) -> Examples:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from weirwatch.functions import cells, clock, vectors
 from weirwatch.models.network import Bounds
 from weirwatch.operators import features
-from weirwatch.operators.cleaning import clean_table
+from weirwatch.operators.cleaning import clean_table, unpivot_cells
 from weirwatch.operators.metrics import count_rows
 from weirwatch.plans.flow_inputs import FLOW_IDENTITY, flow_vectors, measures_of, read_flows, table_bounds
-from weirwatch.runtime import new_folder, small_table, stage
+from weirwatch.runtime import few_partitions, new_folder, small_table, stage
 from weirwatch.sources.model_store import ModelTables
 from weirwatch.sources.snapshots import publish
 
@@ -33,7 +33,7 @@ def flow_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per measure, how many cells cleaning would silently replace and why, and how many exceed infinity's stand-in."""
     flows = read_flows(spark, data_dir)
     measures = measures_of(flows)
-    number, missing = F.col("number"), cells.is_missing(F.col("value"))
+    number, missing = F.col("number"), cells.is_missing(F.col("cell"))
     kinds = {
         "n_missing": number.isNull() & missing,
         "n_unreadable": number.isNull() & ~missing,
@@ -43,12 +43,8 @@ def flow_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_finite": cells.is_finite(number),
         "n_beyond": cells.is_finite(number) & (F.abs(number) > cells.INFINITY_STAND_IN),
     }
-    counts = (
-        features.feature_values(flows.select(F.array(*map(cells.quoted, measures)).alias("cells")), "cells")
-        .withColumn("number", cells.as_number(F.col("value")))
-        .groupBy("pos")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in kinds.items()))
-    )
+    tallies = [F.count_if(condition).alias(name) for name, condition in kinds.items()]
+    counts = unpivot_cells(flows, measures).groupBy("pos").agg(*tallies)
     return features.for_every_feature(counts, measures).fillna(0)
 
 
@@ -93,12 +89,11 @@ def flow_minmax_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_bounds_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """By day and measure, how far flows leave the bounds saved with the autoencoder; a sign that it needs refitting."""
     bounds = ModelTables(spark, data_dir, "flow_ae").bounds()
-    flows = flow_vectors(read_flows(spark, data_dir), bounds.features)
-    flows = flows.withColumn("received_day", clock.utc_date(F.col("received_at")))
+    flows = read_flows(spark, data_dir).withColumn("received_day", clock.utc_date(F.col("received_at")))
     value = F.col("value")
     lo, hi = (vectors.constant_vector(side)[F.col("pos")] for side in (bounds.lo, bounds.hi))
     return (
-        features.feature_values(flows, "features", "received_day")
+        unpivot_cells(flows, bounds.features, "received_day")
         .groupBy("received_day", "pos")
         .agg(
             features.feature_name(bounds.features),
@@ -114,10 +109,10 @@ def flow_bounds_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each measure's range its ordinary values use. Outliers squeeze the rest together when it is scaled."""
+    """How much of each measure's range its ordinary values use. In scaling, outliers squeeze the rest together."""
     flows = read_flows(spark, data_dir)
     statistics = (
-        features.feature_values(flow_vectors(flows), "features")
+        few_partitions(unpivot_cells(flows, measures_of(flows)))
         .groupBy("pos")
         .agg(
             F.min("value").alias("lo"),

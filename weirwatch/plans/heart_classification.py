@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirwatch.models.network import Bounds
+from weirwatch.functions import keys, vectors
+from weirwatch.models.network import Bounds, Model
 from weirwatch.operators import client_logistic, logistic, metrics
 from weirwatch.operators.features import fit_minmax
 from weirwatch.operators.shards import Examples, Shards
+from weirwatch.operators.skew import attach
 from weirwatch.plans.heart_inputs import read_exams, usable_exams
 from weirwatch.plans.results import JobResult
-from weirwatch.runtime import computed, small_table
+from weirwatch.runtime import computed, kept, small_table
 from weirwatch.sources.tables import HEART_FEATURES, HEART_TARGET
 
 UNSCALED = Bounds.uniform(HEART_FEATURES)
@@ -19,16 +22,16 @@ UNSCALED = Bounds.uniform(HEART_FEATURES)
 
 def classify_records(exams: DataFrame) -> JobResult:
     """Fit disease on the usable raw exams. The one row counts the others, and tells how well the model fits."""
-    usable = usable_exams(exams)
-    model = logistic.fit_logistic(usable, "features", HEART_TARGET, HEART_FEATURES)
-    summary = metrics.accuracy(
-        logistic.predict_logistic(usable, "features", model),
-        HEART_TARGET,
-        n_positive=F.count_if(F.col(HEART_TARGET) == 1),
-        log_loss=logistic.log_loss(HEART_TARGET),
-    )
     n_rejected = (metrics.count_rows(exams).scalar() - F.col("n_rows")).alias("n_rejected")
-    summary = computed(summary.select("n_rows", n_rejected, "n_positive", "correct", "accuracy", "log_loss"))
+    with kept(usable_exams(exams)) as usable:
+        model = logistic.fit_logistic(usable, "features", HEART_TARGET, HEART_FEATURES)
+        summary = metrics.accuracy(
+            logistic.predict_logistic(usable, "features", model),
+            HEART_TARGET,
+            n_positive=F.count_if(F.col(HEART_TARGET) == 1),
+            log_loss=logistic.log_loss(HEART_TARGET),
+        )
+        summary = computed(summary.select("n_rows", n_rejected, "n_positive", "correct", "accuracy", "log_loss"))
     return JobResult(summary, metrics.metrics_report("heart classifier", summary), model)
 
 
@@ -56,16 +59,48 @@ def heart_logistic_per_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
     return client_logistic.fit_logistic_per_client(clinics).withColumnRenamed("client", "clinic_id")
 
 
-def federate_classifier(exams: DataFrame, rounds: int = 20, local_steps: int = 5, rate: float = 0.5) -> DataFrame:
-    """Train the classifier on min-max scaled features without pooling the clinics' rows; one row per round."""
-    usable = usable_exams(exams)
-    with _clinics(usable, fit_minmax(usable, "features", HEART_FEATURES) or UNSCALED).cached() as clinics:
-        history = client_logistic.federated_logistic_rounds(clinics, rounds, local_steps, rate)
-        rows = [(number, clinics.n_clients, coefficients, loss) for number, coefficients, loss in history]
+def federate_classifier(
+    usable: DataFrame, rounds: int = 20, local_steps: int = 5, rate: float = 0.5
+) -> tuple[Model, DataFrame]:
+    """Train on min-max scaled ``usable_exams`` without pooling the clinics' rows: the model, and a row per round."""
+    bounds = fit_minmax(usable, "features", HEART_FEATURES) or UNSCALED
+    rows, coefficients = [], np.zeros(1 + len(HEART_FEATURES))
+    with _clinics(usable, bounds).cached() as clinics:
+        for number, coefficients, loss in client_logistic.federated_logistic_rounds(clinics, rounds, local_steps, rate):
+            rows.append((number, clinics.n_clients, coefficients, loss))
     schema = "round_no int, n_clients bigint, coefficients array<double>, log_loss double"
-    return small_table(exams.sparkSession, rows, schema)
+    return logistic.logistic_model(bounds, coefficients), small_table(usable.sparkSession, rows, schema)
 
 
 def heart_federated_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The global classifier and its log-loss after each of twenty rounds of federated averaging over clinics."""
-    return federate_classifier(read_exams(spark, data_dir))
+    with kept(usable_exams(read_exams(spark, data_dir))) as usable:
+        return federate_classifier(usable)[1]
+
+
+def heart_strategies_compared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether federation pays: each clinic's accuracy on held-out exams under the pooled, federated and own classifier.
+
+    A fifth of the exam ids is held out, so copies of an exam stay on one side. A clinic has no ``own`` row if its
+    training exams lack one of the classes.
+    """
+    held_out = keys.is_held_out(F.col("exam_id"))
+    usable = usable_exams(read_exams(spark, data_dir))
+    with kept(usable.where(~held_out)) as seen:
+        shared = {
+            "pooled": logistic.fit_logistic_newton(seen, "features", HEART_TARGET, HEART_FEATURES),
+            "federated": federate_classifier(seen)[0],
+        }
+        own = client_logistic.fit_logistic_per_client(_clinics(seen, UNSCALED))
+        own = own.select(F.col("client").alias("clinic_id"), "coefficients")
+        unseen = attach(usable.where(held_out), own, ["clinic_id"], spread_by="exam_id", how="left", row_bytes=256)
+    log_odds = {name: logistic.log_odds(F.col("features"), model) for name, model in shared.items()}
+    log_odds["own"] = vectors.dot(F.array_prepend("features", 1.0), F.col("coefficients"))
+    scored = (
+        unseen.withColumns(log_odds)
+        .unpivot(["clinic_id", HEART_TARGET], [*log_odds], "strategy", "log_odds")
+        .dropna(subset="log_odds")
+        .withColumn("prediction", (F.col("log_odds") > 0).cast("int"))
+    )
+    loss = logistic.log_loss(HEART_TARGET)
+    return metrics.accuracy(scored, HEART_TARGET, by=["clinic_id", "strategy"], log_loss=loss)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weirwatch.functions import cells
 from weirwatch.operators.cleaning import clean_features, select_columns
 from weirwatch.operators.features import assemble_features
-from weirwatch.sources.csv_files import read_csv_records
+from weirwatch.plans.csv_inputs import read_csv_records
 from weirwatch.sources.tables import HEART_COLUMNS, HEART_FEATURES, HEART_TARGET, read_table
 
 

@@ -10,7 +10,7 @@ from weirwatch.models.network import Model
 from weirwatch.operators import anomaly, features, inference, metrics
 from weirwatch.plans.heart_inputs import exam_vectors, read_exams
 from weirwatch.plans.results import JobResult
-from weirwatch.runtime import computed, stage
+from weirwatch.runtime import computed, spread, stage
 from weirwatch.sources.model_store import load_model
 from weirwatch.sources.tables import HEART_TARGET
 
@@ -24,13 +24,17 @@ def _screened(exams: DataFrame, model: Model, threshold: float = DISEASE_THRESHO
     return anomaly.flag_by_threshold(errors, threshold=threshold, output="flagged")
 
 
+def _screened_by_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _screened(spread(read_exams(spark, data_dir), below=0.5), load_model(spark, data_dir, SCREENING_MODEL))
+
+
 def evaluate_saved(
     exams: DataFrame, model_path: str, name: str | None = None, threshold: float = DISEASE_THRESHOLD
 ) -> JobResult:
     """One row on how well a saved model screens raw exams. Fails if they lack one of the model's inputs."""
     model = load_model(exams.sparkSession, model_path, name)
     summary = metrics.accuracy(
-        _screened(exams, model, threshold),
+        _screened(spread(exams, below=0.5), model, threshold),
         HEART_TARGET,
         "flagged",
         mse=F.avg("error"),
@@ -75,7 +79,7 @@ def heart_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heart_clinic_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's error and accuracy at each clinic. An ``mse_ratio`` well above 1 marks one it serves badly."""
-    screened = _screened(read_exams(spark, data_dir), load_model(spark, data_dir, SCREENING_MODEL))
+    screened = _screened_by_stored_model(spark, data_dir)
     clinics = stage(
         metrics.accuracy(
             screened, HEART_TARGET, "flagged", by=["clinic_id"], mse=F.avg("error"), n_flagged=F.sum("flagged")
@@ -86,12 +90,38 @@ def heart_clinic_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return clinics.select("clinic_id", "n_rows", "mse", ratio, "n_flagged", "correct", "accuracy")
 
 
+def heart_target_leak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the stored model leans on having the target among its inputs, which real screening cannot offer.
+
+    One row with the mean error and accuracy as they are and with the target blanked, and how many flags that changes.
+    """
+    model = load_model(spark, data_dir, SCREENING_MODEL)
+    exams = exam_vectors(spread(read_exams(spark, data_dir), below=0.5), model.features)
+    target_pos = model.features.index(HEART_TARGET)
+    blanked = F.transform("features", lambda x, pos: F.when(pos == target_pos, 0.0).otherwise(x))
+    scored = inference.score_errors(exams, "features", model).withColumn("features", blanked)
+    scored = (
+        inference.score_errors(scored, "features", {"blind_error": model})
+        .transform(anomaly.flag_by_threshold, "error", DISEASE_THRESHOLD, "flagged")
+        .transform(anomaly.flag_by_threshold, "blind_error", DISEASE_THRESHOLD, "blind_flagged")
+    )
+    return metrics.accuracy(
+        scored,
+        HEART_TARGET,
+        "flagged",
+        blind_accuracy=F.avg(metrics.is_correct(HEART_TARGET, "blind_flagged").cast("int")),
+        mse=F.avg("error"),
+        blind_mse=F.avg("blind_error"),
+        n_changed=F.count_if(F.col("flagged") != F.col("blind_flagged")),
+    ).drop("correct")
+
+
 def heart_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole-numbered threshold that screens most accurately, the smallest on a tie, beside the fixed one."""
-    screened = _screened(read_exams(spark, data_dir), load_model(spark, data_dir, SCREENING_MODEL))
+    screened = _screened_by_stored_model(spark, data_dir)
     threshold, correct, n_rows = F.col("threshold"), F.col("correct"), F.max("n_rows")
-    reachable = anomaly.whole_threshold_scores(screened, HEART_TARGET, also=[DISEASE_THRESHOLD]).where(is_finite(threshold))
-    return reachable.agg(
+    scores = anomaly.whole_threshold_scores(screened, HEART_TARGET, also=[DISEASE_THRESHOLD])
+    return scores.where(is_finite(threshold)).agg(
         F.max_by(threshold, F.struct(correct, -threshold)).alias("best_threshold"),
         n_rows.alias("n_rows"),
         F.max(correct).alias("correct"),

@@ -1,6 +1,6 @@
 """The results of ``heart_screening`` in DuckDB SQL."""
 
-from weirwatch.plans.common_sql import SCORED_EXAMS
+from weirwatch.plans.common_sql import SCORED_EXAMS, scored
 
 _COUNTS = """count(*) AS n_rows, avg(error) AS mse,
     count(*) FILTER (error > 150) AS n_flagged, count(*) FILTER (outcome = (error > 150)::INT) AS correct"""
@@ -22,6 +22,17 @@ SELECT clinic_id, n_rows, mse, mse / (SELECT nullif(avg(error), 0) FROM scored_e
     n_flagged, correct, correct / n_rows AS accuracy
 FROM (SELECT clinic_id, {_COUNTS} FROM scored_exams GROUP BY clinic_id)"""
 
+HEART_TARGET_LEAK = f"""
+WITH {SCORED_EXAMS},
+blanked AS (SELECT outcome, error AS known_error, list_append(x[1:-2], 0) AS x FROM scored_exams),
+{scored("blind", "blanked", "heart_ae", n_layers=6)}
+SELECT count(*) AS n_rows,
+    count(*) FILTER (outcome = (known_error > 150)::INT) / n_rows AS accuracy,
+    count(*) FILTER (outcome = (error > 150)::INT) / n_rows AS blind_accuracy,
+    avg(known_error) AS mse, avg(error) AS blind_mse,
+    count(*) FILTER ((known_error > 150) <> (error > 150)) AS n_changed
+FROM blind"""
+
 HEART_BEST_THRESHOLD = f"""
 WITH {SCORED_EXAMS},
 tried AS (

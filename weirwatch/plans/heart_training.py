@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,27 +23,35 @@ from weirwatch.sources.tables import HEART_COLUMNS
 ONE_EPOCH = Recipe(epochs=1, batch_size=256)
 # Smaller batches give small clinics several steps per round, so that fewer rounds are needed.
 ONE_FINE_EPOCH = Recipe(epochs=1, batch_size=64)
-# A few seconds of work for a task. A larger clinic trains in several tasks side by side.
-CLINIC_SHARD_ROWS = 131_072
+# About a second of work for a task. A larger clinic trains in several tasks side by side.
+CLINIC_SHARD_ROWS = 32_768
 
 
-def _fresh_model(seed: int) -> Model:
-    architecture = presets.autoencoder("deep_linear", len(HEART_COLUMNS))
-    return Model.fresh("heart_federated", architecture, Bounds.uniform(HEART_COLUMNS), seed)
+def _fresh_model(columns: Sequence[str], seed: int) -> Model:
+    architecture = presets.autoencoder("deep_linear", len(columns))
+    return Model.fresh("heart_federated", architecture, Bounds.uniform(columns), seed)
 
 
 def _clinics(exams: DataFrame, model: Model) -> Shards:
-    return Examples(exam_vectors(exams), model.bounds, key="exam_id").by_client("clinic_id", CLINIC_SHARD_ROWS)
+    examples = Examples(exam_vectors(exams, model.features), model.bounds, key="exam_id")
+    return examples.by_client("clinic_id", CLINIC_SHARD_ROWS)
 
 
-def train_federated(exams: DataFrame, output_dir: str, recipe: Recipe = ONE_EPOCH, rounds: int = 1) -> JobResult:
+def train_federated(
+    exams: DataFrame,
+    output_dir: str,
+    recipe: Recipe = ONE_EPOCH,
+    rounds: int = 1,
+    columns: Sequence[str] = HEART_COLUMNS,
+) -> JobResult:
     """Train a fresh autoencoder by federated averaging over the clinics of raw exams; one row per final tensor.
 
     The untrained model is saved as ``initial_model`` in ``output_dir``, and every clinic starts from that copy. The
-    result is saved there as ``model``.
+    result is saved there as ``model``. By default the target is one of the input ``columns``; leave it out for a model
+    that is to screen exams whose outcome is unknown.
     """
     spark = exams.sparkSession
-    save_model(spark, _fresh_model(recipe.seed), f"{output_dir}/initial_model")
+    save_model(spark, _fresh_model(columns, recipe.seed), f"{output_dir}/initial_model")
     initial = load_model(spark, f"{output_dir}/initial_model")
     with _clinics(exams, initial).cached() as clinics:
         model, losses = federation.fit_federated(clinics, initial, recipe, rounds)
@@ -62,13 +72,17 @@ def heart_federated_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_until_useful(
-    exams: DataFrame, model_path: str, recipe: Recipe = ONE_FINE_EPOCH, max_rounds: int = 50
+    exams: DataFrame,
+    model_path: str,
+    recipe: Recipe = ONE_FINE_EPOCH,
+    max_rounds: int = 50,
+    columns: Sequence[str] = HEART_COLUMNS,
 ) -> tuple[float | None, int]:
     """Federate a fresh autoencoder until it beats guessing each input's mean, and save it.
 
     Returns the error of that guess and the number of rounds taken.
     """
-    model = _fresh_model(recipe.seed)
+    model = _fresh_model(columns, recipe.seed)
     with _clinics(exams, model).cached() as clinics:
         baseline = training.guessing_error(clinics, training.mean_row(clinics))
         for number, model, loss in federation.federated_rounds(clinics, model, recipe, max_rounds):

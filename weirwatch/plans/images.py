@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weirwatch.functions import vectors
 from weirwatch.models import presets
 from weirwatch.models.network import Bounds, Model
-from weirwatch.operators import features, inference, metrics, training
+from weirwatch.operators import anomaly, features, inference, metrics, training
 from weirwatch.operators.shards import Examples
 from weirwatch.operators.training import Recipe
 from weirwatch.runtime import new_folder
@@ -18,6 +18,7 @@ from weirwatch.sources.model_store import load_model
 from weirwatch.sources.snapshots import SnapshotTable, publish
 from weirwatch.sources.tables import read_images, table_path
 
+CODEC = "image_ae"
 IMAGE_SHAPE = (28, 28)
 WHITE = 255
 IMAGE_RECIPE = Recipe(epochs=5, batch_size=1028)
@@ -69,7 +70,9 @@ def image_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_images(images, new_folder(spark, "invalid-images")).select("image_id", "split", "vector")
 
 
-def train_image_autoencoder(train: DataFrame, test: DataFrame, recipe: Recipe = IMAGE_RECIPE) -> tuple[Model, DataFrame]:
+def train_image_autoencoder(
+    train: DataFrame, test: DataFrame, recipe: Recipe = IMAGE_RECIPE
+) -> tuple[Model, DataFrame]:
     """Train a fresh autoencoder on the valid images of ``train``, and measure it on both tables after each epoch.
 
     The history's ``baseline_loss`` is the test error of always answering with the mean training image.
@@ -120,11 +123,18 @@ def sample_images(images: DataFrame, model: Model, n: int = 1, seed: int = 42) -
 
 def image_sample_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
     """One random test image with its code and reconstruction under the stored model."""
-    return sample_images(_digits(spark, data_dir, "test"), load_model(spark, data_dir, "image_ae"))
+    return sample_images(_digits(spark, data_dir, "test"), load_model(spark, data_dir, CODEC))
+
+
+def image_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid image's error under the stored model, with the worst percent flagged: these an archive would ruin."""
+    model = load_model(spark, data_dir, CODEC)
+    scored = inference.score_errors(valid_images(_digits(spark, data_dir)), "vector", model)
+    return anomaly.flag_by_percentile(scored.select("image_id", "split", F.round("error", 10).alias("error")), q=0.99)
 
 
 def archive_images(images: DataFrame, model: Model, path: str) -> DataFrame:
-    """Write each valid image's ``code``, with the ``error`` that restoring it will leave, measured while pixels exist."""
+    """Write each valid image's ``code``, and while the pixels are at hand the ``error`` of restoring it."""
     codes = inference.encode(valid_images(images), "vector", model, with_error=True)
     return publish(codes.select("image_id", "code", "error"), path)
 
@@ -137,6 +147,6 @@ def restore_images(spark: SparkSession, path: str, model: Model) -> DataFrame:
 
 def image_archive_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid images after the trip through an archive of the stored model's codes."""
-    model, path = load_model(spark, data_dir, "image_ae"), new_folder(spark, "image-archive")
+    model, path = load_model(spark, data_dir, CODEC), new_folder(spark, "image-archive")
     archive_images(_digits(spark, data_dir), model, path)
     return restore_images(spark, path, model)

@@ -15,7 +15,8 @@ def _grid(vector: str) -> str:
 
 IMAGE_VECTORS = f"""
 WITH {_VALID}
-SELECT image_id, split, list_transform(x, lambda grey: grey / 255) AS vector FROM valid WHERE split IN ('train', 'test')"""
+SELECT image_id, split, list_transform(x, lambda grey: grey / 255) AS vector
+FROM valid WHERE split IN ('train', 'test')"""
 
 IMAGE_SAMPLE_RECONSTRUCTION = f"""
 WITH {_VALID},
@@ -23,6 +24,12 @@ picked AS (SELECT * FROM valid WHERE split = 'test' ORDER BY {draw("image_id")},
 {scored("restored", "picked", "image_ae", n_layers=4, code_layer=2)}
 SELECT image_id, {_grid("scaled")} AS original, code, {_grid("output")} AS reconstruction FROM restored"""
 
+IMAGE_OUTLIERS = f"""
+WITH {_VALID},
+{scored("restored", "valid", "image_ae", n_layers=4)},
+errors AS (SELECT image_id, split, round(error, 10) AS error FROM restored)
+SELECT *, quantile_cont(error, 0.99) OVER () AS threshold, (error > threshold)::INT AS is_anomaly FROM errors"""
+
 IMAGE_ARCHIVE_AND_RESTORE = f"""
 WITH {_VALID},
 {scored("archive", "valid", "image_ae", n_layers=4, code_layer=2)}

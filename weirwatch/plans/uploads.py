@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from weirwatch.functions import vectors
 from weirwatch.models.network import Model
-from weirwatch.operators import averaging, inference
+from weirwatch.operators import averaging, inference, ranking
 from weirwatch.operators.client_models import score_with_client_models
 from weirwatch.operators.skew import attach
 from weirwatch.plans.flow_inputs import flow_vectors, flows_for_model, read_flows
@@ -35,16 +35,41 @@ def counted_uploads(uploads: DataFrame, sizes: Sequence[int]) -> DataFrame:
     return latest.withColumn("weights", averaging.flat_weights()).drop("tensors")
 
 
-def uploads_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each upload's ``status``: one of its faults, ``superseded`` by a newer sound one, or ``counted``."""
-    uploads, sizes = _uploads_and_sizes(spark, data_dir)
+def check_uploads(uploads: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Each upload once, without its tensors, and its ``status``: a fault, ``superseded`` or ``counted``."""
     fault = averaging.upload_fault(sizes).alias("fault")
     checked = stage(uploads.select("upload_id", *ROUND_AND_SENSOR, "received_at", fault))
     counted = averaging.latest_uploads(checked.where(F.col("fault").isNull()), ROUND_AND_SENSOR)
     return (
         checked.distinct()
-        .join(counted.select("upload_id", F.lit("counted").alias("verdict")), "upload_id", "left")
-        .select("upload_id", *ROUND_AND_SENSOR, F.coalesce("fault", "verdict", F.lit("superseded")).alias("status"))
+        .join(counted.select("upload_id", F.lit("counted").alias("status")), "upload_id", "left")
+        .withColumn("status", F.coalesce("fault", "status", F.lit("superseded")))
+        .drop("fault")
+    )
+
+
+def uploads_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each upload enters its round's average, or else its fault, or that a newer sound one has replaced it."""
+    return check_uploads(*_uploads_and_sizes(spark, data_dir)).drop("received_at")
+
+
+def uploads_round_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per round, what became of its uploads, and how many counted ones came only after a later round had begun."""
+    checked = stage(check_uploads(*_uploads_and_sizes(spark, data_dir)))
+    later_rounds = Window.partitionBy("run_id").orderBy(F.desc("round_no")).rowsBetween(Window.unboundedPreceding, -1)
+    starts = checked.groupBy(*ROUND).agg(F.min("received_at").alias("began_at"))
+    starts = starts.withColumn("overtaken_at", F.min("began_at").over(later_rounds))
+    status = F.col("status")
+    return (
+        attach(checked, starts, ROUND, spread_by="upload_id")
+        .groupBy(*ROUND, "began_at")
+        .agg(
+            F.count_distinct("sensor_id").alias("n_sensors"),
+            F.count_if(status == "counted").alias("n_counted"),
+            F.count_if(status == "superseded").alias("n_superseded"),
+            F.count_if(status.startswith("bad_")).alias("n_faulty"),
+            F.count_if((status == "counted") & (F.col("received_at") > F.col("overtaken_at"))).alias("n_late"),
+        )
     )
 
 
@@ -75,6 +100,28 @@ def uploads_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def uploads_clipped_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every round's global model, made robust against sensors whose weights are finite but far too large.
+
+    An upload further from the stored model than the round's median distance, ``radius``, is first pulled in to that
+    distance (Sun et al., 2019). No sensor then moves the average further than a typical one does.
+    """
+    uploads, sizes = _uploads_and_sizes(spark, data_dir)
+    stored = vectors.constant_vector(ModelTables(spark, data_dir, STARTING_MODEL).weights(sizes))
+    counted = stage(counted_uploads(uploads, sizes).withColumn("distance", vectors.distance(F.col("weights"), stored)))
+    ranked = ranking.ranked_values(counted, "distance", ROUND)
+    # The lower median, since interpolating would let one wild upload out of two set the radius.
+    radii = ranking.percentiles(ranked, [0.5], ROUND).select(*ROUND, F.col("floor.value").alias("radius"))
+    too_far = F.col("distance") > F.col("radius")
+    pulled = F.zip_with("weights", stored, lambda w, start: start + (w - start) * F.col("radius") / F.col("distance"))
+    clipped = attach(counted, radii, ROUND, spread_by="sensor_id")
+    clipped = clipped.withColumn("weights", F.when(too_far, pulled).otherwise(F.col("weights")))
+    averages = averaging.average_weights(clipped, ROUND, n_clipped=F.count_if(too_far), radius=F.max("radius"))
+    return averaging.one_row_per_tensor(averages, sizes, "weights").selectExpr(
+        *ROUND, "tensor_no", "n_clients AS n_sensors", "n_clipped", "radius", "weights"
+    )
+
+
 def publish_model(uploads: DataFrame, flows: DataFrame, start: Model, path: str) -> DataFrame:
     """Save the newest average of the run with the most sensors to ``path``, and compare that copy with ``start``.
 
@@ -108,12 +155,15 @@ def uploads_publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_model(uploads, read_flows(spark, data_dir), start, new_folder(spark, "global-model"))
 
 
-def upsert_sensor_models(uploads: DataFrame, sizes: Sequence[int], path: str, n_buckets: int | None = None) -> DataFrame:
+def upsert_sensor_models(
+    uploads: DataFrame, sizes: Sequence[int], path: str, n_buckets: int | None = None
+) -> DataFrame:
     """Merge a batch of uploads into the table at ``path`` of each sensor's newest sound one, and return that table.
 
     Batches may come in any order and more than once. Only the buckets of sensors in the batch are rewritten.
     """
-    table = SnapshotTable.bucketed(uploads.sparkSession, path, STREAM_SCHEMAS["weight_uploads"], ["sensor_id"], n_buckets)
+    schema = STREAM_SCHEMAS["weight_uploads"]
+    table = SnapshotTable.bucketed(uploads.sparkSession, path, schema, ["sensor_id"], n_buckets)
 
     def newest(rows: DataFrame) -> DataFrame:
         return averaging.latest_uploads(rows, ["sensor_id"])
@@ -126,8 +176,8 @@ def backfill_sensor_models(uploads: DataFrame, sizes: Sequence[int], path: str,
     """Merge a history of uploads in equally long periods, so that a failure costs at most one period's work."""
     arrival = F.unix_seconds("received_at")
     first, last = (second or 0 for second in uploads.agg(F.min(arrival), F.max(arrival)).first())
-    edges = [F.timestamp_seconds(F.lit(first + (last + 1 - first) * edge // n_batches)) for edge in range(n_batches + 1)]
-    for start, end in pairwise(edges):
+    edges = [first + (last + 1 - first) * number // n_batches for number in range(n_batches + 1)]
+    for start, end in pairwise(F.timestamp_seconds(F.lit(edge)) for edge in edges):
         batch = uploads.where((F.col("received_at") >= start) & (F.col("received_at") < end))
         current = upsert_sensor_models(batch, sizes, path)
     return current
@@ -139,7 +189,7 @@ def sensor_models_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_own_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flow's error under its sensor's newest uploaded model, or failing that the shared one, and under the latter."""
+    """Every flow's error under the shared model and under its sensor's newest upload, if there is one."""
     flows, shared = flows_for_model(spark, data_dir, STARTING_MODEL)
     sound = averaging.sound_uploads(read_table(spark, data_dir, "weight_uploads"), shared.architecture.tensor_sizes)
     own = averaging.latest_uploads(sound, ["sensor_id"]).select(

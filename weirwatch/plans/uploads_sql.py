@@ -6,6 +6,11 @@ from weirwatch.plans.common_sql import CHECKED_UPLOADS, CLEAN_FLOWS, scored, squ
 
 _SHARED = f"{CHECKED_UPLOADS}, {CLEAN_FLOWS}, {scored('shared', 'clean_flows', 'flow_tiny', n_layers=4)}"
 
+_STORED = """
+stored AS (
+    SELECT tensor_no, unnest(weights)::DOUBLE AS stored, generate_subscripts(weights, 1) AS i
+    FROM model_tensors WHERE model_name = 'flow_tiny')"""
+
 _NEWEST_PER_SENSOR = """
 SELECT sensor_id, upload_id, run_id, round_no, received_at, n_rows, tensors FROM checked_uploads WHERE fault IS NULL
 QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY received_at DESC, upload_id DESC) = 1"""
@@ -29,6 +34,19 @@ SELECT upload_id, run_id, round_no, sensor_id, coalesce(fault,
     CASE WHEN upload_id IN (SELECT upload_id FROM counted_uploads) THEN 'counted' ELSE 'superseded' END) AS status
 FROM checked_uploads"""
 
+UPLOADS_ROUND_HEALTH = f"""
+WITH {CHECKED_UPLOADS},
+marked AS (
+    SELECT *, upload_id IN (SELECT upload_id FROM counted_uploads) AS counted, EXISTS (
+        SELECT 1 FROM weight_uploads AS other
+        WHERE other.run_id = own.run_id AND other.round_no > own.round_no AND other.received_at < own.received_at
+    ) AS late
+    FROM checked_uploads AS own)
+SELECT run_id, round_no, min(received_at) AS began_at, count(DISTINCT sensor_id) AS n_sensors,
+    count(*) FILTER (counted) AS n_counted, count(*) FILTER (fault IS NULL AND NOT counted) AS n_superseded,
+    count(fault) AS n_faulty, count(*) FILTER (counted AND late) AS n_late
+FROM marked GROUP BY ALL"""
+
 UPLOADS_AVERAGE = f"""
 WITH {CHECKED_UPLOADS},
 means AS (
@@ -41,9 +59,7 @@ FROM means GROUP BY ALL"""
 
 UPLOADS_DIVERGENCE = f"""
 WITH {CHECKED_UPLOADS},
-stored AS (
-    SELECT tensor_no, unnest(weights)::DOUBLE AS stored, generate_subscripts(weights, 1) AS i
-    FROM model_tensors WHERE model_name = 'flow_tiny'),
+{_STORED},
 means AS (SELECT run_id, round_no, tensor_no, i, avg(w) AS mean FROM counted_values GROUP BY ALL),
 landmarks AS (
     SELECT *, coalesce(lag(mean) OVER (PARTITION BY run_id, tensor_no, i ORDER BY round_no), stored) AS start
@@ -52,6 +68,21 @@ SELECT run_id, round_no, sensor_id, upload_id,
     sqrt(sum((w - mean) ** 2)) AS distance_to_average, sqrt(sum((w - start) ** 2)) AS distance_to_start
 FROM counted_values JOIN landmarks USING (run_id, round_no, tensor_no, i) GROUP BY ALL"""
 
+UPLOADS_CLIPPED_AVERAGE = f"""
+WITH {CHECKED_UPLOADS},
+{_STORED},
+distances AS (
+    SELECT upload_id, sqrt(sum((w - stored) ** 2 ORDER BY tensor_no, i)) AS distance, run_id, round_no
+    FROM counted_values JOIN stored USING (tensor_no, i) GROUP BY ALL),
+radii AS (SELECT *, quantile_disc(distance, 0.5) OVER (PARTITION BY run_id, round_no) AS radius FROM distances),
+means AS (
+    SELECT run_id, round_no, tensor_no, i, radius, count(*) AS n_sensors,
+        count(*) FILTER (distance > radius) AS n_clipped,
+        avg(CASE WHEN distance > radius THEN stored + (w - stored) * radius / distance ELSE w END) AS mean
+    FROM counted_values JOIN stored USING (tensor_no, i) JOIN radii USING (upload_id, run_id, round_no) GROUP BY ALL)
+SELECT run_id, round_no, tensor_no, n_sensors, n_clipped, radius, list(mean ORDER BY i) AS weights
+FROM means GROUP BY ALL"""
+
 UPLOADS_PUBLISH_MODEL = f"""
 WITH {_SHARED},
 widest AS (

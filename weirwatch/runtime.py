@@ -77,14 +77,23 @@ def shared_for_now(spark: SparkSession, values: np.ndarray) -> Iterator[Broadcas
         broadcast.destroy()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly work. An input that already fills them is not shuffled."""
+def spread(df: DataFrame, below: float = 1.0) -> DataFrame:
+    """Deal an input out to all cores before costly work, if it has fewer than ``below`` partitions per core."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= 2 * cores:
+    if df.isStreaming or df.rdd.getNumPartitions() >= below * cores:
         return df
     return df.repartition(cores)
 
 
+def few_partitions(df: DataFrame) -> DataFrame:
+    """Merge partitions, without a shuffle, down to a few per core.
+
+    Every task emits a sketch of its own, and one task merges them all. This ties their number to the size of the
+    cluster instead of that of the table.
+    """
+    return df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows that are already at hand. Going through Arrow spares its readers a Python stage."""
     struct = StructType.fromDDL(schema)

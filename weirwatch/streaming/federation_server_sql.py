@@ -7,4 +7,5 @@ WITH {CHECKED_UPLOADS},
 means AS (
     SELECT run_id, round_no, tensor_no, i, count(*) AS n_sensors, max(received_at) AS last_received_at, avg(w) AS mean
     FROM counted_values GROUP BY ALL)
-SELECT run_id, round_no, tensor_no, n_sensors, last_received_at, list(mean ORDER BY i) AS weights FROM means GROUP BY ALL"""
+SELECT run_id, round_no, tensor_no, n_sensors, last_received_at, list(mean ORDER BY i) AS weights
+FROM means GROUP BY ALL"""

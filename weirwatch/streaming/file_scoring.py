@@ -10,14 +10,13 @@ from weirwatch.functions import clock
 from weirwatch.models.network import Model
 from weirwatch.operators import deliveries, inference
 from weirwatch.plans.file_loads import flow_records
-from weirwatch.plans.flow_anomalies import DETECTOR
+from weirwatch.plans.flow_anomalies import ALERT_THRESHOLD, DETECTOR
 from weirwatch.runtime import kept, new_folder
 from weirwatch.sources.csv_files import delivered_chunks
 from weirwatch.sources.model_store import load_model
 from weirwatch.sources.snapshots import SnapshotTable
 from weirwatch.sources.tables import FLOW_FILE_COLUMNS, FLOW_MEASURES, stream_table
 from weirwatch.streaming import queries
-from weirwatch.streaming.flow_monitoring import ALERT_THRESHOLD
 
 # A day that this many batches have added to is rewritten in one piece.
 COMPACT_AFTER = 16
@@ -58,7 +57,7 @@ def start_file_scoring(
     """
     table = verdict_table(files.sparkSession, output_dir)
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def add_verdicts(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
         with kept(delivered_chunks(batch)) as chunks:
@@ -67,7 +66,7 @@ def start_file_scoring(
             scattered = {day for day in known_days if len(table.parts[day]) >= COMPACT_AFTER}
             table.write(table.read(scattered).unionByName(file_verdicts(new, model, threshold)), scattered, batch_id)
 
-    return queries.for_each_batch(files, judge, output_dir, every)
+    return queries.for_each_batch(files, add_verdicts, output_dir, every)
 
 
 def stream_flow_files_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

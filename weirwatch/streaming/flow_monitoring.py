@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from weirwatch.functions import clock, vectors
 from weirwatch.models.network import Model
 from weirwatch.operators import anomaly, episodes, features, inference
-from weirwatch.plans.flow_anomalies import DETECTOR
+from weirwatch.plans.flow_anomalies import ALERT_THRESHOLD, DETECTOR
 from weirwatch.plans.flow_inputs import FLOW_IDENTITY, flow_vectors, measures_of
 from weirwatch.runtime import kept, new_folder
 from weirwatch.sources.model_store import load_model
@@ -23,7 +23,6 @@ from weirwatch.sources.snapshots import SnapshotTable
 from weirwatch.sources.tables import stream_table
 from weirwatch.streaming import queries
 
-ALERT_THRESHOLD = 0.02
 EPISODE_GAP = timedelta(minutes=10)
 
 _ALERTS = "flow_id bigint, sensor_id bigint, started_at timestamp, received_at timestamp, error double"
@@ -145,7 +144,7 @@ def _widest(bounds: DataFrame) -> DataFrame:
 
 
 def start_bounds(flows: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep the scaler in ``bounds`` current, for ``load_bounds``, with the time at which each bound was first reached."""
+    """Keep the scaler in ``bounds`` current, for ``load_bounds``, with the time when each bound was reached."""
     table, measures = bounds_table(flows.sparkSession, output_dir), measures_of(flows)
 
     def widen(batch: DataFrame, batch_id: int) -> None:

@@ -1,4 +1,4 @@
-"""An anomaly detector that keeps learning from the flows that it has just judged."""
+"""An anomaly detector that keeps learning from the flows that it has just scored."""
 
 from __future__ import annotations
 
@@ -11,14 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from weirwatch.models.network import Model
 from weirwatch.operators import anomaly, inference
 from weirwatch.operators.features import pull_towards_bounds
-from weirwatch.operators.training import Recipe
-from weirwatch.plans.flow_inputs import flow_vectors
-from weirwatch.plans.flow_training import fit_autoencoder
+from weirwatch.operators.training import Recipe, fit_autoencoder
+from weirwatch.plans.flow_anomalies import ALERT_THRESHOLD
+from weirwatch.plans.flow_inputs import flow_examples, flow_vectors
 from weirwatch.runtime import kept
 from weirwatch.sources.model_store import load_checkpoint, save_model
 from weirwatch.sources.snapshots import SnapshotTable
 from weirwatch.streaming import queries
-from weirwatch.streaming.flow_monitoring import ALERT_THRESHOLD
 
 # A low rate lets the model follow slow drift without unlearning on a single burst of attacks.
 ONLINE_RECIPE = Recipe(epochs=1, batch_size=256, rate=0.0002)
@@ -56,8 +55,8 @@ def start_online_autoencoder(
                 errors = inference.score_errors(batch, "features", {"error": model, "starting_error": start})
                 flagged = anomaly.flag_by_threshold(errors, threshold=threshold)
                 scores.write(flagged.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id=batch_id)
-            tamed = pull_towards_bounds(batch, "features", model.bounds)
-            model = fit_autoencoder(tamed, model, replace(recipe, seed=recipe.seed + batch_id))
+            examples = flow_examples(pull_towards_bounds(batch, "features", model.bounds), model.bounds, "float32")
+            model = fit_autoencoder(examples, model, replace(recipe, seed=recipe.seed + batch_id))
         save_model(spark, model, model_path, {"batch_id": batch_id})
 
     inputs = flow_vectors(flows, start.features).select("flow_id", "sensor_id", "features")
