@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(statement).to_arrow_table()
 
 

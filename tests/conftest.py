@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -46,6 +47,17 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory, small_dir: str) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build(small_dir))
 
 
+@pytest.fixture(scope="session")
+def mixed_dir(tmp_path_factory: pytest.TempPathFactory, small_dir: str) -> str:
+    """Tables of two files each: the smallest ordinary data, and the awkward rows."""
+    folder = tmp_path_factory.mktemp("mixed")
+    for name, table in odd_tables.build(small_dir).items():
+        ordinary = {} if name.startswith("model_") else {"ordinary": pq.read_table(f"{small_dir}/{name}.parquet")}
+        (folder / f"{name}.parquet").mkdir()
+        odd_tables.write(folder / f"{name}.parquet", {"awkward": table, **ordinary})
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory, small_dir: str) -> str:
     """The stored models, and every other table without rows."""

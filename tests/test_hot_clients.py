@@ -9,7 +9,7 @@ from tests.compare import assert_same_rows, columns, run_sql
 from weirwatch import runtime
 from weirwatch.models import presets
 from weirwatch.models.network import Bounds, Model
-from weirwatch.operators import client_logistic, client_models, federation, shards, skew, training
+from weirwatch.operators import client_logistic, client_models, federation, shards, skew, sums, training
 from weirwatch.operators.shards import Examples
 from weirwatch.operators.training import Recipe
 from weirwatch.plans import uploads, uploads_sql
@@ -47,7 +47,8 @@ def test_copies_of_one_row_are_spread_over_shards_and_all_kept(table):
 
 
 def test_sums_are_the_same_through_a_tree(unlabelled, monkeypatch):
-    monkeypatch.setattr(shards, "MAX_FAN", 2)
+    monkeypatch.setattr(sums, "MAX_FAN", 2)
+    monkeypatch.setattr(sums, "SLICE_VALUES", 4)
     even = unlabelled.evenly(min_rows=10, max_rows=40)
     assert even.depth >= 10
     np.testing.assert_allclose(training.mean_row(even), X.mean(axis=0))
@@ -89,7 +90,7 @@ def test_a_split_client_still_counts_once_in_a_shuffled_round(unlabelled):
 
 
 def test_split_clients_learn_models_of_their_own(unlabelled, monkeypatch):
-    monkeypatch.setattr(shards, "MAX_FAN", 3)
+    monkeypatch.setattr(shards, "MAX_COPIES", 3)
     clients = unlabelled.by_client("site", max_rows=30)
     fitted = federation.fit_per_client(clients, MODEL.architecture, Recipe(epochs=3, batch_size=8)).collect()
     assert len({row["weights"][0] for row in fitted}) == 4

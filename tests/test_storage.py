@@ -11,7 +11,7 @@ from tests.odd_tables import TINY_SIZES
 from weirwatch import runtime
 from weirwatch.operators.averaging import average_weights
 from weirwatch.plans import uploads, uploads_sql
-from weirwatch.sources.folders import CommitLog
+from weirwatch.sources.folders import CommitLog, Folder
 from weirwatch.sources.model_store import load_checkpoint, load_model, save_model
 from weirwatch.sources.snapshots import SnapshotTable, publish
 from weirwatch.sources.tables import read_table
@@ -107,6 +107,15 @@ def test_averaging_by_hand(spark, weighted, expected):
     assert average_weights(clients, weighted=weighted).first() == (2, 4, expected)
 
 
+def test_a_scope_removes_only_what_was_staged_inside_it(spark):
+    outside = runtime.stage(spark.range(3))
+    with runtime.staging_scope():
+        inside = runtime.stage(outside)
+        folder = Folder(spark, inside.inputFiles()[0].rpartition("/")[0])
+        assert inside.count() == 3
+    assert (folder.names(), outside.count()) == ([], 3)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})

@@ -73,7 +73,7 @@ def _score(
     for start, end in pairwise([*run_starts(matches), len(rows)]):
         if matches[start].is_valid:
             weights = np.float64(models["weights"][matches[start].as_py()].values)
-            own_errors[start:end] = in_slices(mean_squared_error, architecture, weights, x[start:end])
+            own_errors[start:end] = mean_squared_error(architecture, architecture.tensors(weights), x[start:end])
     return (
         rows.append_column("model_id", models["model_id"].take(matches))
         .append_column("own_error", pa.array(own_errors))

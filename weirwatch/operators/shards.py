@@ -28,12 +28,12 @@ from weirwatch.models.network import Bounds
 from weirwatch.operators.batches import run_starts, to_matrix
 from weirwatch.operators.ranking import running_totals
 from weirwatch.operators.skew import attach, deal, join_on
+from weirwatch.operators.sums import sum_vectors
 from weirwatch.runtime import kept, spread, stage
 
 SHARD_BYTES = 128 << 20
-# What one task, or the application itself, receives at most when vectors are added up.
-GATHER_BYTES = 256 << 20
-MAX_FAN = 64
+# The most copies of a client's state that one task writes.
+MAX_COPIES = 1024
 _BLOCK_BYTES = 1 << 20
 
 _CLIENT_COLUMNS = ("client", "client_rows", "n_shards")
@@ -234,33 +234,9 @@ class Shards:
         return np.frombuffer(found["values"] if found else b"", self.dtype).reshape(-1, self.width)
 
     def total(self, measure: Callable[[Shard], np.ndarray], size: int) -> np.ndarray:
-        """The sum over all shards of a vector of ``size`` numbers.
-
-        Each task adds up its own shards. The tasks' sums are added in a tree until few enough are left to fetch.
-        """
+        """The sum over all shards of a vector of ``size`` numbers. Each task first adds up its own shards."""
         width, dtype = self.width, self.dtype
-
-        def sum_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = None
-            for shard in _unpack(batches, width, dtype):
-                total = np.zeros(size) if total is None else total
-                total += measure(shard)
-            if total is not None:
-                yield pa.record_batch({"sum": [total.tobytes()]})
-
-        def add(table: pa.Table) -> np.ndarray:
-            return sum((np.frombuffer(each.as_buffer()) for each in table.sort_by("task")["sum"]), np.zeros(size))
-
-        def sum_branch(table: pa.Table) -> pa.Table:
-            return pa.table({"task": table["branch"][:1], "sum": [add(table).tobytes()]})
-
-        sums = self.blocks.mapInArrow(sum_shards, "sum binary").withColumn("task", F.spark_partition_id())
-        n_sums, fan = self.n_tasks, min(max(GATHER_BYTES // (8 * size), 2), MAX_FAN)
-        while n_sums > fan:
-            n_sums = math.ceil(n_sums / fan)
-            branches = sums.withColumn("branch", F.col("task") % n_sums).repartition(n_sums, "branch")
-            sums = branches.groupBy("branch").applyInArrow(sum_branch, "task int, sum binary")
-        return add(sums.toArrow())
+        return sum_vectors(self.blocks, lambda blocks: map(measure, _unpack(blocks, width, dtype)), size, self.n_tasks)
 
     def map(self, work: Callable[[Shard], np.ndarray]) -> DataFrame:
         """One row per shard: ``client``, ``client_rows``, ``n_shards``, ``shard``, ``shard_rows`` and ``result``."""
@@ -292,7 +268,7 @@ class Shards:
     def to_every_shard(self, states: DataFrame) -> DataFrame:
         """Repeat each client's row for all its shards; in two steps where one task should not write so many copies."""
         last = F.col("n_shards") - 1
-        if self.depth <= MAX_FAN:
+        if self.depth <= MAX_COPIES:
             return states.withColumn("shard", F.explode(F.sequence(F.lit(0), last)))
         stride, first = math.isqrt(self.depth), F.col("first")
         return (

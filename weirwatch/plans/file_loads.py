@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from weirwatch.functions import cells
 from weirwatch.operators import deliveries
 from weirwatch.plans.heart_inputs import is_usable
-from weirwatch.runtime import kept, new_folder
+from weirwatch.runtime import new_folder, stage
 from weirwatch.sources.csv_files import delivered_chunks, repeated_chunks
 from weirwatch.sources.snapshots import SnapshotTable
 from weirwatch.sources.tables import FLOW_FILE_COLUMNS, FLOW_MEASURES, HEART_COLUMNS, read_table
@@ -58,7 +58,7 @@ def load_heart_files(chunks: DataFrame, output_dir: str) -> Load:
         return F.when(cells.is_finite(number), number)
 
     values = F.col("values")
-    records = (
+    records = stage(
         deliveries.accepted_records(chunks, HEART_COLUMNS)
         .withColumn("values", F.transform(F.transform("cells", cells.as_number), finite_or_null))
         .select(
@@ -69,12 +69,11 @@ def load_heart_files(chunks: DataFrame, output_dir: str) -> Load:
             is_usable(values).alias("usable"),
         )
     )
-    with kept(records):
-        return Load(
-            _add_new_files(records.where("usable"), f"{output_dir}/records", spread_by="record_no"),
-            _add_new_files(deliveries.refused_files(chunks, HEART_COLUMNS), f"{output_dir}/refused_files"),
-            _add_new_files(records.where("NOT usable"), f"{output_dir}/unusable_records", spread_by="record_no"),
-        )
+    return Load(
+        _add_new_files(records.where("usable"), f"{output_dir}/records", spread_by="record_no"),
+        _add_new_files(deliveries.refused_files(chunks, HEART_COLUMNS), f"{output_dir}/refused_files"),
+        _add_new_files(records.where("NOT usable"), f"{output_dir}/unusable_records", spread_by="record_no"),
+    )
 
 
 def _add_new_files(rows: DataFrame, path: str, spread_by: str = "file_id") -> DataFrame:

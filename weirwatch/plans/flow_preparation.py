@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,5 +154,9 @@ def flow_client_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     lo, hi, mean = [vector.toArray() for vector in found] if found else np.zeros((3, len(measures)))
     bounds = Bounds(tuple(measures), tuple(lo), tuple(hi))
     shift = vectors.distance(F.col("scaled"), vectors.constant_vector(bounds.scale(mean[None])[0]))
-    sensors = features.apply_minmax(sensors.withColumn("features", vector_to_array(F.col("own.mean"))), bounds)
-    return sensors.select("sensor_id", "n_rows", "row_share", "attack_share", shift.alias("mean_shift"))
+    return (
+        sensors.withColumn("features", F.col("own.mean"))
+        .transform(features.to_dense_array, "features")
+        .transform(features.apply_minmax, bounds)
+        .select("sensor_id", "n_rows", "row_share", "attack_share", shift.alias("mean_shift"))
+    )

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from weirwatch.sources.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 64 << 20
 
+_staged_in_scope: ContextVar[list[Folder]] = ContextVar("staged_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without naming one."""
@@ -41,15 +44,30 @@ def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into the shared folder and read it back.
 
     This cuts the lineage in a way that survives the loss of any executor. The new table is removed when the application
-    ends.
+    ends, or with the enclosing ``staging_scope``.
     """
     spark = df.sparkSession
     path = new_folder(spark, "staged")
     df.write.partitionBy(*partition_by).parquet(path)
-    Folder(spark, path).remove_at_exit()
+    folder = Folder(spark, path)
+    folder.remove_at_exit()
+    _staged_in_scope.get([]).append(folder)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove the tables that a block stages when it ends, so that an endless stream does not pile them up."""
+    staged: list[Folder] = []
+    token = _staged_in_scope.set(staged)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for folder in staged:
+            folder.remove_early()
+
+
 @contextmanager
 def kept(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a block. Its lineage stays, so what a lost executor held is computed again."""

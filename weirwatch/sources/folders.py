@@ -50,6 +50,11 @@ class Folder:
         """Have a folder that this application made removed when the application ends."""
         self._files.deleteOnExit(self._path)
 
+    def remove_early(self) -> None:
+        """Carry out ``remove_at_exit`` now. A folder that was not marked by it is left alone."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)
+
 
 class CommitLog:
     """Numbered JSON entries that say which data folders make up the current version of a table or model.

@@ -11,7 +11,7 @@ from weirwatch.models.network import Model
 from weirwatch.operators import deliveries, inference
 from weirwatch.plans.file_loads import flow_records
 from weirwatch.plans.flow_anomalies import ALERT_THRESHOLD, DETECTOR
-from weirwatch.runtime import kept, new_folder
+from weirwatch.runtime import new_folder, stage
 from weirwatch.sources.csv_files import delivered_chunks
 from weirwatch.sources.model_store import load_model
 from weirwatch.sources.snapshots import SnapshotTable
@@ -60,11 +60,11 @@ def start_file_scoring(
     def add_verdicts(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
-        with kept(delivered_chunks(batch)) as chunks:
-            known_days = table.parts_of(chunks) & table.parts.keys()
-            new = deliveries.unseen(chunks, table.read(known_days), "records_before") if known_days else chunks
-            scattered = {day for day in known_days if len(table.parts[day]) >= COMPACT_AFTER}
-            table.write(table.read(scattered).unionByName(file_verdicts(new, model, threshold)), scattered, batch_id)
+        chunks = stage(delivered_chunks(batch))
+        known_days = table.parts_of(chunks) & table.parts.keys() if table.parts else set()
+        new = deliveries.unseen(chunks, table.read(known_days), "records_before") if known_days else chunks
+        scattered = {day for day in known_days if len(table.parts[day]) >= COMPACT_AFTER}
+        table.write(table.read(scattered).unionByName(file_verdicts(new, model, threshold)), scattered, batch_id)
 
     return queries.for_each_batch(files, add_verdicts, output_dir, every)
 

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from weirwatch.runtime import staging_scope
+
 
 def start(writer: DataStreamWriter, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Run a batch at intervals such as ``"1 minute"``, or else work off what has arrived and stop."""
@@ -18,4 +20,9 @@ def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Pass every batch and its id to ``handle``. After a stop the last batch may come again, under the same id."""
-    return start(stream.writeStream.foreachBatch(handle), output_dir, every)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with staging_scope():
+            handle(batch, batch_id)
+
+    return start(stream.writeStream.foreachBatch(handle_and_tidy), output_dir, every)
