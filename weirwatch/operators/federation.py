@@ -72,13 +72,13 @@ def _train_clients(clients: Shards, architecture: Architecture, start: StartingW
 
     results = clients.whole_clients().map(train_whole).select("client", "client_rows", "result")
     if clients.depth > 1:
-        with clients.split_clients().cached() as split:
+        with clients.cached(), clients.split_clients().cached() as split:
             if recipe.shuffle:
                 states = _train_side_by_side(split, architecture, start, recipe)
             else:
                 states = _train_as_relay(split.legs(), architecture, start, recipe)
             scored = with_client_states(mean_by_client(split.map_with(split.to_every_shard(states), losses)), states)
-            results = results.union(stage(scored.select("client", "client_rows", F.concat("result", "state"))))
+            results = stage(results.union(scored.select("client", "client_rows", F.concat("result", "state"))))
     result = F.col("result")
     return results.select(
         "client",

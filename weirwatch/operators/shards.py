@@ -130,9 +130,7 @@ class Examples:
     def _shuffled(self, rows: DataFrame, n_tasks: int) -> Shards:
         if self.key is None:
             raise ValueError("spreading rows over shards needs a key")
-        # Consecutive tasks take a client's shards, so that two of them never meet by a collision of hashes.
-        task = F.pmod(bucket(n_tasks, "client") + F.col("shard"), F.lit(n_tasks))
-        blocks = self._pack(rows.repartitionById(n_tasks, task).sortWithinPartitions("client", "shard", "key"))
+        blocks = self._pack(_to_tasks(rows, n_tasks).sortWithinPartitions("client", "shard", "key"))
         return Shards(blocks, self.bounds, self.width, self.dtype, n_tasks)
 
     def _pack(self, rows: DataFrame) -> DataFrame:
@@ -158,6 +156,12 @@ class Examples:
         return rows.mapInArrow(pack, _fields(rows, _SHARD_COLUMNS).add("block", LongType()).add("values", BinaryType()))
 
 
+def _to_tasks(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """Shuffle by shard. Consecutive tasks take a client's shards, so that two never meet by a collision of hashes."""
+    task = F.pmod(bucket(n_tasks, "client") + F.col("shard"), F.lit(n_tasks))
+    return rows.withColumn("task", task).repartitionById(n_tasks, "task")
+
+
 def _as_whole_clients(rows: DataFrame) -> DataFrame:
     """Put each client into one shard. Its size is then that of the shard, and need not be joined to the rows."""
     return rows.withColumns(
@@ -170,8 +174,7 @@ def _cut_in_order(rows: DataFrame, max_rows: int) -> DataFrame:
     large = rows.where(F.col("n_shards") > 1)
     ranks = running_totals(large.select("client", "key", F.lit(1).alias("n")), "key", ["n"], by=["client"])
     shards = ranks.select("key", F.floor(F.col("n_before") / max_rows).cast("int").alias("shard"))
-    cut = large.join(shards, "key").withColumn("copies", F.lit(1))
-    return _as_whole_clients(rows.where(F.col("n_shards") == 1)).unionByName(cut)
+    return rows.join(shards, "key", "left").fillna(0, ["shard"]).withColumn("copies", F.lit(1))
 
 
 def _fields(df: DataFrame, names: tuple[str, ...]) -> StructType:
@@ -220,13 +223,13 @@ class Shards:
 
     def split_clients(self) -> Shards:
         """The other clients, partitioned so that once they are cached, ``map_with`` moves only the states."""
-        blocks = self.blocks.where(F.col("n_shards") > 1)
-        return replace(self, blocks=blocks.repartition(self.n_tasks, "client", "shard"))
+        return replace(self, blocks=_to_tasks(self.blocks.where(F.col("n_shards") > 1), self.n_tasks))
 
     def legs(self) -> list[Shards]:
         """The split clients' first shards, their second and so on, staged so that each leg reads only its own."""
         blocks = stage(self.blocks.where(F.col("n_shards") > 1), partition_by=["shard"])
-        return [replace(self, blocks=blocks.where(F.col("shard") == number)) for number in range(self.depth)]
+        legs = (blocks.where(F.col("shard") == number) for number in range(self.depth))
+        return [replace(self, blocks=_to_tasks(leg, self.n_tasks)) for leg in legs]
 
     def first_block(self) -> np.ndarray:
         """About a megabyte of rows, to see what typical values are."""
@@ -250,7 +253,10 @@ class Shards:
         return self.blocks.mapInArrow(map_shards, schema)
 
     def map_with(self, states: DataFrame, work: Callable[[Shard, np.ndarray], np.ndarray]) -> DataFrame:
-        """Like ``map``, for the shards to which ``states`` gives a ``state`` vector by ``client`` and ``shard``."""
+        """Like ``map``, for the shards to which ``states`` gives a ``state`` vector by ``client`` and ``shard``.
+
+        This is for ``split_clients`` and ``legs``.
+        """
         width, dtype, schema = self.width, self.dtype, self._result_schema()
         arrow_schema = to_arrow_schema(schema)
 
@@ -261,8 +267,9 @@ class Shards:
             result = work(shard, np.array(state["state"][0].values))
             return pa.table(_result_row(shard, result, arrow_schema))
 
-        states = states.select(F.col("client").alias("for_client"), F.col("shard").alias("for_shard"), "state")
-        paired = self.blocks.groupBy("client", "shard").cogroup(states.groupBy("for_client", "for_shard"))
+        keys, state_keys = ("task", "client", "shard"), ("for_task", "for_client", "for_shard")
+        states = _to_tasks(states, self.n_tasks).select(*keys, "state").toDF(*state_keys, "state")
+        paired = self.blocks.groupBy(*keys).cogroup(states.groupBy(*state_keys))
         return paired.applyInArrow(map_shard, schema)
 
     def to_every_shard(self, states: DataFrame) -> DataFrame:

@@ -70,10 +70,15 @@ def staging_scope() -> Iterator[None]:
 
 @contextmanager
 def kept(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``df`` for the length of a block. Its lineage stays, so what a lost executor held is computed again."""
-    df.persist()
-    try:
+    """Cache ``df`` for the length of a block. Its lineage stays, so what a lost executor held is computed again.
+
+    What was cached before is still cached afterwards.
+    """
+    if df.is_cached:
         yield df
+        return
+    try:
+        yield df.persist()
     finally:
         df.unpersist()
 
