@@ -48,9 +48,10 @@ def arg_max(vector: Column) -> Column:
 
 
 def all_between(values: Column, lo: float, hi: float) -> Column:
-    """Whether the array has values, and all of them are non-null and lie in ``lo``..``hi``. NaN does not."""
-    in_range = (F.array_min(values) >= lo) & (F.array_max(values) <= hi)
-    return F.coalesce(in_range & ~F.exists(values, F.isnull), F.lit(False))
+    """Whether the array has values, and all of them are non-null and strictly between the bounds. NaN is not."""
+    # Searching for an absent value gives null if the array holds a null. Unlike ``exists``, it is compiled.
+    no_nulls = ~F.array_contains(values, hi)
+    return F.coalesce((F.array_min(values) > lo) & (F.array_max(values) < hi) & no_nulls, F.lit(False))
 
 
 def cut(vector: Column, sizes: Sequence[int]) -> Column:

@@ -5,7 +5,7 @@ An upload has ``upload_id``, ``received_at``, ``n_rows`` and ``tensors``, a mode
 
 from __future__ import annotations
 
-import sys
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from weirwatch.functions import vectors
 def upload_fault(sizes: Sequence[int]) -> Column:
     """The first that applies of ``bad_count``, ``bad_shape`` and ``bad_value``; null for a sound upload."""
     expected = vectors.constant_vector(sizes).cast("array<int>")
-    finite = vectors.all_between(F.flatten("tensors"), -sys.float_info.max, sys.float_info.max)
+    finite = vectors.all_between(F.flatten("tensors"), -math.inf, math.inf)
     return (
         F.when(F.coalesce("n_rows", F.lit(0)) <= 0, "bad_count")
         .when(~F.transform("tensors", lambda tensor: F.array_size(tensor)).eqNullSafe(expected), "bad_shape")

@@ -20,16 +20,18 @@ from weirwatch.sources.tables import HEART_FEATURES, HEART_TARGET
 UNSCALED = Bounds.uniform(HEART_FEATURES)
 
 
-def classify_records(exams: DataFrame) -> JobResult:
-    """Fit disease on the usable raw exams. The one row counts the others, and tells how well the model fits."""
+def classify_records(
+    exams: DataFrame, features: Sequence[str] = HEART_FEATURES, label: str = HEART_TARGET
+) -> JobResult:
+    """Fit a 0/1 label on the usable raw exams. The one row counts the others, and tells how well the model fits."""
     n_rejected = (metrics.count_rows(exams).scalar() - F.col("n_rows")).alias("n_rejected")
-    with kept(usable_exams(exams)) as usable:
-        model = logistic.fit_logistic(usable, "features", HEART_TARGET, HEART_FEATURES)
+    with kept(usable_exams(exams, features, label)) as usable:
+        model = logistic.fit_logistic(usable, "features", label, features)
         summary = metrics.accuracy(
             logistic.predict_logistic(usable, "features", model),
-            HEART_TARGET,
-            n_positive=F.count_if(F.col(HEART_TARGET) == 1),
-            log_loss=logistic.log_loss(HEART_TARGET),
+            label,
+            n_positive=F.count_if(F.col(label) == 1),
+            log_loss=logistic.log_loss(label),
         )
         summary = computed(summary.select("n_rows", n_rejected, "n_positive", "correct", "accuracy", "log_loss"))
     return JobResult(summary, metrics.metrics_report("heart classifier", summary), model)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.functions import cells
-from weirwatch.operators.cleaning import clean_features, select_columns
+from weirwatch.operators.cleaning import cast_numeric, clean_features, select_columns
 from weirwatch.operators.features import assemble_features
 from weirwatch.plans.csv_inputs import read_csv_records
 from weirwatch.sources.tables import HEART_COLUMNS, HEART_FEATURES, HEART_TARGET, read_table
@@ -28,11 +28,11 @@ def is_usable(values: Column) -> Column:
     return F.forall(values, cells.is_finite) & F.element_at(values, -1).isin(0.0, 1.0)
 
 
-def usable_exams(exams: DataFrame) -> DataFrame:
-    """The exams that a classifier can learn from, as the 13 ``features`` and ``target``. Nothing is filled in."""
-    exams = select_columns(exams, ("exam_id", "clinic_id", *HEART_COLUMNS))
-    usable = assemble_features(exams.where(is_usable(cells.as_numbers(HEART_COLUMNS))), HEART_FEATURES)
-    return usable.select("exam_id", "clinic_id", "features", cells.as_number(F.col(HEART_TARGET)).alias(HEART_TARGET))
+def usable_exams(exams: DataFrame, features: Sequence[str] = HEART_FEATURES, label: str = HEART_TARGET) -> DataFrame:
+    """The exams that a classifier can learn from, with ``features`` and a numeric label. Nothing is filled in."""
+    ids = [name for name in ("exam_id", "clinic_id") if name in exams.columns]
+    usable = select_columns(exams, [*ids, *features, label]).where(is_usable(cells.as_numbers([*features, label])))
+    return cast_numeric(assemble_features(usable, features), [label]).select(*ids, "features", label)
 
 
 def exam_vectors(exams: DataFrame, columns: Sequence[str] = HEART_COLUMNS) -> DataFrame:

@@ -44,7 +44,7 @@ def image_fault() -> Column:
         F.when(pixels.isNull(), "no_pixels")
         .when(F.size(pixels) != height, "wrong_height")
         .when(F.exists(pixels, lambda row: ~F.array_size(row).eqNullSafe(width)), "wrong_width")
-        .when(~vectors.all_between(F.flatten(pixels), 0, WHITE), "bad_value")
+        .when(~vectors.all_between(F.flatten(pixels), -1, WHITE + 1), "bad_value")
     )
 
 
