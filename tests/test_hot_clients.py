@@ -47,6 +47,7 @@ def test_copies_of_one_row_are_spread_over_shards_and_all_kept(table):
 
 
 def test_sums_are_the_same_through_a_tree(unlabelled, monkeypatch):
+    monkeypatch.setattr(shards, "TASKS_PER_CORE", 1)
     monkeypatch.setattr(sums, "MAX_FAN", 2)
     monkeypatch.setattr(sums, "SLICE_VALUES", 4)
     even = unlabelled.evenly(min_rows=10, max_rows=40)
@@ -122,7 +123,7 @@ def test_shared_training_does_not_depend_on_how_the_input_is_partitioned(table):
     assert (trained(table) == trained(table.orderBy(F.desc("id")).coalesce(1))).all()
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_broadcast_join(spark, table, monkeypatch, how):
     lookup = runtime.small_table(spark, [("hot", 1), (None, 2), ("absent", 3)], "site string, number int")
     broadcast = skew.attach(table, lookup, ["site"], "id", how)

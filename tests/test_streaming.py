@@ -17,6 +17,7 @@ from tests.odd_tables import TINY_SIZES
 from tests.test_csv_files import as_folder, with_original_ids
 from weirwatch import cli
 from weirwatch.plans.flow_inputs import read_flows, table_bounds
+from weirwatch.sources import snapshots
 from weirwatch.sources.model_store import load_bounds, load_model
 from weirwatch.sources.tables import watch_folder
 from weirwatch.streaming import (
@@ -99,7 +100,8 @@ def test_bounds(spark, odd_dir, replay):
     assert load_bounds(spark, f"{output}/bounds") == table_bounds(read_flows(spark, odd_dir))
 
 
-def test_round_averages(spark, odd_dir, replay):
+def test_round_averages(spark, odd_dir, replay, monkeypatch):
+    monkeypatch.setattr(snapshots, "COMPACT_AFTER", 2)
     output = replay("weight_uploads", lambda sent, to: federation_server.start_round_averages(sent, TINY_SIZES, to))
     expected = run_sql(odd_dir, federation_server_sql.STREAM_ROUND_AVERAGES)
     assert_same_rows(federation_server.read_global_models(spark, output), expected)
@@ -107,7 +109,7 @@ def test_round_averages(spark, odd_dir, replay):
 
 @pytest.mark.parametrize("compact_after", [1, 16])
 def test_files_delivered_again_are_scored_once(spark, odd_dir, replay, detector, monkeypatch, compact_after):
-    monkeypatch.setattr(file_scoring, "COMPACT_AFTER", compact_after)
+    monkeypatch.setattr(snapshots, "COMPACT_AFTER", compact_after)
     pieces = [*shuffled_pieces(odd_dir, "flow_files")[:2], pq.read_table(f"{odd_dir}/flow_files.parquet")]
     output = replay("flow_files", lambda files, to: file_scoring.start_file_scoring(files, detector, to), pieces)
     verdicts = file_scoring.verdict_table(spark, output).read().drop("file_name", "received_at")

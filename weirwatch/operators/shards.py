@@ -32,6 +32,8 @@ from weirwatch.operators.sums import sum_vectors
 from weirwatch.runtime import kept, spread, stage
 
 SHARD_BYTES = 128 << 20
+# Beyond this a task takes several shards in turn, which keeps the number of shuffle blocks and partial sums down.
+TASKS_PER_CORE = 8
 # The most copies of a client's state that one task writes.
 MAX_COPIES = 1024
 _BLOCK_BYTES = 1 << 20
@@ -71,6 +73,10 @@ class Examples:
     def width(self) -> int:
         return len(self.bounds.features) + (self.label is not None)
 
+    @property
+    def _cores(self) -> int:
+        return self.df.sparkSession.sparkContext.defaultParallelism
+
     def _rows_in(self, n_bytes: int) -> int:
         return max(n_bytes // (self.width * np.dtype(self.dtype).itemsize), 1)
 
@@ -85,17 +91,19 @@ class Examples:
     def in_place(self) -> Shards:
         """Shards of the rows as they lie, for sums to which order and grouping make no difference."""
         rows = self._rows()
-        n_tasks = max(rows.rdd.getNumPartitions(), self.df.sparkSession.sparkContext.defaultParallelism)
+        n_tasks = max(rows.rdd.getNumPartitions(), self._cores)
         number = F.floor(F.monotonically_increasing_id() / self._rows_in(4 * _BLOCK_BYTES))
         blocks = self._pack(_as_whole_clients(spread(rows)).withColumn("shard", number))
         return Shards(blocks, self.bounds, self.width, self.dtype, n_tasks)
 
     def evenly(self, min_rows: int, max_rows: int | None = None) -> Shards:
-        """Random shards of equal size: one per core, unless they would fall outside ``min_rows``..``max_rows``."""
+        """Random shards of up to about ``max_rows``, equally many per core. Small tables get fewer, of ``min_rows``."""
         n_rows = self.df.count()
-        cores = self.df.sparkSession.sparkContext.defaultParallelism
         needed = math.ceil(n_rows / (max_rows or self._rows_in(SHARD_BYTES)))
-        n_shards = max(min(cores, n_rows // min_rows), needed, 1)
+        if needed > self._cores:
+            n_shards = math.ceil(needed / self._cores) * self._cores
+        else:
+            n_shards = max(min(self._cores, n_rows // min_rows), needed, 1)
         rows = self._rows().withColumns({"client_rows": F.lit(n_rows).cast("bigint"), "n_shards": F.lit(n_shards)})
         return replace(self._shuffled(deal(rows, "key", self.unique_key), n_shards), n_rows=n_rows, depth=n_shards)
 
@@ -122,14 +130,14 @@ class Examples:
             rows = rows.withColumn("n_shards", F.ceil(F.coalesce("client_rows", F.lit(1)) / max_rows).cast("int"))
             rows = deal(rows, "key", self.unique_key) if ordered_batch is None else _cut_in_order(rows, max_rows)
 
-        n_tasks = max(self.df.sparkSession.sparkContext.defaultParallelism, n_rows // self._rows_in(SHARD_BYTES))
+        shards = self._shuffled(rows, max(self._cores, n_rows // self._rows_in(SHARD_BYTES)))
         depth = max(math.ceil(largest / max_rows), 1)
-        shards = self._shuffled(rows, n_tasks)
         return replace(shards, n_rows=n_rows, n_clients=n_clients, depth=depth, ordered_batch=ordered_batch)
 
     def _shuffled(self, rows: DataFrame, n_tasks: int) -> Shards:
         if self.key is None:
             raise ValueError("spreading rows over shards needs a key")
+        n_tasks = min(n_tasks, TASKS_PER_CORE * self._cores)
         blocks = self._pack(_to_tasks(rows, n_tasks).sortWithinPartitions("client", "shard", "key"))
         return Shards(blocks, self.bounds, self.width, self.dtype, n_tasks)
 
@@ -157,7 +165,7 @@ class Examples:
 
 
 def _to_tasks(rows: DataFrame, n_tasks: int) -> DataFrame:
-    """Shuffle by shard. Consecutive tasks take a client's shards, so that two never meet by a collision of hashes."""
+    """Shuffle by shard. Consecutive tasks take a client's shards, so that hash collisions cannot pile them up."""
     task = F.pmod(bucket(n_tasks, "client") + F.col("shard"), F.lit(n_tasks))
     return rows.withColumn("task", task).repartitionById(n_tasks, "task")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirwatch.operators import averaging
+from weirwatch.operators.skew import attach
 from weirwatch.plans.uploads import ROUND, ROUND_AND_SENSOR, STARTING_MODEL
 from weirwatch.runtime import kept, new_folder
 from weirwatch.sources.model_store import ModelTables
@@ -28,28 +29,31 @@ def read_global_models(spark: SparkSession, output_dir: str) -> DataFrame:
 def start_round_averages(
     uploads: DataFrame, sizes: Sequence[int], output_dir: str, every: str | None = None, n_buckets: int | None = None
 ) -> StreamingQuery:
-    """Keep the tables ``counted_uploads`` and ``global_models``, both in buckets by run and round.
+    """Keep the tables ``sound_uploads`` and ``global_models``, both in buckets by run and round.
 
-    A batch is merged into the first, and the buckets that it touched are averaged afresh. Subtracting a replaced upload
+    A batch is appended to the first, and the rounds that it changed are averaged afresh. Subtracting a replaced upload
     from a running sum would be cheaper, but a huge value would leave its rounding error behind for good.
     """
-    spark = uploads.sparkSession
-    counted = SnapshotTable.bucketed(
-        spark, f"{output_dir}/counted_uploads", STREAM_SCHEMAS["weight_uploads"], ROUND, n_buckets
-    )
-    models = SnapshotTable(spark, f"{output_dir}/global_models", _MODELS, counted.part)
+    spark, schema = uploads.sparkSession, STREAM_SCHEMAS["weight_uploads"]
+    received = SnapshotTable.bucketed(spark, f"{output_dir}/sound_uploads", schema, ROUND, n_buckets)
+    models = SnapshotTable(spark, f"{output_dir}/global_models", _MODELS, received.part)
 
-    def update(sound: DataFrame, batch_id: int) -> None:
+    def latest(rows: DataFrame) -> DataFrame:
+        return averaging.latest_uploads(rows, ROUND_AND_SENSOR)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
         if models.has_batch(batch_id):
             return
-        with kept(sound):
-            buckets = counted.parts_of(sound)
-            latest = averaging.latest_uploads(counted.read(buckets).unionByName(sound), ROUND_AND_SENSOR)
-            counted.write(latest, replace=buckets)
-        members = counted.read(buckets).withColumn("weights", averaging.flat_weights())
-        averages = averaging.average_weights(members, ROUND, last_received_at=F.max("received_at"))
-        tensors = averaging.one_row_per_tensor(averages, sizes, "weights").withColumnRenamed("n_clients", "n_sensors")
-        models.write(tensors, replace=buckets, batch_id=batch_id)
+        with kept(batch):
+            received.append(batch, batch_id, condense=latest)
+            buckets, changed = received.parts_of(batch), batch.select(*ROUND).distinct()
+            members = latest(attach(received.read(buckets), changed, ROUND, spread_by="upload_id", how="left_semi"))
+            members = members.withColumn("weights", averaging.flat_weights())
+            averages = averaging.average_weights(members, ROUND, last_received_at=F.max("received_at"))
+            averages = averages.withColumnRenamed("n_clients", "n_sensors").drop("n_rows")
+            others = models.read(buckets).join(changed, list(ROUND), "left_anti")
+            tensors = averaging.one_row_per_tensor(averages, sizes, "weights")
+            models.write(others.unionByName(tensors), replace=buckets, batch_id=batch_id)
 
     return queries.for_each_batch(averaging.sound_uploads(uploads, sizes), update, output_dir, every)
 

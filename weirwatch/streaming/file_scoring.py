@@ -18,8 +18,6 @@ from weirwatch.sources.snapshots import SnapshotTable
 from weirwatch.sources.tables import FLOW_FILE_COLUMNS, FLOW_MEASURES, stream_table
 from weirwatch.streaming import queries
 
-# A day that this many batches have added to is rewritten in one piece.
-COMPACT_AFTER = 16
 _VERDICTS = (
     "file_id bigint, sensor_id bigint, file_name string, received_at timestamp, "
     "accepted boolean, n_records bigint, n_flagged bigint, max_error double"
@@ -63,8 +61,7 @@ def start_file_scoring(
         chunks = stage(delivered_chunks(batch))
         known_days = table.parts_of(chunks) & table.parts.keys() if table.parts else set()
         new = deliveries.unseen(chunks, table.read(known_days), "records_before") if known_days else chunks
-        scattered = {day for day in known_days if len(table.parts[day]) >= COMPACT_AFTER}
-        table.write(table.read(scattered).unionByName(file_verdicts(new, model, threshold)), scattered, batch_id)
+        table.append(file_verdicts(new, model, threshold), batch_id)
 
     return queries.for_each_batch(files, add_verdicts, output_dir, every)
 
