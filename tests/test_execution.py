@@ -59,11 +59,12 @@ def lose_executor_data(spark) -> None:
 
 
 @pytest.mark.parametrize("shuffle", [True, False])
-def test_losing_an_executor_between_rounds_changes_nothing(spark, odd_dir, shuffle):
+def test_a_round_gives_the_same_model_after_losing_an_executor(spark, odd_dir, shuffle):
     flows, model = flows_for_model(spark, odd_dir, "flow_tiny")
     examples, recipe = flow_examples(flows, model.bounds), Recipe(shuffle=shuffle)
     with examples.by_client("sensor_id", 512, None if shuffle else recipe.batch_size).cached() as sensors:
-        undisturbed = list(federation.federated_rounds(sensors, model, recipe, 2))
-        for done, expected in zip(federation.federated_rounds(sensors, model, recipe, 2), undisturbed, strict=True):
-            assert done.loss == expected.loss
-            lose_executor_data(spark)
+        loss, undisturbed = federation.federated_round(sensors, model, recipe)
+        lose_executor_data(spark)
+        loss_again, recomputed = federation.federated_round(sensors, model, recipe)
+    assert loss == loss_again
+    assert (undisturbed.weights == recomputed.weights).all()

@@ -29,6 +29,11 @@ def test_logistic_job_reaches_the_maximum_likelihood(spark, medium_dir):
     assert result["accuracy"] == pytest.approx(((log_odds > 0) == flows.benign).mean(), abs=0.005)
 
 
+def test_a_classifier_cannot_be_fitted_to_unlabelled_flows(spark, odd_dir):
+    with pytest.raises(ValueError, match="lacks the columns .'label'"):
+        flow_classification.classify_flows(read_flows(spark, odd_dir).drop("label"))
+
+
 def test_holdout_equals_a_fit_to_the_training_rows_alone(spark, odd_dir):
     flows = brute_force.flows(odd_dir)
     seen = ~flows.held_out
@@ -200,7 +205,7 @@ def test_federated_rounds_equal_a_sequential_loop_even_across_a_crash(spark, odd
     assert unbroken.collect() == expected
 
     def save_or_crash(spark, model, path, progress, save=flow_training.save_model):
-        if len(progress["history"]) == 4:
+        if progress["round_no"] == 3:
             raise KeyboardInterrupt
         save(spark, model, path, progress)
 
@@ -208,7 +213,7 @@ def test_federated_rounds_equal_a_sequential_loop_even_across_a_crash(spark, odd
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(flow_training, "save_model", save_or_crash)
         flow_training.federate_sensors(flows, start, str(tmp_path))
-    assert load_checkpoint(spark, str(tmp_path)).progress["history"][-1][0] == 2
+    assert load_checkpoint(spark, str(tmp_path)).progress["round_no"] == 2
     ignored = start.with_weights(np.zeros_like(start.weights))
     assert_same_rows(flow_training.federate_sensors(flows, ignored, str(tmp_path)), unbroken)
     saved = load_model(spark, str(tmp_path))

@@ -159,6 +159,12 @@ def test_resumed_training_equals_full_batch_adam_even_across_a_crash(spark, odd_
     np.testing.assert_allclose(saved.weights, np.concatenate(trail[-1], axis=None), atol=1e-8)
 
 
+def test_a_model_trained_without_the_target_screens_exams_that_lack_it(spark, odd_dir, tmp_path):
+    exams = read_exams(spark, odd_dir).drop("target")
+    heart_training.train_until_useful(exams, str(tmp_path), max_rounds=1, columns=HEART_FEATURES)
+    assert heart_screening.screen_exams(exams, str(tmp_path)).rows.count() == exams.distinct().count()
+
+
 def test_screening_refuses_exams_that_do_not_fit_the_model(spark, odd_dir):
     with pytest.raises(ValueError, match="lacks the columns .'chol'"):
         heart_screening.evaluate_saved(read_exams(spark, odd_dir).drop("chol"), odd_dir, "heart_ae")

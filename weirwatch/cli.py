@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+import weirwatch
 from weirwatch import plans, streaming
 from weirwatch.models.network import Model
 from weirwatch.operators import deliveries
@@ -320,7 +321,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run(spark_session: Callable[[], SparkSession], argv: Sequence[str] | None = None) -> DataFrame:
     """Parse the arguments, only then ask for the session, and return what the command has to show."""
-    parser = argparse.ArgumentParser(prog="weirwatch", description=__doc__)
+    parser = argparse.ArgumentParser(prog="weirwatch", description=weirwatch.__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for function, arguments in _COMMANDS.items():
         command = commands.add_parser(function.__name__.replace("_", "-"), help=function.__doc__)

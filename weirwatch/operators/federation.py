@@ -9,9 +9,9 @@ A client that fits one shard trains in one task. A larger client is never gather
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import math
+from collections.abc import Callable, Mapping
 from dataclasses import replace
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,14 +27,6 @@ from weirwatch.runtime import share, shared_for_now, stage
 StartingWeights = Callable[[Shard], np.ndarray]
 
 
-class Round(NamedTuple):
-    """The global model after a round, and its mean loss over all clients' rows."""
-
-    number: int
-    model: Model
-    loss: float | None
-
-
 def local_update(clients: Shards, model: Model, recipe: Recipe) -> DataFrame:
     """Let every client train its own copy of ``model`` with a fresh optimizer.
 
@@ -76,7 +68,7 @@ def _train_clients(clients: Shards, architecture: Architecture, start: StartingW
             if recipe.shuffle:
                 states = _train_side_by_side(split, architecture, start, recipe)
             else:
-                states = _train_as_relay(split.legs(), architecture, start, recipe)
+                states = _train_as_relay(split.legs, architecture, start, recipe)
             scored = with_client_states(mean_by_client(split.map_with(split.to_every_shard(states), losses)), states)
             results = stage(results.union(scored.select("client", "client_rows", F.concat("result", "state"))))
     result = F.col("result")
@@ -143,31 +135,20 @@ def client_losses(clients: Shards, models: Mapping[str, Model]) -> DataFrame:
     return mean_by_client(clients.map(losses)).select("client", F.col("client_rows").alias("n_rows"), *named)
 
 
-def federated_rounds(
-    clients: Shards, model: Model, recipe: Recipe, last_round: int, first_round: int = 0, weighted: bool = False
-) -> Iterator[Round]:
-    """Yield ``model`` as round ``first_round``, and then the global model after each round up to ``last_round``.
+def federated_round(
+    clients: Shards, model: Model, recipe: Recipe, round_no: int = 1, weighted: bool = False
+) -> tuple[float | None, Model]:
+    """Let every client train ``model`` with a fresh optimizer, and average the results.
 
-    In a round every client trains the global model with a fresh optimizer, and the mean of the results replaces it.
-    Clients count equally, or by their rows if ``weighted``. A caller may stop early, or resume from a saved round.
+    Clients count equally, or by their rows if ``weighted``. ``round_no`` varies the shuffling. Returns the mean loss of
+    the given model, which the same pass measures on the way, and the new model.
     """
     require_fit(clients, model)
     _require_order(clients, recipe)
-    legs = clients.legs() if clients.depth > 1 and not recipe.shuffle and first_round < last_round else []
-    for number in range(first_round, last_round):
-        loss, averaged = _one_round(clients, legs, model, replace(recipe, seed=recipe.seed + number), weighted)
-        yield Round(number, model, loss)
-        model = averaged
-    yield Round(last_round, model, mean_losses(clients, [model])[1][0])
-
-
-def _one_round(
-    clients: Shards, legs: list[Shards], model: Model, recipe: Recipe, weighted: bool
-) -> tuple[float | None, Model]:
-    """The loss of ``model`` and the model that follows it. Both come from the same pass over the shards."""
     if not clients.n_rows:
         return None, model
-    architecture, relayed = model.architecture, bool(legs)
+    architecture, recipe = model.architecture, replace(recipe, seed=recipe.seed + round_no - 1)
+    relayed = clients.depth > 1 and not recipe.shuffle
     with shared_for_now(clients.spark, model.weights) as start:
 
         def contribution(shard: Shard) -> np.ndarray:
@@ -180,7 +161,7 @@ def _one_round(
 
         sums = clients.total(contribution, 1 + architecture.n_weights)
         if relayed:
-            states = _train_as_relay(legs, architecture, lambda shard: start.value, recipe)
+            states = _train_as_relay(clients.legs, architecture, lambda shard: start.value, recipe)
             finished = states.select(
                 F.slice("state", 1, architecture.n_weights).alias("weights"), F.col("client_rows").alias("n_rows")
             )
@@ -191,10 +172,22 @@ def _one_round(
 
 
 def fit_federated(
-    clients: Shards, model: Model, recipe: Recipe, rounds: int = 1, weighted: bool = False
+    clients: Shards,
+    model: Model,
+    recipe: Recipe,
+    rounds: int = 1,
+    weighted: bool = False,
+    stop_below: float = -math.inf,
 ) -> tuple[Model, list[float | None]]:
-    """The global model after ``rounds`` of federated averaging, and the loss before the first round and after each."""
-    losses = []
-    for _, model, loss in federated_rounds(clients, model, recipe, rounds, weighted=weighted):
+    """The global model after ``rounds`` of federated averaging, and the loss before the first round and after each.
+
+    Training ends early with the first round that brings the loss under ``stop_below``.
+    """
+    losses: list[float | None] = []
+    for round_no in range(1, rounds + 1):
+        loss, following = federated_round(clients, model, recipe, round_no, weighted)
         losses.append(loss)
-    return model, losses
+        if round_no > 1 and loss is not None and loss < stop_below:
+            return model, losses
+        model = following
+    return model, losses + mean_losses(clients, [model])[1]

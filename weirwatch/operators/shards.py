@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import groupby, pairwise
 from typing import Any
 
@@ -233,6 +234,7 @@ class Shards:
         """The other clients, partitioned so that once they are cached, ``map_with`` moves only the states."""
         return replace(self, blocks=_to_tasks(self.blocks.where(F.col("n_shards") > 1), self.n_tasks))
 
+    @cached_property
     def legs(self) -> list[Shards]:
         """The split clients' first shards, their second and so on, staged so that each leg reads only its own."""
         blocks = stage(self.blocks.where(F.col("n_shards") > 1), partition_by=["shard"])

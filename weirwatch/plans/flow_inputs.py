@@ -26,9 +26,9 @@ def read_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flows")
 
 
-def read_flow_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_flow_csv(spark: SparkSession, path: str, label: str = FLOW_FILE_LABEL) -> DataFrame:
     """Raw flows from CSV files with a header. Every column but the label and the identifying ones is a measure."""
-    return read_csv_records(spark, path, "flow_id", "sensor_id").withColumnRenamed(FLOW_FILE_LABEL, "label")
+    return read_csv_records(spark, path, "flow_id", "sensor_id").withColumnRenamed(label, "label")
 
 
 def measures_of(flows: DataFrame) -> list[str]:

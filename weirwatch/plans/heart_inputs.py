@@ -40,5 +40,5 @@ def exam_vectors(exams: DataFrame, columns: Sequence[str] = HEART_COLUMNS) -> Da
 
     ``target`` stays beside them as a number, unfilled, so that an exam without one is never counted as right.
     """
-    vectors = clean_features(exams, columns).drop(*HEART_FEATURES)
-    return vectors.withColumn(HEART_TARGET, cells.as_number(F.col(HEART_TARGET)))
+    target = cells.as_number(F.col(HEART_TARGET) if HEART_TARGET in exams.columns else F.lit(None))
+    return clean_features(exams, columns).drop(*HEART_FEATURES).withColumn(HEART_TARGET, target)

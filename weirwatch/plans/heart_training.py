@@ -85,11 +85,11 @@ def train_until_useful(
     model = _fresh_model(columns, recipe.seed)
     with _clinics(exams, model).cached() as clinics:
         baseline = training.guessing_error(clinics, training.mean_row(clinics))
-        for number, model, loss in federation.federated_rounds(clinics, model, recipe, max_rounds):
-            if loss is None or (number > 0 and loss < baseline):
-                break
-    save_model(exams.sparkSession, model, model_path, {"n_rounds": number, "mse": loss, "baseline_mse": baseline})
-    return baseline, number
+        model, losses = federation.fit_federated(clinics, model, recipe, max_rounds, stop_below=baseline or 0.0)
+    n_rounds = len(losses) - 1
+    progress = {"n_rounds": n_rounds, "mse": losses[-1], "baseline_mse": baseline}
+    save_model(exams.sparkSession, model, model_path, progress)
+    return baseline, n_rounds
 
 
 def heart_train_then_screen_job(spark: SparkSession, data_dir: str) -> DataFrame:
