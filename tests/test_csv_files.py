@@ -73,6 +73,7 @@ def test_a_folder_of_flow_files_reads_like_the_table_of_them(spark, odd_dir, tmp
     session.conf.set("spark.sql.files.maxPartitionNum", "16")
     folder = as_folder(odd_dir, "flow_files", "sensor_id", tmp_path)
     chunks = with_original_ids(csv_files.folder_chunks(session, folder, "sensor_id"))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
     checked = deliveries.check_files(chunks, FLOW_FILE_COLUMNS)
     assert_same_rows(checked, run_sql(odd_dir, file_loads_sql.FLOW_FILES_CHECK))
     load = file_loads.ingest_flow_files(chunks, str(tmp_path / "out"))
@@ -83,7 +84,7 @@ def test_a_folder_of_heart_files_reads_like_the_table_of_them(spark, odd_dir, tm
     folder = as_folder(odd_dir, "heart_files", "clinic_id", tmp_path)
     inferred = cli.run(lambda: spark, ["infer-types", folder])
     assert_same_rows(inferred, run_sql(odd_dir, file_loads_sql.HEART_FILES_INFER_TYPES))
-    chunks = with_original_ids(csv_files.folder_chunks(spark, folder, "clinic_id"))
+    chunks = with_original_ids(csv_files.folder_chunks(spark, folder, "clinic_id", chunk_lines=1))
     load = file_loads.load_heart_files(chunks, str(tmp_path / "out"))
     for table, condition in ((load.records, "usable"), (load.unusable_records, "NOT usable")):
         statement = f"SELECT * FROM ({file_loads_sql.HEART_FILES_TYPED_LOAD}) WHERE {condition}"

@@ -72,19 +72,36 @@ def test_episodes(spark, odd_dir, replay, detector):
     assert_same_rows(flow_monitoring.episode_table(spark, output).read(), expected)
 
 
-def test_a_late_alert_joins_two_episodes_across_midnight(spark, odd_dir, replay, detector):
-    flow = pq.read_table(f"{odd_dir}/flows.parquet").slice(0, 1)
-    minute, midnight = 60_000_000, 20_000 * 86_400_000_000
+MINUTE, DAY = 60_000_000, 86_400_000_000
+
+
+@pytest.mark.parametrize(
+    ("arrivals", "expected"),
+    [
+        pytest.param(
+            [[-5 * MINUTE], [15 * MINUTE, 25 * MINUTE + 1], [5 * MINUTE]],
+            [(-5 * MINUTE, 15 * MINUTE, 3), (25 * MINUTE + 1, 25 * MINUTE + 1, 1)],
+            id="joins two across midnight",
+        ),
+        pytest.param(
+            [range(0, 4 * DAY + 1, 10 * MINUTE), [-9 * DAY], [-MINUTE]],
+            [(-9 * DAY, -9 * DAY, 1), (-MINUTE, 4 * DAY, 4 * 144 + 2)],
+            id="extends one that ends days later",
+        ),
+    ],
+)
+def test_a_late_alert_changes_stored_episodes(spark, odd_dir, replay, detector, arrivals, expected):
+    flow, midnight = pq.read_table(f"{odd_dir}/flows.parquet").slice(0, 1), 20_000 * DAY
 
-    def at(*offsets: int) -> pa.Table:
+    def at(offsets) -> pa.Table:
         times = pa.array([midnight + offset for offset in offsets], flow["started_at"].type)
         return flow.take([0] * len(offsets)).set_column(2, "started_at", times)
 
-    pieces = [at(-5 * minute), at(15 * minute, 25 * minute + 1), at(5 * minute)]
+    pieces = [at(offsets) for offsets in arrivals]
     output = replay("flows", lambda flows, to: flow_monitoring.start_episodes(flows, detector, to, threshold=0), pieces)
     episodes = flow_monitoring.episode_table(spark, output).read()
     found = episodes.select(F.unix_micros("first_at") - midnight, F.unix_micros("last_at") - midnight, "n_alerts")
-    assert sorted(found.collect()) == [(-5 * minute, 15 * minute, 3), (25 * minute + 1, 25 * minute + 1, 1)]
+    assert sorted(found.collect()) == expected
 
 
 def test_hourly_metrics(spark, odd_dir, replay, detector):

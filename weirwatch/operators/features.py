@@ -10,15 +10,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions import keys, vectors
-from weirwatch.functions.cells import as_numbers
+from weirwatch.functions.cells import as_numbers, is_finite
 from weirwatch.models.network import CONSTANT_SCALED, Bounds
 from weirwatch.operators.cleaning import require_columns
 from weirwatch.runtime import small_table
 
 
-def assemble_features(df: DataFrame, columns: Sequence[str], output: str = "features") -> DataFrame:
-    """Pack numeric columns into a vector, in order. A null or NaN is an error: clean the table first."""
+def assemble_features(
+    df: DataFrame, columns: Sequence[str], output: str = "features", skip_invalid: bool = False
+) -> DataFrame:
+    """Pack columns into a vector of numbers, in order.
+
+    A null or NaN is an error, so clean the table first. Or say ``skip_invalid`` to keep only rows that are all finite.
+    """
     require_columns(df, columns)
+    if skip_invalid:
+        # A filter would be pushed below the projection, and every cell parsed twice.
+        none_or_one = F.filter(F.array(as_numbers(columns)), lambda numbers: F.forall(numbers, is_finite))
+        return df.withColumn(output, F.explode(none_or_one))
     refusal = F.raise_error("cannot assemble a null or NaN feature")
     checked = F.transform(as_numbers(columns), lambda x: F.when(x.isNull() | F.isnan(x), refusal).otherwise(x))
     return df.withColumn(output, checked)
@@ -29,12 +38,6 @@ def to_dense_array(df: DataFrame, col: str) -> DataFrame:
     return df.withColumn(col, vector_to_array(F.col(col)))
 
 
-def feature_values(df: DataFrame, col: str, *keep: Column | str) -> DataFrame:
-    """One row per element of a vector, as ``pos`` and ``value``, for statistics by feature."""
-    # The plain generator would make Catalyst compute the vector a second time, to test it for emptiness.
-    return df.select(*keep, F.posexplode_outer(col).alias("pos", "value"))
-
-
 def feature_name(features: Sequence[str], pos: str = "pos") -> Column:
     return vectors.constant_names(features)[F.col(pos)].alias("feature")
 

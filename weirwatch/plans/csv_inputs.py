@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weirwatch.operators.cleaning import strip_column_names
 from weirwatch.operators.deliveries import as_text_table
 from weirwatch.operators.features import assign_clients
-from weirwatch.runtime import kept, stage
+from weirwatch.runtime import stage
 from weirwatch.sources.csv_files import folder_chunks, read_csv_raw
 
 
@@ -23,9 +23,9 @@ def read_csv_records(spark: SparkSession, path: str, key: str, client: str, n_cl
     if len(raw.inputFiles()) == 1:
         records = _numbered(strip_column_names(raw), key)
         return records if client in records.columns else assign_clients(records, key, n_clients, output=client)
-    with kept(folder_chunks(spark, path, client)) as chunks:
-        chunks = chunks.withColumn(client, F.coalesce(F.col(client).cast("string"), "file_name"))
-        return _numbered(as_text_table(chunks).drop("file_id", "file_name", "record_no"), key)
+    chunks = folder_chunks(spark, path, client)
+    chunks = chunks.withColumn(client, F.coalesce(F.col(client).cast("string"), "file_name"))
+    return _numbered(as_text_table(chunks).drop("file_id", "file_name", "record_no"), key)
 
 
 def _numbered(records: DataFrame, key: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from weirwatch.functions import cells
 from weirwatch.operators import deliveries
-from weirwatch.plans.heart_inputs import is_usable
 from weirwatch.runtime import new_folder, stage
 from weirwatch.sources.csv_files import delivered_chunks, repeated_chunks
 from weirwatch.sources.snapshots import SnapshotTable
@@ -66,7 +65,7 @@ def load_heart_files(chunks: DataFrame, output_dir: str) -> Load:
             F.col("record_no").cast("int"),
             "clinic_id",
             *(values[pos].alias(name) for pos, name in enumerate(HEART_COLUMNS)),
-            is_usable(values).alias("usable"),
+            (F.forall(values, F.isnotnull) & F.element_at(values, -1).isin(0, 1)).alias("usable"),
         )
     )
     return Load(

@@ -191,7 +191,7 @@ def flow_feature_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     value, benign = F.col("value"), F.col("is_benign") == 1
     by_feature = (
-        features.feature_values(by_class, "means", "is_benign", "n_rows")
+        by_class.select("is_benign", "n_rows", F.posexplode("means").alias("pos", "value"))
         .groupBy("pos")
         .agg(
             (F.sum(value * F.col("n_rows")) / F.sum("n_rows")).alias("mse"),

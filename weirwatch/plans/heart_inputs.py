@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.functions import cells
 from weirwatch.operators.cleaning import cast_numeric, clean_features, select_columns
 from weirwatch.operators.features import assemble_features
 from weirwatch.plans.csv_inputs import read_csv_records
+from weirwatch.runtime import spread
 from weirwatch.sources.tables import HEART_COLUMNS, HEART_FEATURES, HEART_TARGET, read_table
 
 
 def read_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "heart_exams")
+    # Exams compress so well that hundreds of thousands make a single split, which one core would have to parse.
+    return spread(read_table(spark, data_dir, "heart_exams"), below=0.5)
 
 
 def read_exam_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -23,16 +25,11 @@ def read_exam_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_records(spark, path, "exam_id", "clinic_id")
 
 
-def is_usable(values: Column) -> Column:
-    """Whether the numbers of an exam, the target last, are all finite and the target is 0 or 1."""
-    return F.forall(values, cells.is_finite) & F.element_at(values, -1).isin(0.0, 1.0)
-
-
 def usable_exams(exams: DataFrame, features: Sequence[str] = HEART_FEATURES, label: str = HEART_TARGET) -> DataFrame:
     """The exams that a classifier can learn from, with ``features`` and a numeric label. Nothing is filled in."""
     ids = [name for name in ("exam_id", "clinic_id") if name in exams.columns]
-    usable = select_columns(exams, [*ids, *features, label]).where(is_usable(cells.as_numbers([*features, label])))
-    return cast_numeric(assemble_features(usable, features), [label]).select(*ids, "features", label)
+    labelled = cast_numeric(select_columns(exams, [*ids, *features, label]), [label]).where(F.col(label).isin(0, 1))
+    return assemble_features(labelled, features, skip_invalid=True).select(*ids, "features", label)
 
 
 def exam_vectors(exams: DataFrame, columns: Sequence[str] = HEART_COLUMNS) -> DataFrame:

@@ -10,7 +10,7 @@ from weirwatch.models.network import Model
 from weirwatch.operators import anomaly, features, inference, metrics
 from weirwatch.plans.heart_inputs import exam_vectors, read_exams
 from weirwatch.plans.results import JobResult
-from weirwatch.runtime import computed, spread, stage
+from weirwatch.runtime import computed, stage
 from weirwatch.sources.model_store import load_model
 from weirwatch.sources.tables import HEART_TARGET
 
@@ -25,7 +25,7 @@ def _screened(exams: DataFrame, model: Model, threshold: float = DISEASE_THRESHO
 
 
 def _screened_by_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _screened(spread(read_exams(spark, data_dir), below=0.5), load_model(spark, data_dir, SCREENING_MODEL))
+    return _screened(read_exams(spark, data_dir), load_model(spark, data_dir, SCREENING_MODEL))
 
 
 def evaluate_saved(
@@ -34,7 +34,7 @@ def evaluate_saved(
     """One row on how well a saved model screens raw exams. Fails if they lack one of the model's inputs."""
     model = load_model(exams.sparkSession, model_path, name)
     summary = metrics.accuracy(
-        _screened(spread(exams, below=0.5), model, threshold),
+        _screened(exams, model, threshold),
         HEART_TARGET,
         "flagged",
         mse=F.avg("error"),
@@ -96,7 +96,7 @@ def heart_target_leak(spark: SparkSession, data_dir: str) -> DataFrame:
     One row with the mean error and accuracy as they are and with the target blanked, and how many flags that changes.
     """
     model = load_model(spark, data_dir, SCREENING_MODEL)
-    exams = exam_vectors(spread(read_exams(spark, data_dir), below=0.5), model.features)
+    exams = exam_vectors(read_exams(spark, data_dir), model.features)
     target_pos = model.features.index(HEART_TARGET)
     blanked = F.transform("features", lambda x, pos: F.when(pos == target_pos, 0.0).otherwise(x))
     scored = inference.score_errors(exams, "features", model).withColumn("features", blanked)

@@ -6,18 +6,22 @@ end, it lies in the output tables instead of the state store, and a batch rewrit
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirwatch.functions import clock, vectors
+from weirwatch.functions import clock
 from weirwatch.models.network import Model
-from weirwatch.operators import anomaly, episodes, features, inference
+from weirwatch.operators import anomaly, episodes, inference
+from weirwatch.operators.batches import to_matrix
 from weirwatch.plans.flow_anomalies import ALERT_THRESHOLD, DETECTOR
 from weirwatch.plans.flow_inputs import FLOW_IDENTITY, flow_vectors, measures_of
-from weirwatch.runtime import kept, new_folder
+from weirwatch.runtime import new_folder
 from weirwatch.sources.model_store import load_model
 from weirwatch.sources.snapshots import SnapshotTable
 from weirwatch.sources.tables import stream_table
@@ -68,8 +72,12 @@ def start_episodes(
     table = episode_table(flows.sparkSession, output_dir)
 
     def reach(days: set[int]) -> set[int]:
-        # An episode lies under the day on which it ends, so an alert can touch none that lies before the previous day.
-        return days | {day for day in table.parts if day >= min(days) - 1}
+        """An episode lies under the day on which it ends, which may be long after an alert that it takes in."""
+        near = {day + offset for day in days for offset in (-1, 0, 1)}
+        later = {day for day in table.parts if day > min(near)} - near
+        first_day, last_day = clock.day_number(F.col("first_at")), clock.day_number(F.col("last_at"))
+        covers_near_day = F.exists(F.lit(sorted(near)), lambda day: day.between(first_day, last_day))
+        return near | table.parts_of(table.read(later).where(covers_near_day)) if later else near
 
     def add(alerts: DataFrame, batch_id: int) -> None:
         spans = episodes.alert_spans(alerts, "sensor_id", F.col("time"), EPISODE_GAP)
@@ -132,6 +140,32 @@ def bounds_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{output_dir}/bounds", _BOUNDS)
 
 
+def _candidate_bounds(flows: DataFrame) -> DataFrame:
+    """The bounds of every few thousand flows, and the first arrival at each.
+
+    In SQL an extreme with its earliest time takes a second pass or a sort of all cells, at over twice the cost.
+    """
+    measures = measures_of(flows)
+
+    def extremes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by("received_at")
+            x, arrivals = to_matrix(batch["features"], len(measures)), batch["received_at"]
+            yield pa.record_batch(
+                {
+                    "pos": np.arange(len(measures), dtype=np.int32),
+                    "feature": measures,
+                    "n_rows": np.full(len(measures), len(x), np.int64),
+                    "lo": x.min(axis=0),
+                    "hi": x.max(axis=0),
+                    "lo_since": arrivals.take(x.argmin(axis=0)),
+                    "hi_since": arrivals.take(x.argmax(axis=0)),
+                }
+            )
+
+    return flow_vectors(flows).select("received_at", "features").mapInArrow(extremes, _BOUNDS)
+
+
 def _widest(bounds: DataFrame) -> DataFrame:
     """Merge candidate bounds. Among equal extremes the earliest arrival wins."""
     return bounds.groupBy("pos", "feature").agg(
@@ -145,29 +179,12 @@ def _widest(bounds: DataFrame) -> DataFrame:
 
 def start_bounds(flows: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep the scaler in ``bounds`` current, for ``load_bounds``, with the time when each bound was reached."""
-    table, measures = bounds_table(flows.sparkSession, output_dir), measures_of(flows)
-
-    def widen(batch: DataFrame, batch_id: int) -> None:
-        with kept(batch):
-            bounds = features.fit_minmax(batch, "features", measures)
-            if bounds is None:
-                return
-            lo, hi = (vectors.constant_vector(side)[F.col("pos")] for side in (bounds.lo, bounds.hi))
-            found = (
-                features.feature_values(batch, "features", "received_at")
-                .groupBy("pos")
-                .agg(
-                    features.feature_name(measures),
-                    F.count("*").alias("n_rows"),
-                    lo.alias("lo"),
-                    hi.alias("hi"),
-                    F.min(F.when(F.col("value") == lo, F.col("received_at"))).alias("lo_since"),
-                    F.min(F.when(F.col("value") == hi, F.col("received_at"))).alias("hi_since"),
-                )
-            )
-            table.merge(found, _widest, batch_id)
+    table = bounds_table(flows.sparkSession, output_dir)
+
+    def widen(candidates: DataFrame, batch_id: int) -> None:
+        table.merge(_widest(candidates), _widest, batch_id)
 
-    return queries.for_each_batch(flow_vectors(flows).select("received_at", "features"), widen, output_dir, every)
+    return queries.for_each_batch(_candidate_bounds(flows), widen, output_dir, every)
 
 
 def stream_minmax_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
