@@ -11,7 +11,8 @@ COMMANDS = [
     ("fit-scaler", "flows", "--format parquet", "hi"),
     ("validate-classifier", "flows", "--format parquet", "metric"),
     ("predict-classes", "flows", "--format parquet --model-name flow_cnn", "predicted_name"),
-    ("train-sensor-models", "flows", "--format parquet", "tensors"),
+    ("train-traffic-classifier", "flows", "--format parquet --batch-size 8 --classes BENIGN SYN_FLOOD", "probability"),
+    ("train-sensor-models", "flows", "--format parquet --epochs 2 --seed 1", "tensors"),
     ("train-shared-model", "flows", "--format parquet", "metric"),
     ("federate-sensors", "flows", "--format parquet --model-name flow_tiny", "round_no"),
     ("compress-images", "digit_images", "", "val_loss"),

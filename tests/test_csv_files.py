@@ -1,15 +1,12 @@
 """Reading CSV files from folders, and the jobs' entry points for them."""
 
-import csv
-from pathlib import Path
-
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
+from tests.csv_folders import as_folder, with_original_ids, write_csv
 from weirwatch import cli
 from weirwatch.operators import deliveries
 from weirwatch.operators.training import Recipe
@@ -21,25 +18,6 @@ from weirwatch.sources.snapshots import SnapshotTable
 from weirwatch.sources.tables import FLOW_FILE_COLUMNS, read_table
 
 
-def as_folder(data_dir: str, table: str, sender: str, folder: Path) -> str:
-    """Write a table of deliveries out as real files, named by their ids."""
-    for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist():
-        path = folder / "in box" / f"{sender}={row[sender]}" / f"{row['file_id']}.csv"
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes((row["content"] or "").encode())
-    return str(folder / "in box")
-
-
-def with_original_ids(files):
-    return files.withColumn("file_id", F.regexp_extract("file_name", r"(\d+)\.csv", 1).cast("bigint"))
-
-
-def write_csv(path: Path, header, rows) -> str:
-    with path.open("w", newline="") as file:
-        csv.writer(file).writerows([header, *rows])
-    return str(path)
-
-
 def test_raw_reading_pads_short_records_and_drops_surplus_cells(spark, tmp_path):
     (tmp_path / "a.csv").write_text('a, b\n1\n 2 ,"x, ""y""",surplus\n')
     raw = csv_files.read_csv_raw(spark, str(tmp_path))

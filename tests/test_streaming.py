@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tests.compare import assert_same_rows, columns, run_sql
+from tests.csv_folders import as_folder, with_original_ids
 from tests.odd_tables import TINY_SIZES
-from tests.test_csv_files import as_folder, with_original_ids
 from weirwatch import cli
 from weirwatch.plans.flow_inputs import read_flows, table_bounds
 from weirwatch.sources import snapshots

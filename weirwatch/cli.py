@@ -9,15 +9,19 @@ import logging
 import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 import weirwatch
 from weirwatch import plans, streaming
+from weirwatch.models import presets
 from weirwatch.models.network import Model
 from weirwatch.operators import deliveries
+from weirwatch.operators.training import Recipe
 from weirwatch.plans import (
     file_loads,
+    flow_anomalies,
     flow_classification,
     flow_preparation,
     flow_training,
@@ -27,7 +31,7 @@ from weirwatch.plans import (
     images,
     uploads,
 )
-from weirwatch.plans.flow_inputs import read_flow_csv
+from weirwatch.plans.flow_inputs import read_flow_csv, table_bounds
 from weirwatch.plans.heart_inputs import read_exam_csv
 from weirwatch.plans.results import JobResult
 from weirwatch.sources import csv_files
@@ -46,13 +50,18 @@ _ARGUMENTS = {
     "--model": {"required": True, "help": "a saved model, or a folder with the three model tables"},
     "--model-name": {"help": "which model to take if there are several"},
     "--flows": {"required": True, "help": "the Parquet table of flows to evaluate on"},
-    "--quantile": {"type": float, "default": flow_training.ANOMALY_QUANTILE, "help": "flag errors above this"},
+    "--quantile": {"type": float, "default": flow_anomalies.ANOMALY_QUANTILE, "help": "flag errors above this"},
     "--threshold": {"type": float, "default": heart_screening.DISEASE_THRESHOLD, "help": "flag errors above this"},
     "--rounds": {"type": int, "default": 1, "help": "of federated averaging"},
     "--steps": {"type": int, "default": 20, "help": "on the whole table"},
+    "--epochs": {"type": int, "help": "instead of the job's default"},
+    "--batch-size": {"type": int, "help": "instead of the job's default"},
+    "--seed": {"type": int, "help": "for fresh weights and for shuffling"},
+    "--classes": {"required": True, "nargs": "+", "help": "the labels to tell apart"},
     "--every": {"help": "keep running, with a batch at intervals such as '1 minute'; by default stop when caught up"},
 }
 _MODEL = ("--model", "--model-name")
+_RECIPE = ("--epochs", "--batch-size", "--seed")
 _COMMANDS: dict[Command, tuple[str, ...]] = {}
 
 
@@ -82,6 +91,11 @@ def _model(spark: SparkSession, args: Namespace) -> Model:
     return load_model(spark, args.model, args.model_name)
 
 
+def _recipe(default: Recipe, args: Namespace) -> Recipe:
+    given = {"epochs": args.epochs, "batch_size": args.batch_size, "seed": args.seed}
+    return replace(default, **{name: value for name, value in given.items() if value is not None})
+
+
 def _store(result: JobResult, args: Namespace) -> DataFrame:
     publish(result.rows, f"{args.output}/rows")
     if result.model is not None:
@@ -95,10 +109,11 @@ def classify_exams(spark: SparkSession, args: Namespace) -> DataFrame:
     return _store(heart_classification.classify_records(_exams(spark, args)), args)
 
 
-@_command("input", "--format", "--output", "--rounds")
+@_command("input", "--format", "--output", "--rounds", *_RECIPE)
 def federate_clinics(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train a heart autoencoder by federated averaging over clinics."""
-    return heart_training.train_federated(_exams(spark, args), args.output, rounds=args.rounds).metrics
+    recipe = _recipe(heart_training.ONE_EPOCH, args)
+    return heart_training.train_federated(_exams(spark, args), args.output, recipe, args.rounds).metrics
 
 
 @_command("input", "--format", "--output")
@@ -145,6 +160,17 @@ def validate_classifier(spark: SparkSession, args: Namespace) -> DataFrame:
     return _store(flow_classification.classify_with_holdout(_flows(spark, args)), args)
 
 
+@_command("input", "--format", "--output", "--classes", *_RECIPE)
+def train_traffic_classifier(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train a convolutional network on the flows labelled with one of the classes, and score all flows with it."""
+    flows, recipe = _flows(spark, args), _recipe(flow_classification.CLASSIFIER_RECIPE, args)
+    bounds = table_bounds(flows)
+    architecture = presets.multi_kernel_cnn(len(bounds.features), args.classes)
+    model = flow_classification.train_traffic_classifier(flows, architecture, bounds, recipe)
+    save_model(spark, model, f"{args.output}/model")
+    return publish(flow_classification.predict_traffic_classes(flows, model), f"{args.output}/rows")
+
+
 @_command("input", "--format", "--output", *_MODEL)
 def predict_classes(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score flows into traffic classes with a saved convolutional network."""
@@ -152,22 +178,25 @@ def predict_classes(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish(predicted, f"{args.output}/rows")
 
 
-@_command("input", "--format", "--output", "--quantile")
+@_command("input", "--format", "--output", "--quantile", *_RECIPE)
 def detect_anomalies(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train an autoencoder on flows and flag those that it reconstructs worst."""
-    return _store(flow_training.detect_anomalies(_flows(spark, args), args.quantile), args)
+    recipe = _recipe(flow_training.DETECTOR_RECIPE, args)
+    return _store(flow_training.detect_anomalies(_flows(spark, args), args.quantile, recipe), args)
 
 
-@_command("input", "--format", "--output")
+@_command("input", "--format", "--output", *_RECIPE)
 def train_sensor_models(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train an independent small autoencoder for every sensor."""
-    return publish(flow_training.train_sensor_autoencoders(_flows(spark, args)), f"{args.output}/rows")
+    models = flow_training.train_sensor_autoencoders(_flows(spark, args), _recipe(flow_training.TEN_EPOCHS, args))
+    return publish(models, f"{args.output}/rows")
 
 
-@_command("input", "--format", "--output")
+@_command("input", "--format", "--output", *_RECIPE)
 def train_shared_model(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train one autoencoder on unscaled flows, with the workers exchanging updates every epoch."""
-    return _store(flow_training.train_shared_autoencoder(_flows(spark, args)), args)
+    recipe = _recipe(flow_training.TEN_EPOCHS, args)
+    return _store(flow_training.train_shared_autoencoder(_flows(spark, args), recipe), args)
 
 
 @_command("input", "--format", "--output", *_MODEL, "--rounds")
@@ -176,10 +205,11 @@ def federate_sensors(spark: SparkSession, args: Namespace) -> DataFrame:
     return flow_training.federate_sensors(_flows(spark, args), _model(spark, args), f"{args.output}/model", args.rounds)
 
 
-@_command("input", "--output")
+@_command("input", "--output", *_RECIPE)
 def compress_images(spark: SparkSession, args: Namespace) -> DataFrame:
     """Learn codes on the training split of an image table and apply them to its test split."""
-    result = images.compress_images(read_images(spark, args.input, "train"), read_images(spark, args.input, "test"))
+    train, test = (read_images(spark, args.input, split) for split in ("train", "test"))
+    result = images.compress_images(train, test, _recipe(images.IMAGE_RECIPE, args))
     save_model(spark, result.model, f"{args.output}/model")
     publish(result.codes, f"{args.output}/codes")
     publish(result.sample, f"{args.output}/sample")
