@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +23,15 @@ UNSCALED = Bounds.uniform(HEART_FEATURES)
 
 
 def classify_records(
-    exams: DataFrame, features: Sequence[str] = HEART_FEATURES, label: str = HEART_TARGET
+    exams: DataFrame,
+    features: Sequence[str] = HEART_FEATURES,
+    label: str = HEART_TARGET,
+    fit: Callable[[DataFrame, str, str, Sequence[str]], Model] = logistic.fit_logistic,
 ) -> JobResult:
     """Fit a 0/1 label on the usable raw exams. The one row counts the others, and tells how well the model fits."""
     n_rejected = (metrics.count_rows(exams).scalar() - F.col("n_rows")).alias("n_rejected")
     with kept(usable_exams(exams, features, label)) as usable:
-        model = logistic.fit_logistic(usable, "features", label, features)
+        model = fit(usable, "features", label, features)
         summary = metrics.accuracy(
             logistic.predict_logistic(usable, "features", model),
             label,
