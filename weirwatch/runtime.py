@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 64 << 20
 
 _staged_in_scope: ContextVar[list[Folder]] = ContextVar("staged_in_scope")
+_staged_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,19 +42,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``df`` once into the shared folder and read it back.
+def stage(df: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+    """Compute ``df`` once into the shared folder, with the Parquet writer's ``options``, and read it back.
 
     This cuts the lineage in a way that survives the loss of any executor. The new table is removed when the application
-    ends, or with the enclosing ``staging_scope``.
+    ends, with the enclosing ``staging_scope``, or by ``release``.
     """
     spark = df.sparkSession
     path = new_folder(spark, "staged")
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.options(**options).partitionBy(*partition_by).parquet(path)
     folder = Folder(spark, path)
     folder.remove_at_exit()
     _staged_in_scope.get([]).append(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    staged = spark.read.schema(df.schema).parquet(path)
+    _staged_folders[staged] = folder
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``stage`` returned and that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if table in _staged_folders:
+            _staged_folders.pop(table).remove_early()
 
 
 @contextmanager

@@ -22,6 +22,10 @@ class Folder:
     def _child(self, name: str) -> Any:
         return self._path.suffix(f"/{name}")
 
+    def uri(self) -> str:
+        """The full address, which means the same on every machine and in every working directory."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """What the folder holds; nothing if it does not exist."""
         if not self._files.exists(self._path):
