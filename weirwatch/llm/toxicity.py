@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from weirwatch.llm.arrays import offsets_of, owners, reduce_rows, run_offsets, to_lists
 from weirwatch.llm.boosting import sigmoid
 from weirwatch.llm.examples import MAX_EXAMPLES, labelled_texts
-from weirwatch.llm.frames import settle, with_fields
+from weirwatch.llm.frames import let, settle, with_fields
 from weirwatch.llm.segments import ExtremeValues, maximal_segments
 from weirwatch.llm.texts import Texts, Words, by_size, per_text
 from weirwatch.runtime import share, shared_for_now, staging_scope
@@ -32,13 +32,15 @@ _WEIGHTS = ("weight", "weight_without_clean", "weight_without_toxic")
 
 @dataclass(frozen=True)
 class Scan:
-    """``prior_strength`` is the mass of the Dirichlet priors, in documents. A token scores its log-odds if they are
-    significant and reach ``min_log_odds``, and else costs ``gap_cost``. A passage counts if clean text of the same length
-    has one as strong with a probability below ``significance``."""
-
-    prior_strength: float = 2.0
-    min_log_odds: float = 2.5
-    gap_cost: float = 0.05
+    """``prior_strength`` is the mass, in documents, of the Dirichlet prior of a term that tells the classes apart, and
+    ``telling_share`` the prior chance that a term does. A token scores its log-odds if they reach ``min_log_odds``, and
+    else costs ``gap_cost``. A passage counts if clean text of the same length has one as strong with a probability below
+    ``significance``."""
+
+    prior_strength: float = 0.1
+    telling_share: float = 0.001
+    min_log_odds: float = 2.0
+    gap_cost: float = 0.02
     significance: float = 0.2
 
 
@@ -142,35 +144,36 @@ def _lexicon(examples: DataFrame, scan: Scan) -> DataFrame:
     """The terms that matter, with their ``_WEIGHTS``.
 
     A stem's share of toxic uses has a Dirichlet prior centred on the corpus, and a word's has one centred on its stem.
-    Rare and unseen forms of an insult thus inherit its weight, while a harmless word with the same stem sheds it.
+    Rare and unseen forms of an insult thus inherit its weight, while a harmless word with the same stem sheds it. The
+    posterior mean is then pulled back to the corpus by the chance that the term tells nothing at all.
     """
     counts = examples.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint")
     counts = settle(counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    n_terms, all_toxic, all_clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
+    all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return counts.limit(0).select("term", *(F.lit(0.0).alias(name) for name in _WEIGHTS))
     overall = all_toxic / (all_toxic + all_clean)
 
-    def posterior(prior: Column, trusted: Column, less_toxic: int, less_clean: int) -> Column:
+    def toxic_share(prior: Column, less_toxic: int, less_clean: int) -> Column:
         toxic = F.greatest(F.col("toxic") - less_toxic, F.lit(0))
         clean = F.greatest(F.col("clean") - less_clean, F.lit(0))
         mean = (toxic + scan.prior_strength * prior) / (toxic + clean + scan.prior_strength)
         support = toxic * F.log(mean / overall) + clean * F.log((1 - mean) / (1 - overall))
-        trusted = trusted | (support > math.log(n_terms))
-        log_odds = F.log(mean / (1 - mean)) - math.log(overall / (1 - overall))
-        weight = F.when(trusted & (log_odds >= scan.min_log_odds), log_odds).otherwise(0.0)
-        return F.struct(mean.alias("mean"), weight.alias("weight"))
+        # The power lets only a stem that is almost purely toxic vouch for its words.
+        expected = F.greatest(F.greatest((prior - overall) / (1 - overall), F.lit(0.0)) ** 4, F.lit(scan.telling_share))
+        return overall + (mean - overall) / (1 + (1 / expected - 1) * F.exp(-support))
+
+    def weight(part: Column) -> Column:
+        log_odds = F.log(part / F.greatest(1 - part, F.lit(1e-15))) - math.log(overall / (1 - overall))
+        return F.when(log_odds >= scan.min_log_odds, log_odds).otherwise(0.0)
 
     left_out = dict(zip(_WEIGHTS, [(0, 0), (0, 1), (1, 0)], strict=True))
     is_stem = F.col("term").endswith("*")
     stems = counts.where(is_stem).select(
-        F.col("term").alias("stem"),
-        *(posterior(F.lit(overall), F.lit(False), *less).alias(name) for name, less in left_out.items()),
+        F.col("term").alias("stem"), *(toxic_share(F.lit(overall), *less).alias(name) for name, less in left_out.items())
     )
-    stem_weights = [F.col(name)["weight"] for name in _WEIGHTS]
-    word_weights = [
-        posterior(F.col(name)["mean"], F.col(name)["weight"] > 0, *less)["weight"] for name, less in left_out.items()
-    ]
+    stem_weights = [weight(F.col(name)) for name in _WEIGHTS]
+    word_weights = [let(toxic_share(F.col(name), *less), weight) for name, less in left_out.items()]
     words = counts.where(~is_stem).withColumn("stem", F.concat(F.substring("term", 1, STEM_LETTERS), F.lit("*")))
     words = words.join(stems, "stem").where(F.greatest(*word_weights, *stem_weights) > 0).select("term", *word_weights)
     return words.union(stems.where(F.greatest(*stem_weights) > 0).select("stem", *stem_weights)).toDF("term", *_WEIGHTS)
