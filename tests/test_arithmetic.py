@@ -99,11 +99,16 @@ def test_a_rows_error_does_not_depend_on_its_place_in_the_batch(preset, width):
 
 @given(st.integers(1, 60), st.integers(1, 4), st.integers(1, 9), st.integers(1, 12))
 @settings(deadline=None, database=None)
-def test_stretches_of_training_join_up_and_cover_every_row_each_epoch(n_rows, epochs, batch_size, n_parts):
-    recipe, shard = Recipe(epochs, batch_size), Shard("a", n_rows, 1, 0, np.zeros((n_rows, 1)))
-    whole = [batch.tolist() for batch in recipe.batches(shard)]
-    assert whole == [batch.tolist() for part in range(n_parts) for batch in recipe.batches(shard, part, n_parts)]
-    assert (np.sort(np.concatenate(whole).reshape(epochs, n_rows)) == np.arange(n_rows)).all()
+def test_batches_do_not_depend_on_cuts_and_cover_every_row_each_epoch(n_rows, epoch, batch_size, n_units):
+    recipe, rows = Recipe(batch_size=batch_size, window_batches=2), np.arange(n_rows)
+
+    def batches(first, size):
+        shard = Shard("a", n_rows, 1, 0, rows[first : first + size], first)
+        return [shard.rows[batch].tolist() for batch in recipe.batches(shard, epoch)]
+
+    whole, size = batches(0, n_rows), n_units * recipe.order.unit
+    assert whole == [batch for first in range(0, n_rows, size) for batch in batches(first, size)]
+    assert (np.sort(np.concatenate(whole)) == rows).all()
 
 
 def _newton(rows: np.ndarray) -> NewtonFit:

@@ -38,6 +38,32 @@ def test_a_job_refuses_a_folder_with_a_file_that_lacks_a_column(spark, tmp_path)
         read_flow_csv(spark, str(tmp_path))
 
 
+def test_a_column_of_a_minority_header_is_kept(spark, tmp_path):
+    for name, content in {"a": "x,Label\n1,u\n", "b": "x,Label\n2,v\n", "c": "x,y,Label\n3,4,w\n"}.items():
+        (tmp_path / f"{name}.csv").write_text(content)
+    found = read_flow_csv(spark, str(tmp_path)).select("x", "y", "label").collect()
+    assert sorted(found) == [("1", None, "u"), ("2", None, "v"), ("3", "4", "w")]
+
+
+def test_a_replaced_file_is_quarantined_and_a_mended_one_loaded(spark, tmp_path):
+    def deliver(name, header, n_records):
+        write_csv(tmp_path / "in" / name, header, [["1"] * len(header)] * n_records)
+
+    def ingest():
+        chunks = csv_files.folder_chunks(spark, str(tmp_path / "in"), "sensor_id")
+        load = file_loads.ingest_flow_files(chunks, str(tmp_path / "out"))
+        refused = [(row["file_name"].rpartition("/")[2], row["reason"]) for row in load.refused_files.collect()]
+        return load.records.count(), sorted(refused)
+
+    (tmp_path / "in").mkdir()
+    deliver("a.csv", FLOW_FILE_COLUMNS, 2)
+    deliver("b.csv", FLOW_FILE_COLUMNS[1:], 10)
+    assert ingest() == (2, [("b.csv", "missing_name")])
+    deliver("a.csv", FLOW_FILE_COLUMNS, 5)
+    deliver("b.csv", FLOW_FILE_COLUMNS, 10)
+    assert ingest() == ingest() == (12, [("a.csv", "changed"), ("b.csv", "missing_name")])
+
+
 def test_typed_reading_infers_or_takes_a_schema(spark, tmp_path):
     path = write_csv(tmp_path / "a.csv", "abc", [(1, 1.5, "x"), (2, 2, "3")])
     assert csv_files.read_csv_typed(spark, path).dtypes == [("a", "int"), ("b", "double"), ("c", "string")]
@@ -116,10 +142,10 @@ def test_flow_jobs_follow_the_width_of_a_csv_file(spark, tmp_path):
 
     assert dict(cli.run(lambda: spark, ["classify-flows", folder, "--output", output]).collect())["accuracy"] == 1
     cli.run(lambda: spark, ["detect-anomalies", folder, "--output", output, "--quantile", "0.9"])
-    assert load_model(spark, f"{output}/model").features == tuple(name.strip() for name in header[:-1])
+    assert load_model(spark, f"{output}/model").features == (*(name.strip() for name in header[:-1]), "note")
     assert SnapshotTable(spark, f"{output}/rows").read().where("is_anomaly = 1").count() == 30
 
     flows = read_flow_csv(spark, folder)
     per_file = flow_training.train_sensor_autoencoders(flows).collect()
-    assert [(row["n_rows"], len(row["tensors"][-1])) for row in per_file] == [(150, 120)] * 2
-    assert flow_training.train_shared_autoencoder(flows, Recipe(epochs=1)).model.architecture.n_inputs == 121
+    assert [(row["n_rows"], len(row["tensors"][-1])) for row in per_file] == [(150, 121)] * 2
+    assert flow_training.train_shared_autoencoder(flows, Recipe(epochs=1)).model.architecture.n_inputs == 122

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from weirwatch import runtime
 from weirwatch.operators import federation
 from weirwatch.operators.training import Recipe
 from weirwatch.plans import flow_anomalies, flow_classification, flow_preparation, images, uploads
@@ -48,6 +49,17 @@ def test_top_anomalies_are_limited_before_the_shuffle(spark, small_dir, capsys):
     assert operators.index("WindowGroupLimit") < operators.index("Exchange")
 
 
+@pytest.mark.parametrize(
+    "query", [flow_anomalies.flow_error_percentiles_approx, flow_preparation.flow_feature_quantiles_approx]
+)
+def test_only_the_sketch_step_is_narrowed(spark, mixed_dir, capsys, monkeypatch, query):
+    usual, _ = physical_plan(query(spark, mixed_dir), capsys)
+    monkeypatch.setattr(runtime, "SKETCH_TASKS", 1)
+    narrowed, _ = physical_plan(query(spark, mixed_dir), capsys)
+    assert "Coalesce" not in usual + narrowed
+    assert narrowed[: narrowed.index("ObjectHashAggregate")].count("Exchange") == 1
+
+
 def lose_executor_data(spark) -> None:
     """Drop all cached blocks and shuffle output, as happens when the only executor is lost."""
     environment = spark.sparkContext._jsc.sc().env()
@@ -61,8 +73,8 @@ def lose_executor_data(spark) -> None:
 @pytest.mark.parametrize("shuffle", [True, False])
 def test_a_round_gives_the_same_model_after_losing_an_executor(spark, odd_dir, shuffle):
     flows, model = flows_for_model(spark, odd_dir, "flow_tiny")
-    examples, recipe = flow_examples(flows, model.bounds), Recipe(shuffle=shuffle)
-    with examples.by_client("sensor_id", 512, None if shuffle else recipe.batch_size).cached() as sensors:
+    examples, recipe = flow_examples(flows, model.bounds), Recipe(shuffle=shuffle, window_batches=2)
+    with examples.by_client("sensor_id", 512, recipe.order).cached() as sensors:
         loss, undisturbed = federation.federated_round(sensors, model, recipe)
         lose_executor_data(spark)
         loss_again, recomputed = federation.federated_round(sensors, model, recipe)

@@ -1,5 +1,7 @@
 """Flow jobs that SQL cannot state, checked against brute force or by what they learn."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
@@ -8,14 +10,17 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.compare import assert_same_rows, columns
 from weirwatch.models import presets
+from weirwatch.models.arithmetic import summed_loss
 from weirwatch.models.network import Bounds, Model
 from weirwatch.operators import anomaly, features, inference
 from weirwatch.operators.shards import Examples
-from weirwatch.operators.training import Recipe, fit_autoencoder
+from weirwatch.operators.training import Recipe, fit_autoencoder, fit_network
 from weirwatch.plans import flow_classification, flow_training
+from weirwatch.plans.flow_classification import CLASSIFIER_RECIPE
 from weirwatch.plans.flow_inputs import flows_for_model, read_flows
 from weirwatch.runtime import small_table
 from weirwatch.sources.model_store import ModelTables, load_checkpoint, load_model
+from weirwatch.streaming.online_learning import ONLINE_RECIPE
 
 
 def test_logistic_job_reaches_the_maximum_likelihood(spark, medium_dir):
@@ -95,6 +100,27 @@ def test_trained_cnn_beats_the_commonest_class_on_held_out_flows(spark, medium_d
     assert (unseen["predicted_name"] != unseen["class_name"]).sum() <= 0.6 * (unseen["class_name"] != "BENIGN").sum()
 
 
+@pytest.mark.parametrize("kind", ["classifier", "online autoencoder"])
+def test_a_wild_cell_is_trained_on_as_it_is_and_does_not_stall_learning(spark, kind):
+    x = np.random.default_rng(0).random((1200, 1)) * np.linspace(0.2, 1, 8)
+    bounds, y = Bounds.uniform("abcdefgh"), (x[:, -1] > 0.5).astype(int)
+    if kind == "classifier":
+        architecture, recipe, label = presets.multi_kernel_cnn(8, ["low", "high"]), CLASSIFIER_RECIPE, "y"
+    else:
+        architecture, recipe, label = presets.autoencoder("deep_linear", 8), replace(ONLINE_RECIPE, batch_size=8), None
+    start = Model.fresh(kind, architecture, bounds)
+
+    def loss_after(planted, recipe):
+        rows = x.copy()
+        rows[::100, 0] += planted
+        table = small_table(spark, zip(range(len(x)), rows, y), "id int, features array<double>, y int")
+        model = fit_network(Examples(table, bounds, "id", label=label, dtype="float32"), start, recipe)
+        return summed_loss(architecture, model.weights, np.column_stack([x, y]) if label else x)
+
+    untrained, unclipped = loss_after(0, replace(recipe, epochs=0)), loss_after(1e10, replace(recipe, max_gradient_norm=None))
+    assert loss_after(1e10, recipe) < min(0.5 * untrained, unclipped)
+
+
 def test_decoding_a_code_equals_reconstructing_and_gives_the_fused_error(spark, odd_dir):
     flows, model = flows_for_model(spark, odd_dir, "flow_ae")
     in_two_steps = inference.decode(inference.encode(flows, "features", model), "code", model)

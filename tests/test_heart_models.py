@@ -25,6 +25,19 @@ def test_both_solvers_find_the_closed_form_and_survive_one_class(spark, fit):
     assert scored.agg(F.min("prediction"), logistic.log_loss("y")).first() == (1, pytest.approx(0, abs=1e-9))
 
 
+def test_one_huge_finite_cell_does_not_spoil_the_fit(spark, medium_dir):
+    _, x, y = brute_force.usable_exams(medium_dir)
+    intercept, coefficients = brute_force.maximum_likelihood(x, y)
+    # With a positive coefficient the made-up exam is fitted perfectly, and the best model stays what it was.
+    assert coefficients[HEART_FEATURES.index("chol")] > 0
+    exams = read_exams(spark, medium_dir)
+    wild = dict(zip(HEART_FEATURES, map(str, x[0].tolist()))) | {"chol": "1e10", "target": "1"}
+    planted = exams.limit(1).withColumns({name: F.lit(value) for name, value in wild.items()})
+    found = heart_classification.classify_records(exams.union(planted)).rows.first()
+    best = brute_force.log_loss(intercept + x @ coefficients, y) * len(y) / (len(y) + 1)
+    assert (found["n_rows"], found["log_loss"]) == (len(y) + 1, pytest.approx(best, abs=0.001))
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
 def test_pooled_fit_is_the_maximum_likelihood(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -1,5 +1,7 @@
 """The paths that only large inputs take, reached here by lowering the limits. They must not change any result."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from weirwatch.operators import client_logistic, client_models, federation, shar
 from weirwatch.operators.shards import Examples
 from weirwatch.operators.training import Recipe
 from weirwatch.plans import uploads, uploads_sql
+from weirwatch.sources.folders import Folder
 
 BOUNDS = Bounds.uniform("abcde")
 MODEL = Model.fresh("small", presets.autoencoder("tiny", 5), BOUNDS)
@@ -50,7 +53,7 @@ def test_sums_are_the_same_through_a_tree(unlabelled, monkeypatch):
     monkeypatch.setattr(shards, "TASKS_PER_CORE", 1)
     monkeypatch.setattr(sums, "MAX_FAN", 2)
     monkeypatch.setattr(sums, "SLICE_VALUES", 4)
-    even = unlabelled.evenly(min_rows=10, max_rows=40)
+    even = unlabelled.evenly(shard_rows=40)
     assert even.depth >= 10
     np.testing.assert_allclose(training.mean_row(even), X.mean(axis=0))
 
@@ -58,7 +61,7 @@ def test_sums_are_the_same_through_a_tree(unlabelled, monkeypatch):
 @pytest.mark.parametrize("max_rows", [None, 100])
 def test_a_relay_equals_one_sequential_pass(unlabelled, max_rows):
     recipe = Recipe(epochs=2, batch_size=16, shuffle=False)
-    updates = federation.local_update(unlabelled.by_client("site", max_rows, ordered_batch=16), MODEL, recipe).collect()
+    updates = federation.local_update(unlabelled.by_client("site", max_rows, recipe.order), MODEL, recipe).collect()
     assert len(updates) == 4
     for update in updates:
         own = X[CLIENTS == update["client"]]
@@ -76,24 +79,44 @@ def test_rounds_with_a_relay_equal_plain_federated_averaging(unlabelled, weighte
         trained = [brute_force.adam(tensors_of(weights), brute_force.in_batches(own, 16))[-1] for own in groups]
         flat = [np.concatenate(tensors, axis=None) for tensors in trained]
         weights = np.average(flat, axis=0, weights=[len(own) if weighted else 1 for own in groups])
-    with unlabelled.by_client("site", 100, ordered_batch=16).cached() as clients:
-        model, losses = federation.fit_federated(clients, MODEL, Recipe(batch_size=16, shuffle=False), 2, weighted)
+    recipe = Recipe(batch_size=16, shuffle=False)
+    with unlabelled.by_client("site", 100, recipe.order).cached() as clients:
+        model, losses = federation.fit_federated(clients, MODEL, recipe, 2, weighted)
     np.testing.assert_allclose(model.weights, weights, atol=1e-12)
     assert losses[-1] == pytest.approx(brute_force.mse(tensors_of(weights), X))
 
 
 def test_a_split_client_still_counts_once_in_a_shuffled_round(unlabelled):
-    recipe = Recipe(batch_size=16)
-    with unlabelled.by_client("site", max_rows=100).cached() as clients:
+    recipe = Recipe(batch_size=16, window_batches=3)
+    with unlabelled.by_client("site", 100, recipe.order).cached() as clients:
         own = [row["weights"] for row in federation.local_update(clients, MODEL, recipe).collect()]
         model, _ = federation.fit_federated(clients, MODEL, recipe)
     np.testing.assert_allclose(model.weights, np.mean(own, axis=0), atol=1e-12)
 
 
-def test_split_clients_learn_models_of_their_own(unlabelled, monkeypatch):
-    monkeypatch.setattr(shards, "MAX_COPIES", 3)
-    clients = unlabelled.by_client("site", max_rows=30)
-    fitted = federation.fit_per_client(clients, MODEL.architecture, Recipe(epochs=3, batch_size=8)).collect()
+@pytest.mark.parametrize("repeated_keys", [False, True])
+def test_shuffled_training_is_the_same_with_tiny_and_huge_shards(table, repeated_keys):
+    if repeated_keys:
+        copies = table.where("id = 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(130)))).drop("copy")
+        table = table.union(copies).union(table.where("id < 40"))
+    examples = Examples(table, BOUNDS, key="id", unique_key=not repeated_keys)
+    recipe = Recipe(epochs=2, batch_size=16, window_batches=3)
+
+    def results(max_rows):
+        with examples.by_client("site", max_rows, recipe.order).cached() as clients:
+            own = federation.fit_per_client(clients, MODEL.architecture, recipe).toArrow()
+            both = federation.federated_round_of_each(clients, [MODEL] * 2, replace(recipe, epochs=1), 2, [False, True])
+        return clients.depth, own, [[loss, *model.weights] for loss, model in both]
+
+    (depth, own, shared), (one, own_unsplit, shared_unsplit) = results(100), results(10**9)
+    assert depth >= 3 and one == 1 and shared[0] != shared[1]
+    assert_same_rows(own, own_unsplit, tolerance=1e-12)
+    np.testing.assert_allclose(shared, shared_unsplit, atol=1e-12)
+
+
+def test_split_clients_learn_models_of_their_own(unlabelled):
+    recipe = Recipe(epochs=3, batch_size=8, window_batches=5)
+    fitted = federation.fit_per_client(unlabelled.by_client("site", 120, recipe.order), MODEL.architecture, recipe).collect()
     assert len({row["weights"][0] for row in fitted}) == 4
     for row in fitted:
         own = X[CLIENTS == row["client"]]
@@ -101,7 +124,8 @@ def test_split_clients_learn_models_of_their_own(unlabelled, monkeypatch):
         assert row["initial_loss"] > row["loss"] == pytest.approx(brute_force.mse(tensors_of(row["weights"]), own))
 
 
-def test_logistic_fits_do_not_depend_on_splitting(table):
+def test_logistic_fits_do_not_depend_on_splitting(table, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_COPIES", 2)
     labelled = Examples(table, BOUNDS, key="id", label="y")
     whole, split = (client_logistic.fit_logistic_per_client(labelled.by_client("site", size)) for size in (None, 100))
     assert_same_rows(split, whole, tolerance=1e-7)
@@ -117,12 +141,41 @@ def test_federated_logistic_rounds_do_not_depend_on_splitting(table):
 
 def test_shared_training_does_not_depend_on_how_the_input_is_partitioned(table):
     def trained(rows):
-        even = Examples(rows, BOUNDS, key="id", unique_key=True).evenly(min_rows=100, max_rows=100)
-        return training.fit_network(even, MODEL, Recipe(epochs=2, batch_size=16), steps_per_exchange=5).weights
+        examples = Examples(rows, BOUNDS, key="id", unique_key=True)
+        return training.fit_network(examples, MODEL, Recipe(epochs=2, batch_size=16, shard_rows=100)).weights
 
     assert (trained(table) == trained(table.orderBy(F.desc("id")).coalesce(1))).all()
 
 
+def test_shared_training_does_not_depend_on_the_number_of_cores(spark, unlabelled, monkeypatch):
+    def trained(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return training.fit_network(unlabelled, MODEL, Recipe(epochs=3, batch_size=4, shard_rows=20)).weights
+
+    np.testing.assert_allclose(trained(2), trained(64), atol=1e-12)
+
+
+def test_every_epoch_reads_each_row_once(spark, unlabelled, monkeypatch):
+    rows_read, unpack = spark.sparkContext.accumulator(0), shards._unpack
+
+    def counting(*arguments):
+        for shard in unpack(*arguments):
+            rows_read.add(len(shard.rows))
+            yield shard
+
+    monkeypatch.setattr(shards, "_unpack", counting)
+    training.fit_network(unlabelled, MODEL, Recipe(epochs=3, batch_size=1, shard_rows=300))
+    assert rows_read.value == 3 * len(X)
+
+
+def test_a_relay_leaves_no_tables_behind(spark, unlabelled):
+    recipe, folder = Recipe(batch_size=16, shuffle=False), Folder(spark, runtime.shared_folder(spark))
+    clients = unlabelled.by_client("site", 100, recipe.order)
+    before = folder.names()
+    federation.federated_round(clients, MODEL, recipe)
+    assert folder.names() == before
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_broadcast_join(spark, table, monkeypatch, how):
     lookup = runtime.small_table(spark, [("hot", 1), (None, 2), ("absent", 3)], "site string, number int")

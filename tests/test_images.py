@@ -3,6 +3,7 @@ import pytest
 
 from tests import brute_force
 from tests.compare import columns, run_sql
+from weirwatch.operators.training import Recipe
 from weirwatch.plans import images, images_sql
 from weirwatch.sources.snapshots import SnapshotTable
 from weirwatch.sources.tables import read_images
@@ -48,6 +49,14 @@ def test_codes_history_and_sample_all_follow_from_the_trained_model(spark, odd_d
     assert (without_test_images.weights == model.weights).all()
 
 
+def test_images_are_learnt_on_several_shards(spark, medium_dir):
+    train, test = (read_images(spark, f"{medium_dir}/digit_images.parquet", split) for split in ("train", "test"))
+    _, history = images.train_image_autoencoder(train, test, Recipe(epochs=5, batch_size=20, shard_rows=160))
+    first, *_, last = history.collect()
+    assert first["n_train"] > 3 * 160
+    assert last["val_loss"] < min(first["val_loss"], 1.5 * last["baseline_loss"])
+
+
 def test_five_epochs_come_close_to_the_mean_image(spark, large_dir):
     first, *_, last = images.image_loss_history(spark, large_dir).collect()
     assert last["loss"] < first["loss"]

@@ -124,6 +124,21 @@ def test_round_averages(spark, odd_dir, replay, monkeypatch):
     assert_same_rows(federation_server.read_global_models(spark, output), expected)
 
 
+def test_a_batch_of_uploads_leaves_other_runs_unread(spark, odd_dir, replay, monkeypatch):
+    early = pq.read_table(f"{odd_dir}/weight_uploads.parquet")
+    late = early.set_column(1, "run_id", pa.array([1600] * len(early)))
+    parts_read, read = [], snapshots.SnapshotTable.read
+
+    def recording(table, parts=None):
+        parts_read.append(set(table.parts if parts is None else parts))
+        return read(table, parts)
+
+    monkeypatch.setattr(snapshots.SnapshotTable, "read", recording)
+    replay("weight_uploads", lambda sent, to: federation_server.start_round_averages(sent, TINY_SIZES, to), [early, late])
+    assert parts_read[-2:] == [{100}, {100}]
+    assert all(parts == {100} or 100 not in parts for parts in parts_read)
+
+
 @pytest.mark.parametrize("compact_after", [1, 16])
 def test_files_delivered_again_are_scored_once(spark, odd_dir, replay, detector, monkeypatch, compact_after):
     monkeypatch.setattr(snapshots, "COMPACT_AFTER", compact_after)
@@ -137,9 +152,7 @@ def test_files_arriving_in_a_folder(spark, odd_dir, tmp_path):
     folder = as_folder(odd_dir, "flow_files", "sensor_id", tmp_path)
     argv = ["watch-files", folder, "--output", str(tmp_path / "out"), "--model", odd_dir, "--model-name", "flow_ae"]
     verdicts = with_original_ids(cli.run(lambda: spark, argv)).drop("file_name", "received_at")
-    with_bytes = "file_id IN (SELECT file_id FROM flow_files WHERE content <> '')"
-    statement = f"SELECT * FROM ({file_scoring_sql.STREAM_FLOW_FILES_SCORING}) WHERE {with_bytes}"
-    assert_same_rows(verdicts, run_sql(odd_dir, statement))
+    assert_same_rows(verdicts, run_sql(odd_dir, file_scoring_sql.STREAM_FLOW_FILES_SCORING))
 
 
 def test_online_learning_adapts_and_a_crash_changes_nothing(spark, replay, detector, tmp_path, monkeypatch):

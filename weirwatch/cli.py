@@ -18,17 +18,21 @@ from weirwatch import plans, streaming
 from weirwatch.models import presets
 from weirwatch.models.network import Model
 from weirwatch.operators import deliveries
+from weirwatch.operators.cleaning import select_features
 from weirwatch.operators.training import Recipe
 from weirwatch.plans import (
     file_loads,
     flow_anomalies,
     flow_classification,
+    flow_deployment,
     flow_preparation,
     flow_training,
+    flow_tuning,
     heart_classification,
     heart_screening,
     heart_training,
     images,
+    table_federation,
     uploads,
 )
 from weirwatch.plans.flow_inputs import read_flow_csv, table_bounds
@@ -37,7 +41,7 @@ from weirwatch.plans.results import JobResult
 from weirwatch.sources import csv_files
 from weirwatch.sources.model_store import load_model, save_model
 from weirwatch.sources.snapshots import publish
-from weirwatch.sources.tables import FLOW_FILE_COLUMNS, read_images, watch_folder
+from weirwatch.sources.tables import FLOW_FILE_COLUMNS, FLOW_FILE_LABEL, HEART_TARGET, read_images, watch_folder
 from weirwatch.streaming import federation_server, file_scoring, flow_monitoring, online_learning
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
@@ -58,6 +62,8 @@ _ARGUMENTS = {
     "--batch-size": {"type": int, "help": "instead of the job's default"},
     "--seed": {"type": int, "help": "for fresh weights and for shuffling"},
     "--classes": {"required": True, "nargs": "+", "help": "the labels to tell apart"},
+    "--exclude": {"nargs": "*", "default": [HEART_TARGET, FLOW_FILE_LABEL], "help": "columns that are not inputs"},
+    "--client": {"default": "clinic_id", "help": "the column, or the name in folders like clinic_id=7, of the sender"},
     "--every": {"help": "keep running, with a batch at intervals such as '1 minute'; by default stop when caught up"},
 }
 _MODEL = ("--model", "--model-name")
@@ -109,11 +115,19 @@ def classify_exams(spark: SparkSession, args: Namespace) -> DataFrame:
     return _store(heart_classification.classify_records(_exams(spark, args)), args)
 
 
-@_command("input", "--format", "--output", "--rounds", *_RECIPE)
+@_command("input", "--format", "--output", "--rounds", "--exclude", *_RECIPE)
 def federate_clinics(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Train a heart autoencoder by federated averaging over clinics."""
-    recipe = _recipe(heart_training.ONE_EPOCH, args)
-    return heart_training.train_federated(_exams(spark, args), args.output, recipe, args.rounds).metrics
+    """Train an autoencoder by federated averaging over clinics, on all columns but the excluded ones."""
+    exams, recipe = _exams(spark, args), _recipe(table_federation.ONE_EPOCH, args)
+    columns = select_features(exams, exclude=("exam_id", "clinic_id", *args.exclude)).columns
+    return heart_training.train_federated(exams, args.output, recipe, args.rounds, columns).metrics
+
+
+@_command("input", "--format", "--output", "--rounds", "--exclude", "--client", *_RECIPE)
+def federate_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train an autoencoder by federated averaging over the senders of files whose headers may all differ."""
+    chunks, recipe = _chunks(spark, args, args.client), _recipe(table_federation.ONE_EPOCH, args)
+    return table_federation.federate_files(chunks, args.client, args.output, args.exclude, recipe, args.rounds).metrics
 
 
 @_command("input", "--format", "--output")
@@ -160,6 +174,24 @@ def validate_classifier(spark: SparkSession, args: Namespace) -> DataFrame:
     return _store(flow_classification.classify_with_holdout(_flows(spark, args)), args)
 
 
+@_command("input", "--format", "--output")
+def tune_classifier(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Choose that regression's penalty by cross-validation over sensors, and fit it to all flows."""
+    return _store(flow_tuning.tune_classifier(_flows(spark, args)), args)
+
+
+@_command("input", "--format", "--output", *_MODEL)
+def classify_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Classify the records of new flow files, labelled or not, with a saved logistic regression."""
+    return flow_deployment.classify_files(_chunks(spark, args, "sensor_id"), _model(spark, args), args.output).metrics
+
+
+@_command("input", "--format", "--output", *_MODEL)
+def flag_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Flag the records of new flow files with a saved autoencoder and the threshold that was saved with it."""
+    return flow_deployment.flag_files(_chunks(spark, args, "sensor_id"), _model(spark, args), args.output).metrics
+
+
 @_command("input", "--format", "--output", "--classes", *_RECIPE)
 def train_traffic_classifier(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train a convolutional network on the flows labelled with one of the classes, and score all flows with it."""
@@ -310,10 +342,11 @@ def learn_online(spark: SparkSession, args: Namespace) -> DataFrame:
 def watch_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a verdict for each flow file that arrives, as a CSV file or as a row of a Parquet file."""
     if args.format == "csv":
-        files = csv_files.watch_csv_folder(spark, args.input, "sensor_id")
+        scoring = file_scoring.start_folder_scoring(spark, args.input, _model(spark, args), args.output, args.every)
     else:
         files = watch_folder(spark, args.input, "flow_files")
-    file_scoring.start_file_scoring(files, _model(spark, args), args.output, args.every).awaitTermination()
+        scoring = file_scoring.start_file_scoring(files, _model(spark, args), args.output, args.every)
+    scoring.awaitTermination()
     return file_scoring.verdict_table(spark, args.output).read()
 
 

@@ -199,10 +199,29 @@ class Adam:
         if int(steps) % 64 == 0:
             _flush(self._mean)
 
-    def run(self, architecture: Architecture, rows: np.ndarray, batches: Iterable[np.ndarray]) -> None:
-        """Take one step for each batch, given as positions in ``rows``."""
+    def run(
+        self, architecture: Architecture, rows: np.ndarray, batches: Iterable[np.ndarray], max_norm: float | None = None
+    ) -> None:
+        """Take one step for each batch, given as positions in ``rows``, with gradients no longer than ``max_norm``."""
         gradient = np.empty_like(self.weights)
         tensors, slopes = architecture.tensors(self.weights), architecture.tensors(gradient)
         for batch in batches:
             backpropagate(architecture, tensors, rows[batch], slopes)
+            if max_norm is not None:
+                clip_norm(gradient, max_norm)
             self.step(gradient)
+
+
+def clip_norm(gradient: np.ndarray, max_norm: float) -> None:
+    """Shorten a gradient in place. One that has overflowed has no direction, and becomes zero.
+
+    Unclipped, one wild input would inflate Adam's second moments and stall learning for thousands of steps.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        norm = float(np.linalg.norm(gradient))
+        if norm == math.inf:
+            norm = float(np.linalg.norm(gradient.astype(np.float64)))
+    if not math.isfinite(norm):
+        gradient[:] = 0
+    elif norm > max_norm:
+        gradient *= max_norm / norm

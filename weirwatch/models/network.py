@@ -114,12 +114,16 @@ class Architecture:
 
 @dataclass(frozen=True, eq=False)
 class Model:
-    """A network that is ready to score. It takes features in their own units and scales them by its bounds."""
+    """A network that is ready to score. It takes features in their own units and scales them by its bounds.
+
+    A detector may come with the ``threshold`` that was learnt for its errors.
+    """
 
     name: str
     architecture: Architecture
     bounds: Bounds
     weights: np.ndarray
+    threshold: float | None = None
 
     def __post_init__(self) -> None:
         n_inputs, n_weights = self.architecture.n_inputs, self.architecture.n_weights
@@ -140,5 +144,5 @@ class Model:
         return self.bounds.features
 
     def with_weights(self, weights: Sequence[float] | np.ndarray) -> Model:
-        """The same layers and bounds with other weights."""
-        return replace(self, weights=np.array(weights, dtype=np.float64))
+        """The same layers and bounds with other weights, for which no threshold has been learnt yet."""
+        return replace(self, weights=np.array(weights, dtype=np.float64), threshold=None)

@@ -35,7 +35,7 @@ def flag_by_group_estimate(df: DataFrame, by: str, key: str, col: str = "error",
     """Add ``threshold``, a sketch's estimate of the percentile within the row's group, and ``is_anomaly``."""
     df = stage(df)
     estimate = F.percentile_approx(col, q, ranking.SKETCH_ACCURACY)
-    thresholds = few_partitions(df).groupBy(by).agg(estimate.alias("threshold"))
+    thresholds = few_partitions(df.select(by, col)).groupBy(by).agg(estimate.alias("threshold"))
     return flag_by_threshold(attach(df, thresholds, [by], spread_by=key), col, F.col("threshold"))
 
 

@@ -18,7 +18,7 @@ from weirwatch.functions.vectors import mean_vector
 from weirwatch.models.arithmetic import sigmoid
 from weirwatch.models.newton import NewtonFit
 from weirwatch.operators.shards import Shard, Shards, mean_by_client, with_client_states
-from weirwatch.runtime import stage
+from weirwatch.runtime import release, stage
 
 
 def fit_logistic_per_client(clients: Shards, max_iter: int = 100, tolerance: float = 1e-9) -> DataFrame:
@@ -80,7 +80,8 @@ def _fit_split_clients(split: Shards, max_iter: int, tolerance: float) -> DataFr
             break
         measured = mean_by_client(split.map_with(split.to_every_shard(running), mean_statistics))
         moved = with_client_states(measured, running).withColumn("state", advanced("state", "result")).drop("result")
-        states = stage(moved.unionByName(states.where(done)))
+        earlier, states = states, stage(moved.unionByName(states.where(done)))
+        release(earlier)
     return states
 
 

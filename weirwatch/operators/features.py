@@ -67,17 +67,6 @@ def scaled(value: Column, lo: Column, span: Column) -> Column:
     return F.when(span == 0, CONSTANT_SCALED).otherwise((value - lo) / span)
 
 
-def pull_towards_bounds(df: DataFrame, col: str, bounds: Bounds, reach: float = 8.0) -> DataFrame:
-    """Move values that lie more than ``reach`` ranges outside the bounds in to that distance.
-
-    This is for training with bounds that were fitted to other data. One wild value would otherwise inflate Adam's
-    second moments and stall learning for thousands of steps.
-    """
-    slack = reach * np.subtract(bounds.hi, bounds.lo)
-    lowest, highest = vectors.constant_vector(bounds.lo - slack), vectors.constant_vector(bounds.hi + slack)
-    return df.withColumn(col, F.transform(col, lambda x, pos: F.least(F.greatest(x, lowest[pos]), highest[pos])))
-
-
 def rescale(df: DataFrame, col: str, divisor: float = 255.0) -> DataFrame:
     """Divide every element, for instance to bring grey values into 0..1."""
     return df.withColumn(col, F.transform(col, lambda x: x / float(divisor)))

@@ -1,17 +1,15 @@
 """Training at the clients: local updates, independent models, and federated averaging (McMahan et al., 2017).
 
-A client that fits one shard trains in one task. A larger client is never gathered in one place:
-
-* With shuffled batches its shards train side by side, and their weights are merged by rows.
-* In key order no step can start before the previous one ends, so its shards run as a relay. Each hands the optimizer's
-  state on through the shared folder. The result is exactly that of one sequential pass, and a failure repeats one leg.
+A client that fits one shard trains in one task. A larger client is never gathered in one place. No step can start
+before the previous one ends, so its shards run as a relay, each handing the optimizer's state on through the shared
+folder. The result is that of one sequential pass whatever the size of the shards, and a failure repeats one leg.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
-from dataclasses import replace
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,7 +20,7 @@ from weirwatch.models.network import Architecture, Model
 from weirwatch.operators.averaging import average_weights
 from weirwatch.operators.shards import Shard, Shards, mean_by_client, with_client_states
 from weirwatch.operators.training import Recipe, mean_losses, require_fit
-from weirwatch.runtime import share, shared_for_now, stage
+from weirwatch.runtime import release, share, shared_for_now, stage
 
 StartingWeights = Callable[[Shard], np.ndarray]
 
@@ -46,31 +44,32 @@ def fit_per_client(clients: Shards, architecture: Architecture, recipe: Recipe)
 
 
 def _require_order(clients: Shards, recipe: Recipe) -> None:
-    if not recipe.shuffle and clients.ordered_batch != recipe.batch_size:
-        raise ValueError(f"training in key order needs shards cut with ordered_batch={recipe.batch_size}")
+    if clients.order != recipe.order:
+        raise ValueError(f"this recipe needs clients that were cut in {recipe.order}, not in {clients.order}")
 
 
 def _train_clients(clients: Shards, architecture: Architecture, start: StartingWeights, recipe: Recipe) -> DataFrame:
     _require_order(clients, recipe)
-    n_weights = architecture.n_weights
+    n_weights, epochs = architecture.n_weights, range(recipe.epochs)
 
     def losses(shard: Shard, state: np.ndarray) -> np.ndarray:
         sums = [summed_loss(architecture, weights, shard.rows) for weights in (start(shard), state[:n_weights])]
         return np.array(sums) / len(shard.rows)
 
     def train_whole(shard: Shard) -> np.ndarray:
-        weights = recipe.train(architecture, Adam.fresh_state(start(shard)), shard).weights
+        weights = recipe.train(architecture, Adam.fresh_state(start(shard)), shard, epochs).weights
         return np.concatenate([losses(shard, weights), weights])
 
-    results = clients.whole_clients().map(train_whole).select("client", "client_rows", "result")
-    if clients.depth > 1:
-        with clients.cached(), clients.split_clients().cached() as split:
-            if recipe.shuffle:
-                states = _train_side_by_side(split, architecture, start, recipe)
-            else:
-                states = _train_as_relay(split.legs, architecture, start, recipe)
-            scored = with_client_states(mean_by_client(split.map_with(split.to_every_shard(states), losses)), states)
-            results = stage(results.union(scored.select("client", "client_rows", F.concat("result", "state"))))
+    if clients.depth == 1:
+        results = clients.map(train_whole)
+    else:
+        with clients.cached() as cached:
+            states = _train_as_relay(cached.legs, architecture, lambda shard: start(shard)[None], recipe, epochs)
+            by_leg = (leg.map_with(_at_leg(states, number), losses) for number, leg in enumerate(cached.legs))
+            scored = with_client_states(mean_by_client(reduce(DataFrame.union, by_leg)), states)
+            whole = cached.whole_clients().map(train_whole).select("client", "client_rows", "result")
+            results = stage(whole.union(scored.select("client", "client_rows", F.concat("result", "state"))))
+            release(states)
     result = F.col("result")
     return results.select(
         "client",
@@ -81,46 +80,40 @@ def _train_clients(clients: Shards, architecture: Architecture, start: StartingW
     )
 
 
-def _train_side_by_side(split: Shards, architecture: Architecture, start: StartingWeights, recipe: Recipe) -> DataFrame:
-    """Each client's final Adam ``state``, its shards having been merged after every epoch."""
-    states = None
-    for epoch in range(recipe.epochs):
-        given = None if states is None else split.to_every_shard(states)
-        states = stage(mean_by_client(_train_epoch(split, given, architecture, start, recipe, epoch), "state"))
-    return states
+def _at_leg(states: DataFrame, number: int) -> DataFrame:
+    return states.where(F.col("n_shards") > number).withColumn("shard", F.lit(number))
 
 
 def _train_as_relay(
-    legs: list[Shards], architecture: Architecture, start: StartingWeights, recipe: Recipe
+    legs: Sequence[Shards], architecture: Architecture, starts: StartingWeights, recipe: Recipe, epochs: range
 ) -> DataFrame:
-    """Each client's final Adam ``state``, handed from each of its shards to the next."""
+    """Each split client's final ``state``, handed from each of its shards to the next.
+
+    ``starts`` gives one row of weights per model to train, and the state is their Adam states end to end.
+    """
+
+    def run_leg(leg: Shards, states: DataFrame | None, epoch: int) -> DataFrame:
+        def go_on(shard: Shard, state: np.ndarray) -> np.ndarray:
+            each = state.reshape(-1, 3 * architecture.n_weights + 1)
+            return np.concatenate([recipe.train(architecture, own, shard, [epoch]).state for own in each])
+
+        if states is None:
+            return leg.map(lambda shard: go_on(shard, np.array([Adam.fresh_state(own) for own in starts(shard)])))
+        return leg.map_with(states, go_on)
+
     states = None
-    for epoch in range(recipe.epochs):
+    for epoch in epochs:
         for number, leg in enumerate(legs):
-            runs = F.col("n_shards") > number
-            given = None if states is None else states.where(runs).withColumn("shard", F.lit(number))
-            arrived = _train_epoch(leg, given, architecture, start, recipe, epoch)
+            arrived = run_leg(leg, None if states is None else _at_leg(states, number), epoch)
             arrived = arrived.select("client", "n_shards", "client_rows", F.col("result").alias("state"))
-            states = stage(arrived if states is None else arrived.unionByName(states.where(~runs)))
+            if states is None:
+                states = stage(arrived)
+            else:
+                earlier, states = states, stage(arrived.unionByName(states.where(F.col("n_shards") <= number)))
+                release(earlier)
     return states
 
 
-def _train_epoch(
-    shards: Shards,
-    states: DataFrame | None,
-    architecture: Architecture,
-    start: StartingWeights,
-    recipe: Recipe,
-    epoch: int,
-) -> DataFrame:
-    def go_on(shard: Shard, state: np.ndarray) -> np.ndarray:
-        return recipe.train(architecture, state, shard, epoch, recipe.epochs).state
-
-    if states is None:
-        return shards.map(lambda shard: go_on(shard, Adam.fresh_state(start(shard))))
-    return shards.map_with(states, go_on)
-
-
 def client_losses(clients: Shards, models: Mapping[str, Model]) -> DataFrame:
     """One row per ``client``: ``n_rows``, and under each model's key its mean loss on the client's rows."""
     for model in models.values():
@@ -143,32 +136,44 @@ def federated_round(
     Clients count equally, or by their rows if ``weighted``. ``round_no`` varies the shuffling. Returns the mean loss of
     the given model, which the same pass measures on the way, and the new model.
     """
-    require_fit(clients, model)
+    return federated_round_of_each(clients, [model], recipe, round_no, [weighted])[0]
+
+
+def federated_round_of_each(
+    clients: Shards, models: Sequence[Model], recipe: Recipe, round_no: int, weighted: Sequence[bool]
+) -> list[tuple[float | None, Model]]:
+    """``federated_round`` for several models with the same layers, in one pass and one relay."""
+    for model in models:
+        require_fit(clients, model)
     _require_order(clients, recipe)
     if not clients.n_rows:
-        return None, model
-    architecture, recipe = model.architecture, replace(recipe, seed=recipe.seed + round_no - 1)
-    relayed = clients.depth > 1 and not recipe.shuffle
-    with shared_for_now(clients.spark, model.weights) as start:
+        return [(None, model) for model in models]
+    architecture, n_weights = models[0].architecture, models[0].architecture.n_weights
+    epochs = range((round_no - 1) * recipe.epochs, round_no * recipe.epochs)
+    weights = np.array([model.weights for model in models])
+    with clients.cached() as cached, shared_for_now(clients.spark, weights) as starts:
 
         def contribution(shard: Shard) -> np.ndarray:
-            vector = np.zeros(1 + architecture.n_weights)
-            vector[0] = summed_loss(architecture, start.value, shard.rows)
-            if shard.n_shards == 1 or not relayed:
-                vector[1:] = recipe.train(architecture, Adam.fresh_state(start.value), shard).weights
-                vector[1:] *= len(shard.rows) / (1 if weighted else shard.client_rows)
-            return vector
-
-        sums = clients.total(contribution, 1 + architecture.n_weights)
-        if relayed:
-            states = _train_as_relay(clients.legs, architecture, lambda shard: start.value, recipe)
-            finished = states.select(
-                F.slice("state", 1, architecture.n_weights).alias("weights"), F.col("client_rows").alias("n_rows")
-            )
-            mean = average_weights(finished, weighted=weighted).first()
-            sums[1:] += np.array(mean["weights"]) * mean["n_rows" if weighted else "n_clients"]
-    divisor = clients.n_rows if weighted else clients.n_clients
-    return float(sums[0] / clients.n_rows), model.with_weights(sums[1:] / divisor)
+            vectors = np.zeros((len(weighted), 1 + n_weights))
+            for vector, start, by_rows in zip(vectors, starts.value, weighted, strict=True):
+                vector[0] = summed_loss(architecture, start, shard.rows)
+                if shard.n_shards == 1:
+                    vector[1:] = recipe.train(architecture, Adam.fresh_state(start), shard, epochs).weights
+                    vector[1:] *= len(shard.rows) if by_rows else 1
+            return vectors.ravel()
+
+        sums = cached.total(contribution, len(models) * (1 + n_weights)).reshape(len(models), -1)
+        if cached.legs:
+            states = _train_as_relay(cached.legs, architecture, lambda shard: starts.value, recipe, epochs)
+            for number, by_rows in enumerate(weighted):
+                own = F.slice("state", number * (3 * n_weights + 1) + 1, n_weights).alias("weights")
+                mean = average_weights(states.select(own, F.col("client_rows").alias("n_rows")), weighted=by_rows).first()
+                sums[number, 1:] += np.array(mean["weights"]) * mean["n_rows" if by_rows else "n_clients"]
+            release(states)
+    return [
+        (float(own[0] / clients.n_rows), model.with_weights(own[1:] / (clients.n_rows if by_rows else clients.n_clients)))
+        for own, model, by_rows in zip(sums, models, weighted, strict=True)
+    ]
 
 
 def fit_federated(

@@ -69,8 +69,14 @@ def encode(df: DataFrame, col: str, model: Model, output: str = "code", with_err
     def code(architecture: Architecture, tensors: Tensors, x: np.ndarray) -> np.ndarray:
         return forward(architecture, tensors, x, last=bottleneck)[bottleneck]
 
-    error = {"error": _computed(df, col, model, mean_squared_error, "double")} if with_error else {}
-    return df.withColumns({output: _computed(df, col, model, code), **error})
+    def error_and_code(architecture: Architecture, tensors: Tensors, x: np.ndarray) -> np.ndarray:
+        outputs = forward(architecture, tensors, x)
+        return np.column_stack([np.square(outputs[architecture.output] - x).mean(axis=1), outputs[bottleneck]])
+
+    if not with_error:
+        return df.withColumn(output, _computed(df, col, model, code))
+    both, width = df.withColumn(output, _computed(df, col, model, error_and_code)), F.array_size(output) - 1
+    return both.withColumns({"error": F.col(output)[0], output: F.slice(output, 2, width)})
 
 
 def decode(df: DataFrame, col: str, model: Model, output: str = "reconstruction") -> DataFrame:

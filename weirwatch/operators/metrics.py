@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,9 +66,13 @@ def area_under_roc(df: DataFrame, score: str, is_positive: Column, by: Sequence[
     )
 
 
+def log_figures(job: str, numbers: Mapping[str, object]) -> None:
+    _log.info("%s: %s", job, ", ".join(f"{metric}={value}" for metric, value in numbers.items()))
+
+
 def metrics_report(job: str, summary: DataFrame) -> DataFrame:
     """Log the numbers of a one-row summary, and return them as rows of ``metric`` and ``value``."""
     numbers = summary.first().asDict()
-    _log.info("%s: %s", job, ", ".join(f"{metric}={value}" for metric, value in numbers.items()))
+    log_figures(job, numbers)
     rows = [(metric, None if value is None else float(value)) for metric, value in numbers.items()]
     return small_table(summary.sparkSession, rows, "metric string, value double")

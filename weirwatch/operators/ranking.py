@@ -104,7 +104,8 @@ def error_percentile(df: DataFrame, col: str = "error", q: float = 0.95, exact:
     """
     margin = 4 / SKETCH_ACCURACY
     probes = [max(q - margin, 0.0), float(q), min(q + margin, 1.0)]
-    n, estimates = few_partitions(df).agg(F.count(col), F.percentile_approx(col, probes, SKETCH_ACCURACY)).first()
+    sketch = F.percentile_approx(col, probes, SKETCH_ACCURACY)
+    n, estimates = few_partitions(df.select(col)).agg(F.count(col), sketch).first()
     if n == 0:
         return None
     lo, estimate, hi = estimates

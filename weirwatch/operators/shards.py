@@ -1,8 +1,8 @@
 """Training data as shards: matrices of bounded size that tasks can go over many times.
 
 Rows are shuffled to their shards once, scaled, and packed into binary blocks. A pass over cached shards then costs
-neither a shuffle nor a conversion per row. A client that is too large for one shard gets several, so no task's memory
-or running time depends on the size of the largest client. Which rows form a shard, and their order, follow from their
+neither a shuffle nor a conversion per row. A client that is too large for one shard gets several, so no single task's
+memory or time depends on the size of the largest client. Which rows form a shard, and their order, follow from their
 keys, so a lost shard is rebuilt exactly.
 """
 
@@ -10,15 +10,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import reduce
 from itertools import groupby, pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
@@ -30,7 +30,7 @@ from weirwatch.operators.batches import run_starts, to_matrix
 from weirwatch.operators.ranking import running_totals
 from weirwatch.operators.skew import attach, deal, join_on
 from weirwatch.operators.sums import sum_vectors
-from weirwatch.runtime import kept, spread, stage
+from weirwatch.runtime import kept, release, spread, stage
 
 SHARD_BYTES = 128 << 20
 # Beyond this a task takes several shards in turn, which keeps the number of shuffle blocks and partial sums down.
@@ -45,13 +45,28 @@ _SHARD_COLUMNS = (*_CLIENT_COLUMNS, "shard")
 
 @dataclass(frozen=True)
 class Shard:
-    """What a task function is given: one of the ``n_shards`` pieces of a client's ``client_rows`` rows."""
+    """What a task function is given: one of the ``n_shards`` pieces of a client's ``client_rows`` rows.
+
+    If the client was cut in an ``Order``, ``first_row`` says how many of its rows come before these.
+    """
 
     client: Any
     client_rows: int
     n_shards: int
     number: int
     rows: np.ndarray
+    first_row: int = 0
+
+
+@dataclass(frozen=True)
+class Order:
+    """One sequence of a client's rows, which may be cut only after multiples of ``unit`` rows.
+
+    It follows the keys, or with a ``seed`` their hashes. Either way it does not depend on where it is cut.
+    """
+
+    unit: int
+    seed: int | None = None
 
 
 @dataclass(frozen=True)
@@ -97,29 +112,23 @@ class Examples:
         blocks = self._pack(_as_whole_clients(spread(rows)).withColumn("shard", number))
         return Shards(blocks, self.bounds, self.width, self.dtype, n_tasks)
 
-    def evenly(self, min_rows: int, max_rows: int | None = None) -> Shards:
-        """Random shards of up to about ``max_rows``, equally many per core. Small tables get fewer, of ``min_rows``."""
+    def evenly(self, shard_rows: int) -> Shards:
+        """Random shards of equal size, as few as keep to about ``shard_rows``. The cluster's size plays no part."""
         n_rows = self.df.count()
-        needed = math.ceil(n_rows / (max_rows or self._rows_in(SHARD_BYTES)))
-        if needed > self._cores:
-            n_shards = math.ceil(needed / self._cores) * self._cores
-        else:
-            n_shards = max(min(self._cores, n_rows // min_rows), needed, 1)
+        n_shards = max(math.ceil(n_rows / shard_rows), 1)
         rows = self._rows().withColumns({"client_rows": F.lit(n_rows).cast("bigint"), "n_shards": F.lit(n_shards)})
+        rows = rows.withColumn("key", self._place_in(Order(unit=1, seed=0)))
         return replace(self._shuffled(deal(rows, "key", self.unique_key), n_shards), n_rows=n_rows, depth=n_shards)
 
-    def by_client(self, client: str, max_rows: int | None = None, ordered_batch: int | None = None) -> Shards:
+    def by_client(self, client: str, max_rows: int | None = None, order: Order | None = None) -> Shards:
         """One shard per client, null being a client too, or several for a client of more than ``max_rows``.
 
-        These are random pieces of the client. With ``ordered_batch`` they are instead consecutive runs of its rows in
-        key order, each a whole number of such batches; that needs a unique key.
+        These are random pieces of the client, which is enough for sums. With an ``order`` they are consecutive runs.
         """
-        max_rows = max_rows or self._rows_in(SHARD_BYTES)
-        if ordered_batch is not None:
-            if not self.unique_key:
-                raise ValueError("training in key order needs a unique key")
-            max_rows = max(max_rows // ordered_batch, 1) * ordered_batch
-        rows = self._rows(client)
+        max_rows, rows = max_rows or self._rows_in(SHARD_BYTES), self._rows(client)
+        if order is not None:
+            max_rows = max(max_rows // order.unit, 1) * order.unit
+            rows = rows.withColumn("key", self._place_in(order))
         sizes = rows.groupBy("client").agg(F.count("*").alias("client_rows"))
         summary = sizes.agg(F.count("*"), F.sum("client_rows"), F.max("client_rows")).first()
         n_clients, n_rows, largest = (value or 0 for value in summary)
@@ -129,11 +138,37 @@ class Examples:
         else:
             rows = attach(rows, sizes.where(F.col("client_rows") > max_rows), ["client"], spread_by="key", how="left")
             rows = rows.withColumn("n_shards", F.ceil(F.coalesce("client_rows", F.lit(1)) / max_rows).cast("int"))
-            rows = deal(rows, "key", self.unique_key) if ordered_batch is None else _cut_in_order(rows, max_rows)
+            rows = deal(rows, "key", self.unique_key) if order is None else self._cut_in_order(rows, max_rows)
 
         shards = self._shuffled(rows, max(self._cores, n_rows // self._rows_in(SHARD_BYTES)))
-        depth = max(math.ceil(largest / max_rows), 1)
-        return replace(shards, n_rows=n_rows, n_clients=n_clients, depth=depth, ordered_batch=ordered_batch)
+        depth, run_rows = max(math.ceil(largest / max_rows), 1), 0 if order is None else max_rows
+        return replace(shards, n_rows=n_rows, n_clients=n_clients, depth=depth, order=order, run_rows=run_rows)
+
+    def _place_in(self, order: Order) -> Column:
+        """A sort key that is never null, and equal only for rows that are interchangeable."""
+        parts = [F.col("key"), *([] if self.unique_key else [F.xxhash64("vector", "label").alias("content")])]
+        draw = [] if order.seed is None else [F.xxhash64(F.lit(order.seed), *parts).alias("draw")]
+        return F.struct(*draw, *parts)
+
+    def _cut_in_order(self, rows: DataFrame, max_rows: int) -> DataFrame:
+        """Number each large client's rows, on the keys alone, and start a new shard after every ``max_rows``.
+
+        Copies of a row travel as one, and may reach over several shards. The other clients' rows are not joined.
+        """
+        large, first, copies = rows.where(F.col("n_shards") > 1), F.col("copies_before"), F.col("copies")
+        if self.unique_key:
+            large = large.withColumn("copies", F.lit(1))
+        else:
+            large = large.groupBy(*large.columns).agg(F.count("*").alias("copies"))
+        start = F.col("shard") * max_rows
+        places = (
+            running_totals(large.select("client", "key", "copies"), "key", ["copies"], by=["client"])
+            .withColumn("shard", F.explode(F.sequence(*(F.floor(row / max_rows) for row in (first, first + copies - 1)))))
+            .withColumn("copies", F.least(first + copies, start + max_rows) - F.greatest(first, start))
+            .select("client", "key", F.col("shard").cast("int"), "copies")
+        )
+        cut = join_on(large.drop("copies"), places, ["client", "key"])
+        return cut.unionByName(_as_whole_clients(rows.where(F.col("n_shards") == 1)))
 
     def _shuffled(self, rows: DataFrame, n_tasks: int) -> Shards:
         if self.key is None:
@@ -178,19 +213,11 @@ def _as_whole_clients(rows: DataFrame) -> DataFrame:
     )
 
 
-def _cut_in_order(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Number each large client's rows by key, on the keys alone, and start a new shard after every ``max_rows``."""
-    large = rows.where(F.col("n_shards") > 1)
-    ranks = running_totals(large.select("client", "key", F.lit(1).alias("n")), "key", ["n"], by=["client"])
-    shards = ranks.select("key", F.floor(F.col("n_before") / max_rows).cast("int").alias("shard"))
-    return rows.join(shards, "key", "left").fillna(0, ["shard"]).withColumn("copies", F.lit(1))
-
-
 def _fields(df: DataFrame, names: tuple[str, ...]) -> StructType:
     return StructType([df.schema[name] for name in names]).toNullable()
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], width: int, dtype: str) -> Iterator[Shard]:
+def _unpack(batches: Iterator[pa.RecordBatch], width: int, dtype: str, run_rows: int) -> Iterator[Shard]:
     """Put neighbouring blocks back together, holding one shard at a time."""
     blocks = (
         (identity, np.frombuffer(values.as_buffer(), dtype))
@@ -199,12 +226,16 @@ def _unpack(batches: Iterator[pa.RecordBatch], width: int, dtype: str) -> Iterat
     )
     for (client, client_rows, n_shards, number), group in groupby(blocks, key=lambda block: block[0]):
         rows = np.concatenate([values for _, values in group]).reshape(-1, width)
-        yield Shard(client, client_rows or len(rows), n_shards, number, rows)
+        yield Shard(client, client_rows or len(rows), n_shards, number, rows, number * run_rows)
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Packed training rows, and the passes that can be made over them. ``depth`` is the most shards of any client."""
+    """Packed training rows, and the passes that can be made over them.
+
+    ``depth`` is the most shards of any client. Shards cut in an ``order`` are runs of ``run_rows``. While such shards are
+    cached, ``legs`` hold the split clients' first shards, their second and so on.
+    """
 
     blocks: DataFrame
     bounds: Bounds
@@ -214,17 +245,39 @@ class Shards:
     n_rows: int | None = None
     n_clients: int | None = None
     depth: int = 1
-    ordered_batch: int | None = None
+    order: Order | None = None
+    run_rows: int = 0
+    legs: tuple[Shards, ...] = ()
 
     @property
     def spark(self) -> SparkSession:
         return self.blocks.sparkSession
 
+    @property
+    def _layout(self) -> tuple[int, str, int]:
+        return self.width, self.dtype, self.run_rows
+
     @contextmanager
     def cached(self) -> Iterator[Shards]:
-        """Keep the blocks on the executors meanwhile, for work that makes more than one pass."""
-        with kept(self.blocks):
-            yield self
+        """Keep one copy of the blocks on the executors meanwhile, for work that makes more than one pass.
+
+        Each leg is partitioned once and cached on its own, so that running it reads no other leg and moves only states.
+        """
+        with ExitStack() as stack:
+            if self.legs:
+                yield self
+            elif self.order is None or self.depth == 1:
+                stack.enter_context(kept(self.blocks))
+                yield self
+            else:
+                leg = F.when(F.col("n_shards") > 1, F.col("shard")).otherwise(-1)
+                staged = stage(self.blocks.withColumn("leg", leg), partition_by=["leg"])
+                stack.callback(release, staged)
+                parts = (staged.where(F.col("leg") == number).drop("leg") for number in range(-1, self.depth))
+                parts = [_to_tasks(part, self.n_tasks).sortWithinPartitions("client", "block") for part in parts]
+                whole, *legs = (stack.enter_context(kept(part)) for part in parts)
+                blocks = reduce(DataFrame.union, legs, whole).drop("task")
+                yield replace(self, blocks=blocks, legs=tuple(replace(self, blocks=leg) for leg in legs))
 
     def whole_clients(self) -> Shards:
         """The clients that fit one shard."""
@@ -234,13 +287,6 @@ class Shards:
         """The other clients, partitioned so that once they are cached, ``map_with`` moves only the states."""
         return replace(self, blocks=_to_tasks(self.blocks.where(F.col("n_shards") > 1), self.n_tasks))
 
-    @cached_property
-    def legs(self) -> list[Shards]:
-        """The split clients' first shards, their second and so on, staged so that each leg reads only its own."""
-        blocks = stage(self.blocks.where(F.col("n_shards") > 1), partition_by=["shard"])
-        legs = (blocks.where(F.col("shard") == number) for number in range(self.depth))
-        return [replace(self, blocks=_to_tasks(leg, self.n_tasks)) for leg in legs]
-
     def first_block(self) -> np.ndarray:
         """About a megabyte of rows, to see what typical values are."""
         found = self.blocks.select("values").first()
@@ -248,16 +294,16 @@ class Shards:
 
     def total(self, measure: Callable[[Shard], np.ndarray], size: int) -> np.ndarray:
         """The sum over all shards of a vector of ``size`` numbers. Each task first adds up its own shards."""
-        width, dtype = self.width, self.dtype
-        return sum_vectors(self.blocks, lambda blocks: map(measure, _unpack(blocks, width, dtype)), size, self.n_tasks)
+        layout = self._layout
+        return sum_vectors(self.blocks, lambda blocks: map(measure, _unpack(blocks, *layout)), size, self.n_tasks)
 
     def map(self, work: Callable[[Shard], np.ndarray]) -> DataFrame:
         """One row per shard: ``client``, ``client_rows``, ``n_shards``, ``shard``, ``shard_rows`` and ``result``."""
-        width, dtype, schema = self.width, self.dtype, self._result_schema()
+        layout, schema = self._layout, self._result_schema()
         arrow_schema = to_arrow_schema(schema)
 
         def map_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in _unpack(batches, width, dtype):
+            for shard in _unpack(batches, *layout):
                 yield _result_row(shard, work(shard), arrow_schema)
 
         return self.blocks.mapInArrow(map_shards, schema)
@@ -267,13 +313,13 @@ class Shards:
 
         This is for ``split_clients`` and ``legs``.
         """
-        width, dtype, schema = self.width, self.dtype, self._result_schema()
+        layout, schema = self._layout, self._result_schema()
         arrow_schema = to_arrow_schema(schema)
 
         def map_shard(blocks: pa.Table, state: pa.Table) -> pa.Table:
             if not len(blocks) or not len(state):
                 return arrow_schema.empty_table()
-            (shard,) = _unpack(iter(blocks.sort_by("block").to_batches()), width, dtype)
+            (shard,) = _unpack(iter(blocks.sort_by("block").to_batches()), *layout)
             result = work(shard, np.array(state["state"][0].values))
             return pa.table(_result_row(shard, result, arrow_schema))
 

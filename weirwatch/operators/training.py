@@ -1,15 +1,15 @@
 """Training one model on a whole table.
 
-A Spark job per mini-batch would spend its time on scheduling. Instead every shard trains a copy of the model, and the
-copies are averaged at intervals, Adam's moments included (Zinkevich et al., 2010; Stich, 2019). Only weights move.
+A Spark job per mini-batch would spend its time on scheduling. Instead every shard trains a copy of the model for one
+epoch, and then the copies are averaged, Adam's moments included (Zinkevich et al., 2010; Stich, 2019). An epoch is thus
+one job that reads every row once, and only weights move.
 """
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,54 +17,55 @@ from pyspark.sql import DataFrame
 
 from weirwatch.models.arithmetic import Adam, backpropagate, summed_loss
 from weirwatch.models.network import Architecture, Model
-from weirwatch.operators.shards import Examples, Shard, Shards
+from weirwatch.operators.shards import Examples, Order, Shard, Shards
 from weirwatch.runtime import share, shared_for_now, small_table
 
-# Enough work to outweigh the cost of a job, and too little for the copies to drift apart.
-STEPS_PER_EXCHANGE = 256
 _GRADIENT_ROWS = 512
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """How Adam goes over the rows. Without ``shuffle``, batches follow the rows' keys."""
+    """How Adam goes over the rows. The same rows and recipe give the same model on any cluster.
+
+    Without ``shuffle``, batches follow the rows' keys. With it the rows lie in a random order, and every stretch of
+    ``window_batches`` is shuffled anew in each epoch. A gradient longer than ``max_gradient_norm`` is shortened to it.
+
+    For a shared model, ``shard_rows`` is about what one copy trains on between two exchanges. Larger shards give the
+    model more steps per epoch, smaller ones keep more cores busy.
+    """
 
     epochs: int = 1
     batch_size: int = 256
     rate: float = 0.001
     shuffle: bool = True
     seed: int = 42
+    window_batches: int = 64
+    max_gradient_norm: float | None = None
+    shard_rows: int = 8192
 
     @property
-    def min_shard_rows(self) -> int:
-        """A shard should give a few steps per epoch; more and smaller shards would only mean fewer steps."""
-        return 4 * self.batch_size
-
-    def steps_per_epoch(self, shards: Shards) -> int:
-        """How many steps one of ``Examples.evenly``'s shards takes in an epoch."""
-        return math.ceil(shards.n_rows / shards.depth / self.batch_size)
+    def order(self) -> Order:
+        """How clients must be cut for this recipe to take the same steps whatever the size of their shards."""
+        return Order(self.batch_size * self.window_batches, self.seed) if self.shuffle else Order(self.batch_size)
 
     def rng(self, shard: Shard, *purpose: int) -> np.random.Generator:
         """A generator that depends only on the seed, the shard's client and ``purpose``, so a retry repeats it."""
         return np.random.default_rng([self.seed, zlib.crc32(str(shard.client).encode()), *purpose])
 
-    def batches(self, shard: Shard, part: int = 0, n_parts: int = 1) -> Iterator[np.ndarray]:
-        """The row positions of each batch, over all epochs or over one of ``n_parts`` equal stretches of them."""
-        per_epoch = math.ceil(len(shard.rows) / self.batch_size)
-        first, last = (per_epoch * self.epochs * edge // n_parts for edge in (part, part + 1))
-        order = np.arange(len(shard.rows))
-        for step in range(first, last):
-            epoch, batch = divmod(step, per_epoch)
-            if self.shuffle and (batch == 0 or step == first):
-                order = self.rng(shard, shard.number + 1, epoch).permutation(len(shard.rows))
-            yield order[batch * self.batch_size : (batch + 1) * self.batch_size]
-
-    def train(
-        self, architecture: Architecture, state: np.ndarray, shard: Shard, part: int = 0, n_parts: int = 1
-    ) -> Adam:
-        """Go on from an Adam state, which is left as it is, over the shard's batches."""
+    def batches(self, shard: Shard, epoch: int) -> Iterator[np.ndarray]:
+        """The row positions of each batch of an epoch."""
+        window = self.batch_size * self.window_batches
+        for start in range(0, len(shard.rows), window):
+            rows = np.arange(start, min(start + window, len(shard.rows)))
+            if self.shuffle:
+                self.rng(shard, shard.first_row + start + 1, epoch).shuffle(rows)
+            yield from np.split(rows, range(self.batch_size, len(rows), self.batch_size))
+
+    def train(self, architecture: Architecture, state: np.ndarray, shard: Shard, epochs: Iterable[int]) -> Adam:
+        """Go on from an Adam state, which is left as it is, over the shard's batches in the given epochs."""
         optimizer = Adam(state.astype(shard.rows.dtype), self.rate)
-        optimizer.run(architecture, shard.rows, self.batches(shard, part, n_parts))
+        batches = (batch for epoch in epochs for batch in self.batches(shard, epoch))
+        optimizer.run(architecture, shard.rows, batches, self.max_gradient_norm)
         return optimizer
 
 
@@ -76,51 +77,43 @@ def require_fit(shards: Shards, model: Model) -> None:
         raise ValueError("a classifier needs labelled rows, and an autoencoder unlabelled ones")
 
 
-def _exchanges(shards: Shards, model: Model, recipe: Recipe, n_exchanges: int) -> Iterator[Model]:
-    """The shared model after each of ``n_exchanges`` equal stretches of training."""
+def _epochs(shards: Shards, model: Model, recipe: Recipe) -> Iterator[Model]:
+    """The shared model before the first epoch and after each."""
     require_fit(shards, model)
     state = Adam.fresh_state(model.weights)
-    for part in range(n_exchanges):
+    yield model
+    for epoch in range(recipe.epochs):
         if shards.n_rows:
-            state = _train_and_average(shards, model.architecture, recipe, state, part, n_exchanges)
+            state = _train_and_average(shards, model.architecture, recipe, state, epoch)
         yield model.with_weights(state[: len(model.weights)])
 
 
 def _train_and_average(
-    shards: Shards, architecture: Architecture, recipe: Recipe, state: np.ndarray, part: int, n_parts: int
+    shards: Shards, architecture: Architecture, recipe: Recipe, state: np.ndarray, epoch: int
 ) -> np.ndarray:
     n_rows = shards.n_rows
     with shared_for_now(shards.spark, state.astype(shards.dtype)) as start:
 
         def trained_share(shard: Shard) -> np.ndarray:
-            trained = recipe.train(architecture, start.value, shard, part, n_parts)
-            return trained.state * np.float64(len(shard.rows) / n_rows)
+            return recipe.train(architecture, start.value, shard, [epoch]).state * np.float64(len(shard.rows) / n_rows)
 
         return shards.total(trained_share, len(state))
 
 
-def fit_network(shards: Shards, model: Model, recipe: Recipe, steps_per_exchange: int = STEPS_PER_EXCHANGE) -> Model:
-    """Train an autoencoder or a classifier, starting from ``model``, on ``Examples.evenly``."""
-    n_exchanges = max(math.ceil(recipe.epochs * recipe.steps_per_epoch(shards) / steps_per_exchange), 1)
-    return deque(_exchanges(shards, model, recipe, n_exchanges), maxlen=1).pop()
+def fit_network(examples: Examples, model: Model, recipe: Recipe) -> Model:
+    """Train ``model`` on a whole table: a classifier on rows labelled with class numbers, or else an autoencoder."""
+    with examples.evenly(recipe.shard_rows).cached() as shards:
+        return deque(_epochs(shards, model, recipe), maxlen=1).pop()
 
 
 def fit_autoencoder(examples: Examples, model: Model, recipe: Recipe) -> Model:
-    """Train one autoencoder on a whole table, starting from ``model``."""
-    with examples.evenly(recipe.min_shard_rows).cached() as shards:
-        return fit_network(shards, model, recipe)
-
-
-def fit_classifier(examples: Examples, model: Model, recipe: Recipe, min_steps: int = 80) -> Model:
-    """Train a classifier on rows labelled with class numbers. A table too small for ``min_steps`` gets more epochs."""
-    with examples.evenly(recipe.min_shard_rows).cached() as shards:
-        epochs = max(recipe.epochs, math.ceil(min_steps / max(recipe.steps_per_epoch(shards), 1)))
-        return fit_network(shards, model, replace(recipe, epochs=epochs))
+    """Train one autoencoder on a whole table, starting from ``model``. Any labels are ignored."""
+    return fit_network(replace(examples, label=None), model, recipe)
 
 
 def fit_distributed(shards: Shards, model: Model, recipe: Recipe) -> list[Model]:
-    """Train with one exchange per epoch, and return the model before the first epoch and after each."""
-    return [model, *_exchanges(shards, model, recipe, recipe.epochs)]
+    """Train on ``Examples.evenly``, and return the model before the first epoch and after each."""
+    return list(_epochs(shards, model, recipe))
 
 
 def mean_losses(shards: Shards, models: Sequence[Model]) -> tuple[int, list[float | None]]:

@@ -25,7 +25,7 @@ def read_csv_records(spark: SparkSession, path: str, key: str, client: str, n_cl
         return records if client in records.columns else assign_clients(records, key, n_clients, output=client)
     chunks = folder_chunks(spark, path, client)
     chunks = chunks.withColumn(client, F.coalesce(F.col(client).cast("string"), "file_name"))
-    return _numbered(as_text_table(chunks).drop("file_id", "file_name", "record_no"), key)
+    return _numbered(as_text_table(chunks).drop("file_id", "file_name", "file_version", "record_no"), key)
 
 
 def _numbered(records: DataFrame, key: str) -> DataFrame:

@@ -5,6 +5,7 @@ The jobs take chunks: ``delivered_chunks`` of a table with one file per row, or
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,30 +29,30 @@ class Load(NamedTuple):
 
 def flow_records(chunks: DataFrame) -> DataFrame:
     """The records of acceptable flow files, as cleaned ``features`` and ``is_benign``."""
-    numbers = F.transform(F.slice("cells", 1, len(FLOW_MEASURES)), cells.as_number)
-    cleaned = {"features": F.transform(numbers, cells.cleaned), "is_benign": cells.is_benign(F.element_at("cells", -1))}
+    features, is_benign = deliveries.cleaned_cells(len(FLOW_MEASURES)), cells.is_benign(F.element_at("cells", -1))
+    cleaned = {"features": features, "is_benign": is_benign}
     return deliveries.accepted_records(chunks, FLOW_FILE_COLUMNS).withColumns(cleaned).drop("cells")
 
 
 def ingest_flow_files(chunks: DataFrame, output_dir: str) -> Load:
     """Add flow files to the cleaned table ``records``, and those whose header does not fit to ``refused_files``.
 
-    Files that a table already holds are skipped, so the job can be repeated, or run on a growing folder.
+    Files that a table already holds are skipped, so the job can be repeated, or run on a growing folder. A file
+    in a folder that was accepted and has since been replaced is refused as ``changed``, and its first records stay.
     """
+    chunks, refused = _admit(chunks, FLOW_FILE_COLUMNS, output_dir)
     record_no = F.col("record_no").cast("int")
     records = flow_records(chunks).select("file_id", record_no, "sensor_id", "features", "is_benign")
-    return Load(
-        _add_new_files(records, f"{output_dir}/records", spread_by="record_no"),
-        _add_new_files(deliveries.refused_files(chunks, FLOW_FILE_COLUMNS), f"{output_dir}/refused_files"),
-    )
+    return Load(_add_new_files(records, f"{output_dir}/records", spread_by="record_no"), refused)
 
 
 def load_heart_files(chunks: DataFrame, output_dir: str) -> Load:
     """Add heart files to the typed table ``records``, and quarantine ``refused_files`` and ``unusable_records``.
 
     Nothing is filled: a cell without a finite number is null, and makes its record unusable for training. Files that a
-    table already holds are skipped.
+    table already holds are skipped, and replaced ones refused, as in ``ingest_flow_files``.
     """
+    chunks, refused = _admit(chunks, HEART_COLUMNS, output_dir)
 
     def finite_or_null(number: Column) -> Column:
         return F.when(cells.is_finite(number), number)
@@ -70,11 +71,24 @@ def load_heart_files(chunks: DataFrame, output_dir: str) -> Load:
     )
     return Load(
         _add_new_files(records.where("usable"), f"{output_dir}/records", spread_by="record_no"),
-        _add_new_files(deliveries.refused_files(chunks, HEART_COLUMNS), f"{output_dir}/refused_files"),
+        refused,
         _add_new_files(records.where("NOT usable"), f"{output_dir}/unusable_records", spread_by="record_no"),
     )
 
 
+def _admit(chunks: DataFrame, expected: Sequence[str], output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The chunks without those of changed files, and the table of refused files brought up to date."""
+    headers = stage(deliveries.check_headers(chunks, expected).withColumnRenamed("status", "reason"))
+    if "file_version" in chunks.columns:
+        versions = headers.where(F.col("reason") == "ok").selectExpr("file_id", "file_version AS accepted_version")
+        accepted = _add_new_files(versions, f"{output_dir}/accepted_files")
+        reason = F.when(F.col("accepted_version") != F.col("file_version"), "changed").otherwise(F.col("reason"))
+        headers = headers.join(accepted, "file_id", "left").withColumn("reason", reason).drop("accepted_version")
+        changed = headers.where(F.col("reason") == "changed").select("file_id")
+        chunks = deliveries.unseen(chunks, changed, "records_before")
+    return chunks, _add_new_files(headers.where(F.col("reason") != "ok"), f"{output_dir}/refused_files")
+
+
 def _add_new_files(rows: DataFrame, path: str, spread_by: str = "file_id") -> DataFrame:
     """Append the rows of files that the table lacks. Each table is its own ledger, so a stop does no harm."""
     table = SnapshotTable(rows.sparkSession, path, rows.schema)

@@ -35,6 +35,11 @@ def _same_inputs(spark: SparkSession, data_dir: str, name: str, other: Model) ->
     return model
 
 
+def alert_threshold(model: Model, given: float | None = None) -> float:
+    """The threshold to alert at: the given one, or else the model's own, or else ``ALERT_THRESHOLD``."""
+    return next(threshold for threshold in (given, model.threshold, ALERT_THRESHOLD) if threshold is not None)
+
+
 def detection_summary(flagged: DataFrame, anomaly_label: int = 0) -> DataFrame:
     """One row on flagged flows. A flag is right if ``is_benign`` equals ``anomaly_label``: by default, on an attack."""
     return metrics.accuracy(
@@ -104,7 +109,7 @@ def flow_error_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFra
     per_milles = [500, 900, 950, 990, 999]
     estimates = F.percentile_approx("error", [each / 1000 for each in per_milles], ranking.SKETCH_ACCURACY)
     return (
-        few_partitions(_errors(spark, data_dir))
+        few_partitions(_errors(spark, data_dir).select("error"))
         .agg(F.count("*").alias("n_rows"), F.avg("error").alias("mean_error"), estimates.alias("estimates"))
         .select("*", F.posexplode(F.lit(per_milles)).alias("pos", "per_mille"))
         .select("per_mille", "n_rows", "mean_error", F.col("estimates")[F.col("pos")].alias("threshold"))

@@ -111,7 +111,7 @@ def flow_feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFra
     """How much of each measure's range its ordinary values use. In scaling, outliers squeeze the rest together."""
     flows = read_flows(spark, data_dir)
     statistics = (
-        few_partitions(unpivot_cells(flows, measures_of(flows)))
+        few_partitions(unpivot_cells(flows, measures_of(flows)).select("pos", "value"))
         .groupBy("pos")
         .agg(
             F.min("value").alias("lo"),

@@ -26,19 +26,19 @@ def classify_records(
     exams: DataFrame,
     features: Sequence[str] = HEART_FEATURES,
     label: str = HEART_TARGET,
-    fit: Callable[[DataFrame, str, str, Sequence[str]], Model] = logistic.fit_logistic,
+    fit: Callable[[DataFrame, str, str, Sequence[str]], Model] = logistic.fit_logistic_newton,
 ) -> JobResult:
     """Fit a 0/1 label on the usable raw exams. The one row counts the others, and tells how well the model fits."""
     n_rejected = (metrics.count_rows(exams).scalar() - F.col("n_rows")).alias("n_rejected")
-    with kept(usable_exams(exams, features, label)) as usable:
-        model = fit(usable, "features", label, features)
-        summary = metrics.accuracy(
-            logistic.predict_logistic(usable, "features", model),
-            label,
-            n_positive=F.count_if(F.col(label) == 1),
-            log_loss=logistic.log_loss(label),
-        )
-        summary = computed(summary.select("n_rows", n_rejected, "n_positive", "correct", "accuracy", "log_loss"))
+    usable = usable_exams(exams, features, label)
+    model = fit(usable, "features", label, features)
+    summary = metrics.accuracy(
+        logistic.predict_logistic(usable, "features", model),
+        label,
+        n_positive=F.count_if(F.col(label) == 1),
+        log_loss=logistic.log_loss(label),
+    )
+    summary = computed(summary.select("n_rows", n_rejected, "n_positive", "correct", "accuracy", "log_loss"))
     return JobResult(summary, metrics.metrics_report("heart classifier", summary), model)
 
 

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirwatch.models import presets
 from weirwatch.models.arithmetic import Adam
 from weirwatch.models.network import Bounds, Model
 from weirwatch.operators import federation, metrics, training
@@ -16,25 +15,18 @@ from weirwatch.operators.training import Recipe
 from weirwatch.plans.heart_inputs import exam_vectors, read_exams
 from weirwatch.plans.heart_screening import SCREENING_MODEL, screen_exams
 from weirwatch.plans.results import JobResult
+from weirwatch.plans.table_federation import ONE_EPOCH, federate_from_scratch, fresh_autoencoder
 from weirwatch.runtime import new_folder, small_table
 from weirwatch.sources.model_store import load_checkpoint, load_model, save_model
 from weirwatch.sources.tables import HEART_COLUMNS
 
-ONE_EPOCH = Recipe(epochs=1, batch_size=256)
 # Smaller batches give small clinics several steps per round, so that fewer rounds are needed.
 ONE_FINE_EPOCH = Recipe(epochs=1, batch_size=64)
-# About a second of work for a task. A larger clinic trains in several tasks side by side.
-CLINIC_SHARD_ROWS = 32_768
 
 
-def _fresh_model(columns: Sequence[str], seed: int) -> Model:
-    architecture = presets.autoencoder("deep_linear", len(columns))
-    return Model.fresh("heart_federated", architecture, Bounds.uniform(columns), seed)
-
-
-def _clinics(exams: DataFrame, model: Model) -> Shards:
+def _clinics(exams: DataFrame, model: Model, recipe: Recipe) -> Shards:
     examples = Examples(exam_vectors(exams, model.features), model.bounds, key="exam_id")
-    return examples.by_client("clinic_id", CLINIC_SHARD_ROWS)
+    return examples.by_client("clinic_id", order=recipe.order)
 
 
 def train_federated(
@@ -51,11 +43,8 @@ def train_federated(
     that is to screen exams whose outcome is unknown.
     """
     spark = exams.sparkSession
-    save_model(spark, _fresh_model(columns, recipe.seed), f"{output_dir}/initial_model")
-    initial = load_model(spark, f"{output_dir}/initial_model")
-    with _clinics(exams, initial).cached() as clinics:
-        model, losses = federation.fit_federated(clinics, initial, recipe, rounds)
-    save_model(spark, model, f"{output_dir}/model")
+    examples = Examples(exam_vectors(exams, columns), Bounds.uniform(columns), key="exam_id")
+    model, clinics, losses = federate_from_scratch("heart_federated", examples, "clinic_id", output_dir, recipe, rounds)
 
     figures = (clinics.n_clients, clinics.n_rows, losses[0], losses[-1])
     figures_schema = "n_clients bigint, n_rows bigint, initial_mse double, mse double"
@@ -82,8 +71,8 @@ def train_until_useful(
 
     Returns the error of that guess and the number of rounds taken.
     """
-    model = _fresh_model(columns, recipe.seed)
-    with _clinics(exams, model).cached() as clinics:
+    model = fresh_autoencoder("heart_federated", columns, recipe.seed)
+    with _clinics(exams, model, recipe).cached() as clinics:
         baseline = training.guessing_error(clinics, training.mean_row(clinics))
         model, losses = federation.fit_federated(clinics, model, recipe, max_rounds, stop_below=baseline or 0.0)
     n_rounds = len(losses) - 1

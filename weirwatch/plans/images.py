@@ -84,7 +84,7 @@ def train_image_autoencoder(
     def examples(images: DataFrame) -> Examples:
         return Examples(valid_images(images), bounds, key="image_id", col="vector", dtype="float32", unique_key=True)
 
-    with examples(train).evenly(recipe.min_shard_rows).cached() as seen, examples(test).in_place().cached() as unseen:
+    with examples(train).evenly(recipe.shard_rows).cached() as seen, examples(test).in_place().cached() as unseen:
         checkpoints = training.fit_distributed(seen, model, recipe)
         history = training.loss_history(seen, unseen, checkpoints)
         baseline = training.guessing_error(unseen, training.mean_row(seen))
@@ -99,8 +99,8 @@ def image_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def compress_images(train: DataFrame, test: DataFrame, recipe: Recipe = IMAGE_RECIPE) -> Compression:
     """Learn codes on one table of images and apply them to another."""
     model, history = train_image_autoencoder(train, test, recipe)
-    for epoch in range(1, recipe.epochs + 1):
-        metrics.metrics_report("image autoencoder", history.where(F.col("epoch") == epoch))
+    for figures in history.collect()[1:]:
+        metrics.log_figures("image autoencoder", figures.asDict())
     codes = inference.encode(valid_images(test), "vector", model, with_error=True)
     return Compression(codes.select("image_id", "code", "error"), history, sample_images(test, model), model)
 

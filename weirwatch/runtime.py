@@ -20,6 +20,7 @@ from weirwatch.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 64 << 20
+SKETCH_TASKS = 4096
 
 _staged_in_scope: ContextVar[list[Folder]] = ContextVar("staged_in_scope")
 _staged_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
@@ -120,12 +121,12 @@ def spread(df: DataFrame, below: float = 1.0) -> DataFrame:
 
 
 def few_partitions(df: DataFrame) -> DataFrame:
-    """Merge partitions, without a shuffle, down to a few per core.
+    """Deal the values for a sketch out to at most ``SKETCH_TASKS`` tasks. Select just those values beforehand.
 
-    Every task emits a sketch of its own, and one task merges them all. This ties their number to the size of the
-    cluster instead of that of the table.
+    Every task emits a sketch of its own, and one task merges them all, so their number must not grow with the table.
+    The shuffle lets the scan and any scoring before it keep their own small tasks.
     """
-    return df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(SKETCH_TASKS) if df.rdd.getNumPartitions() > SKETCH_TASKS else df
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -26,6 +26,10 @@ class Folder:
         """The full address, which means the same on every machine and in every working directory."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def modified_at(self) -> int:
+        """When the folder, or a file in its place, was last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def names(self) -> list[str]:
         """What the folder holds; nothing if it does not exist."""
         if not self._files.exists(self._path):

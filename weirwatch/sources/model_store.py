@@ -31,6 +31,7 @@ _SCHEMAS = {
     "activation string, is_bottleneck boolean, class_names array<string>",
     "model_tensors": "model_name string, tensor_no int, layer int, kind string, dims array<int>, weights array<double>",
     "model_optimizer": "model_name string, state array<double>",
+    "model_thresholds": "model_name string, threshold double",
 }
 
 
@@ -69,6 +70,8 @@ def save_model(
     }
     if optimizer_state is not None:
         tables["model_optimizer"] = [(optimizer_state,)]
+    if model.threshold is not None:
+        tables["model_thresholds"] = [(model.threshold,)]
 
     log = CommitLog(spark, path)
     data_folder = log.new_data_folder()
@@ -95,7 +98,7 @@ def load_checkpoint(spark: SparkSession, path: str) -> Checkpoint | None:
     log = CommitLog(spark, path)
     if not log.current:
         return None
-    tables = ModelTables(spark, f"{log.path}/{log.current['folder']}")
+    tables = ModelTables(spark, path)
     state = tables.optimizer_state() if "model_optimizer" in log.current["tables"] else None
     return Checkpoint(tables.model(), log.current["progress"], state)
 
@@ -107,6 +110,7 @@ class ModelTables:
         log = CommitLog(spark, path)
         self._spark = spark
         self._folder = f"{log.path}/{log.current['folder']}" if log.current else log.path
+        self._has_threshold = "model_thresholds" in log.current.get("tables", ())
         self._name = name
 
     def _read(self, table: str, *columns: str) -> pa.Table:
@@ -148,9 +152,12 @@ class ModelTables:
     def optimizer_state(self) -> np.ndarray:
         return self._read("model_optimizer", "state")["state"].combine_chunks().flatten().to_numpy()
 
+    def threshold(self) -> float | None:
+        return self._read("model_thresholds", "threshold")["threshold"][0].as_py() if self._has_threshold else None
+
     def model(self) -> Model:
         architecture = self.architecture()
-        return Model(self._name, architecture, self.bounds(), self.weights(architecture.tensor_sizes))
+        return Model(self._name, architecture, self.bounds(), self.weights(architecture.tensor_sizes), self.threshold())
 
 
 def load_bounds(spark: SparkSession, path: str) -> Bounds:

@@ -27,16 +27,18 @@ def read_global_models(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def start_round_averages(
-    uploads: DataFrame, sizes: Sequence[int], output_dir: str, every: str | None = None, n_buckets: int | None = None
+    uploads: DataFrame, sizes: Sequence[int], output_dir: str, every: str | None = None, runs_per_part: int = 16
 ) -> StreamingQuery:
-    """Keep the tables ``sound_uploads`` and ``global_models``, both in buckets by run and round.
+    """Keep the tables ``sound_uploads`` and ``global_models``, both in parts of ``runs_per_part`` consecutive runs.
 
-    A batch is appended to the first, and the rounds that it changed are averaged afresh. Subtracting a replaced upload
-    from a running sum would be cheaper, but a huge value would leave its rounding error behind for good.
+    A batch is appended to the first, and the rounds that it changed are averaged afresh. It reads and rewrites only the
+    parts of its own runs, so its cost does not grow with history. Subtracting a replaced upload from a running sum would
+    be cheaper, but a huge value would leave its rounding error behind for good. Keep ``runs_per_part`` across restarts.
     """
     spark, schema = uploads.sparkSession, STREAM_SCHEMAS["weight_uploads"]
-    received = SnapshotTable.bucketed(spark, f"{output_dir}/sound_uploads", schema, ROUND, n_buckets)
-    models = SnapshotTable(spark, f"{output_dir}/global_models", _MODELS, received.part)
+    part = F.expr(f"run_id div {int(runs_per_part)}")
+    received = SnapshotTable(spark, f"{output_dir}/sound_uploads", schema, part)
+    models = SnapshotTable(spark, f"{output_dir}/global_models", _MODELS, part)
 
     def latest(rows: DataFrame) -> DataFrame:
         return averaging.latest_uploads(rows, ROUND_AND_SENSOR)
@@ -46,14 +48,14 @@ def start_round_averages(
             return
         with kept(batch):
             received.append(batch, batch_id, condense=latest)
-            buckets, changed = received.parts_of(batch), batch.select(*ROUND).distinct()
-            members = latest(attach(received.read(buckets), changed, ROUND, spread_by="upload_id", how="left_semi"))
+            parts, changed = received.parts_of(batch), batch.select(*ROUND).distinct()
+            members = latest(attach(received.read(parts), changed, ROUND, spread_by="upload_id", how="left_semi"))
             members = members.withColumn("weights", averaging.flat_weights())
             averages = averaging.average_weights(members, ROUND, last_received_at=F.max("received_at"))
             averages = averages.withColumnRenamed("n_clients", "n_sensors").drop("n_rows")
-            others = models.read(buckets).join(changed, list(ROUND), "left_anti")
+            others = models.read(parts).join(changed, list(ROUND), "left_anti")
             tensors = averaging.one_row_per_tensor(averages, sizes, "weights")
-            models.write(others.unionByName(tensors), replace=buckets, batch_id=batch_id)
+            models.write(others.unionByName(tensors), replace=parts, batch_id=batch_id)
 
     return queries.for_each_batch(averaging.sound_uploads(uploads, sizes), update, output_dir, every)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,9 +12,9 @@ from weirwatch.functions import clock
 from weirwatch.models.network import Model
 from weirwatch.operators import deliveries, inference
 from weirwatch.plans.file_loads import flow_records
-from weirwatch.plans.flow_anomalies import ALERT_THRESHOLD, DETECTOR
+from weirwatch.plans.flow_anomalies import DETECTOR, alert_threshold
 from weirwatch.runtime import new_folder, stage
-from weirwatch.sources.csv_files import delivered_chunks
+from weirwatch.sources.csv_files import delivered_chunks, empty_deliveries, watch_csv_folder
 from weirwatch.sources.model_store import load_model
 from weirwatch.sources.snapshots import SnapshotTable
 from weirwatch.sources.tables import FLOW_FILE_COLUMNS, FLOW_MEASURES, stream_table
@@ -28,7 +30,7 @@ def verdict_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{output_dir}/verdicts", _VERDICTS, clock.day_number(F.col("received_at")))
 
 
-def file_verdicts(chunks: DataFrame, model: Model, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+def file_verdicts(chunks: DataFrame, model: Model, threshold: float | None = None) -> DataFrame:
     """Per file, whether its header was accepted, and how many of its records were scored and flagged."""
     if model.features != FLOW_MEASURES:
         raise ValueError(f"model {model.name} does not read the measures of a flow file")
@@ -37,7 +39,7 @@ def file_verdicts(chunks: DataFrame, model: Model, threshold: float = ALERT_THRE
         .groupBy("file_id")
         .agg(
             F.count("*").alias("n_records"),
-            F.count_if(F.col("error") > threshold).alias("n_flagged"),
+            F.count_if(F.col("error") > alert_threshold(model, threshold)).alias("n_flagged"),
             F.max("error").alias("max_error"),
         )
     )
@@ -46,19 +48,24 @@ def file_verdicts(chunks: DataFrame, model: Model, threshold: float = ALERT_THRE
 
 
 def start_file_scoring(
-    files: DataFrame, model: Model, output_dir: str, every: str | None = None, threshold: float = ALERT_THRESHOLD
+    files: DataFrame,
+    model: Model,
+    output_dir: str,
+    every: str | None = None,
+    threshold: float | None = None,
+    unstreamed: Callable[[SparkSession], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Score each file of a stream of deliveries once, however often it is delivered.
 
     The verdicts double as the record of what has been seen. A repeated delivery is a copy, with the same time of
-    arrival, so only the days of the batch are looked at.
+    arrival, so only the days of the batch are looked at. ``unstreamed`` gives further deliveries for every batch.
     """
     table = verdict_table(files.sparkSession, output_dir)
 
     def add_verdicts(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
-        chunks = stage(delivered_chunks(batch))
+        chunks = stage(delivered_chunks(batch.unionByName(unstreamed(batch.sparkSession)) if unstreamed else batch))
         known_days = table.parts_of(chunks) & table.parts.keys() if table.parts else set()
         new = deliveries.unseen(chunks, table.read(known_days), "records_before") if known_days else chunks
         table.append(file_verdicts(new, model, threshold), batch_id)
@@ -66,6 +73,16 @@ def start_file_scoring(
     return queries.for_each_batch(files, add_verdicts, output_dir, every)
 
 
+def start_folder_scoring(
+    spark: SparkSession, path: str, model: Model, output_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """``start_file_scoring`` for the CSV files that arrive in a folder, empty ones included."""
+    files = watch_csv_folder(spark, path, "sensor_id")
+    return start_file_scoring(
+        files, model, output_dir, every, unstreamed=lambda session: empty_deliveries(session, path, "sensor_id")
+    )
+
+
 def stream_flow_files_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every delivered flow file, after streaming all of them through the stored autoencoder."""
     output_dir, model = new_folder(spark, "file-verdicts"), load_model(spark, data_dir, DETECTOR)

@@ -19,7 +19,7 @@ from weirwatch.functions import clock
 from weirwatch.models.network import Model
 from weirwatch.operators import anomaly, episodes, inference
 from weirwatch.operators.batches import to_matrix
-from weirwatch.plans.flow_anomalies import ALERT_THRESHOLD, DETECTOR
+from weirwatch.plans.flow_anomalies import DETECTOR, alert_threshold
 from weirwatch.plans.flow_inputs import FLOW_IDENTITY, flow_vectors, measures_of
 from weirwatch.runtime import new_folder
 from weirwatch.sources.model_store import load_model
@@ -35,15 +35,15 @@ _HOURS = "sensor_id bigint, hour_start timestamp, n_rows bigint, error_sum doubl
 _BOUNDS = "pos int, feature string, n_rows bigint, lo double, hi double, lo_since timestamp, hi_since timestamp"
 
 
-def _scored(flows: DataFrame, model: Model, threshold: float) -> DataFrame:
+def _scored(flows: DataFrame, model: Model, threshold: float | None) -> DataFrame:
     """Flows with ``error``, ``is_anomaly`` and their ``time``: by the sensor's clock, or else that of arrival."""
     errors = inference.score_errors(flow_vectors(flows, model.features), "features", model).drop("features")
-    flagged = anomaly.flag_by_threshold(errors, threshold=threshold)
+    flagged = anomaly.flag_by_threshold(errors, threshold=alert_threshold(model, threshold))
     return flagged.withColumn("time", F.coalesce("started_at", "received_at"))
 
 
 def start_alerts(
-    flows: DataFrame, model: Model, output_dir: str, every: str | None = None, threshold: float = ALERT_THRESHOLD
+    flows: DataFrame, model: Model, output_dir: str, every: str | None = None, threshold: float | None = None
 ) -> StreamingQuery:
     """Append every flow whose error is above the threshold to a Parquet table, exactly once."""
     alerts = _scored(flows, model, threshold).where("is_anomaly = 1").select(*FLOW_IDENTITY, "error")
@@ -66,7 +66,7 @@ def episode_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
 
 
 def start_episodes(
-    flows: DataFrame, model: Model, output_dir: str, every: str | None = None, threshold: float = ALERT_THRESHOLD
+    flows: DataFrame, model: Model, output_dir: str, every: str | None = None, threshold: float | None = None
 ) -> StreamingQuery:
     """Keep a table of each sensor's episodes of alerts, open ones included. A late alert can join two of them."""
     table = episode_table(flows.sparkSession, output_dir)
@@ -99,7 +99,7 @@ def _hour_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
 
 
 def start_hourly_metrics(
-    flows: DataFrame, model: Model, output_dir: str, every: str | None = None, threshold: float = ALERT_THRESHOLD
+    flows: DataFrame, model: Model, output_dir: str, every: str | None = None, threshold: float | None = None
 ) -> StreamingQuery:
     """Keep sums per sensor and UTC hour. A late flow is added to the hour in which it happened."""
     table = _hour_table(flows.sparkSession, output_dir)

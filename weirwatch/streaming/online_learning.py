@@ -8,25 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weirwatch.functions import clock
 from weirwatch.models.network import Model
 from weirwatch.operators import anomaly, inference
-from weirwatch.operators.features import pull_towards_bounds
 from weirwatch.operators.training import Recipe, fit_autoencoder
-from weirwatch.plans.flow_anomalies import ALERT_THRESHOLD
+from weirwatch.plans.flow_anomalies import DETECTOR, alert_threshold
 from weirwatch.plans.flow_inputs import flow_examples, flow_vectors
-from weirwatch.runtime import kept
-from weirwatch.sources.model_store import load_checkpoint, save_model
+from weirwatch.runtime import kept, new_folder
+from weirwatch.sources.model_store import load_checkpoint, load_model, save_model
 from weirwatch.sources.snapshots import SnapshotTable
+from weirwatch.sources.tables import stream_table
 from weirwatch.streaming import queries
 
-# A low rate lets the model follow slow drift without unlearning on a single burst of attacks.
-ONLINE_RECIPE = Recipe(epochs=1, batch_size=256, rate=0.0002)
+# A low rate lets the model follow slow drift without unlearning on a single burst of attacks. The gradient is
+# clipped because new flows can lie far outside the model's bounds.
+ONLINE_RECIPE = Recipe(epochs=1, batch_size=256, rate=0.0002, max_gradient_norm=0.25)
 
-_SCORES = "flow_id bigint, sensor_id bigint, batch_id bigint, error double, is_anomaly int, starting_error double"
+_SCORES = (
+    "flow_id bigint, sensor_id bigint, received_at timestamp, batch_id bigint, "
+    "error double, is_anomaly int, starting_error double"
+)
 
 
 def score_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{output_dir}/scores", _SCORES)
+    return SnapshotTable(spark, f"{output_dir}/scores", _SCORES, clock.day_number(F.col("received_at")))
 
 
 def start_online_autoencoder(
@@ -34,7 +39,7 @@ def start_online_autoencoder(
     start: Model,
     output_dir: str,
     every: str | None = None,
-    threshold: float = ALERT_THRESHOLD,
+    threshold: float | None = None,
     recipe: Recipe = ONLINE_RECIPE,
 ) -> StreamingQuery:
     """Score each batch with the current model into ``scores``, then train on it and save the result as ``model``.
@@ -51,13 +56,19 @@ def start_online_autoencoder(
         if batch_id <= learnt_up_to:
             return
         with kept(batch):
-            if not scores.has_batch(batch_id):
-                errors = inference.score_errors(batch, "features", {"error": model, "starting_error": start})
-                flagged = anomaly.flag_by_threshold(errors, threshold=threshold)
-                scores.write(flagged.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id=batch_id)
-            examples = flow_examples(pull_towards_bounds(batch, "features", model.bounds), model.bounds, "float32")
+            errors = inference.score_errors(batch, "features", {"error": model, "starting_error": start})
+            flagged = anomaly.flag_by_threshold(errors, threshold=alert_threshold(start, threshold))
+            scores.append(flagged.withColumn("batch_id", F.lit(batch_id).cast("bigint")).drop("features"), batch_id)
+            examples = flow_examples(batch, model.bounds, "float32")
             model = fit_autoencoder(examples, model, replace(recipe, seed=recipe.seed + batch_id))
         save_model(spark, model, model_path, {"batch_id": batch_id})
 
-    inputs = flow_vectors(flows, start.features).select("flow_id", "sensor_id", "features")
+    inputs = flow_vectors(flows, start.features).select("flow_id", "sensor_id", "received_at", "features")
     return queries.for_each_batch(inputs, score_then_learn, output_dir, every)
+
+
+def stream_online_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flow's error under the stored autoencoder as it stood after learning from all earlier batches of files."""
+    output_dir, model = new_folder(spark, "online-detector"), load_model(spark, data_dir, DETECTOR)
+    start_online_autoencoder(stream_table(spark, data_dir, "flows"), model, output_dir).awaitTermination()
+    return score_table(spark, output_dir).read()
