@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.llm.arrays import mix, offsets_of, to_binaries, to_lists
+from weirwatch.llm.arrays import mix, offsets_of, run_offsets, to_binaries, to_lists
 from weirwatch.llm.components import connected_components
 from weirwatch.llm.edit_distance import similar
 from weirwatch.llm.frames import document_key, let, settle, spare_name, with_fields
@@ -23,13 +23,16 @@ from weirwatch.llm.texts import Texts, by_size, per_text, text_of
 from weirwatch.runtime import release
 
 GRAM_BYTES = 5
+# Few enough bytes for their 64-bit hashes to stay in the processor's cache.
+_HASHED_AT_ONCE = 1 << 16
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 
 
 @dataclass(frozen=True)
 class LineMatch:
     """Two normalised lines are linked if their SimHashes differ in at most ``max_distance`` bits and their edit
-    similarity reaches ``min_similarity``. ``tile_size`` bounds what a task compares at once and never alters results."""
+    similarity reaches ``min_similarity``. ``tile_size`` bounds what a task compares at once and never alters
+    results."""
 
     max_distance: int = 3
     min_similarity: float = 0.8
@@ -47,7 +50,7 @@ def dedup_lines(
     text are one document and get the same result. A column ``n_removed`` is replaced; all others pass through.
     """
     texts = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-    described = per_text("text", _describe_lines, "array<struct<number int, digest binary, simhash bigint>>", 1 << 18)
+    described = per_text("text", _describe_lines, "array<struct<number int, digest binary, simhash bigint>>")
     lines = settle(
         texts.select("doc", F.inline_outer(described))
         .where(F.col("number").isNotNull())
@@ -83,12 +86,21 @@ def _normalised(lowered: Texts) -> Texts:
 
 
 def line_simhashes(lines: Texts) -> np.ndarray:
-    """SimHash over the ``GRAM_BYTES`` bytes that start at each byte of a line, or fewer towards its end."""
+    """SimHash over the ``GRAM_BYTES`` bytes that start at each byte of a line, or fewer towards its end.
+
+    A gram counts once per line. By its count, a language's commonest gram would make all its long lines look alike.
+    """
     padded = np.append(lines.data, np.zeros(8, np.uint8))
     grams = np.ndarray(len(lines.data), "<u8", padded, strides=1) & np.uint64(256**GRAM_BYTES - 1)
     for width in range(1, GRAM_BYTES):
         grams[lines.offsets[1:][np.diff(lines.offsets) >= width] - width] &= np.uint64(256**width - 1)
-    return majority_bits(mix(grams), lines.offsets)
+    # The line's number above the gram lets one sort serve all lines.
+    lengths = np.diff(lines.offsets)
+    grams |= np.repeat(np.arange(len(lengths), dtype=np.uint64) << np.uint64(8 * GRAM_BYTES), lengths)
+    grams.sort()
+    distinct = run_offsets(grams)[:-1]
+    grams &= np.uint64(256**GRAM_BYTES - 1)
+    return majority_bits(mix(grams[distinct]), np.searchsorted(distinct, lines.offsets))
 
 
 def _describe_lines(column: pa.Array) -> pa.Array:
@@ -97,10 +109,12 @@ def _describe_lines(column: pa.Array) -> pa.Array:
     edges = np.union1d(texts.offsets, np.flatnonzero(texts.data == 0x0A) + 1)
     lines, by_text = _normalised(Texts(texts.data, edges)), np.searchsorted(edges, texts.offsets)
     data, worded = lines.data.tobytes(), np.diff(lines.offsets) > 0
+    as_column = to_binaries(lines.data, lines.offsets)
+    batches = (as_column[rows] for rows in by_size(as_column, _HASHED_AT_ONCE))
     fields = {
         "number": (np.arange(len(worded)) - np.repeat(by_text[:-1], np.diff(by_text))).astype(np.int32),
         "digest": pa.array([xxhash.xxh3_128_digest(data[a:b]) for a, b in pairwise(lines.offsets.tolist())], "binary"),
-        "simhash": line_simhashes(lines),
+        "simhash": np.concatenate([np.empty(0, np.int64), *(line_simhashes(Texts.of(some)) for some in batches)]),
     }
     described = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return to_lists(described.filter(worded), offsets_of(worded)[by_text])
