@@ -1,8 +1,8 @@
 """64-bit SimHash fingerprints, and the search for those that differ in few bits.
 
 A search scheme names masks, such that two near fingerprints agree on all bits of at least one. Fingerprints are then
-joined on the masked bits. A bucket that is too full is cut again by the same scheme on the bits still free, so no bucket
-is ever capped or dropped and no task compares a crowd with itself.
+joined on the masked bits. A bucket that is too full is cut again by the same scheme on the bits still free, so no
+bucket is ever capped or dropped and no task compares a crowd with itself.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def pigeonhole_blocks(bits: Sequence[int], max_distance: int) -> list[int]:
 
 
 def deletion_variants(bits: Sequence[int], max_distance: int) -> list[int]:
-    """Of ``max_distance // 2 + 1`` segments, one has at most one differing bit, which one of its variants leaves out."""
+    """Of ``max_distance // 2 + 1`` segments, one has at most one differing bit, which a variant leaves out."""
     return [sum(segment) - wildcard for segment in _segments(bits, max_distance // 2 + 1) for wildcard in segment]
 
 
@@ -80,24 +80,23 @@ def near_groups(
 def _index(fingerprints: DataFrame, scheme: Scheme, max_distance: int, bucket_size: int) -> DataFrame:
     """Rows of ``mask`` and ``fingerprint``, of which at most ``bucket_size`` agree in mask and masked bits."""
     all_bits = [*(1 << position for position in range(63)), -(1 << 63)]
-    pending, masks, finished = fingerprints.withColumn("mask", F.lit(0).cast("bigint")), [0], []
-    while masks:
-        cuts = [
-            (mask, [mask | part for part in scheme([bit for bit in all_bits if not bit & mask], max_distance)])
-            for mask in masks
-        ]
-        # The masks depend on the scheme alone, however many fingerprints there are.
-        cuts = F.broadcast(small_table(fingerprints.sparkSession, cuts, "mask bigint, finer array<bigint>"))
-        entries = pending.join(cuts, "mask").select(F.explode("finer").alias("mask"), "fingerprint")
-        entries = entries.distinct() if finished else entries
+
+    def finer(mask: int) -> list[int]:
+        return [mask | part for part in scheme([bit for bit in all_bits if not bit & mask], max_distance)]
+
+    first_masks = F.from_json(F.lit(str(finer(0))), "array<bigint>")
+    entries, finished = fingerprints.select(F.explode(first_masks).alias("mask"), "fingerprint"), []
+    while True:
         entries = entries.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         crowded = settle(entries.groupBy("mask", "bits").count().where(F.col("count") > bucket_size))
-        masks = [] if crowded.count() == 0 else [mask for (mask,) in crowded.select("mask").distinct().collect()]
-        if masks:
-            pending = settle(entries.join(crowded, ["mask", "bits"], "left_semi"))
-            entries = entries.join(crowded, ["mask", "bits"], "left_anti")
-        finished.append(entries.select("mask", "fingerprint"))
-    return reduce(DataFrame.union, finished)
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, finished, entries).select("mask", "fingerprint")
+        finished.append(entries.join(crowded, ["mask", "bits"], "left_anti"))
+        pending = settle(entries.join(crowded, ["mask", "bits"], "left_semi"))
+        # The scheme bounds the number of masks, however many fingerprints there are.
+        cuts = [(mask, finer(mask)) for (mask,) in crowded.select("mask").distinct().collect()]
+        cuts = F.broadcast(small_table(fingerprints.sparkSession, cuts, "mask bigint, finer array<bigint>"))
+        entries = pending.join(cuts, "mask").select(F.explode("finer").alias("mask"), "fingerprint").distinct()
 
 
 def _join_buckets(masks: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> pa.RecordBatch:
