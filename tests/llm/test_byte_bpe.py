@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -42,13 +43,16 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, memory_bytes):
     texts += ["a" * length for length in (2, 3, 7, 253, 254, 255, 30_000)] + [" " * 999, "=-" * 127]
     encoded = byte_bpe.encode(with_clashing_columns(documents(session, texts)), RANKS, memory_bytes=memory_bytes)
     found = sorted(encoded.withColumn("bytes", byte_bpe.decode("ids", RANKS)).collect())
-    assert found == [(i, LIBRARY.encode_ordinary(text or ""), (text or "").encode()) for i, text in enumerate(texts)]
+    for (_, ids, id_bytes, decoded), text in zip(found, texts, strict=True):
+        assert ids == np.frombuffer(id_bytes, "<u4").tolist() == LIBRARY.encode_ordinary(text or "")
+        assert decoded == (text or "").encode()
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256}
     docs = documents(spark, ["aaa", "aaa", "b"], [7, 7, None])
-    assert byte_bpe.encode(docs, ranks).orderBy("doc_id").collect() == [(None, [98]), (7, [256, 97]), (7, [256, 97])]
+    found = byte_bpe.encode(docs, ranks).drop("id_bytes").orderBy("doc_id").collect()
+    assert found == [(None, [98]), (7, [256, 97]), (7, [256, 97])]
     assert byte_bpe.encode(docs.limit(0), ranks).collect() == []
     ids = [F.lit([0xC3, None, 999, -1, 256]), F.lit(None).cast("array<int>")]
     assert spark.range(1).select(*(byte_bpe.decode(own, ranks) for own in ids)).first() == (b"\xc3aa", None)

@@ -9,19 +9,21 @@ from __future__ import annotations
 import base64
 import heapq
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
+from itertools import chain
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.llm.arrays import offsets_of, to_lists
+from weirwatch.llm.arrays import from_binaries, offsets_of, to_binaries, to_lists
 from weirwatch.llm.chunks import MEMORY_BYTES, ChunkIds, ChunkNumbers
-from weirwatch.llm.frames import let
+from weirwatch.llm.frames import in_large_tasks, let
 from weirwatch.llm.texts import by_size, text_of
 from weirwatch.runtime import share
 
@@ -29,10 +31,11 @@ from weirwatch.runtime import share
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The fold is quadratic in a word's length. Longer words, such as a megabyte of one letter, are merged with a heap.
 FOLDED_BYTES = 254
-_NO_RANK = 2**31 - 1
-_RANKS_PER_MAP = 4
+_BATCH_BYTES = 4 << 20
+_FINISHED = -1
 
 Ranks = Mapping[bytes, int]
+Id = TypeVar("Id", int, Column)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,31 +49,30 @@ def encode(
 ) -> DataFrame:
     """Per row its id and ``ids``, the tokens of its whole text, without special tokens.
 
+    ``id_bytes`` are the same as little-endian unsigned 32-bit integers, the form that packing takes.
     Within a word the pair of lowest rank merges first, the leftmost on a tie. Null and empty texts have no tokens.
     Repeated rows and null ids come back as they are. Other columns are not read.
     """
     if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
         raise ValueError(f"every single byte needs a rank, but {missing[0]} has none")
     shared = share(docs.sparkSession, pa.table({"token": list(ranks), "rank": list(ranks.values())}))
-    texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    id_type = texts.schema["id"].dataType.simpleString()
+    texts = in_large_tasks(docs).select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
+    id_type, size = texts.schema["id"].dataType.simpleString(), max(ranks.values()) + 1
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbering, find_words = ChunkNumbers(memory_bytes), regex.compile(SPLIT_PATTERN).findall
         own_ranks = dict(zip(*shared.value.to_pydict().values(), strict=True))
-        for part in (batch[rows] for batch in batches for rows in by_size(batch["text"])):
+        for part in (batch[rows] for batch in batches for rows in by_size(batch["text"], _BATCH_BYTES)):
             chunked = numbering.add(part["text"])
-            by_chunk = [find_words(chunk) for chunk in chunked.new]
-            words = [word.encode() for own in by_chunk for word in own]
-            merged = [merge_by_heap(word, own_ranks) if len(word) > FOLDED_BYTES else None for word in words]
-            word_columns = [pa.array(words, pa.binary()), pa.array(merged, pa.list_(pa.int32()))]
-            layout = [offsets_of([len(own) for own in by_chunk]), chunked.numbers, chunked.offsets]
+            by_chunk = list(map(find_words, chunked.new))
+            words = _unmerged(list(map(str.encode, chain.from_iterable(by_chunk))), own_ranks)
+            layout = [offsets_of(list(map(len, by_chunk))), chunked.numbers, chunked.offsets]
             yield pa.record_batch(
                 {
                     "doc_ids": to_lists(part["id"], np.array([0, len(part)])),
                     "n_known": [chunked.n_known],
                     "layout": [[values.astype(np.int32).tobytes() for values in layout]],
-                    "words": to_lists(pa.StructArray.from_arrays(word_columns, ["bytes", "ids"]), np.array([0, len(words)])),
+                    "words": to_lists(words, np.array([0, len(words)])),
                 }
             )
 
@@ -81,16 +83,18 @@ def encode(
             ids_by_word = offsets_of(words.values.value_lengths())
             known.extend(n_known.as_py(), words.values.flatten().to_numpy(), ids_by_word[words_by_chunk])
             ids, offsets = known.spell(numbers, by_text)
-            yield pa.record_batch({"id": doc_ids.values, "ids": to_lists(ids.view("<i4"), offsets)})
+            yield pa.record_batch(
+                {"id": doc_ids.values, "ids": to_lists(ids.view("<i4"), offsets), "id_bytes": to_binaries(ids, offsets)}
+            )
 
     def fold_words(rank_map: Column) -> Column:
-        return F.transform("words", lambda word: F.coalesce(word["ids"], let(word["bytes"], _Fold(rank_map).ids)))
+        return F.transform("words", lambda word: _fold(word, rank_map, size))
 
-    words = "words array<struct<bytes binary, ids array<int>>>"
+    batch_schema = f"doc_ids array<{id_type}>, n_known bigint, layout array<binary>, words array<array<int>>"
     return (
-        texts.mapInArrow(split, f"doc_ids array<{id_type}>, n_known bigint, layout array<binary>, {words}")
-        .withColumn("words", let(_rank_map(ranks), fold_words))
-        .mapInArrow(spell, f"id {id_type}, ids array<int>")
+        texts.mapInArrow(split, batch_schema)
+        .withColumn("words", let(_rank_map(ranks, size), fold_words))
+        .mapInArrow(spell, f"id {id_type}, ids array<int>, id_bytes binary")
         .withColumnRenamed("id", id_col)
     )
 
@@ -103,82 +107,63 @@ def decode(ids: Column | str, ranks: Ranks) -> Column:
     pieces = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         pieces[rank] = token
-    return concatenate_pieces(ids, pieces)
-
-
-def concatenate_pieces(ids: Column | str, pieces: Sequence[bytes]) -> Column:
-    """``pieces[id]`` for every id, end to end."""
     # Only strings can be joined in linear time. Casting to them and back leaves the bytes as they are.
     table = _literal([_base64(piece) for piece in pieces], "array<binary>").cast("array<string>")
     return F.array_join(F.transform(ids, lambda id_: F.get(table, id_)), "").cast("binary")
 
 
-def _rank_map(ranks: Ranks) -> Column:
-    """The ranks as a constant. Spark searches a map from end to end, so it is many small maps, chosen by hash."""
-    maps: list[list[dict]] = [[] for _ in range(len(ranks) // _RANKS_PER_MAP)]
-    for token, rank in ranks.items():
-        maps[(xxhash.xxh64_intdigest(token, 42) >> 33) % len(maps)].append({"k": _base64(token), "v": rank})
-    return F.transform(_literal(maps, "array<array<struct<k binary, v int>>>"), lambda own: F.map_from_entries(own))
-
-
-def _literal(value: list, schema: str) -> Column:
-    """One string that the optimiser turns into the constant, instead of an expression per element."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), schema)
+def _unmerged(words: list[bytes], ranks: Ranks) -> pa.Array:
+    """Each word as the ids of its bytes. One that is a token itself, or too long to fold, gets its final ids."""
+    settled = [
+        [ranks[word]] if word in ranks else merge_by_heap(word, ranks) if len(word) > FOLDED_BYTES else None
+        for word in words
+    ]
+    data, offsets = from_binaries(pa.array(words, pa.binary()))
+    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    return pc.coalesce(pa.array(settled, pa.list_(pa.int32())), to_lists(byte_ids[data], offsets))
 
 
-def _base64(token: bytes) -> str:
-    return base64.b64encode(token).decode()
+def _map_number(left: Id, right: Id, size: int) -> Id:
+    """Which of ``size`` maps holds a pair. That and the left id give away the right one, so the left is the key."""
+    return (left * ((2**31 - 1) // size - 1) + right) % size
 
 
-class _Fold:
-    """The merges of one word.
+def _rank_map(ranks: Ranks, size: int) -> Column:
+    """A constant with the rank of every pair of tokens whose bytes spell another, leaving a low byte for a position.
 
-    The state has one integer per token, for the pair that the token starts: rank, first byte and end, from the high
-    bits down. The smallest is therefore the pair to merge next. The last token pairs with a byte beyond the word.
+    Spark searches a map from end to end, so it is an array of small maps.
     """
+    maps: list[list[dict]] = [[] for _ in range(size)]
+    for token, rank in ranks.items():
+        for left, right in ((token[:cut], token[cut:]) for cut in range(1, len(token))):
+            if left in ranks and right in ranks:
+                maps[_map_number(ranks[left], ranks[right], size)].append({"k": ranks[left], "v": rank << 8})
+    return F.transform(_literal(maps, "array<array<struct<k int, v int>>>"), lambda own: F.map_from_entries(own))
 
-    def __init__(self, rank_map: Column):
-        self._rank_map = rank_map
-
-    def _rank(self, token: Column) -> Column:
-        which = F.shiftrightunsigned(F.xxhash64(token), 33) % F.array_size(self._rank_map)
-        return self._rank_map[which][token]
-
-    def ids(self, word: Column) -> Column:
-        size = F.length(word)
 
-        def rank(start: Column, end: Column) -> Column:
-            return self._rank(F.substring(word, start + 1, end - start))
+def _fold(word: Column, rank_map: Column, size: int) -> Column:
+    """Merge the best pair once per step. When none is left a mark goes in front, which makes the other steps cheap."""
 
-        def pair(start: Column, end: Column) -> Column:
-            ranked = F.coalesce(F.when(end <= size, rank(start, end)), F.lit(_NO_RANK))
-            return F.shiftleft(ranked.cast("bigint"), 16) + (F.shiftleft(start, 8) + end)
+    def step(ids: Column, _: Column) -> Column:
+        def merged(best: Column) -> Column:
+            at, token = best.bitwiseAND(0xFF), F.shiftright(best, 8)
+            return F.concat(F.slice(ids, 1, at), F.array(token), F.slice(ids, at + 3, FOLDED_BYTES))
 
-        def start_of(packed: Column) -> Column:
-            return F.shiftright(packed, 8).bitwiseAND(0xFF).cast("int")
+        pairs = F.zip_with(ids, F.slice(ids, 2, FOLDED_BYTES), lambda a, b: rank_map[_map_number(a, b, size)][a])
+        best = F.array_min(F.transform(pairs, lambda rank, position: rank + position))
+        unchanged = F.concat(F.array(F.lit(_FINISHED)), ids)
+        return F.when(ids[0] == _FINISHED, ids).otherwise(F.coalesce(let(best, merged), unchanged))
 
-        def end_of(packed: Column) -> Column:
-            return packed.bitwiseAND(0xFF).cast("int")
+    return F.aggregate(word, word, step, lambda ids: F.array_remove(ids, _FINISHED))
 
-        def merge(pairs: Column, best: Column) -> Column:
-            def widened(other: Column) -> Column:
-                apart = (start_of(other) >= end_of(best)) | (end_of(other) <= start_of(best))
-                before, after = pair(start_of(other), end_of(best)), pair(start_of(best), end_of(other))
-                return F.when(apart, other).when(end_of(other) < end_of(best), before).otherwise(after)
 
-            return F.when(best < _NO_RANK << 16, F.transform(F.array_remove(pairs, best), widened)).otherwise(pairs)
+def _literal(value: list, schema: str) -> Column:
+    """One string that the optimiser turns into the constant, instead of an expression per element."""
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), schema)
 
-        def tokens(pairs: Column) -> Column:
-            return F.transform(pairs, lambda own, i: rank(start_of(own), F.coalesce(start_of(F.get(pairs, i + 1)), size)))
 
-        positions = F.sequence(F.lit(0), size - 1)
-        merged = F.aggregate(
-            positions,
-            F.transform(positions, lambda i: pair(i, i + 2)),
-            lambda pairs, _: let(F.array_min(pairs), lambda best: merge(pairs, best)),
-            tokens,
-        )
-        return F.when(self._rank(word).isNull(), merged).otherwise(F.array(self._rank(word)))
+def _base64(token: bytes) -> str:
+    return base64.b64encode(token).decode()
 
 
 def merge_by_heap(word: bytes, ranks: Ranks) -> list[int]:

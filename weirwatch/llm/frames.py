@@ -56,6 +56,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def in_large_tasks(df: DataFrame, task_bytes: int = 128 << 20) -> DataFrame:
+    """Merge small partitions without a shuffle, for work that gets cheaper the more of the input one task sees."""
+    n_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df.coalesce(min(task_count(df, n_bytes, task_bytes), 2**30))
+
+
 def task_count(df: DataFrame, n_rows: int, rows_per_task: int) -> int:
     """Enough tasks for every core, and for none to have more than about ``rows_per_task``."""
     return max(math.ceil(n_rows / rows_per_task), df.sparkSession.sparkContext.defaultParallelism)

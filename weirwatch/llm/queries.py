@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.llm.boosting import Forest
-from weirwatch.llm.byte_bpe import concatenate_pieces, decode, encode, read_ranks
+from weirwatch.llm.byte_bpe import decode, encode, read_ranks
 from weirwatch.llm.katz import fit_and_score
 from weirwatch.llm.line_dedup import dedup_lines
 from weirwatch.llm.packing import cut_pieces, pack_pieces
 from weirwatch.llm.quality import fit_quality, score_quality
 from weirwatch.llm.simhash_dedup import near_duplicate_components
 from weirwatch.llm.token_files import read_token_files, write_token_files
-from weirwatch.llm.tokenization import ID_BYTES, id_count, tokenize, vocabulary_file
+from weirwatch.llm.tokenization import id_count, tokenize, vocabulary_file
 from weirwatch.llm.top_k import quantise, top_k_inner_products
 from weirwatch.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from weirwatch.runtime import new_folder, spread
@@ -81,11 +81,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the bytes that came back."""
     ranks = read_ranks(vocabulary_file("byte_bpe_multi_50k.tiktoken"))
-    little_endian = [id_.to_bytes(ID_BYTES, "little") for id_ in range(max(ranks.values()) + 1)]
     return encode(_documents(spark, data_dir), ranks).select(
         "doc_id",
         F.array_size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(concatenate_pieces("ids", little_endian), 256).alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2(decode("ids", ranks), 256).alias("decoded_sha256"),
     )
 
