@@ -33,9 +33,12 @@ def labelled_texts(
 
 
 def _at_most(rows: DataFrame, limit: int) -> DataFrame:
-    """The distinct rows with the ``limit`` smallest hashes. Only hashes are ranked; the rows stay where they are."""
-    if rows.count() <= limit:
+    """At most ``limit`` rows: if there are more, the distinct ones with the smallest hashes.
+
+    Only hashes are ranked, and of those only a few times ``limit`` from the low end of their range.
+    """
+    if (n_rows := rows.count()) <= limit:
         return rows
-    draw = F.xxhash64(*rows.columns)
-    (last,) = rows.select(draw.alias("draw")).distinct().orderBy("draw").limit(limit).agg(F.max("draw")).first()
-    return rows.where(draw <= last).distinct()
+    draw, low_end = F.xxhash64(*rows.columns), min(2**64 * 4 * limit // n_rows - 2**63, 2**63 - 1)
+    lowest = rows.where(draw <= low_end).select(draw.alias("draw")).distinct().orderBy("draw").limit(limit)
+    return rows.where(draw <= lowest.agg(F.max("draw")).first()[0]).distinct()

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirwatch.llm.frames import settle
+from weirwatch.llm.frames import settle, task_count
 
 BLOCK_ROWS = 16_384
 QUERIES_AT_ONCE = 128
@@ -36,7 +36,7 @@ def top_k_inner_products(
     vector_col: str = "embedding",
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """For each query its ``k`` best candidates, or all: ``query_id``, ``rank`` from 1, the candidate's id and ``score``.
+    """Each query's ``k`` best candidates, or all: ``query_id``, ``rank`` from 1, the candidate's id and ``score``.
 
     Ids and components are integers. Ties go to the smaller id, and a candidate with the query's own id is passed over.
     Rows with a null id, vector or component take no part, and of rows with equal ids the greatest vector does. Short
@@ -45,11 +45,13 @@ def top_k_inner_products(
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     queries, candidates = (_usable(side, id_col, vector_col) for side in (queries, candidates))
-    n_down, n_across = (max(math.ceil(side.count() / block_rows), 1) for side in (queries, candidates))
+    n_down = max(math.ceil(queries.count() / block_rows), 1)
+    n_across = task_count(candidates, candidates.count(), block_rows)
 
     def tiled(side: DataFrame, n_own: int, own_step: int, n_other: int, other_step: int) -> DataFrame:
         first = F.pmod(F.xxhash64("id"), F.lit(n_own)) * own_step
-        return side.withColumn("tile", F.explode(F.sequence(first, first + (n_other - 1) * other_step, F.lit(other_step))))
+        last = first + (n_other - 1) * other_step
+        return side.withColumn("tile", F.explode(F.sequence(first, last, F.lit(other_step))))
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), np.int64)]
