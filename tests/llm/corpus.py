@@ -11,7 +11,8 @@ from weirwatch.runtime import small_table
 
 _SYLLABLES = "ka lo mi ren tu sa vel no di pra é ña ßo the of".split()
 _RANDOM = random.Random(0)
-WORDS = sorted({"".join(_RANDOM.choices(_SYLLABLES, k=_RANDOM.randint(1, 4))) for _ in range(1500)}, key=lambda w: (len(w), w))
+WORDS = sorted({"".join(_RANDOM.choices(_SYLLABLES, k=_RANDOM.randint(1, 4))) for _ in range(1500)})
+WORDS.sort(key=len)
 
 ODD_TEXTS = [
     None,

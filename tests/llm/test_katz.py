@@ -13,7 +13,8 @@ from weirwatch.llm.katz import Katz, KatzModel, fit_and_score, score_katz
 from weirwatch.llm.ngram_shards import good_turing
 from weirwatch.llm.parcels import pack, unpack
 
-TEXTS = [*ODD_TEXTS, *(prose(seed % 70, 80) for seed in range(90)), prose(99, 6000), "hot pair " * 1500, *["only ever so"] * 9]
+TEXTS = [*ODD_TEXTS, *(prose(seed % 70, 80) for seed in range(90)), prose(99, 6000)]
+TEXTS += ["hot pair " * 1500, *["only ever so"] * 9]
 
 
 def tokens_of(text):

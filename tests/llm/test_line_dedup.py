@@ -51,7 +51,8 @@ def test_results_equal_a_comparison_of_all_lines(spark, match):
     flood = [f"{prose(1, 150)} {number}" for number in range(40)]
     # One SimHash, but only lines of about the same length are similar; they link up in chains.
     echoes = ["spam " * n for n in (20, 22, 26, 31, 37, 60, 70, 80, 95, 200, 400, 410, 900)]
-    lines = [*flood, *echoes, *(prose(seed % 50, 12) for seed in range(70)), *["Home | ABOUT", "home - about!", "", "---"] * 4]
+    lines = [*flood, *echoes, *(prose(seed % 50, 12) for seed in range(70))]
+    lines += ["Home | ABOUT", "home - about!", "", "---"] * 4
     rng.shuffle(lines)
     texts = ["\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4)]
     found = sorted(dedup_lines(documents(spark, texts), match=match).collect())

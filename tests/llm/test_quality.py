@@ -16,7 +16,8 @@ def junk(seed):
 
 def test_statistics_of_a_known_text():
     found = text_statistics(pa.array(["", "Éa Éa b,\n12 €!", " "]))
-    shares = {"letter": 3, "capital": 4, "digit": 2, "space": 3, "newline": 1, "comma": 1, "punctuation": 1, "symbol": 3}
+    shares = {"letter": 3, "capital": 4, "digit": 2, "space": 3, "newline": 1}
+    shares |= {"comma": 1, "punctuation": 1, "symbol": 3}
     expected = dict.fromkeys(STATISTICS, 0) | {f"{kind}_share": n / 18 for kind, n in shares.items()}
     expected |= {"log_bytes": np.log(19), "log_words": np.log(6), "log_line_bytes": np.log(10)}
     expected |= {"mean_word_bytes": 14 / 5, "longest_word_bytes": 4}
@@ -35,7 +36,8 @@ def test_trees_learn_an_interaction_and_are_traversed_as_one_by_one():
     def leaf(tree, row, node=0):
         if node >= 7:
             return forest.leaves[tree, node - 7]
-        return leaf(tree, row, 2 * node + (2 if row[forest.features[tree, node]] > forest.thresholds[tree, node] else 1))
+        goes_right = row[forest.features[tree, node]] > forest.thresholds[tree, node]
+        return leaf(tree, row, 2 * node + 1 + goes_right)
 
     log_odds = np.array([forest.intercept + sum(leaf(tree, row) for tree in range(25)) for row in x[:50]])
     np.testing.assert_allclose(forest.probabilities(x[:50]), 1 / (1 + np.exp(-log_odds)))

@@ -43,7 +43,8 @@ def test_no_link_is_lost_when_crowded_buckets_are_cut(spark, scheme, distance, b
     rng = random.Random(distance)
     centre = rng.getrandbits(64)
     flips = [rng.sample(range(width), rng.randint(1, 6)) for width in (32, 64) for _ in range(120)]
-    prints = np.unique(np.array([centre ^ sum(1 << bit for bit in own) for own in flips], np.uint64).view(np.int64)).tolist()
+    prints = np.array([centre ^ sum(1 << bit for bit in own) for own in flips], np.uint64)
+    prints = np.unique(prints.view(np.int64)).tolist()
     table = small_table(spark, zip(prints), "simhash bigint")
     members, groups = {}, {value: set() for value in prints}
     for group, value, _ in hamming.near_groups(table, scheme, distance, bucket_size).collect():

@@ -9,8 +9,8 @@ from weirwatch.runtime import small_table
 def all_pairs(queries, candidates, k):
     found = []
     for own, query in queries:
-        scores = [(max(min(sum(map(int.__mul__, query, other)), 2**63 - 1), -(2**63)), id_) for id_, other in candidates]
-        best = sorted((-score, id_) for score, id_ in scores if id_ != own)[:k]
+        scores = [(sum(map(int.__mul__, query, other)), id_) for id_, other in candidates]
+        best = sorted((-max(min(score, 2**63 - 1), -(2**63)), id_) for score, id_ in scores if id_ != own)[:k]
         found += [(own, rank, id_, -score) for rank, (score, id_) in enumerate(best, 1)]
     return sorted(found)
 
@@ -24,7 +24,8 @@ def test_results_equal_all_pairs_with_many_ties(spark, width, spread, block_rows
     vectors = np.random.default_rng(width).integers(-spread, spread + 1, (400, width))
     vectors[100:230], vectors[7] = vectors[0], 0
     rows = list(enumerate(vectors.tolist()))
-    found = top_k_inner_products(table(spark, rows[::7]), with_clashing_columns(table(spark, rows)), 5, block_rows=block_rows)
+    queries, candidates = table(spark, rows[::7]), with_clashing_columns(table(spark, rows))
+    found = top_k_inner_products(queries, candidates, 5, block_rows=block_rows)
     assert sorted(found.collect()) == all_pairs(rows[::7], rows, 5)
 
 

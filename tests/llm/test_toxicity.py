@@ -80,5 +80,6 @@ def test_without_both_classes_nothing_is_flagged(spark, labels):
 def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     docs = documents(spark, [prose(seed, 5) for seed in range(90)], [seed // 3 for seed in range(90)])
     labels = small_table(spark, [(id_, id_ % 2) for id_ in range(30)] * 2, "doc_id bigint, toxic int")
-    samples = [sorted(labelled_texts(own, labels, "toxic", max_examples=10).collect()) for own in (docs, docs.coalesce(1))]
+    samples = [labelled_texts(own, labels, "toxic", max_examples=10) for own in (docs, docs.coalesce(1))]
+    samples = [sorted(sample.collect()) for sample in samples]
     assert len(samples[0]) == 10 and samples[0] == samples[1]

@@ -38,7 +38,8 @@ def test_a_shared_passage_of_the_guaranteed_length_is_always_found_in_place(spar
 
 def test_likeness_repeats_and_empty_tables(spark):
     pairs = [(prose(1), prose(1)), (prose(1), prose(2)), ("", None), ("", "word"), (prose(1), f"{prose(1)} {prose(2)}")]
-    table = spark.createDataFrame(pairs, "a string, b string").select(fingerprint("a").alias("a"), fingerprint("b").alias("b"))
+    table = spark.createDataFrame(pairs, "a string, b string")
+    table = table.select(fingerprint("a").alias("a"), fingerprint("b").alias("b"))
     *exact, half = (value for (value,) in table.select(likeness(F.col("a"), F.col("b"))).collect())
     assert exact == [1, 0, 1, 0] and 0.3 < half < 0.7
     first, second = winnow(documents(spark, [prose(1)] * 2, [None] * 2)).collect()

@@ -72,7 +72,8 @@ def fit_forest(x: np.ndarray, y: np.ndarray, settings: Boosting = Boosting()) ->
 def _bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
     """Upper edges of the bins, padded with infinity.
 
-    Most lie at quantiles. A quarter lie in the widest gaps between values, where a rare kind of row parts from the rest.
+    Most lie at quantiles. A quarter lie in the widest gaps between values, where a rare kind of row parts from the
+    rest.
     """
     edges, distinct = np.full(n_bins, np.inf), np.unique(values)
     if len(distinct) > 1:

@@ -96,7 +96,8 @@ class Shard(NamedTuple):
         used = ranks[kept[offsets[:-1]]]
         covered = np.zeros(len(used))
         if below:
-            covered = reduce_rows(np.add, below.discounted(lower_counts[kept]), offsets) / lower_denominators[first[used]]
+            covered = reduce_rows(np.add, below.discounted(lower_counts[kept]), offsets)
+            covered /= lower_denominators[first[used]]
         columns = (contexts[used], totals[first[used]], np.diff(offsets), covered, words[kept])
         return cls(*columns, counts[counts >= level.min_count], *[np.zeros(0, np.int64)] * 3), counts
 

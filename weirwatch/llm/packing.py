@@ -52,9 +52,9 @@ def cut_pieces(docs: DataFrame, id_col: str = "doc_id", ids_col: str = "ids", ca
 def plan_packing(histogram: Mapping[int, int], capacity: int) -> list[Placement]:
     """Place all pieces of a histogram from length to count.
 
-    No sequence holds three pieces above a third of the capacity, so those are matched: the longest unmatched piece opens
-    a sequence and takes the longest other that still fits. The smaller pieces, longest first, then each go into the
-    tightest gap that holds them, or into a new sequence.
+    No sequence holds three pieces above a third of the capacity, so those are matched: the longest unmatched piece
+    opens a sequence and takes the longest other that still fits. The smaller pieces, longest first, then each go into
+    the tightest gap that holds them, or into a new sequence.
     """
     left, placements, n_sequences = dict(histogram), [], 0
     # Runs of consecutive sequences with the same room, tightest first: room, first sequence, how many.
@@ -94,7 +94,10 @@ def plan_packing(histogram: Mapping[int, int], capacity: int) -> list[Placement]
 
 
 def pack_pieces(
-    pieces: DataFrame, key_cols: Sequence[str] = ("doc_id", "piece"), length_col: str = "length", capacity: int = CAPACITY
+    pieces: DataFrame,
+    key_cols: Sequence[str] = ("doc_id", "piece"),
+    length_col: str = "length",
+    capacity: int = CAPACITY,
 ) -> DataFrame:
     """Add ``sequence_id``, counted from 0, and ``offset``: where the piece lies in its sequence, which has no holes.
 

@@ -11,8 +11,8 @@ import numpy as np
 def maximal_segments(hits: Iterable[tuple[int, float]], gap_cost: float) -> list[tuple[int, int, float]]:
     """All maximal scoring segments, as first position, last position and score, in linear time (Ruzzo and Tompa).
 
-    ``hits`` are the ascending positions that score above zero, with their scores. Any other position costs ``gap_cost``.
-    Of two stretches with equal scores, one inside the other, the shorter counts.
+    ``hits`` are the ascending positions that score above zero, with their scores. Any other position costs
+    ``gap_cost``. Of two stretches with equal scores, one inside the other, the shorter counts.
     """
     # Per open segment: first, last, the running sum before and after it, and the nearest earlier one that starts lower.
     stack: list[tuple[int, int, float, float, int]] = []

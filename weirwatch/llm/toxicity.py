@@ -34,8 +34,8 @@ _WEIGHTS = ("weight", "weight_without_clean", "weight_without_toxic")
 class Scan:
     """``prior_strength`` is the mass, in documents, of the Dirichlet prior of a term that tells the classes apart, and
     ``telling_share`` the prior chance that a term does. A token scores its log-odds if they reach ``min_log_odds``, and
-    else costs ``gap_cost``. A passage counts if clean text of the same length has one as strong with a probability below
-    ``significance``."""
+    else costs ``gap_cost``. A passage counts if clean text of the same length has one as strong with a probability
+    below ``significance``."""
 
     prior_strength: float = 0.1
     telling_share: float = 0.001
@@ -170,7 +170,8 @@ def _lexicon(examples: DataFrame, scan: Scan) -> DataFrame:
     left_out = dict(zip(_WEIGHTS, [(0, 0), (0, 1), (1, 0)], strict=True))
     is_stem = F.col("term").endswith("*")
     stems = counts.where(is_stem).select(
-        F.col("term").alias("stem"), *(toxic_share(F.lit(overall), *less).alias(name) for name, less in left_out.items())
+        F.col("term").alias("stem"),
+        *(toxic_share(F.lit(overall), *less).alias(name) for name, less in left_out.items()),
     )
     stem_weights = [weight(F.col(name)) for name in _WEIGHTS]
     word_weights = [let(toxic_share(F.col(name), *less), weight) for name, less in left_out.items()]

@@ -1,8 +1,8 @@
 """Document fingerprints by winnowing (Schleimer, Wilkerson and Aiken), in Spark's own functions alone.
 
-Every run of ``k`` tokens gets a rolling hash, and of every ``window`` consecutive hashes the smallest is kept. Two texts
-that share ``k + window - 1`` tokens in a row are thus sure to share a fingerprint inside that passage, and the kept
-positions tell where. Shared runs below ``k`` tokens are ignored as noise.
+Every run of ``k`` tokens gets a rolling hash, and of every ``window`` consecutive hashes the smallest is kept. Two
+texts that share ``k + window - 1`` tokens in a row are thus sure to share a fingerprint inside that passage, and the
+kept positions tell where. Shared runs below ``k`` tokens are ignored as noise.
 """
 
 from __future__ import annotations
