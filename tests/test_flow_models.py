@@ -117,7 +117,8 @@ def test_a_wild_cell_is_trained_on_as_it_is_and_does_not_stall_learning(spark, k
         model = fit_network(Examples(table, bounds, "id", label=label, dtype="float32"), start, recipe)
         return summed_loss(architecture, model.weights, np.column_stack([x, y]) if label else x)
 
-    untrained, unclipped = loss_after(0, replace(recipe, epochs=0)), loss_after(1e10, replace(recipe, max_gradient_norm=None))
+    untrained = loss_after(0, replace(recipe, epochs=0))
+    unclipped = loss_after(1e10, replace(recipe, max_gradient_norm=None))
     assert loss_after(1e10, recipe) < min(0.5 * untrained, unclipped)
 
 

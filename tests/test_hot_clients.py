@@ -116,7 +116,8 @@ def test_shuffled_training_is_the_same_with_tiny_and_huge_shards(table, repeated
 
 def test_split_clients_learn_models_of_their_own(unlabelled):
     recipe = Recipe(epochs=3, batch_size=8, window_batches=5)
-    fitted = federation.fit_per_client(unlabelled.by_client("site", 120, recipe.order), MODEL.architecture, recipe).collect()
+    clients = unlabelled.by_client("site", 120, recipe.order)
+    fitted = federation.fit_per_client(clients, MODEL.architecture, recipe).collect()
     assert len({row["weights"][0] for row in fitted}) == 4
     for row in fitted:
         own = X[CLIENTS == row["client"]]

@@ -134,7 +134,8 @@ def test_a_batch_of_uploads_leaves_other_runs_unread(spark, odd_dir, replay, mon
         return read(table, parts)
 
     monkeypatch.setattr(snapshots.SnapshotTable, "read", recording)
-    replay("weight_uploads", lambda sent, to: federation_server.start_round_averages(sent, TINY_SIZES, to), [early, late])
+    pieces = [early, late]
+    replay("weight_uploads", lambda sent, to: federation_server.start_round_averages(sent, TINY_SIZES, to), pieces)
     assert parts_read[-2:] == [{100}, {100}]
     assert all(parts == {100} or 100 not in parts for parts in parts_read)
 

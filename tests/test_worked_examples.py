@@ -87,7 +87,8 @@ def test_only_the_upload_beyond_the_median_is_clipped(spark, worked_dir):
 
 def test_flows_are_scored_by_their_sensors_latest_sound_model(spark, worked_dir, flows):
     found = columns(uploads.flow_own_model_scores(spark, worked_dir), "flow_id")
-    np.testing.assert_allclose(found["shared_error"], squared_differences(worked_dir, "flow_tiny", flows.x).mean(axis=1))
+    shared = squared_differences(worked_dir, "flow_tiny", flows.x)
+    np.testing.assert_allclose(found["shared_error"], shared.mean(axis=1))
     for sensor, upload, value in [(1, 2, 1.0), (2, 7, 0.5), (3, 6, 60.0), (4, None, None)]:
         own, shapes = flows.sensors == sensor, brute_force.stored_tensors(worked_dir, "flow_tiny")
         tensors = value and [np.full_like(tensor, value) for tensor in shapes]
@@ -136,15 +137,14 @@ def test_label_suspects(spark, worked_dir, flows):
     passed = (brute_force.stored_scale(worked_dir, "flow_logit", flows.x) @ kernel + bias).ravel() > 0
     normal = squared_differences(worked_dir, "flow_ae", flows.x).mean(axis=1) <= 0.02
     expected = flows.ids[(passed == normal) & (passed != flows.benign)].tolist()
-    assert columns(flow_anomalies.flow_label_suspects(spark, worked_dir), "flow_id")["flow_id"].tolist() == expected != []
+    found = columns(flow_anomalies.flow_label_suspects(spark, worked_dir), "flow_id")
+    assert found["flow_id"].tolist() == expected != []
 
 
 def test_target_leak(spark, small_dir):
     values = brute_force.exams(small_dir)[1]
-    seeing, blind = (
-        squared_differences(small_dir, "heart_ae", brute_force.clean(values) * [*[1] * 13, kept], squash=False).mean(axis=1)
-        for kept in (1, 0)
-    )
+    inputs = (brute_force.clean(values) * [*[1] * 13, target_kept] for target_kept in (1, 0))
+    seeing, blind = (squared_differences(small_dir, "heart_ae", x, squash=False).mean(axis=1) for x in inputs)
     accuracies = [((errors > 150) == values[:, -1]).mean() for errors in (seeing, blind)]
     expected = (len(values), *accuracies, seeing.mean(), blind.mean(), ((seeing > 150) != (blind > 150)).sum())
     assert tuple(heart_screening.heart_target_leak(spark, small_dir).first()) == pytest.approx(expected, rel=1e-9)

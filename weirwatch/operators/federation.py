@@ -167,13 +167,13 @@ def federated_round_of_each(
             states = _train_as_relay(cached.legs, architecture, lambda shard: starts.value, recipe, epochs)
             for number, by_rows in enumerate(weighted):
                 own = F.slice("state", number * (3 * n_weights + 1) + 1, n_weights).alias("weights")
-                mean = average_weights(states.select(own, F.col("client_rows").alias("n_rows")), weighted=by_rows).first()
+                finished = states.select(own, F.col("client_rows").alias("n_rows"))
+                mean = average_weights(finished, weighted=by_rows).first()
                 sums[number, 1:] += np.array(mean["weights"]) * mean["n_rows" if by_rows else "n_clients"]
             release(states)
-    return [
-        (float(own[0] / clients.n_rows), model.with_weights(own[1:] / (clients.n_rows if by_rows else clients.n_clients)))
-        for own, model, by_rows in zip(sums, models, weighted, strict=True)
-    ]
+    sums[:, 0] /= clients.n_rows
+    sums[:, 1:] /= np.where(weighted, clients.n_rows, clients.n_clients)[:, None]
+    return [(float(own[0]), model.with_weights(own[1:])) for own, model in zip(sums, models, strict=True)]
 
 
 def fit_federated(

@@ -160,10 +160,10 @@ class Examples:
             large = large.withColumn("copies", F.lit(1))
         else:
             large = large.groupBy(*large.columns).agg(F.count("*").alias("copies"))
-        start = F.col("shard") * max_rows
+        start, last = F.col("shard") * max_rows, first + copies - 1
         places = (
             running_totals(large.select("client", "key", "copies"), "key", ["copies"], by=["client"])
-            .withColumn("shard", F.explode(F.sequence(*(F.floor(row / max_rows) for row in (first, first + copies - 1)))))
+            .withColumn("shard", F.explode(F.sequence(F.floor(first / max_rows), F.floor(last / max_rows))))
             .withColumn("copies", F.least(first + copies, start + max_rows) - F.greatest(first, start))
             .select("client", "key", F.col("shard").cast("int"), "copies")
         )
@@ -233,8 +233,8 @@ def _unpack(batches: Iterator[pa.RecordBatch], width: int, dtype: str, run_rows:
 class Shards:
     """Packed training rows, and the passes that can be made over them.
 
-    ``depth`` is the most shards of any client. Shards cut in an ``order`` are runs of ``run_rows``. While such shards are
-    cached, ``legs`` hold the split clients' first shards, their second and so on.
+    ``depth`` is the most shards of any client. Shards cut in an ``order`` are runs of ``run_rows``. While such shards
+    are cached, ``legs`` hold the split clients' first shards, their second and so on.
     """
 
     blocks: DataFrame

@@ -60,8 +60,8 @@ def federate_files(
 ) -> JobResult:
     """Federate over the senders of CSV files, on every column that any header names but those to ``exclude``.
 
-    Files without a header, or with a name twice, are skipped. A column that a file lacks counts as missing, and so as 0.
-    The one row describes the model; without records or inputs there is neither row nor model.
+    Files without a header, or with a name twice, are skipped. A column that a file lacks counts as missing, and so as
+    0. The one row describes the model; without records or inputs there is neither row nor model.
     """
     spark, rows, model = chunks.sparkSession, [], None
     with staging_scope():
@@ -71,7 +71,7 @@ def federate_files(
             records = stage(records.select(client, place.alias("place"), features.alias("features")))
             if not records.isEmpty():
                 examples = Examples(records, Bounds.uniform(names), key="place", unique_key=True)
-                model, clients, losses = federate_from_scratch("federated", examples, client, output_dir, recipe, rounds)
+                model, clients, losses = federate_from_scratch("files", examples, client, output_dir, recipe, rounds)
                 tensors = [tensor.ravel() for tensor in model.architecture.tensors(model.weights).values()]
                 rows.append((names, clients.n_clients, clients.n_rows, tensors, losses[0], losses[-1]))
     table = small_table(spark, rows, _FEDERATED)

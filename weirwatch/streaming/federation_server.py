@@ -32,8 +32,9 @@ def start_round_averages(
     """Keep the tables ``sound_uploads`` and ``global_models``, both in parts of ``runs_per_part`` consecutive runs.
 
     A batch is appended to the first, and the rounds that it changed are averaged afresh. It reads and rewrites only the
-    parts of its own runs, so its cost does not grow with history. Subtracting a replaced upload from a running sum would
-    be cheaper, but a huge value would leave its rounding error behind for good. Keep ``runs_per_part`` across restarts.
+    parts of its own runs, so its cost does not grow with history. Subtracting a replaced upload from a running sum
+    would be cheaper, but a huge value would leave its rounding error behind for good. Keep ``runs_per_part`` across
+    restarts.
     """
     spark, schema = uploads.sparkSession, STREAM_SCHEMAS["weight_uploads"]
     part = F.expr(f"run_id div {int(runs_per_part)}")
