@@ -2,6 +2,9 @@
 
 Encoding is one stage without a shuffle. A task splits its texts and passes on each word only when it first meets it.
 Spark folds the merges over the bytes of those distinct words, and the task then spells its texts out of the results.
+
+A task thus has two Python workers, each with its Arrow batches. On small executors, lower
+``spark.sql.execution.arrow.maxBytesPerBatch`` to a few megabytes.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ where such a pattern is sure to split as well, so a text's ids are those of its
 from __future__ import annotations
 
 import string
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,15 +44,15 @@ class Chunked:
 
 
 class ChunkNumbers:
-    """Numbers the distinct chunks that a task meets, starting afresh whenever it holds over ``memory_bytes`` of them."""
+    """Numbers the distinct chunks that a task meets, starting afresh when they exceed ``memory_bytes``."""
 
     def __init__(self, memory_bytes: int = MEMORY_BYTES):
         self._memory_bytes = memory_bytes
-        self._known = pa.array([], pa.binary())
+        self._known = pa.chunked_array([], pa.binary())
 
     def add(self, column: pa.Array) -> Chunked:
         if self._known.nbytes > self._memory_bytes:
-            self._known = pa.array([], pa.binary())
+            self._known = pa.chunked_array([], pa.binary())
         texts = Texts.of(column)
         cuts = _cuts(texts)
         chunks = to_binaries(texts.data, cuts).dictionary_encode()
@@ -61,7 +62,7 @@ class ChunkNumbers:
         numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
         n_known, new = len(self._known), chunks.dictionary.filter(numbers < 0)
         numbers[numbers < 0] = n_known + np.arange(len(new))
-        self._known = pa.concat_arrays([self._known, new])
+        self._known = pa.chunked_array([*self._known.chunks, new])
         offsets = np.searchsorted(cuts, texts.offsets)
         return Chunked(numbers[chunks.indices.to_numpy()], offsets, n_known, new.view(pa.string()).to_pylist())
 
@@ -70,23 +71,26 @@ class ChunkIds:
     """The ids of the chunks that a ``ChunkNumbers`` has numbered."""
 
     def __init__(self):
-        self._ids, self._offsets = np.empty(0, "<u4"), np.zeros(1, np.int64)
+        # Unlike NumPy's arrays, these grow in place.
+        self._ids, self._offsets = array("I"), array("q", [0])
 
     def extend(self, n_known: int, ids: np.ndarray, offsets: np.ndarray) -> None:
         """Keep the first ``n_known`` chunks and add new ones."""
         end = self._offsets[n_known]
-        self._ids = np.concatenate([self._ids[:end], ids.astype("<u4")])
-        self._offsets = np.concatenate([self._offsets[:n_known], end + offsets])
+        del self._ids[end:], self._offsets[n_known:]
+        self._ids.frombytes(ids.astype(np.uint32).tobytes())
+        self._offsets.frombytes((end + offsets).tobytes())
 
     def spell(self, numbers: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that are given as chunk numbers, and their offsets by text."""
-        starts = self._offsets[numbers]
-        lengths = self._offsets[1:][numbers] - starts
-        return self._ids[ranges(starts, lengths)], offsets_of(lengths)[offsets]
+        ids, by_chunk = np.frombuffer(self._ids, np.uint32), np.frombuffer(self._offsets, np.int64)
+        starts = by_chunk[numbers]
+        lengths = by_chunk[1:][numbers] - starts
+        return ids[ranges(starts, lengths)].astype("<u4", copy=False), offsets_of(lengths)[offsets]
 
 
 def _cuts(texts: Texts) -> np.ndarray:
-    """Before the last blank ahead of a visible character, after it unless it is a space, and between letter and mark."""
+    """Before a blank that precedes a visible character, after it unless a space, and between letter and mark."""
     traits = texts.translated(_TRAITS)
     this, following = traits[:-1], traits[1:]
     before_visible = following & _VISIBLE > 0

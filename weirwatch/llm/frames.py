@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.runtime import stage
@@ -20,15 +21,21 @@ LARGE_ROWS = {
 }
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the jobs that a block runs."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def settle(df: DataFrame, **options: str) -> DataFrame:
     """``stage`` a table, and free the shuffle files that made it now instead of at some later garbage collection."""
-    conf = df.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(df.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return stage(df, **options)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def spare_name(df: DataFrame, name: str) -> str:

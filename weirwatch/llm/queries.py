@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from weirwatch.llm.boosting import Forest
 from weirwatch.llm.byte_bpe import decode, encode, read_ranks
+from weirwatch.llm.frames import setting, settle
 from weirwatch.llm.katz import fit_and_score
 from weirwatch.llm.line_dedup import dedup_lines
 from weirwatch.llm.packing import cut_pieces, pack_pieces
@@ -81,12 +82,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the bytes that came back."""
     ranks = read_ranks(vocabulary_file("byte_bpe_multi_50k.tiktoken"))
-    return encode(_documents(spark, data_dir), ranks).select(
+    digests = encode(_documents(spark, data_dir), ranks).select(
         "doc_id",
         F.array_size("ids").cast("bigint").alias("n_tokens"),
         F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2(decode("ids", ranks), 256).alias("decoded_sha256"),
     )
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "3m"):
+        return settle(digests)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
