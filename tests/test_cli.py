@@ -48,5 +48,5 @@ def test_an_archive_can_be_restored_by_a_later_command(spark, mixed_dir, tmp_pat
 def test_queries_are_found_by_name(spark, mixed_dir, tmp_path):
     paths = [mixed_dir, "--output", str(tmp_path)]
     assert "near_benign" in cli.run(lambda: spark, ["query", "flow_label_audit", *paths]).columns
-    with pytest.raises(SystemExit, match="choose from: flow_anomaly_flags"):
+    with pytest.raises(SystemExit, match="choose from: files_federated_any_width_job, flow_anomaly_flags"):
         cli.run(lambda: spark, ["query", "read_flows", *paths])

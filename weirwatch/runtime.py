@@ -27,14 +27,19 @@ _staged_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without naming one."""
+    """The folder that all executors can reach. Only a local session may do without naming one.
+
+    It then gets a temporary folder, which is removed when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="weirwatch-"))
+    temporary = tempfile.mkdtemp(prefix="weirwatch-")
+    context.setCheckpointDir(temporary)
+    Folder(spark, temporary).remove_at_exit()
     return context.getCheckpointDir()
 
 
