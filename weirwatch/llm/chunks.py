@@ -17,7 +17,6 @@ import pyarrow.compute as pc
 from weirwatch.llm.arrays import offsets_of, ranges, to_binaries
 from weirwatch.llm.texts import Texts
 
-BATCH_BYTES = 4 << 20
 MEMORY_BYTES = 24 << 20
 
 _BLANK, _BREAK, _VISIBLE, _LETTER, _MARK = (1 << bit for bit in range(5))

@@ -16,18 +16,19 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirwatch.llm.arrays import from_binaries, offsets_of, to_binaries, to_lists
+from weirwatch.llm.arrays import offsets_of, to_binaries, to_lists
 from weirwatch.llm.frames import settle
-from weirwatch.llm.texts import by_size
-from weirwatch.llm.tokenization import ID_BYTES, tokenize, vocabulary_size
+from weirwatch.llm.texts import by_size, text_of
+from weirwatch.llm.tokenization import encoder_factory, vocabulary_size
 from weirwatch.operators.ranking import running_totals
 from weirwatch.runtime import staging_scope
 from weirwatch.sources.folders import Folder
 
-BLOCK_IDS = 1 << 20
+BLOCK_TEXT_BYTES = 2 << 20
 BLOCKS_PER_TASK = 32
 
 
@@ -60,31 +61,31 @@ def write_token_files(
     end_id: int | None = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
-    block_ids: int = BLOCK_IDS,
+    block_text_bytes: int = BLOCK_TEXT_BYTES,
 ) -> None:
     """Tokenise all documents and write them, by ascending id, to a new store in a folder that all executors reach.
 
     A null text is empty, null ids come first, and rows with equal ids are all written, in the order of a hash of their
-    texts. Other columns are not read. A document longer than ``block_ids`` makes a longer block. The texts are shuffled
-    once, before they are tokenised, while they are smaller.
+    texts. Other columns are not read. A block holds the ids of about ``block_text_bytes``, or of one longer document.
+    The texts are shuffled once, and their ids go straight to the files.
     """
     folder = Folder(docs.sparkSession, path)
     if "index" in folder.names():
         raise FileExistsError(f"{path} already holds a store")
     root, bits = folder.uri(), max(vocabulary_size(tokenizer_path) - 1, end_id or 0, 1).bit_length()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    order = ["id", F.xxhash64("text")]
-    encoded = tokenize(texts.repartitionByRange(*order).sortWithinPartitions(*order), tokenizer_path, end_id=end_id)
+    texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
+    order, new_encoder = ["id", F.xxhash64("text")], encoder_factory(docs.sparkSession, tokenizer_path, end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch[rows] for batch in batches for rows in by_size(batch["ids"], block_ids * ID_BYTES))
+        blocks = (batch[rows] for batch in batches for rows in by_size(batch["text"], block_text_bytes))
         if (first := next(blocks, None)) is None:
             return
-        (files, base), name = _file_system(root), f"ids/{uuid.uuid4().hex}.bin"
+        name = f"ids/{TaskContext.get().partitionId():07d}-{uuid.uuid4().hex}.bin"
+        (files, base), encoder = _file_system(root), new_encoder()
         files.create_dir(f"{base}/ids")
         with files.open_output_stream(f"{base}/{name}") as file:
             for block in chain([first], blocks):
-                ids, offsets = from_binaries(block["ids"], "<u4")
+                ids, offsets = encoder.ids(block["text"])
                 whole = np.array([0, len(block)])
                 entry = {"file": [name], "byte_offset": [file.tell()], "n_ids": [len(ids)]}
                 file.write(pack_bits(ids, bits))
@@ -94,7 +95,7 @@ def write_token_files(
     id_type = texts.schema["id"].dataType.simpleString()
     schema = f"file string, byte_offset bigint, n_ids bigint, doc_ids array<{id_type}>, lengths array<bigint>"
     with staging_scope():
-        blocks = encoded.select("id", "ids").mapInArrow(write, schema)
+        blocks = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, schema)
         blocks = running_totals(settle(blocks.withColumn("block", F.monotonically_increasing_id())), "block", ["n_ids"])
         index = blocks.withColumns({"bits": F.lit(bits), "start": F.col("n_ids_before")})
         index = index.select("file", "byte_offset", "bits", "start", "n_ids", "doc_ids", "lengths")
@@ -119,7 +120,7 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
 
 
 def read_id_range(spark: SparkSession, path: str, start: int, count: int) -> np.ndarray:
-    """Random access: the ``count`` ids from position ``start`` on, or as many as there are. Only their bytes are read."""
+    """Random access: up to ``count`` ids from position ``start`` on. Only their bytes are read."""
     root, end = Folder(spark, path).uri(), start + count
     index = spark.read.parquet(f"{path}/index").drop("doc_ids", "lengths")
     blocks = index.where((F.col("start") < end) & (F.col("start") + F.col("n_ids") > start)).collect()

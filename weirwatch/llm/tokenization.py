@@ -7,18 +7,20 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from weirwatch.llm.arrays import offsets_of, to_binaries
-from weirwatch.llm.chunks import BATCH_BYTES, MEMORY_BYTES, ChunkIds, ChunkNumbers
+from weirwatch.llm.chunks import MEMORY_BYTES, ChunkIds, ChunkNumbers
 from weirwatch.llm.texts import by_size, text_of
 from weirwatch.runtime import share
 
@@ -59,39 +61,55 @@ def tokenize(
     """Add ``ids``: those of the whole text, and then ``end_id`` if given. There is no shuffle.
 
     No special tokens are added, and their spellings in a text are ordinary text. A null text is empty. A column ``ids``
-    is replaced; all others pass through. Where the vocabulary allows it, a task encodes each distinct word only once,
-    remembering up to ``memory_bytes`` of them.
+    is replaced; all others pass through.
     """
-    definition = Path(path).read_bytes()
-    chunkwise = _is_chunkwise(json.loads(definition))
-    shared = share(docs.sparkSession, np.frombuffer(definition, np.uint8))
+    new_encoder = encoder_factory(docs.sparkSession, path, end_id, memory_bytes)
 
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_buffer(shared.value.tobytes())
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        numbering, known = ChunkNumbers(memory_bytes), ChunkIds()
-
-        def ids_of(texts: pa.Array) -> pa.Array:
-            if chunkwise:
-                chunked = numbering.add(texts)
-                known.extend(chunked.n_known, *_encode_each(tokenizer, chunked.new))
-                ids, offsets = known.spell(chunked.numbers, chunked.offsets)
-            else:
-                ids, offsets = _encode_each(tokenizer, texts.to_pylist())
-            if end_id is None:
-                return to_binaries(ids, offsets)
-            return to_binaries(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
-
+        encoder = new_encoder()
         for column in columns:
-            yield pa.concat_arrays([ids_of(column[rows]) for rows in by_size(column, BATCH_BYTES)])
+            yield pa.concat_arrays([to_binaries(*encoder.ids(column[rows])) for rows in by_size(column)])
 
     return docs.withColumn("ids", F.arrow_udf(encode, "binary")(text_of(text_col)))
 
 
+def encoder_factory(
+    spark: SparkSession, path: str, end_id: int | None = None, memory_bytes: int = MEMORY_BYTES
+) -> Callable[[], Encoder]:
+    """Send a vocabulary file to the executors, and give what a task calls to get its own ``Encoder``."""
+    definition = Path(path).read_bytes()
+    chunkwise, shared = _is_chunkwise(json.loads(definition)), share(spark, np.frombuffer(definition, np.uint8))
+    return lambda: Encoder(shared.value.tobytes(), end_id, memory_bytes if chunkwise else None)
+
+
+class Encoder:
+    """Encodes each distinct word once, remembering ``memory_bytes`` of them; or if that is None, whole texts."""
+
+    def __init__(self, definition: bytes, end_id: int | None, memory_bytes: int | None):
+        # Spark already runs one task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer, self._end_id = Tokenizer.from_buffer(definition), end_id
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        if isinstance(self._tokenizer.model, BPE):
+            # The library's own cache of words outlives its tokenizer, so a reused worker would grow with every task.
+            self._tokenizer.model._resize_cache(0)
+        self._numbers, self._known = None if memory_bytes is None else ChunkNumbers(memory_bytes), ChunkIds()
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and their offsets by text."""
+        if self._numbers is None:
+            ids, offsets = _encode_each(self._tokenizer, texts.to_pylist())
+        else:
+            chunked = self._numbers.add(texts)
+            self._known.extend(chunked.n_known, *_encode_each(self._tokenizer, chunked.new))
+            ids, offsets = self._known.spell(chunked.numbers, chunked.offsets)
+        if self._end_id is None:
+            return ids, offsets
+        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+
+
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     step = 256
     rows = [
