@@ -6,7 +6,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from weirwatch.llm.token_files import pack_bits, read_id_range, read_token_files, unpack_bits, write_token_files
-from weirwatch.llm.tokenization import vocabulary_file
+from weirwatch.llm.tokenization import tokenize, vocabulary_file
 
 
 @given(st.integers(1, 32), st.lists(st.integers(0, 2**32 - 1), max_size=40), st.integers(0, 40))
@@ -53,3 +53,11 @@ def test_a_small_vocabulary_takes_few_bits_and_odd_ids_are_kept(spark, tmp_path)
     assert read_id_range(spark, str(tmp_path / "store"), 1, 9).tolist() == [0, 1, 2, 0, 1, 2, 0, 3, 3]
     write_token_files(docs.limit(0), str(tmp_path / "empty"), vocabulary)
     assert read_token_files(spark, str(tmp_path / "empty")).collect() == []
+
+
+def test_an_input_whose_size_is_wildly_overestimated(spark, tmp_path):
+    unknown_size = spark.createDataFrame(spark.sparkContext.parallelize([(1, "a")], 1), "doc_id int, text string")
+    docs = unknown_size.join(unknown_size.select("doc_id"), "doc_id")
+    write_token_files(docs, str(tmp_path), vocabulary_file("byte_bpe_50k.json"), end_id=None)
+    (stored,) = read_token_files(spark, str(tmp_path)).collect()
+    assert stored["ids"] == tokenize(docs, vocabulary_file("byte_bpe_50k.json")).first()["ids"] != b""

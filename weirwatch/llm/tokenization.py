@@ -21,6 +21,7 @@ from tokenizers.models import BPE
 
 from weirwatch.llm.arrays import offsets_of, to_binaries
 from weirwatch.llm.chunks import MEMORY_BYTES, ChunkIds, ChunkNumbers
+from weirwatch.llm.frames import in_large_tasks
 from weirwatch.llm.texts import by_size, text_of
 from weirwatch.runtime import share
 
@@ -70,7 +71,7 @@ def tokenize(
         for column in columns:
             yield pa.concat_arrays([to_binaries(*encoder.ids(column[rows])) for rows in by_size(column)])
 
-    return docs.withColumn("ids", F.arrow_udf(encode, "binary")(text_of(text_col)))
+    return in_large_tasks(docs).withColumn("ids", F.arrow_udf(encode, "binary")(text_of(text_col)))
 
 
 def encoder_factory(
