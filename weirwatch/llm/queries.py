@@ -5,6 +5,8 @@ Bulky outputs, such as ids, are reported as digests, by which two runs or two im
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ from weirwatch.sources.tables import read_table
 END_ID = 0
 
 
+def _small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Tokenising tasks hold tables of words, which leave little room for Arrow batches of the usual 64 MB."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "3m")
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 
@@ -57,7 +64,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of the given documents lies in sequences of 2048 tokens, with a checksum of its ids."""
     pieces = cut_pieces(tokenize(docs, vocabulary_file("word_bpe_49k.json"), end_id=END_ID))
-    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    with _small_batches(docs.sparkSession):
+        return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +96,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2(decode("ids", ranks), 256).alias("decoded_sha256"),
     )
-    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "3m"):
+    with _small_batches(spark):
         return settle(digests)
 
 
