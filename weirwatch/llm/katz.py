@@ -70,7 +70,11 @@ class KatzModel:
 
 
 def fit_and_score(
-    docs: DataFrame, learn: Column | None = None, id_col: str = "doc_id", text_col: str = "text", settings: Katz = Katz()
+    docs: DataFrame,
+    learn: Column | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    settings: Katz = Katz(),
 ) -> tuple[KatzModel, DataFrame]:
     """Learn from the rows where ``learn`` is true, by default all. Gives the model, and ``score_katz`` of all rows.
 
@@ -97,14 +101,18 @@ def fit_and_score(
 
 
 def score_katz(
-    docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = Katz.block_bytes
+    docs: DataFrame,
+    model: KatzModel,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_bytes: int = Katz.block_bytes,
 ) -> DataFrame:
-    """Per row its id, ``n_tokens``, ``n_known`` of them seen in training, ``train_tokens``, ``base_score`` and ``score``.
+    """Per row its id, ``n_tokens``, ``n_known`` from training, ``train_tokens``, ``base_score`` and ``score``.
 
-    Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end token; a null or empty text
-    has only that. Words are told apart by a 63-bit hash. ``score`` is the text's log10 probability, and ``base_score``
-    the same under word frequencies with ``ADDED_COUNT`` added. Repeated rows and null ids come back as they are. Other
-    columns are not read.
+    Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end token; a null or empty
+    text has only that. Words are told apart by a 63-bit hash. ``score`` is the text's log10 probability, and
+    ``base_score`` the same under word frequencies with ``ADDED_COUNT`` added. Repeated rows and null ids come back as
+    they are. Other columns are not read.
     """
     blocks = _blocks(docs, F.lit(False), id_col, text_col, block_bytes)
     for order in range(1, len(model.levels)):
@@ -120,7 +128,8 @@ def _blocks(docs: DataFrame, learn: Column, id_col: str, text_col: str, block_by
         for ids, learnt, text in (batch[rows].columns for batch in batches for rows in by_size(batch[2], block_bytes)):
             lengths, codes, hashes = tokenise(text)
             lists = [to_lists(values, np.array([0, len(ids)])) for values in (ids, learnt, lengths)]
-            yield pa.record_batch([*lists, [pack(codes)], [pack(hashes)]], ["ids", "learn", "lengths", "codes", "hashes"])
+            columns = [*lists, [pack(codes)], [pack(hashes)]]
+            yield pa.record_batch(columns, ["ids", "learn", "lengths", "codes", "hashes"])
 
     ids = f"ids array<{texts.schema['id'].dataType.simpleString()}>"
     blocks = texts.mapInArrow(cut, f"{ids}, learn array<boolean>, lengths array<bigint>, codes binary, hashes binary")
@@ -133,8 +142,8 @@ def _restored(
 ) -> Iterator[tuple[pa.RecordBatch, Block, np.ndarray | None]]:
     """Each row of blocks, the block with all its answers taken in, and the count of each token's word."""
     for row in (batch[i : i + 1] for batch in batches for i in range(len(batch))):
-        (codes,), hashes = unpack(row["codes"][0].as_py()), unpack(row["hashes"][0].as_py())
-        block = Block(row["lengths"].flatten().to_numpy(), codes, hashes[0] if hashes else codes[:0], max(vocabulary, 1))
+        codes, hashes = (unpack(row[name][0].as_py())[0] for name in ("codes", "hashes"))
+        block = Block(row["lengths"].flatten().to_numpy(), codes, hashes, max(vocabulary, 1))
         word_counts = None
         for level, answers in zip(levels, row["answers"][0].as_py(), strict=False):
             block.take_in(level, [(answer["shard"], answer["parcel"]) for answer in answers])
@@ -178,8 +187,9 @@ def _learn(
 
     tallies = _send(blocks, model, level.n_shards, lambda block, learn: block.tallies(level, learn))
     counted = settle(tallies.applyInArrow(count, f"{_TABLE}, summary array<bigint>"), **LARGE_ROWS)
-    sums = [F.sum(F.col("summary")[i]) for i in range(max_discounted + 3)]
-    stride, n_distinct, n_counted, *frequencies = (n or 0 for n in counted.agg(F.max(F.col("summary")[0]), *sums).first())
+    summary = F.col("summary")
+    totals = counted.agg(F.max(summary[0]), *(F.sum(summary[i]) for i in range(max_discounted + 3))).first()
+    stride, n_distinct, n_counted, *frequencies = (total or 0 for total in totals)
     # What the blocks did not send has a part that was seen once, and so was seen once itself.
     frequencies[0] += n_occurrences - n_counted
     finished = replace(level, discounts=good_turing(frequencies), stride=max(stride, 1))
@@ -218,7 +228,8 @@ def _look_up(blocks: DataFrame, model: KatzModel, order: int, with_rows: bool) -
     level = model.levels[order - 1]
 
     def answer(requests: pa.Table, own: pa.Table) -> pa.Table:
-        answers = Shard.read(*own["parcel"].to_pylist()).answers((part.as_py() for part in requests["parcel"]), with_rows)
+        shard = Shard.read(*own["parcel"].to_pylist())
+        answers = shard.answers((parcel.as_py() for parcel in requests["parcel"]), with_rows)
         return requests.set_column(2, "parcel", pa.array(answers, pa.binary()))
 
     requests = _send(blocks, model, level.n_shards, lambda block, _: block.requests(level))
@@ -227,18 +238,25 @@ def _look_up(blocks: DataFrame, model: KatzModel, order: int, with_rows: bool) -
 
 
 def _with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
-    """The blocks with one more order's answers. A task gets about two of them."""
-    n_tasks = task_count(blocks, blocks.count(), 2)
-    parcels = F.sort_array(F.collect_list(F.struct("shard", "parcel"))).alias("parcels")
-    gathered = answers.repartition(n_tasks, "block").groupBy("block").agg(parcels)
-    joined = blocks.repartition(n_tasks, "block").join(gathered.hint("merge"), "block")
-    return joined.withColumn("answers", F.array_append("answers", F.col("parcels"))).drop("parcels")
+    """The blocks with one more order's answers, each in a task of its own."""
+    # A block's id holds the partition that made it, and in its low 33 bits its place there.
+    origin, place = F.shiftright("block", 33), F.col("block") % 2**33
+    n_origins, n_places = (1 + (last or 0) for last in blocks.agg(F.max(origin), F.max(place)).first())
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("task", (origin * n_places + place).cast("int"))
+        return rows.repartitionById(n_origins * n_places, "task")
+
+    gathered = dealt(answers).groupBy("task").agg(F.collect_list(F.struct("shard", "parcel")).alias("parcels"))
+    joined = dealt(blocks).join(gathered.hint("merge"), "task")
+    return joined.withColumn("answers", F.array_append("answers", F.sort_array("parcels"))).drop("task", "parcels")
 
 
 def _advance(blocks: DataFrame, model: KatzModel, order: int) -> DataFrame:
     """Take the blocks through an order that is not the last. The word hashes are only needed for the first."""
     answers = _look_up(blocks, model, order, with_rows=True)
-    advanced = settle(_with_answers(blocks.withColumn("hashes", F.lit(b"")), answers), **LARGE_ROWS)
+    lighter = blocks.withColumn("hashes", F.lit(pack(np.zeros(0, np.int64))))
+    advanced = settle(_with_answers(lighter, answers), **LARGE_ROWS)
     release(blocks, answers)
     return advanced
 

@@ -36,12 +36,12 @@ def tokenise(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class Grams:
     """A block's distinct n-grams of one order, sorted by shard, context and word.
 
-    ``codes`` say which of them ends at each token, or -1, and ``tokens`` name one token for each. A run is a stretch
-    with one shard and context; ``contexts`` are codes of the order below.
+    ``codes`` say which of them ends at each token, or -1. For learning, ``tokens`` name one token for each. A run is a
+    stretch with one shard and context; ``contexts`` are codes of the order below.
     """
 
     codes: np.ndarray
-    tokens: np.ndarray
+    tokens: np.ndarray | None
     words: np.ndarray
     runs: np.ndarray
     contexts: np.ndarray
@@ -104,8 +104,8 @@ class Block:
     def _grams(self, level: Level, learnt: np.ndarray | None = None) -> Grams:
         """The n-grams worth asking for, or worth counting among the ``learnt`` tokens.
 
-        An n-gram is no more frequent than its two parts of the order below. If its context is too rare for it to be kept,
-        nothing needs to be known; if its other part is, only the context's backoff, as for an unknown word.
+        An n-gram is no more frequent than its two parts of the order below. If its context is too rare for it to be
+        kept, nothing needs to be known; if its other part is, only the context's backoff, as for an unknown word.
         """
         if level.order == 1:
             shards = (self._word_ids >> HASH_BITS - 32) * level.n_shards >> 32
@@ -119,22 +119,26 @@ class Block:
         frequent = self._counts >= level.min_count
         possible = frequent[self._codes]
         tokens = np.flatnonzero(frequent[contexts] if learnt is None else frequent[contexts] & possible & learnt)
-        keys = contexts[tokens] * np.int64(n_words) + np.where(possible, self._word_codes, n_words - 1)[tokens]
-        order = np.argsort(keys)
-        tokens, keys = tokens[order], keys[order]
+        word_bits = n_words.bit_length()
+        keys = contexts[tokens].astype(np.int64) << word_bits
+        keys |= np.where(possible, self._word_codes, n_words - 1)[tokens]
+        keys, tokens = _sorted_together(keys, tokens)
         uses = run_offsets(keys)
-        contexts, words = np.divmod(keys[uses[:-1]], n_words)
+        keys = keys[uses[:-1]]
+        contexts, words = keys >> word_bits, keys & (1 << word_bits) - 1
 
         homes, spans = level.homes(self._ids, self._counts)
         salts = (mix(self._word_ids) >> np.uint64(32)).astype(np.int64)
-        shards = (homes[contexts] + (salts[words] * spans[contexts] >> 32)) % level.n_shards
-        order = np.argsort(shards.astype(np.min_scalar_type(level.n_shards)), kind="stable")
+        wrapped = np.tile(np.arange(level.n_shards, dtype=np.min_scalar_type(level.n_shards)), 2)
+        shards = wrapped[homes[contexts] + (salts[words] * spans[contexts] >> 32)]
+        order = np.argsort(shards, kind="stable")
         places, codes = np.empty(len(order), np.int32), np.full(len(self._codes), -1, np.int32)
         places[order] = np.arange(len(order))
         codes[tokens] = np.repeat(places, np.diff(uses))
-        shards, contexts = shards[order], contexts[order]
-        runs = run_offsets(shards, contexts)
-        return Grams(codes, tokens[uses[order]], self._word_ids[words[order]], runs, contexts[runs[:-1]], shards[runs[:-1]])
+        shards, keys = shards[order], keys[order]
+        contexts, words = keys >> word_bits, self._word_ids[keys & (1 << word_bits) - 1]
+        runs, examples = run_offsets(shards, contexts), None if learnt is None else tokens[uses[order]]
+        return Grams(codes, examples, words, runs, contexts[runs[:-1]], shards[runs[:-1]])
 
     def _parcels(
         self, grams: Grams, per_run: Sequence[np.ndarray] = (), per_gram: Sequence[np.ndarray] = ()
@@ -145,3 +149,13 @@ class Block:
             runs, own = slice(first, end), slice(grams.runs[first], grams.runs[end])
             extras = [column for a, b in zip(per_run, per_gram, strict=True) for column in (a[runs], b[own])]
             yield int(grams.shards[first]) if end else 0, pack(contexts[runs], lengths[runs], grams.words[own], *extras)
+
+
+def _sorted_together(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both by ascending key. Where key and value fit one integer, sorting those is several times faster."""
+    key_bits, value_bits = (int(column.max(initial=0)).bit_length() for column in (keys, values))
+    if key_bits + value_bits > 63:
+        order = np.argsort(keys)
+        return keys[order], values[order]
+    both = np.sort(keys << value_bits | values)
+    return both >> value_bits, both & (1 << value_bits) - 1
