@@ -1,6 +1,6 @@
 import random
 
-import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from hypothesis import given, settings
@@ -8,9 +8,9 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.llm.graphs import smallest_linked
-from weirwatch.llm.arrays import mix
+from weirwatch.llm import line_search
 from weirwatch.llm.edit_distance import levenshtein, similar
-from weirwatch.llm.line_dedup import GRAM_BYTES, LineMatch, dedup_lines
+from weirwatch.llm.line_dedup import LineMatch, dedup_lines
 
 
 @given(st.text("abcé", max_size=30), st.text("abcé", max_size=30))
@@ -25,21 +25,12 @@ def test_edit_distance_equals_the_table(a, b):
     assert similar(a, b, 0.5) == (2 * row[-1] <= max(len(a), len(b)))
 
 
-def simhash_of(line):
-    data = line.encode()
-    grams = [int.from_bytes(data[i : i + GRAM_BYTES], "little") for i in range(len(data))]
-    hashes = mix(np.array(grams, np.uint64))
-    return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes & np.uint64(1 << bit)) > len(hashes))
-
-
 def by_definition(texts, match):
     places = [(doc, line) for doc, text in enumerate(texts) for line in text.split("\n")]
     lines = [" ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower())) for _, line in places]
-    hashes = [simhash_of(line) for line in lines]
 
     def linked(a, b):
-        near = lines[a] and lines[b] and (hashes[a] ^ hashes[b]).bit_count() <= match.max_distance
-        return near and similar(lines[a], lines[b], match.min_similarity)
+        return lines[a] and lines[b] and similar(lines[a], lines[b], match.min_similarity)
 
     stays = [place for i, (place, first) in enumerate(zip(places, smallest_linked(len(lines), linked))) if i == first]
     return ["\n".join(line for own, line in stays if own == doc) for doc in range(len(texts))]
@@ -49,7 +40,7 @@ def by_definition(texts, match):
 def test_results_equal_a_comparison_of_all_lines(spark, match):
     rng = random.Random(2)
     flood = [f"{prose(1, 150)} {number}" for number in range(40)]
-    # One SimHash, but only lines of about the same length are similar; they link up in chains.
+    # The same grams, but only lines of about the same length are similar; they link up in chains.
     echoes = ["spam " * n for n in (20, 22, 26, 31, 37, 60, 70, 80, 95, 200, 400, 410, 900)]
     lines = [*flood, *echoes, *(prose(seed % 50, 12) for seed in range(70))]
     lines += ["Home | ABOUT", "home - about!", "", "---"] * 4
@@ -61,6 +52,28 @@ def test_results_equal_a_comparison_of_all_lines(spark, match):
     assert sum(row["text"].count("---") for row in found) == 4
 
 
+def test_edited_lines_of_every_length_are_found_down_to_the_least_similarity(spark):
+    rng, texts = random.Random(3), []
+    for seed in range(240):
+        # Made up for the test: a line, and a copy with up to a fifth of its words replaced.
+        words = prose(seed, rng.choice([5, 8, 15, 30, 60, 120, 500])).split()
+        places = rng.sample(range(len(words)), max(len(words) * (seed % 5) // 20, 1))
+        edited = [prose(1000 * seed + i, 1) if i in places else word for i, word in enumerate(words)]
+        texts.append(f"{' '.join(words)}\n{' '.join(edited)}")
+    pairs = [text for text in texts if by_definition([text], LineMatch()) != [text]]
+    missed = [row for row in dedup_lines(documents(spark, pairs)).collect() if row["n_removed"] == 0]
+    assert len(pairs) > 150 and len(missed) <= 0.01 * len(pairs)
+
+
+def test_a_bucket_too_large_to_hold_stays_whole(monkeypatch):
+    monkeypatch.setattr(line_search, "_BUCKET_ROWS", 5)
+    sketches = [random.Random(seed).randbytes(48) for seed in [*range(23), 22]]
+    rows = pa.record_batch({"bucket": [1, *[2] * 20, 3, 3, 3], "entry": list(range(24)), "sketch": sketches})
+    for size in (4, 24):
+        found = pa.Table.from_batches(line_search._join(rows[i : i + size] for i in range(0, 24, size))).to_pydict()
+        assert dict(zip(found["entry"], found["root"])) == dict.fromkeys(range(1, 21), 1) | {22: 22, 23: 22}
+
+
 def test_nulls_repeats_long_texts_and_clashing_columns(spark):
     long = "\n".join(prose(seed, 9) for seed in range(1500))
     texts = ["a b\r\nc", "A, b\nd\nd", "A, b\nd\nd", "c", None, "", long, f"{long}\nnew\n", "e"]

@@ -14,27 +14,24 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.llm.arrays import mix, offsets_of, run_offsets, to_binaries, to_lists
+from weirwatch.llm.arrays import offsets_of, to_binaries, to_lists
 from weirwatch.llm.components import connected_components
 from weirwatch.llm.edit_distance import similar
 from weirwatch.llm.frames import document_key, let, settle, spare_name, with_fields
-from weirwatch.llm.hamming import majority_bits, near_groups, pigeonhole_blocks
+from weirwatch.llm.line_search import SIGNATURES, alike, alike_groups, signatures, sketch_words
 from weirwatch.llm.texts import Texts, by_size, per_text, text_of
 from weirwatch.runtime import release
 
-GRAM_BYTES = 5
-# Few enough bytes for their 64-bit hashes to stay in the processor's cache.
-_HASHED_AT_ONCE = 1 << 16
+_N_ENVOYS = 16
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 
 
 @dataclass(frozen=True)
 class LineMatch:
-    """Two normalised lines are linked if their SimHashes differ in at most ``max_distance`` bits and their edit
-    similarity reaches ``min_similarity``. ``tile_size`` bounds what a task compares at once and never alters
-    results."""
+    """Two normalised lines are linked if their edit similarity reaches ``min_similarity``. The search for such pairs
+    is sized for 0.8, and misses more of them below that. ``tile_size`` bounds what a task compares at once and never
+    alters results."""
 
-    max_distance: int = 3
     min_similarity: float = 0.8
     tile_size: int = 512
 
@@ -50,21 +47,25 @@ def dedup_lines(
     text are one document and get the same result. A column ``n_removed`` is replaced; all others pass through.
     """
     texts = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-    described = per_text("text", _describe_lines, "array<struct<number int, digest binary, simhash bigint>>")
-    lines = settle(
+    schema = f"array<struct<number int, digest binary, signatures {SIGNATURES}>>"
+    described = per_text("text", lambda column: _describe_lines(column, match), schema)
+    signed = settle(
         texts.select("doc", F.inline_outer(described))
         .where(F.col("number").isNotNull())
-        .groupBy("simhash", "digest")
-        .agg(F.min(F.struct("doc", "number")).alias("first"))
-        .select(F.monotonically_increasing_id().alias("line"), "simhash", "first")
+        .groupBy("digest")
+        .agg(F.min(F.struct("doc", "number")).alias("first"), F.first("signatures").alias("signatures"))
+        .select(F.monotonically_increasing_id().alias("line"), "signatures", "first")
     )
-    candidates = _candidates(lines, texts, match)
+    # The signatures are as large as the texts, so they go before those are shuffled.
+    groups, lines = alike_groups(signed), settle(signed.drop("signatures"))
+    release(signed)
+    candidates = _candidates(lines, groups, texts, match)
     linked = _labelled(candidates.select("line", "first"), _link(candidates, match))
     winners = linked.groupBy("label").agg(F.min("first").alias("first")).select("first")
     firsts = lines.join(candidates, "line", "left_anti").select("first").union(winners)
     key, numbers = spare_name(docs, "key"), spare_name(docs, "numbers")
     kept = settle(firsts.groupBy(F.col("first.doc").alias(key)).agg(F.collect_list("first.number").alias(numbers)))
-    release(lines, candidates)
+    release(lines, groups, candidates)
 
     def rebuild(parts: Column) -> Column:
         wordless = F.filter(F.sequence(F.lit(0), F.array_size(parts) - 1), lambda i: ~parts[i].rlike(_WORD_CHARACTER))
@@ -85,72 +86,44 @@ def _normalised(lowered: Texts) -> Texts:
     return lowered.letters_and_digits().joined()[0]
 
 
-def line_simhashes(lines: Texts) -> np.ndarray:
-    """SimHash over the ``GRAM_BYTES`` bytes that start at each byte of a line, or fewer towards its end.
-
-    A gram counts once per line. By its count, a language's commonest gram would make all its long lines look alike.
-    """
-    padded = np.append(lines.data, np.zeros(8, np.uint8))
-    grams = np.ndarray(len(lines.data), "<u8", padded, strides=1) & np.uint64(256**GRAM_BYTES - 1)
-    for width in range(1, GRAM_BYTES):
-        grams[lines.offsets[1:][np.diff(lines.offsets) >= width] - width] &= np.uint64(256**width - 1)
-    # The line's number above the gram lets one sort serve all lines.
-    lengths = np.diff(lines.offsets)
-    grams |= np.repeat(np.arange(len(lengths), dtype=np.uint64) << np.uint64(8 * GRAM_BYTES), lengths)
-    grams.sort()
-    distinct = run_offsets(grams)[:-1]
-    grams &= np.uint64(256**GRAM_BYTES - 1)
-    return majority_bits(mix(grams[distinct]), np.searchsorted(distinct, lines.offsets))
-
-
-def _describe_lines(column: pa.Array) -> pa.Array:
-    """Per text, the number, 128-bit digest and SimHash of each line that has words."""
+def _describe_lines(column: pa.Array, match: LineMatch) -> pa.Array:
+    """Per text, the number, 128-bit digest and signatures of each line that has words."""
     texts = Texts.of(pc.utf8_lower(column))
     edges = np.union1d(texts.offsets, np.flatnonzero(texts.data == 0x0A) + 1)
     lines, by_text = _normalised(Texts(texts.data, edges)), np.searchsorted(edges, texts.offsets)
     data, worded = lines.data.tobytes(), np.diff(lines.offsets) > 0
-    as_column = to_binaries(lines.data, lines.offsets)
-    batches = (as_column[rows] for rows in by_size(as_column, _HASHED_AT_ONCE))
     fields = {
         "number": (np.arange(len(worded)) - np.repeat(by_text[:-1], np.diff(by_text))).astype(np.int32),
         "digest": pa.array([xxhash.xxh3_128_digest(data[a:b]) for a, b in pairwise(lines.offsets.tolist())], "binary"),
-        "simhash": np.concatenate([np.empty(0, np.int64), *(line_simhashes(Texts.of(some)) for some in batches)]),
+        "signatures": signatures(to_binaries(lines.data, lines.offsets).view(pa.string()), match.min_similarity),
     }
     described = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return to_lists(described.filter(worded), offsets_of(worded)[by_text])
 
 
-def _candidates(lines: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
-    """The lines that have another within the bit distance, once per ``group`` of them and with their ``text``.
+def _candidates(lines: DataFrame, groups: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
+    """The lines that may be similar to another, once per ``group`` of them and with their ``text``.
 
     Only these few are fetched from the documents. A group of more than a tile has ``n_slices`` above one.
     """
-    hashes = settle(lines.groupBy("simhash").count())
-    near = near_groups(hashes.select("simhash"), pigeonhole_blocks, match.max_distance, match.tile_size)
-    near = near.select("group", F.col("fingerprint").alias("simhash")).distinct()
-    groups = settle(
-        hashes.join(near, "simhash", "left")
-        .where(F.col("group").isNotNull() | (F.col("count") > 1))
-        .groupBy(F.coalesce("group", "simhash").alias("group"))
-        .agg(F.ceil(F.sum("count") / match.tile_size).alias("n_slices"), F.collect_list("simhash").alias("members"))
-        .select("group", "n_slices", F.explode("members").alias("simhash"))
-    )
-    member = F.struct("group", "n_slices", "line", "simhash", "first")
-    wanted = lines.join(groups, "simhash").groupBy("first.doc").agg(F.collect_list(member).alias("members"))
+    sizes = settle(groups.groupBy("group").agg(F.ceil(F.count("*") / match.tile_size).alias("n_slices")))
+    member = F.struct("group", "n_slices", "line", "sketch", "first")
+    wanted = lines.join(groups.join(sizes, "group"), "line")
+    wanted = wanted.groupBy("first.doc").agg(F.collect_list(member).alias("members"))
     with_text = let(
         F.split(text_of("text"), "\n"),
         lambda parts: F.transform("members", lambda own: own.withField("text", parts[own["first"]["number"]])),
     )
     candidates = settle(texts.join(wanted, "doc").select(F.inline(with_text)).distinct())
-    release(hashes, groups)
+    release(sizes)
     return candidates
 
 
 def _link(candidates: DataFrame, match: LineMatch) -> DataFrame:
     """The connected components of all verified links.
 
-    A large group is first compared slice by slice, each slice with one envoy of every SimHash in the group. That joins
-    up a flood of near copies in linear time. Whatever is then outside the group's main component is compared with all
+    A large group is first compared slice by slice, each slice with the same few envoys of the group. That joins up a
+    flood of near copies in linear time. Whatever is then outside the group's main component is compared with all
     slices, so that no link is missed.
     """
     own_slice, all_slices = F.pmod(F.xxhash64("line"), "n_slices"), F.sequence(F.lit(0), F.col("n_slices") - 1)
@@ -158,7 +131,8 @@ def _link(candidates: DataFrame, match: LineMatch) -> DataFrame:
     tiles = candidates.withColumn("tile", own_slice)
     if large.isEmpty():
         return connected_components(_verify(tiles.withColumn("label", F.col("line")), match))
-    envoys = large.groupBy("group", "simhash").agg(F.min_by(F.struct("*"), "line").alias("envoy")).select("envoy.*")
+    envoys = large.groupBy("group", F.pmod(F.xxhash64("sketch"), F.lit(_N_ENVOYS)))
+    envoys = envoys.agg(F.min_by(F.struct(*large.columns), "line").alias("envoy")).select("envoy.*")
     tiles = tiles.unionByName(envoys.withColumn("tile", F.explode(all_slices)))
     components = connected_components(_verify(tiles.withColumn("label", F.col("line")), match))
 
@@ -191,24 +165,24 @@ def _verify(tiles: DataFrame, match: LineMatch) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[int, int]] = []
         for _, tile in groupby(rows(batches), itemgetter(0, 1)):
-            _, _, lines, labels, hashes, texts = zip(*tile, strict=True)
-            found += [(lines[a], lines[b]) for a, b in _spanning_links(labels, hashes, texts, match)]
+            _, _, lines, labels, sketches, texts = zip(*tile, strict=True)
+            found += [(lines[a], lines[b]) for a, b in _spanning_links(labels, sketches, texts, match)]
             if len(found) >= 10_000:
                 yield pa.record_batch(list(np.array(found, np.int64).T), ["line", "other"])
                 found = []
         yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 2).T), ["line", "other"])
 
-    tiles = tiles.select("group", "tile", "line", "label", "simhash", "text")
+    tiles = tiles.select("group", "tile", "line", "label", "sketch", "text")
     ordered = tiles.repartition("group", "tile").sortWithinPartitions("group", "tile")
     return ordered.mapInArrow(link, "line bigint, other bigint")
 
 
 def _spanning_links(
-    labels: tuple[int, ...], hashes: tuple[int, ...], texts: tuple[str, ...], match: LineMatch
+    labels: tuple[int, ...], sketches: tuple[bytes, ...], texts: tuple[str, ...], match: LineMatch
 ) -> Iterator[tuple[int, int]]:
-    labels, hashes = np.array(labels), np.array(hashes, np.int64).view(np.uint64)
+    labels, sketches = np.array(labels), sketch_words(b"".join(sketches))
     for line in range(1, len(texts)):
-        near = np.flatnonzero(np.bitwise_count(hashes[:line] ^ hashes[line]) <= match.max_distance)
+        near = np.flatnonzero(alike(sketches[:line], sketches[line]))
         while len(near := near[labels[near] != labels[line]]):
             other, near = near[0], near[1:]
             if similar(texts[line], texts[other], match.min_similarity):
