@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from weirwatch.llm.boosting import Forest
 from weirwatch.llm.byte_bpe import decode, encode, read_ranks
 from weirwatch.llm.frames import setting, settle
-from weirwatch.llm.katz import fit_and_score
+from weirwatch.llm.katz import Katz, fit_and_score
 from weirwatch.llm.line_dedup import dedup_lines
 from weirwatch.llm.packing import cut_pieces, pack_pieces
 from weirwatch.llm.quality import fit_quality, score_quality
@@ -81,9 +81,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log10 probability under a trigram model that has learnt from nine tenths of them."""
+    """Every document's log10 probability under a model that has learnt all trigrams of nine tenths of them."""
     held_out = (_fold(10) == 0).alias("held_out")
-    _, scores = fit_and_score(_documents(spark, data_dir), learn=~held_out)
+    _, scores = fit_and_score(_documents(spark, data_dir), learn=~held_out, settings=Katz(keep_singletons=True))
     return scores.select("doc_id", held_out, *scores.columns[1:])
 
 
