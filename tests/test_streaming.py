@@ -1,6 +1,7 @@
 """Every stream must reach the batch result, though rows come shuffled, over several runs, and a batch is repeated."""
 
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -180,3 +181,16 @@ def test_online_learning_adapts_and_a_crash_changes_nothing(spark, replay, detec
     run_again()
     assert_same_rows(online_learning.score_table(spark, str(tmp_path / "again")).read(), scores)
     assert (load_model(spark, f"{tmp_path}/again/model").weights == load_model(spark, f"{output}/model").weights).all()
+
+
+def test_a_table_is_learnt_period_by_period_whatever_its_files(spark, small_dir, tmp_path):
+    scores = online_learning.stream_online_autoencoder(spark, small_dir)
+    batches = [batch for _, batch in scores.toPandas().groupby("batch_id")]
+    assert [(batch["error"] == batch["starting_error"]).all() for batch in batches] == [True, False, False]
+    assert all(a["received_at"].max() < b["received_at"].min() for a, b in pairwise(batches))
+    assert_same_rows(scores.select("flow_id"), read_flows(spark, small_dir).select("flow_id"))
+
+    for table in Path(small_dir).glob("model_*.parquet"):
+        pq.write_table(pq.read_table(table), tmp_path / table.name)
+    read_flows(spark, small_dir).repartition(70).write.parquet(str(tmp_path / "flows.parquet"))
+    assert_same_rows(online_learning.stream_online_autoencoder(spark, str(tmp_path)), scores)

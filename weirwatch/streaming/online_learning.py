@@ -13,11 +13,12 @@ from weirwatch.models.network import Model
 from weirwatch.operators import anomaly, inference
 from weirwatch.operators.training import Recipe, fit_autoencoder
 from weirwatch.plans.flow_anomalies import DETECTOR, alert_threshold
-from weirwatch.plans.flow_inputs import flow_examples, flow_vectors
+from weirwatch.plans.flow_inputs import flow_examples, flow_vectors, read_flows
 from weirwatch.runtime import kept, new_folder
+from weirwatch.sources.folders import Folder
 from weirwatch.sources.model_store import load_checkpoint, load_model, save_model
 from weirwatch.sources.snapshots import SnapshotTable
-from weirwatch.sources.tables import stream_table
+from weirwatch.sources.tables import watch_folder
 from weirwatch.streaming import queries
 
 # A low rate lets the model follow slow drift without unlearning on a single burst of attacks. The gradient is
@@ -67,8 +68,22 @@ def start_online_autoencoder(
     return queries.for_each_batch(inputs, score_then_learn, output_dir, every)
 
 
-def stream_online_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flow's error under the stored autoencoder as it stood after learning from all earlier batches of files."""
-    output_dir, model = new_folder(spark, "online-detector"), load_model(spark, data_dir, DETECTOR)
-    start_online_autoencoder(stream_table(spark, data_dir, "flows"), model, output_dir).awaitTermination()
+def stream_online_autoencoder(spark: SparkSession, data_dir: str, n_periods: int = 3) -> DataFrame:
+    """Every flow's error under the stored autoencoder as it stood after learning from all earlier periods.
+
+    The span of ``received_at`` is cut into equal periods, and flows without that time join the last. Each period is one
+    batch, whatever the files and cores. The stream stops after each, and resumes from its saved model.
+    """
+    if n_periods < 1:
+        raise ValueError(f"there must be at least one period, not {n_periods}")
+    flows, model = read_flows(spark, data_dir), load_model(spark, data_dir, DETECTOR)
+    inbox, output_dir = new_folder(spark, "inbox"), new_folder(spark, "online-detector")
+    arrival, landed = F.unix_seconds("received_at"), Folder(spark, inbox)
+    first, last = (second or 0 for second in flows.agg(F.min(arrival), F.max(arrival)).first())
+    period = F.coalesce(F.floor((arrival - first) * n_periods / (last + 1 - first)), F.lit(n_periods - 1))
+    for number in range(n_periods):
+        flows.where(period == number).write.mode("append").parquet(inbox)
+        landed.remove_at_exit()
+        start_online_autoencoder(watch_folder(spark, inbox, "flows"), model, output_dir).awaitTermination()
+    landed.remove_early()
     return score_table(spark, output_dir).read()
