@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.llm.graphs import smallest_linked
 from weirwatch.llm import line_search
-from weirwatch.llm.edit_distance import levenshtein, similar
+from weirwatch.llm.edit_distance import Spellings, levenshtein, similar
 from weirwatch.llm.line_dedup import LineMatch, dedup_lines
 
 
@@ -86,3 +87,27 @@ def test_nulls_repeats_long_texts_and_clashing_columns(spark):
     ]
     assert {row[name] for row in rows for name in ("key", "numbers", "fields", "a.b")} == {"theirs"}
     assert dedup_lines(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("least", [0.0, 0.5, 0.8, 0.99, 1.0])
+def test_pairs_compared_together_equal_pairs_compared_alone(least):
+    rng, lines = random.Random(4), ["", "\0", "".join(map(chr, range(0x4E00, 0x4F40)))]
+    for length in (1, 4, 9, 35, 80, 330, 700):
+        # Made up for the test: random letters, rotated, shortened and changed by up to a third.
+        line = "".join(rng.choices("abcé ", k=length))
+        for n in (0, length // 11, length // 9, length // 5, length // 3):
+            changed = "".join("x" if rng.randrange(length) < n else letter for letter in line)
+            lines += [line[n:] + line[:n], line[n:], changed]
+    a, b = np.triu_indices(len(lines))
+    assert Spellings(lines).similar(a, b, least).tolist() == [similar(lines[i], lines[j], least) for i, j in zip(a, b)]
+
+
+def test_a_long_chain_of_overlapping_groups_does_not_become_one_group(spark, monkeypatch):
+    monkeypatch.setattr(line_search, "_LONGEST_CHAIN", 100)
+    chain = [range(start, start + 20) for start in range(0, 380, 19)]
+    flood, short = [range(1000, 1200), range(1000, 1210)], [range(2000, 2020), range(2019, 2039)]
+    step = len(line_search.GRAM_WIDTHS)
+    rows = [(-n, len(own), i * step, own[0] * step, b"") for n, own in enumerate(chain + flood + short) for i in own]
+    members = spark.createDataFrame(rows, "group long, size long, entry long, root long, sketch binary")
+    groups = line_search._merged(members).groupBy("group").agg({"line": "collect_list"}).collect()
+    assert sorted(sorted(own) for _, own in groups) == [list(own) for own in (*chain, flood[1], range(2000, 2039))]

@@ -4,8 +4,20 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from os.path import commonprefix
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from weirwatch.llm.arrays import offsets_of, run_offsets
+
+# Near copies are cut about every ``_PIECE`` characters where they share ``_ANCHOR`` in a row. A piece is aligned within
+# ``_DRIFT`` spare diagonals, unless it is so long that the lines have nothing in common there.
+_PIECE, _ANCHOR, _DRIFT, _LONGEST_PIECE = 60, 10, 12, 500
+_BITS_AT_ONCE, _CHARACTERS_AT_ONCE, _COLUMNS_AT_ONCE = 1 << 15, 1 << 21, 32
+
 
 def similar(a: str, b: str, min_similarity: float) -> bool:
     """Whether one minus the Levenshtein distance over the greater length reaches ``min_similarity``."""
@@ -31,3 +43,105 @@ def levenshtein(a: str, b: str) -> int:
         rising, falling = (down | everywhere ^ (level | up)) << 1 | 1, (up & level) << 1
         up, down = (falling | everywhere ^ (level | rising)) & everywhere, rising & level & everywhere
     return len(b) + up.bit_count() - down.bit_count()
+
+
+class Spellings:
+    """Lines as one array of character codes, for comparing many pairs of them at once. No character has the code 0."""
+
+    def __init__(self, lines: Sequence[str]):
+        points = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4")
+        used = np.zeros(int(points.max(initial=0)) + 1, bool)
+        used[points] = True
+        self._codes = np.cumsum(used, dtype=np.min_scalar_type(used.sum()))[points]
+        self._lines, lengths = lines, np.fromiter(map(len, lines), np.int64, len(lines))
+        self._spans = np.array([offsets_of(lengths)[:-1], lengths])
+
+    def similar(self, a: np.ndarray, b: np.ndarray, min_similarity: float) -> np.ndarray:
+        """``similar`` for every pair of line numbers.
+
+        An alignment with ``k`` edits stays within ``k + 1`` diagonals of the table, so only those are computed.
+        Aligning piece by piece can only overstate the distance. That comes first, and settles most near copies.
+        """
+        lengths = self._spans[1]
+        allowed = np.floor((1 - min_similarity) * np.maximum(lengths[a], lengths[b]) + 1e-9).astype(np.int64)
+        possible, found = np.abs(lengths[a] - lengths[b]) <= allowed, np.zeros(len(a), bool)
+        long = possible & (lengths[a] > 3 * _PIECE)
+        found[long] = self._piecewise(a[long], b[long]) <= allowed[long]
+        left = possible & ~found
+        found[left] = self._distances(self._spans[:, a[left]], self._spans[:, b[left]], allowed[left]) <= allowed[left]
+        return found
+
+    def _piecewise(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        pairs = enumerate(zip(a.tolist(), b.tolist(), strict=True))
+        pieces = [(pair, *piece) for pair, (i, j) in pairs for piece in _unequal_pieces(self._lines[i], self._lines[j])]
+        (pair,), ours, theirs = np.split(np.array(pieces, np.int64).reshape(-1, 5).T, [1, 3])
+        ours[0] += self._spans[0, a[pair]]
+        theirs[0] += self._spans[0, b[pair]]
+        costs, reach = np.maximum(ours[1], theirs[1]), np.abs(ours[1] - theirs[1]) + _DRIFT
+        short = costs <= _LONGEST_PIECE
+        costs[short] = self._distances(ours[:, short], theirs[:, short], reach[short])
+        return np.bincount(pair, costs, len(a))
+
+    def _distances(self, a: np.ndarray, b: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """Upper bounds, exact up to ``reach``, of the distances between spans given as starts and lengths."""
+        longer, shorter = np.where(a[1] >= b[1], [a, b], [b, a])
+        lengths, distances = shorter[1], np.empty(len(reach), np.int64)
+        # Pairs of about the same shape are computed together, so widths are rounded up to two leading bits of bytes.
+        scales = np.frexp(lengths)[1]
+        needed = np.maximum(reach, scales) + 2
+        unit = 1 << np.maximum(np.frexp(needed)[1] - 2, 3)
+        widths = -(-needed // unit) * unit
+        order = np.lexsort((lengths, widths))
+        for start, end in pairwise(run_offsets(widths[order], scales[order]).tolist()):
+            width, longest = int(widths[order[start]]), int(lengths[order[end - 1]])
+            step = max(min(_BITS_AT_ONCE // width, _CHARACTERS_AT_ONCE // (longest + 1)), 1)
+            for some in np.split(order[start:end], range(step, end - start, step)):
+                distances[some] = self._in_band(longer[:, some], shorter[:, some], width)
+        return distances
+
+    def _in_band(self, longer: np.ndarray, shorter: np.ndarray, width: int) -> np.ndarray:
+        """Hyyrö's (2003) diagonal form of Myers' algorithm, with ``width`` bits of the same integers for each pair.
+
+        The highest of them keeps carries from the next pair. The distance is read along the diagonal that ends in the
+        table's corner, where padding meets padding and costs nothing.
+        """
+        surplus, n_columns = longer[1] - shorter[1], int(shorter[1].max())
+        above, bits = (width - 1 - surplus) // 2, np.tile(np.arange(width), (len(surplus), 1))
+        rows = sliding_window_view(self._padded(longer, above, n_columns + width), width, axis=1).swapaxes(0, 1)
+        columns = self._padded(shorter, np.zeros_like(above), n_columns).T[:, :, None]
+        masks = bits < width - 1, bits == width - 1, bits < above[:, None], bits == (above + surplus)[:, None]
+        inside, guards, down, corner = (int.from_bytes(np.packbits(on, bitorder="little"), "little") for on in masks)
+        up, free = inside ^ down, 0
+        for start in range(0, n_columns, _COLUMNS_AT_ONCE):
+            some = slice(start, min(start + _COLUMNS_AT_ONCE, n_columns))
+            equal = np.equal(rows[some], columns[some], order="C")
+            for packed in np.packbits(equal.reshape(len(equal), -1), axis=1, bitorder="little"):
+                match = int.from_bytes(packed, "little") | down
+                level = (((match & up) + up ^ up) | match) & inside
+                rising, next_level = down | inside ^ (level | up), level >> 1 & inside
+                up, down = up & level | inside ^ (next_level | rising), next_level & rising
+                free += (level & corner) + inside & guards
+        counts = np.frombuffer((free >> width - 1).to_bytes(bits.size // 8, "little"), np.uint8)
+        counts = counts.reshape(len(surplus), -1)[:, :4]
+        return surplus + n_columns - counts @ 256 ** np.arange(counts.shape[1])
+
+    def _padded(self, spans: np.ndarray, indents: np.ndarray, size: int) -> np.ndarray:
+        places = np.arange(size) - indents[:, None]
+        filled = (places >= 0) & (places < spans[1, :, None])
+        padded = np.zeros(places.shape, self._codes.dtype)
+        padded[filled] = self._codes[(places + spans[0, :, None])[filled]]
+        return padded
+
+
+def _unequal_pieces(a: str, b: str) -> Iterator[tuple[int, int, int, int]]:
+    """Cut both lines into as many pieces. Gives the start and length on either side of those that differ."""
+    i = j = 0
+    for cut in range(_PIECE, len(a) - _ANCHOR, _PIECE):
+        expected, leeway = j + cut - i, min((cut - i) // 2, _LONGEST_PIECE)
+        other = b.find(a[cut : cut + _ANCHOR], expected - leeway, expected + leeway + _ANCHOR)
+        if other >= 0:
+            if a[i:cut] != b[j:other]:
+                yield i, cut - i, j, other - j
+            i, j = cut, other
+    if a[i:] != b[j:]:
+        yield i, len(a) - i, j, len(b) - j

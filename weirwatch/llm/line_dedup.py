@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +13,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.llm.arrays import offsets_of, to_binaries, to_lists
-from weirwatch.llm.components import connected_components
-from weirwatch.llm.edit_distance import similar
-from weirwatch.llm.frames import document_key, let, settle, spare_name, with_fields
+from weirwatch.llm.arrays import from_binaries, offsets_of, owners, ranges, run_offsets, to_binaries, to_lists
+from weirwatch.llm.components import connected_components, smallest_reachable
+from weirwatch.llm.edit_distance import Spellings
+from weirwatch.llm.frames import document_key, let, settle, spare_name, task_count, with_fields
 from weirwatch.llm.line_search import SIGNATURES, alike, alike_groups, signatures, sketch_words
 from weirwatch.llm.texts import Texts, by_size, per_text, text_of
 from weirwatch.runtime import release
 
 _N_ENVOYS = 16
+_ROWS_PER_TASK = 40_000
+_PAIRS_AT_ONCE, _SKETCHES_AT_ONCE = 1 << 21, 1 << 12
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 
 
@@ -107,7 +108,7 @@ def _candidates(lines: DataFrame, groups: DataFrame, texts: DataFrame, match: Li
     Only these few are fetched from the documents. A group of more than a tile has ``n_slices`` above one.
     """
     sizes = settle(groups.groupBy("group").agg(F.ceil(F.count("*") / match.tile_size).alias("n_slices")))
-    member = F.struct("group", "n_slices", "line", "sketch", "first")
+    member = F.struct("home", "group", "n_slices", "line", "sketch", "first")
     wanted = lines.join(groups.join(sizes, "group"), "line")
     wanted = wanted.groupBy("first.doc").agg(F.collect_list(member).alias("members"))
     with_text = let(
@@ -128,13 +129,13 @@ def _link(candidates: DataFrame, match: LineMatch) -> DataFrame:
     """
     own_slice, all_slices = F.pmod(F.xxhash64("line"), "n_slices"), F.sequence(F.lit(0), F.col("n_slices") - 1)
     large = candidates.where(F.col("n_slices") > 1)
-    tiles = candidates.withColumn("tile", own_slice)
+    tiles, n_candidates = candidates.withColumn("tile", own_slice), candidates.count()
     if large.isEmpty():
-        return connected_components(_verify(tiles.withColumn("label", F.col("line")), match))
+        return connected_components(_verify(tiles.withColumn("label", F.col("line")), n_candidates, match))
     envoys = large.groupBy("group", F.pmod(F.xxhash64("sketch"), F.lit(_N_ENVOYS)))
     envoys = envoys.agg(F.min_by(F.struct(*large.columns), "line").alias("envoy")).select("envoy.*")
     tiles = tiles.unionByName(envoys.withColumn("tile", F.explode(all_slices)))
-    components = connected_components(_verify(tiles.withColumn("label", F.col("line")), match))
+    components = connected_components(_verify(tiles.withColumn("label", F.col("line")), n_candidates, match))
 
     large = settle(_labelled(large, components))
     mains = large.groupBy("group", "label").count().groupBy("group")
@@ -144,47 +145,86 @@ def _link(candidates: DataFrame, match: LineMatch) -> DataFrame:
     own_row, all_rows = F.pmod(F.xxhash64("line"), n_rows), F.sequence(F.lit(0), n_rows - 1)
     across = F.transform(all_slices, lambda column: own_row * F.col("n_slices") + column)
     down = F.transform(all_rows, lambda row: row * F.col("n_slices") + own_slice)
-    places = F.when(F.col("label") == F.col("main"), down).otherwise(F.array_union(down, across))
-    return connected_components(components.union(_verify(divided.withColumn("tile", F.explode(places)), match)))
+    strays = divided.where(F.col("label") != F.col("main"))
+    tiles = strays.withColumns({"asks": F.lit(True), "answers": F.lit(False)}).withColumn("tile", F.explode(across))
+    others = divided.withColumns({"asks": F.lit(False), "answers": F.lit(True)}).withColumn("tile", F.explode(down))
+    # The main component sorts before every stray, so that a line need only ask those before it.
+    tiles = tiles.union(others).withColumn("rank", F.when(F.col("label") != F.col("main"), F.col("line")))
+    return connected_components(components.union(_verify(tiles, tiles.count(), match)))
 
 
 def _labelled(lines: DataFrame, components: DataFrame) -> DataFrame:
     return lines.join(components.toDF("line", "label"), "line", "left").withColumn("label", F.coalesce("label", "line"))
 
 
-def _verify(tiles: DataFrame, match: LineMatch) -> DataFrame:
-    """Links that span each tile's components. Lines that share a ``label``, or have come to, are not compared."""
+def _verify(tiles: DataFrame, n_rows: int, match: LineMatch) -> DataFrame:
+    """Links that span each tile's components. Lines that share a ``label``, or have come to, are not compared.
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for part in (batch[stretch] for stretch in by_size(batch["text"])):
-                lines = _normalised(Texts.of(pc.utf8_lower(part["text"])))
-                columns = [*part.columns[:-1], to_binaries(lines.data, lines.offsets).view(pa.string())]
-                yield from zip(*(column.to_pylist() for column in columns), strict=True)
+    A line that ``asks`` meets every line of lower ``rank`` that ``answers``; without these columns all lines meet.
+    Groups with one ``home`` overlap, and are verified together so that a pair which they share is computed once.
+    """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple[int, int]] = []
-        for _, tile in groupby(rows(batches), itemgetter(0, 1)):
-            _, _, lines, labels, sketches, texts = zip(*tile, strict=True)
-            found += [(lines[a], lines[b]) for a, b in _spanning_links(labels, sketches, texts, match)]
-            if len(found) >= 10_000:
-                yield pa.record_batch(list(np.array(found, np.int64).T), ["line", "other"])
-                found = []
-        yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 2).T), ["line", "other"])
-
-    tiles = tiles.select("group", "tile", "line", "label", "sketch", "text")
-    ordered = tiles.repartition("group", "tile").sortWithinPartitions("group", "tile")
+        for rows in _whole_tiles(batches):
+            yield pa.record_batch(list(_spanning_links(rows, match)), ["line", "other"])
+
+    if "rank" not in tiles.columns:
+        tiles = tiles.withColumns({"asks": F.lit(True), "answers": F.lit(True), "rank": F.col("line")})
+    # Left to itself Spark would size these tasks by their bytes, which are few for the work that they cause.
+    dealt = tiles.repartition(task_count(tiles, n_rows, _ROWS_PER_TASK), "home", "tile")
+    ordered = dealt.sortWithinPartitions("home", "group", "tile", "rank")
+    ordered = ordered.select("group", "tile", "line", "label", "asks", "answers", "sketch", "text")
     return ordered.mapInArrow(link, "line bigint, other bigint")
 
 
-def _spanning_links(
-    labels: tuple[int, ...], sketches: tuple[bytes, ...], texts: tuple[str, ...], match: LineMatch
-) -> Iterator[tuple[int, int]]:
-    labels, sketches = np.array(labels), sketch_words(b"".join(sketches))
-    for line in range(1, len(texts)):
-        near = np.flatnonzero(alike(sketches[:line], sketches[line]))
-        while len(near := near[labels[near] != labels[line]]):
-            other, near = near[0], near[1:]
-            if similar(texts[line], texts[other], match.min_similarity):
-                labels[labels == labels[line]] = labels[other]
-                yield line, other
+def _tile_offsets(rows: pa.RecordBatch) -> np.ndarray:
+    return run_offsets(rows["group"].to_numpy(), rows["tile"].to_numpy())
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted rows anew, between tiles, into stretches with a bounded number of pairs."""
+    rest = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*rest, batch]).combine_chunks().to_batches()[0]
+        edges = _tile_offsets(rows)[:-1]
+        cuts = edges[run_offsets(np.cumsum(np.diff(edges) ** 2 // 2) // _PAIRS_AT_ONCE)]
+        yield from (rows[start:end] for start, end in pairwise(cuts))
+        rest = [rows[edges[-1] :]]
+    yield from rest
+
+
+def _alike_pairs(rows: pa.RecordBatch) -> np.ndarray:
+    """The row numbers of the pairs that meet in a tile, differ in label and are ``alike``."""
+    edges, labels = _tile_offsets(rows), rows["label"].to_numpy()
+    sketches = sketch_words(from_binaries(rows["sketch"])[0])
+    asking, answering = (np.flatnonzero(rows[role].to_numpy(zero_copy_only=False)) for role in ("asks", "answers"))
+    firsts = np.searchsorted(answering, edges[owners(edges)[asking]])
+    counts, pairs = np.searchsorted(answering, asking) - firsts, [np.empty((2, 0), np.intp)]
+    for start, end in pairwise(run_offsets(np.cumsum(counts) // _SKETCHES_AT_ONCE)):
+        a, b = np.repeat(asking[start:end], counts[start:end]), answering[ranges(firsts[start:end], counts[start:end])]
+        near = alike(sketches.take(a, axis=0), sketches.take(b, axis=0)) & (labels[a] != labels[b])
+        pairs.append([a[near], b[near]])
+    return np.hstack(pairs)
+
+
+def _spanning_links(rows: pa.RecordBatch, match: LineMatch) -> np.ndarray:
+    """Links between labels. Every line tries one partner, then ever more, so a flood joins up after few comparisons."""
+    _, examples, lines = np.unique(rows["line"].to_numpy(), return_index=True, return_inverse=True)
+    pairs = lines[_alike_pairs(rows)]
+    used = np.bincount(pairs.ravel(), minlength=len(examples)) > 0
+    pairs, examples = offsets_of(used)[pairs], examples[used]
+    keys = np.sort(pairs.max(axis=0) << 32 | pairs.min(axis=0))
+    a, b = np.divmod(keys[run_offsets(keys)[:-1]], 1 << 32)
+
+    texts = rows["text"].take(examples)
+    parts = (_normalised(Texts.of(pc.utf8_lower(texts[stretch]))) for stretch in by_size(texts))
+    spellings = Spellings([line.decode() for part in parts for line in to_binaries(part.data, part.offsets).tolist()])
+    names, labels = np.unique(rows["label"].to_numpy()[examples], return_inverse=True)
+    roots, n_partners = np.arange(len(names)), 1
+    while len(a):
+        now = np.arange(len(a)) - np.searchsorted(a, a) < n_partners
+        linked = np.flatnonzero(now)[spellings.similar(a[now], b[now], match.min_similarity)]
+        roots = smallest_reachable(len(names), roots[labels[a[linked]]], roots[labels[b[linked]]])[roots]
+        left = ~now & (roots[labels[a]] != roots[labels[b]])
+        a, b, n_partners = a[left], b[left], 4 * n_partners
+    return np.array([names, names[roots]])[:, names != names[roots]]

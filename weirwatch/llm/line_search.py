@@ -21,6 +21,7 @@ from weirwatch.llm.arrays import from_binaries, mix, offsets_of, owners, run_off
 from weirwatch.llm.components import connected_components, smallest_reachable
 from weirwatch.llm.frames import settle
 from weirwatch.llm.texts import by_size
+from weirwatch.operators.skew import attach
 from weirwatch.runtime import release
 
 N_BANDS, BAND_HASHES = 32, 3
@@ -34,7 +35,7 @@ _MIN_AGREEMENT = 0.3
 # Few enough characters for their hashes to stay in the processor's cache.
 _HASHED_AT_ONCE = 1 << 16
 _BUCKET_ROWS = 100_000
-_SMALL_GROUP = 16
+_SMALL_GROUP, _LONGEST_CHAIN = 16, 8192
 _LINES_PER_PASS, _MAX_PASSES = 50_000, 8
 
 
@@ -89,8 +90,8 @@ def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def alike_groups(lines: DataFrame) -> DataFrame:
     """Group rows of ``line`` and ``signatures`` such that any two that share a band and are ``alike`` share a group.
 
-    One row per ``group`` and ``line``, with its ``sketch``. Groups overlap. Many lines are searched a few bands at a
-    time, so that the shuffle files of all bands never exist together.
+    One row per ``group`` and ``line``, with its ``sketch``. Groups overlap, most of all those with one ``home``. Many
+    lines are searched a few bands at a time, so that the shuffle files of all bands never exist together.
     """
     entry = (F.col("line") * len(GRAM_WIDTHS) + F.col("tier")).alias("entry")
     entries, n_bytes = lines.select("line", F.inline("signatures")), 2 * BAND_HASHES
@@ -102,16 +103,28 @@ def alike_groups(lines: DataFrame) -> DataFrame:
         ordered = ordered.sortWithinPartitions("bucket")
         schema = "group bigint, size bigint, entry bigint, root bigint, sketch binary"
         found.append(settle(ordered.mapInArrow(_join, schema)))
-    members = reduce(DataFrame.union, found)
+    groups = _merged(reduce(DataFrame.union, found))
+    release(*found)
+    return groups
+
 
-    # Every band finds a slightly different part of a flood of near copies. Merged, the flood is verified only once.
+def _merged(members: DataFrame) -> DataFrame:
+    """Every band finds a slightly different part of a flood of near copies. Merged, the flood is verified only once.
+
+    In a large corpus, overlaps also chain up unrelated groups without end, and comparing all their lines would be
+    quadratic. Along such a chain only groups with the same ``root`` are merged. No group is ever divided.
+    """
     large = members.where(F.col("size") > _SMALL_GROUP)
     floods = connected_components(large.select("entry", "root"))
-    merged = large.select("entry", "sketch").distinct().join(floods.toDF("entry", "group"), "entry", "left")
-    small = members.where(F.col("size") <= _SMALL_GROUP).select("entry", "sketch", "group")
+    chained = large.select("entry", "root", "sketch").distinct().join(floods.toDF("entry", "chain"), "entry", "left")
+    chained = chained.withColumn("chain", F.coalesce("chain", "entry"))
+    endless = floods.groupBy(F.col("root").alias("chain")).count().where(F.col("count") >= _LONGEST_CHAIN)
+    home = F.when(F.col("count").isNull(), F.col("chain")).otherwise(F.col("root"))
+    merged = attach(chained, endless, ["chain"], spread_by="entry", how="left").select(home, home, "entry", "sketch")
+    small = members.where(F.col("size") <= _SMALL_GROUP).select(F.col("root").alias("home"), "group", "entry", "sketch")
     line = F.expr(f"entry div {len(GRAM_WIDTHS)}").alias("line")
-    groups = settle(small.union(merged).select(F.coalesce("group", "entry").alias("group"), line, "sketch").distinct())
-    release(floods, *found)
+    groups = settle(small.union(merged).select("home", "group", line, "sketch").distinct())
+    release(floods)
     return groups
 
 
@@ -167,7 +180,9 @@ def _join_buckets(rows: pa.RecordBatch) -> pa.RecordBatch:
     # A group is named after its members, so that it is recognised when several buckets find it.
     entries, names, sizes = rows["entry"].to_numpy(), np.zeros(len(rows), np.int64), np.bincount(roots)[roots]
     np.add.at(names, roots, mix(entries + 1).view(np.int64))
-    return _members(rows, names[roots], sizes, entries[roots]).filter(sizes > 1)
+    smallest = entries.copy()
+    np.minimum.at(smallest, roots, entries)
+    return _members(rows, names[roots], sizes, smallest[roots]).filter(sizes > 1)
 
 
 def _members(rows: pa.RecordBatch, *group_size_root: np.ndarray | int) -> pa.RecordBatch:
