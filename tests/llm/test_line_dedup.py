@@ -111,3 +111,15 @@ def test_a_long_chain_of_overlapping_groups_does_not_become_one_group(spark, mon
     members = spark.createDataFrame(rows, "group long, size long, entry long, root long, sketch binary")
     groups = line_search._merged(members).groupBy("group").agg({"line": "collect_list"}).collect()
     assert sorted(sorted(own) for _, own in groups) == [list(own) for own in (*chain, flood[1], range(2000, 2039))]
+
+
+def test_bands_travel_as_one_row_per_task_and_still_meet():
+    lines = [prose(seed, 40) for seed in range(200)]
+    signed = line_search.signatures(pa.array(lines + lines[:30]), 1.0).flatten()
+    entries = np.arange(230) * len(line_search.GRAM_WIDTHS) + signed.field("tier").to_numpy()
+    batch = pa.record_batch({"entry": entries, "minima": signed.field("minima"), "sketch": signed.field("sketch")})
+    (banded,) = line_search._banded([batch], np.arange(4), n_tasks=3)
+    assert banded["task"].to_pylist() == [0, 1, 2] and len(banded["entries"].flatten()) == 4 * 230
+    joined = [rows for task in range(3) for rows in line_search._join([line_search._unnested(banded[task : task + 1])])]
+    links = [(row["root"], row["entry"]) for rows in joined for row in rows.to_pylist() if row["root"] != row["entry"]]
+    assert sorted(links) == sorted(4 * list(zip(entries[:30], entries[200:])))

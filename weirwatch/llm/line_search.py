@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from weirwatch.llm.arrays import from_binaries, mix, offsets_of, owners, run_offsets, to_binaries, to_lists
 from weirwatch.llm.components import connected_components, smallest_reachable
-from weirwatch.llm.frames import settle
+from weirwatch.llm.frames import setting, settle, task_count
 from weirwatch.llm.texts import by_size
 from weirwatch.operators.skew import attach
 from weirwatch.runtime import release
@@ -37,6 +37,9 @@ _HASHED_AT_ONCE = 1 << 16
 _BUCKET_ROWS = 100_000
 _SMALL_GROUP, _LONGEST_CHAIN = 16, 8192
 _LINES_PER_PASS, _MAX_PASSES = 50_000, 8
+_ENTRIES_PER_TASK = 400_000
+_BANDED = "task int, buckets array<bigint>, entries array<bigint>, sketches binary"
+_MEMBERS = "group bigint, size bigint, entry bigint, root bigint, sketch binary"
 
 
 def signatures(lines: pa.Array, min_similarity: float) -> pa.Array:
@@ -94,15 +97,16 @@ def alike_groups(lines: DataFrame) -> DataFrame:
     lines are searched a few bands at a time, so that the shuffle files of all bands never exist together.
     """
     entry = (F.col("line") * len(GRAM_WIDTHS) + F.col("tier")).alias("entry")
-    entries, n_bytes = lines.select("line", F.inline("signatures")), 2 * BAND_HASHES
-    n_passes, found = min(lines.count() // _LINES_PER_PASS + 1, _MAX_PASSES), []
+    entries = lines.select("line", F.inline("signatures")).select(entry, "minima", "sketch")
+    n_lines, found = lines.count(), []
+    n_passes = min(n_lines // _LINES_PER_PASS + 1, _MAX_PASSES)
     for first in range(n_passes):
-        banded = entries.withColumn("band", F.explode(F.lit(list(range(first, N_BANDS, n_passes)))))
-        bucket = F.xxhash64("tier", "band", F.substring("minima", F.col("band") * n_bytes + 1, n_bytes))
-        ordered = banded.select(bucket.alias("bucket"), entry, "sketch").repartition("bucket")
-        ordered = ordered.sortWithinPartitions("bucket")
-        schema = "group bigint, size bigint, entry bigint, root bigint, sketch binary"
-        found.append(settle(ordered.mapInArrow(_join, schema)))
+        bands = np.arange(first, N_BANDS, n_passes)
+        n_tasks = task_count(lines, n_lines * len(bands), _ENTRIES_PER_TASK)
+        banded = entries.mapInArrow(partial(_banded, bands=bands, n_tasks=n_tasks), _BANDED)
+        members = banded.repartitionById(n_tasks, "task").mapInArrow(lambda own: _join(map(_unnested, own)), _MEMBERS)
+        with setting(lines.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"):
+            found.append(settle(members))
     groups = _merged(reduce(DataFrame.union, found))
     release(*found)
     return groups
@@ -128,23 +132,64 @@ def _merged(members: DataFrame) -> DataFrame:
     return groups
 
 
+def _banded(batches: Iterator[pa.RecordBatch], bands: np.ndarray, n_tasks: int) -> Iterator[pa.RecordBatch]:
+    """Every entry's bucket in each band, listed by the task that joins it. A row for each costs more than the join."""
+    for batch in batches:
+        entries, sketches = batch["entry"].to_numpy(), sketch_words(from_binaries(batch["sketch"])[0])
+        keys = np.empty((len(batch), len(bands), BAND_HASHES + 1), np.uint16)
+        keys[..., :-1] = from_binaries(batch["minima"], np.uint16)[0].reshape(-1, N_BANDS, BAND_HASHES)[:, bands]
+        keys[..., -1] = entries[:, None] % len(GRAM_WIDTHS) * N_BANDS + bands
+        buckets = keys.view(np.int64).ravel()
+        tasks = (mix(buckets) % np.uint64(n_tasks)).astype(np.min_scalar_type(n_tasks))
+        order = np.argsort(tasks, kind="stable")
+        edges, rows = run_offsets(tasks[order]), order // len(bands)
+        yield pa.record_batch(
+            {
+                "task": tasks[order[edges[:-1]]].astype(np.int32),
+                "buckets": to_lists(buckets[order], edges),
+                "entries": to_lists(entries[rows], edges),
+                "sketches": to_binaries(sketches.take(rows, axis=0).ravel(), edges * sketches.shape[1]),
+            }
+        )
+
+
+def _unnested(banded: pa.RecordBatch) -> pa.RecordBatch:
+    words = sketch_words(from_binaries(banded["sketches"])[0])
+    sketches = to_binaries(words.ravel(), np.arange(len(words) + 1) * words.shape[1])
+    columns = [banded["buckets"].flatten(), banded["entries"].flatten(), sketches]
+    return pa.record_batch(columns, ["bucket", "entry", "sketch"])
+
+
 def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The groups in sorted buckets. A bucket too large to hold is passed on whole as one group."""
-    rest, crowd = [], None
+    """The groups in a task's buckets. A bucket too large to hold is passed on whole as one group."""
+    held, crowds, room = [], {}, _BUCKET_ROWS
     for batch in batches:
-        if crowd:
-            n_more = np.count_nonzero(batch["bucket"].to_numpy() == crowd[0])
-            yield _members(batch[:n_more], *crowd)
-            batch = batch[n_more:]
-        if len(batch):
-            rows = pa.Table.from_batches([*rest, batch]).combine_chunks().to_batches()[0]
-            edges = run_offsets(rows["bucket"].to_numpy())
-            yield _join_buckets(rows[: edges[-2]])
-            rest = [rows[edges[-2] :]]
-            if len(rest[0]) > _BUCKET_ROWS:
-                crowd = (rest[0]["bucket"][0].as_py(), len(rest[0]), rest[0]["entry"][0].as_py())
-                yield _members(rest.pop(), *crowd)
-    yield from map(_join_buckets, rest)
+        for bucket, crowd in crowds.items():
+            inside = batch["bucket"].to_numpy() == bucket
+            yield _members(batch.filter(inside), bucket, *crowd)
+            batch = batch.filter(~inside)
+        held.append(batch)
+        room -= len(batch)
+        if room < 0:
+            rows = _together(held)
+            buckets, sizes = np.unique(rows["bucket"].to_numpy(), return_counts=True)
+            for bucket in buckets[sizes > _BUCKET_ROWS].tolist():
+                inside = rows["bucket"].to_numpy() == bucket
+                crowds[bucket] = inside.sum(), rows["entry"].to_numpy()[inside].min()
+                yield _members(rows.filter(inside), bucket, *crowds[bucket])
+                rows = rows.filter(~inside)
+            held, room = [rows], max(2 * len(rows), _BUCKET_ROWS)
+    if any(map(len, held)):
+        rows = _together(held)
+        held.clear()
+        order = np.argsort(rows["bucket"].to_numpy())
+        sizes = np.diff(run_offsets(rows["bucket"].to_numpy()[order]))
+        if sizes.max() > 1:
+            yield _join_buckets(rows.take(order[np.repeat(sizes > 1, sizes)]))
+
+
+def _together(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
 
 
 def _join_buckets(rows: pa.RecordBatch) -> pa.RecordBatch:
