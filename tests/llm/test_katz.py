@@ -1,6 +1,8 @@
 import math
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from weirwatch.llm import katz
 from weirwatch.llm.katz import Katz, KatzModel, fit_and_score, score_katz
 from weirwatch.llm.ngram_shards import good_turing
 from weirwatch.llm.parcels import pack, unpack
@@ -104,3 +107,21 @@ def test_nothing_to_learn_from_or_to_score(spark):
     docs = documents(spark, ["a b", None])
     assert sorted(fit_and_score(docs, F.lit(None))[1].collect()) == [(0, 3, 0, 0, 0, 0), (1, 1, 0, 0, 0, 0)]
     assert fit_and_score(docs.limit(0))[1].collect() == []
+
+
+def test_shards_that_take_turns_give_the_same_scores_and_free_their_parcels(spark, monkeypatch):
+    files, stage_parts = [], katz.stage_parts
+
+    def noting_files(*arguments, **options):
+        parts = stage_parts(*arguments, **options)
+        files.extend(Path(urlparse(name).path) for name in parts[0].inputFiles())
+        return parts
+
+    docs = documents(spark, TEXTS).repartition(5)
+    monkeypatch.setattr(katz, "stage_parts", noting_files)
+    monkeypatch.setattr(katz, "_MAX_WAVES", 3)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    _, scores = fit_and_score(docs, settings=Katz(keep_singletons=True, shard_tokens=2500))
+    expected = list(map(TextbookKatz(TEXTS, 3, True).score, TEXTS))
+    assert [row["score"] for row in sorted(scores.collect())] == pytest.approx(expected, rel=1e-10)
+    assert len({file.parent for file in files}) >= 4 and not any(file.exists() for file in files)

@@ -4,13 +4,18 @@ The model is one partitioned table per order, and no part of it is ever broadcas
 blocks. For each order, every block sends its distinct n-grams to the shards that hold them and gets back counts and
 backoff weights. An n-gram thus costs one entry per block however frequent it is, and the words after a frequent context
 are spread over as many shards as its count calls for.
+
+From three words up a table is as large as the corpus. Its shards then take turns, in a few waves, so that the table
+and its copy in shuffle files never exist in full together.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +28,14 @@ from weirwatch.llm.ngram_blocks import Block, tokenise
 from weirwatch.llm.ngram_shards import Level, Shard, good_turing
 from weirwatch.llm.parcels import pack, unpack
 from weirwatch.llm.texts import by_size, text_of
-from weirwatch.runtime import release
+from weirwatch.runtime import release, stage_parts
 from weirwatch.sources.folders import Folder
 
 ADDED_COUNT = 0.1
 _PARCELS = "block bigint, shard int, parcel binary"
 _TABLE = "shard int, parcel binary"
 _SETTINGS_FILE = "model.json"
+_MAX_WAVES = 8
 
 
 @dataclass(frozen=True)
@@ -151,13 +157,20 @@ def _restored(
         yield row, block, word_counts
 
 
+def _waves(rows: DataFrame, level: Level, n_tasks: int) -> list[range]:
+    """Cut tasks into waves of a whole number per core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = cores * math.ceil(n_tasks / cores / (_MAX_WAVES if level.order > 2 else 1))
+    return [range(start, min(start + size, n_tasks)) for start in range(0, n_tasks, size)]
+
+
 def _send(
     blocks: DataFrame,
     model: KatzModel,
-    n_shards: int,
+    level: Level,
     parcels: Callable[[Block, np.ndarray], Iterable[tuple[int, bytes]]],
-) -> GroupedData:
-    """The parcels of all blocks, by shard."""
+) -> Iterator[tuple[range, GroupedData]]:
+    """Wave by wave, the parcels of all blocks by shard. They are removed when the next wave is asked for."""
     levels, vocabulary = model.levels, model.vocabulary
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,11 +179,16 @@ def _send(
             columns = [pa.repeat(row["block"][0], len(shards)), pa.array(shards, pa.int32()), pa.array(contents)]
             yield pa.record_batch(columns, ["block", "shard", "parcel"])
 
-    return _by_shard(blocks.drop("ids").mapInArrow(post, _PARCELS), n_shards)
+    posted, waves = blocks.drop("ids").mapInArrow(post, _PARCELS), _waves(blocks, level, level.n_shards)
+    turn = F.floor(F.col("shard") / len(waves[0]))
+    parts = stage_parts(posted, turn, len(waves), **LARGE_ROWS) if len(waves) > 1 else [posted]
+    for wave, part in zip(waves, parts, strict=True):
+        yield wave, _by_shard(part, wave)
+        release(part)
 
 
-def _by_shard(rows: DataFrame, n_shards: int) -> GroupedData:
-    return rows.repartitionById(n_shards, "shard").groupBy("shard")
+def _by_shard(rows: DataFrame, wave: range) -> GroupedData:
+    return rows.where(F.col("shard").between(wave[0], wave[-1])).repartitionById(len(wave), "shard").groupBy("shard")
 
 
 def _learn(
@@ -185,20 +203,19 @@ def _learn(
         summary = np.array([len(shard.counts), counts.sum(), *frequencies])
         return pa.table({"shard": tallies["shard"][:1], "parcel": [shard.parcel()], "summary": [summary]})
 
-    tallies = _send(blocks, model, level.n_shards, lambda block, learn: block.tallies(level, learn))
-    counted = settle(tallies.applyInArrow(count, f"{_TABLE}, summary array<bigint>"), **LARGE_ROWS)
-    summary = F.col("summary")
-    totals = counted.agg(F.max(summary[0]), *(F.sum(summary[i]) for i in range(max_discounted + 3))).first()
+    sent = _send(blocks, model, level, lambda block, learn: block.tallies(level, learn))
+    schema, summary = f"{_TABLE}, summary array<bigint>", F.col("summary")
+    counted = {wave: settle(tallies.applyInArrow(count, schema), **LARGE_ROWS) for wave, tallies in sent}
+    sums = (F.sum(summary[i]) for i in range(max_discounted + 3))
+    totals = reduce(DataFrame.union, counted.values()).agg(F.max(summary[0]), *sums).first()
     stride, n_distinct, n_counted, *frequencies = (total or 0 for total in totals)
     # What the blocks did not send has a part that was seen once, and so was seen once itself.
     frequencies[0] += n_occurrences - n_counted
     finished = replace(level, discounts=good_turing(frequencies), stride=max(stride, 1))
-    table = _weigh(counted.drop("summary"), finished)
-    release(counted)
-    return finished, table, n_distinct
+    return finished, _weigh(counted, finished), n_distinct
 
 
-def _weigh(counted: DataFrame, level: Level) -> DataFrame:
+def _weigh(counted: dict[range, DataFrame], level: Level) -> DataFrame:
     """Give all contexts their backoffs. Spark adds up the masses of those that are spread over several shards."""
 
     def spread_masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,19 +229,25 @@ def _weigh(counted: DataFrame, level: Level) -> DataFrame:
         return pa.table({"shard": pa.repeat(key[0], 1), "parcel": [shard.parcel()]})
 
     columns = "context bigint, total bigint, stored bigint, freed double, covered double, home bigint, span bigint"
-    spread = (
-        counted.mapInArrow(spread_masses, columns)
+    spread = settle(
+        reduce(DataFrame.union, counted.values())
+        .mapInArrow(spread_masses, columns)
         .groupBy("context", "total", "home", "span")
         .agg(*(F.sum(name).alias(name) for name in ("stored", "freed", "covered")))
         .withColumn("shard", F.explode(F.sequence("home", F.col("home") + F.col("span") - 1)))
         .withColumn("shard", (F.col("shard") % level.n_shards).cast("int"))
     )
-    shards = _by_shard(counted, level.n_shards).cogroup(_by_shard(spread, level.n_shards))
-    return settle(shards.applyInArrow(weigh, _TABLE), **LARGE_ROWS)
+    weighted = []
+    for wave, own in counted.items():
+        shards = _by_shard(own.drop("summary"), wave).cogroup(_by_shard(spread, wave))
+        weighted.append(settle(shards.applyInArrow(weigh, _TABLE), **LARGE_ROWS))
+        release(own)
+    release(spread)
+    return reduce(DataFrame.union, weighted)
 
 
-def _look_up(blocks: DataFrame, model: KatzModel, order: int, with_rows: bool) -> DataFrame:
-    """What the table of an order answers to every block."""
+def _look_up(blocks: DataFrame, model: KatzModel, order: int, with_rows: bool) -> list[DataFrame]:
+    """What the table of an order answers to every block, in one table per wave."""
     level = model.levels[order - 1]
 
     def answer(requests: pa.Table, own: pa.Table) -> pa.Table:
@@ -232,32 +255,36 @@ def _look_up(blocks: DataFrame, model: KatzModel, order: int, with_rows: bool) -
         answers = shard.answers((parcel.as_py() for parcel in requests["parcel"]), with_rows)
         return requests.set_column(2, "parcel", pa.array(answers, pa.binary()))
 
-    requests = _send(blocks, model, level.n_shards, lambda block, _: block.requests(level))
-    shards = requests.cogroup(_by_shard(model.tables[order - 1], level.n_shards))
-    return settle(shards.applyInArrow(answer, _PARCELS), **LARGE_ROWS)
+    table, answered = model.tables[order - 1], []
+    for wave, requests in _send(blocks, model, level, lambda block, _: block.requests(level)):
+        answered.append(settle(requests.cogroup(_by_shard(table, wave)).applyInArrow(answer, _PARCELS), **LARGE_ROWS))
+    return answered
 
 
-def _with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
-    """The blocks with one more order's answers, each in a task of its own."""
+def _with_answers(blocks: DataFrame, answers: Sequence[DataFrame], level: Level) -> Iterator[DataFrame]:
+    """Wave by wave, the blocks with one more order's answers, each in a task of its own."""
     # A block's id holds the partition that made it, and in its low 33 bits its place there.
     origin, place = F.shiftright("block", 33), F.col("block") % 2**33
     n_origins, n_places = (1 + (last or 0) for last in blocks.agg(F.max(origin), F.max(place)).first())
 
-    def dealt(rows: DataFrame) -> DataFrame:
+    def dealt(rows: DataFrame, wave: range) -> DataFrame:
+        rows = rows.where(F.col("block").between(wave.start << 33, (wave.stop << 33) - 1))
         rows = rows.withColumn("task", (origin * n_places + place).cast("int"))
-        return rows.repartitionById(n_origins * n_places, "task")
+        return rows.repartitionById(len(wave) * n_places, "task")
 
-    gathered = dealt(answers).groupBy("task").agg(F.collect_list(F.struct("shard", "parcel")).alias("parcels"))
-    joined = dealt(blocks).join(gathered.hint("merge"), "task")
-    return joined.withColumn("answers", F.array_append("answers", F.sort_array("parcels"))).drop("task", "parcels")
+    parcels = F.collect_list(F.struct("shard", "parcel")).alias("parcels")
+    for wave in _waves(blocks, level, n_origins):
+        gathered = dealt(reduce(DataFrame.union, answers), wave).groupBy("task").agg(parcels)
+        joined = dealt(blocks, wave).join(gathered.hint("merge"), "task")
+        yield joined.withColumn("answers", F.array_append("answers", F.sort_array("parcels"))).drop("task", "parcels")
 
 
 def _advance(blocks: DataFrame, model: KatzModel, order: int) -> DataFrame:
     """Take the blocks through an order that is not the last. The word hashes are only needed for the first."""
     answers = _look_up(blocks, model, order, with_rows=True)
     lighter = blocks.withColumn("hashes", F.lit(pack(np.zeros(0, np.int64))))
-    advanced = settle(_with_answers(lighter, answers), **LARGE_ROWS)
-    release(blocks, answers)
+    advanced = settle(reduce(DataFrame.union, _with_answers(lighter, answers, model.levels[order - 1])), **LARGE_ROWS)
+    release(blocks, *answers)
     return advanced
 
 
@@ -280,5 +307,7 @@ def _scores(blocks: DataFrame, model: KatzModel, id_col: str) -> DataFrame:
 
     id_type = blocks.schema["ids"].dataType.elementType.simpleString()
     schema = f"id {id_type}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    answered = _with_answers(blocks, _look_up(blocks, model, len(levels), with_rows=False))
-    return answered.mapInArrow(add_up, schema).withColumnRenamed("id", id_col)
+    answers = _look_up(blocks, model, len(levels), with_rows=False)
+    scores = [settle(answered.mapInArrow(add_up, schema)) for answered in _with_answers(blocks, answers, levels[-1])]
+    release(blocks, *answers)
+    return reduce(DataFrame.union, scores).withColumnRenamed("id", id_col)

@@ -12,7 +12,7 @@ from weakref import WeakKeyDictionary
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ from weirwatch.sources.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 64 << 20
 SKETCH_TASKS = 4096
+_PART = "staged_part"
 
 _staged_in_scope: ContextVar[list[Folder]] = ContextVar("staged_in_scope")
 _staged_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
@@ -57,14 +58,33 @@ def stage(df: DataFrame, partition_by: Sequence[str] = (), **options: str) -> Da
     spark = df.sparkSession
     path = new_folder(spark, "staged")
     df.write.options(**options).partitionBy(*partition_by).parquet(path)
-    folder = Folder(spark, path)
-    folder.remove_at_exit()
-    _staged_in_scope.get([]).append(folder)
+    folder = _temporary(spark, path)
     staged = spark.read.schema(df.schema).parquet(path)
     _staged_folders[staged] = folder
     return staged
 
 
+def stage_parts(df: DataFrame, part: Column, n_parts: int, **options: str) -> list[DataFrame]:
+    """``stage`` in one pass a table for each ``part`` from 0 to ``n_parts - 1``, which can be released one by one."""
+    spark = df.sparkSession
+    path, numbered = new_folder(spark, "staged"), df.withColumn(_PART, part.cast("int"))
+    numbered.write.options(**options).partitionBy(_PART).parquet(path)
+    _temporary(spark, path)
+    staged = spark.read.schema(numbered.schema).parquet(path)
+    parts = [staged.where(staged[_PART] == number).drop(_PART) for number in range(n_parts)]
+    for number, table in enumerate(parts):
+        _staged_folders[table] = _temporary(spark, f"{path}/{_PART}={number}")
+    return parts
+
+
+def _temporary(spark: SparkSession, path: str) -> Folder:
+    """Mark a folder that has just been staged for removal."""
+    folder = Folder(spark, path)
+    folder.remove_at_exit()
+    _staged_in_scope.get([]).append(folder)
+    return folder
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that ``stage`` returned and that nothing will read again. Any other DataFrame is left alone."""
     for table in tables:
