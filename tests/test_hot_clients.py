@@ -195,3 +195,17 @@ def test_models_beyond_the_broadcast_limit_give_the_same_scores(spark, odd_dir,
 def test_an_oversized_broadcast_is_refused(spark):
     with pytest.raises(ValueError, match="too many to broadcast"):
         runtime.share(spark, np.zeros(runtime.BROADCAST_BYTES + 1, np.int8))
+
+
+def test_a_relay_computes_each_vector_once_and_sizes_its_legs_by_the_split_clients(spark, table):
+    computed, recipe = spark.sparkContext.accumulator(0), Recipe(batch_size=16, shuffle=False)
+
+    def counting(vector):
+        computed.add(1)
+        return vector
+
+    rows = runtime.stage(table).withColumn("features", F.udf(counting, "array<double>")("features"))
+    with Examples(rows, BOUNDS, key="id", unique_key=True).by_client("site", 176, recipe.order).cached() as clients:
+        np.testing.assert_allclose(training.mean_row(clients), X.mean(axis=0))
+        assert [leg.blocks.rdd.getNumPartitions() for leg in clients.legs] == [2, 2]
+    assert computed.value == len(X)

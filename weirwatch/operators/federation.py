@@ -63,7 +63,7 @@ def _train_clients(clients: Shards, architecture: Architecture, start: StartingW
     if clients.depth == 1:
         results = clients.map(train_whole)
     else:
-        with clients.cached() as cached:
+        with clients.cached(legs_only=True) as cached:
             states = _train_as_relay(cached.legs, architecture, lambda shard: start(shard)[None], recipe, epochs)
             by_leg = (leg.map_with(_at_leg(states, number), losses) for number, leg in enumerate(cached.legs))
             scored = with_client_states(mean_by_client(reduce(DataFrame.union, by_leg)), states)

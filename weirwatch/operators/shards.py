@@ -130,17 +130,27 @@ class Examples:
             max_rows = max(max_rows // order.unit, 1) * order.unit
             rows = rows.withColumn("key", self._place_in(order))
         sizes = rows.groupBy("client").agg(F.count("*").alias("client_rows"))
-        summary = sizes.agg(F.count("*"), F.sum("client_rows"), F.max("client_rows")).first()
+        is_large = F.col("client_rows") > max_rows
+        hashes = F.collect_list(F.when(is_large, F.xxhash64("client")))
+        large, *summary = sizes.agg(hashes, F.count("*"), F.sum("client_rows"), F.max("client_rows")).first()
         n_clients, n_rows, largest = (value or 0 for value in summary)
+        n_tasks = max(self._cores, n_rows // self._rows_in(SHARD_BYTES))
 
         if largest <= max_rows:
-            rows = _as_whole_clients(rows)
-        else:
-            rows = attach(rows, sizes.where(F.col("client_rows") > max_rows), ["client"], spread_by="key", how="left")
+            shards = self._shuffled(_as_whole_clients(rows), n_tasks)
+        elif order is None:
+            rows = attach(rows, sizes.where(is_large), ["client"], spread_by="key", how="left")
             rows = rows.withColumn("n_shards", F.ceil(F.coalesce("client_rows", F.lit(1)) / max_rows).cast("int"))
-            rows = deal(rows, "key", self.unique_key) if order is None else self._cut_in_order(rows, max_rows)
+            shards = self._shuffled(deal(rows, "key", self.unique_key), n_tasks)
+        else:
+            # There is at most one large client per full shard. Unlike a join with them, a filter runs before the
+            # vectors are computed, so each is computed on one side only.
+            is_split = F.xxhash64("client").isin(large)
+            whole = self._shuffled(_as_whole_clients(rows.where(~is_split)), n_tasks)
+            split = self._shuffled(self._cut_in_order(rows.where(is_split), max_rows), n_tasks)
+            sides, leg_tasks = (whole.blocks, split.blocks), min(2 * len(large), n_tasks)
+            shards = replace(whole, blocks=DataFrame.union(*sides), sides=sides, leg_tasks=leg_tasks)
 
-        shards = self._shuffled(rows, max(self._cores, n_rows // self._rows_in(SHARD_BYTES)))
         depth, run_rows = max(math.ceil(largest / max_rows), 1), 0 if order is None else max_rows
         return replace(shards, n_rows=n_rows, n_clients=n_clients, depth=depth, order=order, run_rows=run_rows)
 
@@ -150,12 +160,12 @@ class Examples:
         draw = [] if order.seed is None else [F.xxhash64(F.lit(order.seed), *parts).alias("draw")]
         return F.struct(*draw, *parts)
 
-    def _cut_in_order(self, rows: DataFrame, max_rows: int) -> DataFrame:
+    def _cut_in_order(self, large: DataFrame, max_rows: int) -> DataFrame:
         """Number each large client's rows, on the keys alone, and start a new shard after every ``max_rows``.
 
-        Copies of a row travel as one, and may reach over several shards. The other clients' rows are not joined.
+        Copies of a row travel as one, and may reach over several shards.
         """
-        large, first, copies = rows.where(F.col("n_shards") > 1), F.col("copies_before"), F.col("copies")
+        first, copies, total = F.col("copies_before"), F.col("copies"), F.col("copies_total")
         if self.unique_key:
             large = large.withColumn("copies", F.lit(1))
         else:
@@ -165,10 +175,11 @@ class Examples:
             running_totals(large.select("client", "key", "copies"), "key", ["copies"], by=["client"])
             .withColumn("shard", F.explode(F.sequence(F.floor(first / max_rows), F.floor(last / max_rows))))
             .withColumn("copies", F.least(first + copies, start + max_rows) - F.greatest(first, start))
-            .select("client", "key", F.col("shard").cast("int"), "copies")
+            .withColumns({"client_rows": total, "n_shards": F.ceil(total / max_rows).cast("int")})
+            .select(*_CLIENT_COLUMNS, "key", F.col("shard").cast("int"), "copies")
         )
-        cut = join_on(large.drop("copies"), places, ["client", "key"])
-        return cut.unionByName(_as_whole_clients(rows.where(F.col("n_shards") == 1)))
+        # Spark takes a vector for a single number when it estimates sizes, and would broadcast far too many.
+        return join_on(large.drop("copies").hint("merge"), places, ["client", "key"])
 
     def _shuffled(self, rows: DataFrame, n_tasks: int) -> Shards:
         if self.key is None:
@@ -234,7 +245,8 @@ class Shards:
     """Packed training rows, and the passes that can be made over them.
 
     ``depth`` is the most shards of any client. Shards cut in an ``order`` are runs of ``run_rows``. While such shards
-    are cached, ``legs`` hold the split clients' first shards, their second and so on.
+    are cached, ``legs`` hold the split clients' first shards, their second and so on, each in ``leg_tasks`` partitions.
+    ``sides`` are the blocks of the whole clients and those of the split ones.
     """
 
     blocks: DataFrame
@@ -248,6 +260,8 @@ class Shards:
     order: Order | None = None
     run_rows: int = 0
     legs: tuple[Shards, ...] = ()
+    sides: tuple[DataFrame, ...] = ()
+    leg_tasks: int = 0
 
     @property
     def spark(self) -> SparkSession:
@@ -258,30 +272,35 @@ class Shards:
         return self.width, self.dtype, self.run_rows
 
     @contextmanager
-    def cached(self) -> Iterator[Shards]:
+    def cached(self, legs_only: bool = False) -> Iterator[Shards]:
         """Keep one copy of the blocks on the executors meanwhile, for work that makes more than one pass.
 
         Each leg is partitioned once and cached on its own, so that running it reads no other leg and moves only states.
+        Its tasks follow the number of split clients, since a larger table also has more legs to run in turn.
         """
         with ExitStack() as stack:
             if self.legs:
                 yield self
-            elif self.order is None or self.depth == 1:
+            elif not self.sides:
                 stack.enter_context(kept(self.blocks))
                 yield self
             else:
-                leg = F.when(F.col("n_shards") > 1, F.col("shard")).otherwise(-1)
-                staged = stage(self.blocks.withColumn("leg", leg), partition_by=["leg"])
+                whole, split = self.sides
+                staged = stage(split.withColumn("leg", F.col("shard")), partition_by=["leg"])
                 stack.callback(release, staged)
-                parts = (staged.where(F.col("leg") == number).drop("leg") for number in range(-1, self.depth))
-                parts = [_to_tasks(part, self.n_tasks).sortWithinPartitions("client", "block") for part in parts]
-                whole, *legs = (stack.enter_context(kept(part)) for part in parts)
-                blocks = reduce(DataFrame.union, legs, whole).drop("task")
-                yield replace(self, blocks=blocks, legs=tuple(replace(self, blocks=leg) for leg in legs))
+                parts = (staged.where(F.col("leg") == number).drop("leg") for number in range(self.depth))
+                parts = (_to_tasks(part, self.leg_tasks).sortWithinPartitions("client", "block") for part in parts)
+                parts = [stack.enter_context(kept(part)) for part in parts]
+                if not legs_only:
+                    stack.enter_context(kept(whole))
+                blocks = reduce(DataFrame.union, (part.drop("task") for part in parts), whole)
+                legs = tuple(replace(self, blocks=part, n_tasks=self.leg_tasks, sides=()) for part in parts)
+                yield replace(self, blocks=blocks, legs=legs)
 
     def whole_clients(self) -> Shards:
         """The clients that fit one shard."""
-        return replace(self, blocks=self.blocks.where(F.col("n_shards") == 1))
+        blocks = self.sides[0] if self.sides else self.blocks.where(F.col("n_shards") == 1)
+        return replace(self, blocks=blocks, sides=())
 
     def split_clients(self) -> Shards:
         """The other clients, partitioned so that once they are cached, ``map_with`` moves only the states."""
