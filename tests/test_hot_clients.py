@@ -209,3 +209,11 @@ def test_a_relay_computes_each_vector_once_and_sizes_its_legs_by_the_split_clien
         np.testing.assert_allclose(training.mean_row(clients), X.mean(axis=0))
         assert [leg.blocks.rdd.getNumPartitions() for leg in clients.legs] == [2, 2]
     assert computed.value == len(X)
+
+
+@pytest.mark.parametrize("dtype", ["float32", "float64"])
+def test_more_clients_get_more_tasks_and_not_larger_ones(spark, unlabelled, monkeypatch, dtype):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr(shards, "SORT_BYTES", X.nbytes // 16)
+    sizes = replace(unlabelled, dtype=dtype).by_client("id").blocks.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in sizes) == len(X) and len(sizes) == 16 and max(n for _, n in sizes) < 2 * len(X) / 16

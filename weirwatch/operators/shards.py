@@ -33,7 +33,9 @@ from weirwatch.operators.sums import sum_vectors
 from weirwatch.runtime import kept, release, spread, stage
 
 SHARD_BYTES = 128 << 20
-# Beyond this a task takes several shards in turn, which keeps the number of shuffle blocks and partial sums down.
+# The clients' rows that a task sorts on average. They are still doubles then, whatever the type of the shards.
+SORT_BYTES = 64 << 20
+# Beyond this a task takes several even shards in turn, which keeps the number of shuffle blocks and partial sums down.
 TASKS_PER_CORE = 8
 # The most copies of a client's state that one task writes.
 MAX_COPIES = 1024
@@ -118,7 +120,8 @@ class Examples:
         n_shards = max(math.ceil(n_rows / shard_rows), 1)
         rows = self._rows().withColumns({"client_rows": F.lit(n_rows).cast("bigint"), "n_shards": F.lit(n_shards)})
         rows = rows.withColumn("key", self._place_in(Order(unit=1, seed=0)))
-        return replace(self._shuffled(deal(rows, "key", self.unique_key), n_shards), n_rows=n_rows, depth=n_shards)
+        n_tasks = min(n_shards, TASKS_PER_CORE * self._cores)
+        return replace(self._shuffled(deal(rows, "key", self.unique_key), n_tasks), n_rows=n_rows, depth=n_shards)
 
     def by_client(self, client: str, max_rows: int | None = None, order: Order | None = None) -> Shards:
         """One shard per client, null being a client too, or several for a client of more than ``max_rows``.
@@ -134,7 +137,7 @@ class Examples:
         hashes = F.collect_list(F.when(is_large, F.xxhash64("client")))
         large, *summary = sizes.agg(hashes, F.count("*"), F.sum("client_rows"), F.max("client_rows")).first()
         n_clients, n_rows, largest = (value or 0 for value in summary)
-        n_tasks = max(self._cores, n_rows // self._rows_in(SHARD_BYTES))
+        n_tasks = max(self._cores, math.ceil(n_rows * self.width * 8 / SORT_BYTES))
 
         if largest <= max_rows:
             shards = self._shuffled(_as_whole_clients(rows), n_tasks)
@@ -184,7 +187,6 @@ class Examples:
     def _shuffled(self, rows: DataFrame, n_tasks: int) -> Shards:
         if self.key is None:
             raise ValueError("spreading rows over shards needs a key")
-        n_tasks = min(n_tasks, TASKS_PER_CORE * self._cores)
         blocks = self._pack(_to_tasks(rows, n_tasks).sortWithinPartitions("client", "shard", "key"))
         return Shards(blocks, self.bounds, self.width, self.dtype, n_tasks)
 
