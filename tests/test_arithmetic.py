@@ -144,3 +144,15 @@ def test_a_model_refuses_parts_that_do_not_fit():
         Model("m", architecture, bounds, np.zeros(4))
     with pytest.raises(ValueError, match="not finite"):
         Model("m", architecture, bounds, np.array([0, np.nan, 0]))
+
+
+@pytest.mark.parametrize(("width", "n_positions"), [(5, 1), (6, 9), (7, 3), (7, 64)])
+def test_a_convolution_in_tiles_equals_the_sum_over_its_taps(width, n_positions):
+    rng = np.random.default_rng(width)
+    x, kernel = rng.normal(size=(11, n_positions, 12)), rng.normal(size=(width, 12, 4))
+    x[-1] = x[0]
+    padded = np.pad(x, ((0, 0), ((width - 1) // 2, width // 2), (0, 0)))
+    expected = sum(padded[:, shift : shift + n_positions] @ tap for shift, tap in enumerate(kernel))
+    found = arithmetic._convolve_in_tiles(x, kernel)
+    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-11)
+    assert (found[-1] == found[0]).all() and (arithmetic._convolve(x, kernel) == found).all()
