@@ -217,3 +217,11 @@ def test_more_clients_get_more_tasks_and_not_larger_ones(spark, unlabelled, monk
     monkeypatch.setattr(shards, "SORT_BYTES", X.nbytes // 16)
     sizes = replace(unlabelled, dtype=dtype).by_client("id").blocks.groupBy(F.spark_partition_id()).count().collect()
     assert sum(n for _, n in sizes) == len(X) and len(sizes) == 16 and max(n for _, n in sizes) < 2 * len(X) / 16
+
+
+def test_a_single_epoch_caches_nothing(unlabelled, monkeypatch):
+    recipe = Recipe(batch_size=16, shard_rows=100)
+    with unlabelled.evenly(recipe.shard_rows).cached() as cached:
+        expected = training.fit_distributed(cached, MODEL, recipe)[-1]
+    monkeypatch.setattr(shards, "kept", lambda df: pytest.fail("rows that are read once were cached"))
+    assert (training.fit_network(unlabelled, MODEL, recipe).weights == expected.weights).all()
