@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from weirwatch.llm import katz
 from weirwatch.llm.katz import Katz, KatzModel, fit_and_score, score_katz
-from weirwatch.llm.ngram_shards import good_turing
+from weirwatch.llm.ngram_shards import Level, Shard, good_turing
 from weirwatch.llm.parcels import pack, unpack
 
 TEXTS = [*ODD_TEXTS, *(prose(seed % 70, 80) for seed in range(90)), prose(99, 6000)]
@@ -125,3 +126,30 @@ def test_shards_that_take_turns_give_the_same_scores_and_free_their_parcels(spar
     expected = list(map(TextbookKatz(TEXTS, 3, True).score, TEXTS))
     assert [row["score"] for row in sorted(scores.collect())] == pytest.approx(expected, rel=1e-10)
     assert len({file.parent for file in files}) >= 4 and not any(file.exists() for file in files)
+
+
+def test_counting_a_shard_needs_little_more_memory_than_its_result():
+    rng, ones = np.random.default_rng(0), np.ones(20_000, np.int64)
+    contexts, words = np.sort(rng.integers(1 << 26, size=(10, len(ones)))), rng.integers(1 << 18, size=len(ones))
+    parcels = [pack(own, ones, words, ones, ones, 9 * ones, ones) for own in contexts]
+    tracemalloc.start()
+    try:
+        shard, *_ = Shard.tally(parcels, Level(3, 1, 10**6, 1), Level(2, 1, 10**6, 1))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert shard.counts.sum() == contexts.size
+    assert peak < 2 * sum(column.nbytes for column in shard)
+
+
+def test_learning_posts_each_order_once_and_scores_like_a_separate_look_up(spark, monkeypatch):
+    orders, send, docs = [], katz._send, documents(spark, TEXTS)
+
+    def noting_orders(blocks, model, level, parcels):
+        orders.append(level.order)
+        return send(blocks, model, level, parcels)
+
+    monkeypatch.setattr(katz, "_send", noting_orders)
+    model, scores = fit_and_score(docs, F.col("doc_id") % 3 > 0, settings=Katz(keep_singletons=True))
+    assert orders == [1, 2, 3]
+    assert sorted(scores.collect()) == sorted(score_katz(docs, model).collect())

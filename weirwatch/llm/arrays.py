@@ -44,6 +44,21 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def sort_together(keys: np.ndarray, values: np.ndarray) -> None:
+    """Sort both in place by key. Where key and value fit one integer, sorting those is several times faster."""
+    key_bits, value_bits = (int(column.max(initial=0)).bit_length() for column in (keys, values))
+    if key_bits + value_bits > 63:
+        order = np.argsort(keys)
+        keys[:] = keys[order]
+        values[:] = values[order]
+        return
+    keys <<= value_bits
+    keys |= values
+    keys.sort()
+    np.bitwise_and(keys, (1 << value_bits) - 1, out=values)
+    keys >>= value_bits
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A well-spread unsigned 64-bit hash of each integer."""
     hashes = values.astype(np.uint64)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +32,14 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free the shuffle files of a block's jobs as each ends, instead of at some later garbage collection."""
+    return setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
 def settle(df: DataFrame, **options: str) -> DataFrame:
-    """``stage`` a table, and free the shuffle files that made it now instead of at some later garbage collection."""
-    with setting(df.sparkSession, _SHUFFLE_CLEANUP, "true"):
+    """``stage`` a table, and free the shuffle files that made it."""
+    with freeing_shuffles(df.sparkSession):
         return stage(df, **options)
 
 

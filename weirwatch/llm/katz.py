@@ -3,7 +3,7 @@
 The model is one partitioned table per order, and no part of it is ever broadcast or collected. Documents travel in
 blocks. For each order, every block sends its distinct n-grams to the shards that hold them and gets back counts and
 backoff weights. An n-gram thus costs one entry per block however frequent it is, and the words after a frequent context
-are spread over as many shards as its count calls for.
+are spread over as many shards as its count calls for. While learning, the same parcel is both tally and request.
 
 From three words up a table is as large as the corpus. Its shards then take turns, in a few waves, so that the table
 and its copy in shuffle files never exist in full together.
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.llm.arrays import offsets_of, reduce_rows, to_lists
-from weirwatch.llm.frames import LARGE_ROWS, settle, task_count
+from weirwatch.llm.frames import LARGE_ROWS, freeing_shuffles, settle, task_count
 from weirwatch.llm.ngram_blocks import Block, tokenise
 from weirwatch.llm.ngram_shards import Level, Shard, good_turing
 from weirwatch.llm.parcels import pack, unpack
@@ -37,6 +37,8 @@ _TABLE = "shard int, parcel binary"
 _SETTINGS_FILE = "model.json"
 _MAX_WAVES = 8
 
+Waves = Iterable[tuple[range, DataFrame]]
+
 
 @dataclass(frozen=True)
 class Katz:
@@ -98,12 +100,13 @@ def fit_and_score(
 
     model = KatzModel((), (), 0)
     for order, n_occurrences in enumerate(n_grams, 1):
-        if model.levels:
-            blocks = _advance(blocks, model, order - 1)
         level = Level(order, n_shards, n_grams[0], 1 if order <= 2 or settings.keep_singletons else 2)
-        level, table, n_distinct = _learn(blocks, model, level, n_occurrences, settings.max_discounted)
+        level, table, n_distinct, places = _learn(blocks, model, level, n_occurrences, settings.max_discounted)
         model = KatzModel((*model.levels, level), (*model.tables, table), model.vocabulary or n_distinct)
-    return model, _scores(blocks, model, id_col)
+        answers = _answer(places, table, with_rows=order < settings.order, located=True)
+        if order < settings.order:
+            blocks = _advance(blocks, answers, level)
+    return model, _scores(blocks, answers, model, id_col)
 
 
 def score_katz(
@@ -121,9 +124,9 @@ def score_katz(
     they are. Other columns are not read.
     """
     blocks = _blocks(docs, F.lit(False), id_col, text_col, block_bytes)
-    for order in range(1, len(model.levels)):
-        blocks = _advance(blocks, model, order)
-    return _scores(blocks, model, id_col)
+    for level in model.levels[:-1]:
+        blocks = _advance(blocks, _look_up(blocks, model, level), level)
+    return _scores(blocks, _look_up(blocks, model, model.levels[-1]), model, id_col)
 
 
 def _blocks(docs: DataFrame, learn: Column, id_col: str, text_col: str, block_bytes: int) -> DataFrame:
@@ -136,6 +139,8 @@ def _blocks(docs: DataFrame, learn: Column, id_col: str, text_col: str, block_by
             lists = [to_lists(values, np.array([0, len(ids)])) for values in (ids, learnt, lengths)]
             columns = [*lists, [pack(codes)], [pack(hashes)]]
             yield pa.record_batch(columns, ["ids", "learn", "lengths", "codes", "hashes"])
+        # The worker lives on, and later steps have no use for what Arrow keeps in reserve.
+        pa.default_memory_pool().release_unused()
 
     ids = f"ids array<{texts.schema['id'].dataType.simpleString()}>"
     blocks = texts.mapInArrow(cut, f"{ids}, learn array<boolean>, lengths array<bigint>, codes binary, hashes binary")
@@ -143,18 +148,19 @@ def _blocks(docs: DataFrame, learn: Column, id_col: str, text_col: str, block_by
     return settle(blocks.withColumns({"block": F.monotonically_increasing_id(), "answers": answers}), **LARGE_ROWS)
 
 
-def _restored(
-    batches: Iterable[pa.RecordBatch], levels: Sequence[Level], vocabulary: int
-) -> Iterator[tuple[pa.RecordBatch, Block, np.ndarray | None]]:
-    """Each row of blocks, the block with all its answers taken in, and the count of each token's word."""
-    for row in (batch[i : i + 1] for batch in batches for i in range(len(batch))):
-        codes, hashes = (unpack(row[name][0].as_py())[0] for name in ("codes", "hashes"))
-        block = Block(row["lengths"].flatten().to_numpy(), codes, hashes, max(vocabulary, 1))
-        word_counts = None
-        for level, answers in zip(levels, row["answers"][0].as_py(), strict=False):
-            block.take_in(level, [(answer["shard"], answer["parcel"]) for answer in answers])
-            word_counts = block.token_counts() if level.order == 1 else word_counts
-        yield row, block, word_counts
+def _each_row(blocks: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply ``work`` to one block at a time, so that a task never holds two unpacked."""
+    return blocks.mapInArrow(lambda batches: (work(b[i : i + 1]) for b in batches for i in range(len(b))), schema)
+
+
+def _restored(row: pa.RecordBatch, levels: Sequence[Level], unseen_words: int | None = None) -> Iterator[Block]:
+    """A row's block as it was cut, and the same block again after taking in each order's answers."""
+    packed = (unpack(row[name][0].as_py())[0] for name in ("codes", "hashes"))
+    block = Block(row["lengths"].flatten().to_numpy(), *packed, unseen_words)
+    yield block
+    for level, answers in zip(levels, row["answers"][0], strict=False):
+        block.take_in(level, [(answer["shard"], answer["parcel"]) for answer in answers.as_py()])
+        yield block
 
 
 def _waves(rows: DataFrame, level: Level, n_tasks: int) -> list[range]:
@@ -169,21 +175,21 @@ def _send(
     model: KatzModel,
     level: Level,
     parcels: Callable[[Block, np.ndarray], Iterable[tuple[int, bytes]]],
-) -> Iterator[tuple[range, GroupedData]]:
-    """Wave by wave, the parcels of all blocks by shard. They are removed when the next wave is asked for."""
-    levels, vocabulary = model.levels, model.vocabulary
+) -> Waves:
+    """Wave by wave, the parcels of all blocks. They are removed when the next wave is asked for."""
+    levels = model.levels
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, block, _ in _restored(batches, levels, vocabulary):
-            shards, contents = zip(*parcels(block, row["learn"].flatten().to_numpy(zero_copy_only=False)), strict=True)
-            columns = [pa.repeat(row["block"][0], len(shards)), pa.array(shards, pa.int32()), pa.array(contents)]
-            yield pa.record_batch(columns, ["block", "shard", "parcel"])
+    def post(row: pa.RecordBatch) -> pa.RecordBatch:
+        *_, block = _restored(row, levels)
+        shards, contents = zip(*parcels(block, row["learn"].flatten().to_numpy(zero_copy_only=False)), strict=True)
+        columns = [pa.repeat(row["block"][0], len(shards)), pa.array(shards, pa.int32()), pa.array(contents)]
+        return pa.record_batch(columns, ["block", "shard", "parcel"])
 
-    posted, waves = blocks.drop("ids").mapInArrow(post, _PARCELS), _waves(blocks, level, level.n_shards)
+    posted, waves = _each_row(blocks.drop("ids"), post, _PARCELS), _waves(blocks, level, level.n_shards)
     turn = F.floor(F.col("shard") / len(waves[0]))
     parts = stage_parts(posted, turn, len(waves), **LARGE_ROWS) if len(waves) > 1 else [posted]
     for wave, part in zip(waves, parts, strict=True):
-        yield wave, _by_shard(part, wave)
+        yield wave, part
         release(part)
 
 
@@ -193,26 +199,34 @@ def _by_shard(rows: DataFrame, wave: range) -> GroupedData:
 
 def _learn(
     blocks: DataFrame, model: KatzModel, level: Level, n_occurrences: int, max_discounted: int
-) -> tuple[Level, DataFrame, int]:
-    """The next order of a model: its finished level, its table, and how many n-grams that holds."""
+) -> tuple[Level, DataFrame, int, Waves]:
+    """The next order of a model: its finished level, its table, how many n-grams that holds, and the blocks' places."""
     below = model.levels[-1] if model.levels else None
 
     def count(tallies: pa.Table) -> pa.Table:
-        shard, counts = Shard.tally(tallies["parcel"].to_pylist(), level, below)
+        shard, counts, places = Shard.tally([parcel.as_buffer() for parcel in tallies["parcel"]], level, below)
         frequencies = np.bincount(np.minimum(counts, max_discounted + 2), minlength=max_discounted + 3)[1:-1]
-        summary = np.array([len(shard.counts), counts.sum(), *frequencies])
-        return pa.table({"shard": tallies["shard"][:1], "parcel": [shard.parcel()], "summary": [summary]})
-
-    sent = _send(blocks, model, level, lambda block, learn: block.tallies(level, learn))
-    schema, summary = f"{_TABLE}, summary array<bigint>", F.col("summary")
-    counted = {wave: settle(tallies.applyInArrow(count, schema), **LARGE_ROWS) for wave, tallies in sent}
+        return pa.table(
+            {
+                "block": [None, *tallies["block"].to_pylist()],
+                "shard": pa.repeat(tallies["shard"][0], 1 + len(places)),
+                "parcel": [shard.parcel(), *places],
+                "summary": [np.array([len(shard.counts), counts.sum(), *frequencies]), *[None] * len(places)],
+            }
+        )
+
+    counted, places, summary = {}, {}, F.col("summary")
+    for wave, tallies in _send(blocks, model, level, lambda block, learn: block.tallies(level, learn)):
+        both = _by_shard(tallies, wave).applyInArrow(count, f"{_PARCELS}, summary array<bigint>")
+        with freeing_shuffles(blocks.sparkSession):
+            counted[wave], places[wave] = stage_parts(both, summary.isNull(), 2, **LARGE_ROWS)
     sums = (F.sum(summary[i]) for i in range(max_discounted + 3))
     totals = reduce(DataFrame.union, counted.values()).agg(F.max(summary[0]), *sums).first()
     stride, n_distinct, n_counted, *frequencies = (total or 0 for total in totals)
     # What the blocks did not send has a part that was seen once, and so was seen once itself.
     frequencies[0] += n_occurrences - n_counted
     finished = replace(level, discounts=good_turing(frequencies), stride=max(stride, 1))
-    return finished, _weigh(counted, finished), n_distinct
+    return finished, _weigh(counted, finished), n_distinct, places.items()
 
 
 def _weigh(counted: dict[range, DataFrame], level: Level) -> DataFrame:
@@ -239,25 +253,32 @@ def _weigh(counted: dict[range, DataFrame], level: Level) -> DataFrame:
     )
     weighted = []
     for wave, own in counted.items():
-        shards = _by_shard(own.drop("summary"), wave).cogroup(_by_shard(spread, wave))
+        shards = _by_shard(own.drop("block", "summary"), wave).cogroup(_by_shard(spread, wave))
         weighted.append(settle(shards.applyInArrow(weigh, _TABLE), **LARGE_ROWS))
         release(own)
     release(spread)
     return reduce(DataFrame.union, weighted)
 
 
-def _look_up(blocks: DataFrame, model: KatzModel, order: int, with_rows: bool) -> list[DataFrame]:
-    """What the table of an order answers to every block, in one table per wave."""
-    level = model.levels[order - 1]
+def _look_up(blocks: DataFrame, model: KatzModel, level: Level) -> list[DataFrame]:
+    """What one of a finished model's tables answers to every block."""
+    requests = _send(blocks, model, level, lambda block, _: block.requests(level))
+    return _answer(requests, model.tables[level.order - 1], with_rows=level.order < len(model.levels), located=False)
+
+
+def _answer(asked: Waves, table: DataFrame, with_rows: bool, located: bool) -> list[DataFrame]:
+    """One table of answers per wave of requests, or of their places if counting has already ``located`` them."""
 
     def answer(requests: pa.Table, own: pa.Table) -> pa.Table:
-        shard = Shard.read(*own["parcel"].to_pylist())
-        answers = shard.answers((parcel.as_py() for parcel in requests["parcel"]), with_rows)
+        shard, parcels = Shard.read(*own["parcel"].to_pylist()), (parcel.as_py() for parcel in requests["parcel"])
+        answers = shard.answers(parcels if located else shard.locate(parcels), with_rows)
         return requests.set_column(2, "parcel", pa.array(answers, pa.binary()))
 
-    table, answered = model.tables[order - 1], []
-    for wave, requests in _send(blocks, model, level, lambda block, _: block.requests(level)):
-        answered.append(settle(requests.cogroup(_by_shard(table, wave)).applyInArrow(answer, _PARCELS), **LARGE_ROWS))
+    answered = []
+    for wave, requests in asked:
+        paired = _by_shard(requests.select("block", "shard", "parcel"), wave).cogroup(_by_shard(table, wave))
+        answered.append(settle(paired.applyInArrow(answer, _PARCELS), **LARGE_ROWS))
+        release(requests)
     return answered
 
 
@@ -279,35 +300,39 @@ def _with_answers(blocks: DataFrame, answers: Sequence[DataFrame], level: Level)
         yield joined.withColumn("answers", F.array_append("answers", F.sort_array("parcels"))).drop("task", "parcels")
 
 
-def _advance(blocks: DataFrame, model: KatzModel, order: int) -> DataFrame:
+def _advance(blocks: DataFrame, answers: Sequence[DataFrame], level: Level) -> DataFrame:
     """Take the blocks through an order that is not the last. The word hashes are only needed for the first."""
-    answers = _look_up(blocks, model, order, with_rows=True)
     lighter = blocks.withColumn("hashes", F.lit(pack(np.zeros(0, np.int64))))
-    advanced = settle(reduce(DataFrame.union, _with_answers(lighter, answers, model.levels[order - 1])), **LARGE_ROWS)
+    advanced = settle(reduce(DataFrame.union, _with_answers(lighter, answers, level)), **LARGE_ROWS)
     release(blocks, *answers)
     return advanced
 
 
-def _scores(blocks: DataFrame, model: KatzModel, id_col: str) -> DataFrame:
+def _scores(blocks: DataFrame, answers: Sequence[DataFrame], model: KatzModel, id_col: str) -> DataFrame:
     levels, vocabulary, train_tokens = model.levels, model.vocabulary, model.levels[0].train_tokens
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, block, counts in _restored(batches, levels, vocabulary):
-            base = np.log10((counts + ADDED_COUNT) / (train_tokens + ADDED_COUNT * (vocabulary + 1)))
-            yield pa.record_batch(
-                {
-                    "id": row["ids"].flatten(),
-                    "n_tokens": np.diff(block.offsets),
-                    "n_known": np.diff(offsets_of(counts > 0)[block.offsets]),
-                    "train_tokens": np.full(len(block.offsets) - 1, train_tokens),
-                    "base_score": reduce_rows(np.add, base, block.offsets),
-                    "score": reduce_rows(np.add, block.log_probabilities, block.offsets),
-                }
-            )
+    def by_words(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        counts = block.token_counts()
+        base = np.log10((counts + ADDED_COUNT) / (train_tokens + ADDED_COUNT * (vocabulary + 1)))
+        return np.diff(offsets_of(counts > 0)[block.offsets]), reduce_rows(np.add, base, block.offsets)
+
+    def add_up(row: pa.RecordBatch) -> pa.RecordBatch:
+        for order, block in enumerate(_restored(row, levels, max(vocabulary, 1))):
+            if order == 1:
+                n_known, base_scores = by_words(block)
+        return pa.record_batch(
+            {
+                "id": row["ids"].flatten(),
+                "n_tokens": np.diff(block.offsets),
+                "n_known": n_known,
+                "train_tokens": np.full(len(block.offsets) - 1, train_tokens),
+                "base_score": base_scores,
+                "score": reduce_rows(np.add, block.log_probabilities, block.offsets),
+            }
+        )
 
     id_type = blocks.schema["ids"].dataType.elementType.simpleString()
     schema = f"id {id_type}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    answers = _look_up(blocks, model, len(levels), with_rows=False)
-    scores = [settle(answered.mapInArrow(add_up, schema)) for answered in _with_answers(blocks, answers, levels[-1])]
+    scores = [settle(_each_row(answered, add_up, schema)) for answered in _with_answers(blocks, answers, levels[-1])]
     release(blocks, *answers)
     return reduce(DataFrame.union, scores).withColumnRenamed("id", id_col)

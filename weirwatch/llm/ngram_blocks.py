@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from weirwatch.llm.arrays import mix, offsets_of, owners, reduce_rows, run_offsets
+from weirwatch.llm.arrays import mix, offsets_of, reduce_rows, run_offsets, sort_together
 from weirwatch.llm.ngram_shards import HASH_BITS, Level
 from weirwatch.llm.parcels import pack, unpack
 from weirwatch.llm.texts import Texts
@@ -36,12 +36,11 @@ def tokenise(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class Grams:
     """A block's distinct n-grams of one order, sorted by shard, context and word.
 
-    ``codes`` say which of them ends at each token, or -1. For learning, ``tokens`` name one token for each. A run is a
-    stretch with one shard and context; ``contexts`` are codes of the order below.
+    ``codes`` say which of them ends at each token, or -1, and ``words`` are codes too. A run is a stretch with one
+    shard and context; ``contexts`` are codes of the order below.
     """
 
     codes: np.ndarray
-    tokens: np.ndarray | None
     words: np.ndarray
     runs: np.ndarray
     contexts: np.ndarray
@@ -49,11 +48,14 @@ class Grams:
 
 
 class Block:
-    """After taking in an order, ``log_probabilities`` hold each token's under the model up to that order."""
+    """After taking in an order, ``log_probabilities`` hold each token's under the model up to that order.
 
-    def __init__(self, lengths: np.ndarray, codes: np.ndarray, hashes: np.ndarray, unseen_words: int):
+    Only scoring needs them, so without ``unseen_words`` they are left out.
+    """
+
+    def __init__(self, lengths: np.ndarray, codes: np.ndarray, hashes: np.ndarray, unseen_words: int | None = None):
         self.offsets, self._word_codes, self._word_ids = offsets_of(lengths), codes.astype(np.int32), hashes
-        self.log_probabilities = np.full(len(codes), -np.log10(unseen_words))
+        self.log_probabilities = None if unseen_words is None else np.full(len(codes), -np.log10(unseen_words))
         # Of the last order taken in: a code per token, and per code the id, count and denominator, with zeros for -1.
         self._codes = np.full(len(codes), -1, np.int32)
         self._ids = self._counts = self._denominators = np.zeros(1, np.int64)
@@ -67,95 +69,100 @@ class Block:
         return self._parcels(self._grams(level))
 
     def tallies(self, level: Level, learn: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        """Per shard, the counts of the n-grams in the documents to ``learn`` from, with what the order below knows."""
-        learnt = np.repeat(learn, np.diff(self.offsets))
-        grams = self._grams(level, learnt)
+        """The ``requests``, with their counts in the documents to ``learn`` from and what the order below knows."""
+        grams, learnt = self._grams(level), np.repeat(learn, np.diff(self.offsets))
+        if level.order > 1:
+            learnt &= (self._counts >= level.min_count)[self._codes]
         counts = np.bincount(grams.codes[learnt] + 1, minlength=len(grams.words) + 1)[1:]
         totals = self._counts[grams.contexts] if level.order > 1 else np.full(len(grams.contexts), level.train_tokens)
-        shorter = self._codes[grams.tokens]
+        shorter = np.full(len(counts) + 1, -1, np.int32)
+        shorter[grams.codes] = self._codes
         per_run = [totals, self._denominators[shorter[grams.runs[:-1]]]]
-        return self._parcels(grams, per_run, [counts, self._counts[shorter]])
+        return self._parcels(grams, per_run, [counts, self._counts[np.where(counts > 0, shorter[:-1], -1)]])
 
     def take_in(self, level: Level, answers: Sequence[tuple[int, bytes]]) -> None:
-        """One step of Katz's recursion: a seen n-gram has its discounted share, any other the weighted order below."""
+        """Move up to the next order, given what its shards answered."""
+        grams = None if level.order == 1 else self._grams(level)
         parts = [unpack(parcel) for _, parcel in answers]
-        counts, rows, denominators, given = map(np.concatenate, zip(*parts, strict=True))
         by_shard = offsets_of([len(part[0]) for part in parts])
-        grams = None if level.order == 1 else self._grams(level)
-        codes, runs = (grams.codes, grams.runs) if grams else (self._word_codes, by_shard)
-
-        backoffs, run_of, seen = np.ones(len(denominators)), owners(runs), counts > 0
-        backoffs[(reduce_rows(np.minimum, counts, runs) == 0) & (denominators > 0)] = given
-        denominators = denominators[run_of]
-        factors = np.where(seen, level.discounted(counts) / np.maximum(denominators, 1), backoffs[run_of])
-        self.log_probabilities[np.append(seen, False)[codes]] = 0.0
-        self.log_probabilities += np.append(np.log10(factors), 0.0)[codes]
-
-        unknown = level.n_shards * level.stride
-        ids = np.full(len(counts) + 1, unknown)
-        if len(rows):
-            ids[:-1][seen] = np.array([shard for shard, _ in answers])[owners(by_shard)[seen]] * level.stride + rows
-        self._codes, self._ids = codes, ids
-        self._counts, self._denominators = np.append(counts, 0), np.append(denominators, 0)
+        for (shard, _), part in zip(answers, parts, strict=True):
+            part[1] += shard * level.stride
+        counts, known_ids, denominators, backoffs = map(np.concatenate, zip(*parts, strict=True))
+        self._codes, runs = (grams.codes, grams.runs) if grams else (self._word_codes, by_shard)
+        del parts, grams
+
+        self._ids = np.full(len(counts) + 1, level.n_shards * level.stride)
+        if len(known_ids):
+            self._ids[:-1][counts > 0] = known_ids
+        self._counts = np.append(counts, 0)
+        self._denominators = np.append(np.repeat(denominators, np.diff(runs)), 0)
+        del counts, known_ids, denominators
+        if self.log_probabilities is not None:
+            self._back_off(level, runs, backoffs)
         if level.order == 1:
-            self._word_ids, recoded = np.unique(ids, return_inverse=True)
-            self._word_codes = recoded.astype(np.int32)[codes]
+            self._word_ids, recoded = np.unique(self._ids, return_inverse=True)
+            self._word_codes = recoded.astype(np.int32)[self._codes]
+
+    def _back_off(self, level: Level, runs: np.ndarray, given: np.ndarray) -> None:
+        """One step of Katz's recursion: a seen n-gram has its discounted share, any other the weighted order below."""
+        seen, backoffs = self._counts > 0, np.ones(len(runs) - 1)
+        backoffs[~reduce_rows(np.logical_and, seen[:-1], runs) & (self._denominators[runs[:-1]] > 0)] = given
+        factors = np.append(np.repeat(backoffs, np.diff(runs)), 1.0)
+        np.divide(level.discounted(self._counts), self._denominators, out=factors, where=seen)
+        self.log_probabilities[seen[self._codes]] = 0.0
+        self.log_probabilities += np.log10(factors, out=factors)[self._codes]
 
-    def _grams(self, level: Level, learnt: np.ndarray | None = None) -> Grams:
-        """The n-grams worth asking for, or worth counting among the ``learnt`` tokens.
+    def _grams(self, level: Level) -> Grams:
+        """The n-grams worth asking for.
 
         An n-gram is no more frequent than its two parts of the order below. If its context is too rare for it to be
         kept, nothing needs to be known; if its other part is, only the context's backoff, as for an unknown word.
         """
         if level.order == 1:
             shards = (self._word_ids >> HASH_BITS - 32) * level.n_shards >> 32
-            runs, anywhere = run_offsets(shards), np.zeros(len(shards), np.intp)
-            return Grams(self._word_codes, anywhere, self._word_ids, runs, anywhere[runs[:-1]], shards[runs[:-1]])
+            runs, words = run_offsets(shards), np.arange(len(shards))
+            return Grams(self._word_codes, words, runs, np.zeros(len(runs) - 1, np.intp), shards[runs[:-1]])
 
         # A document's first word follows an end token, but no longer context reaches into the document before.
         contexts, n_words = np.roll(self._codes, 1), len(self._word_ids)
         if level.order > 2:
             contexts[self.offsets[:-1]] = -1
-        frequent = self._counts >= level.min_count
-        possible = frequent[self._codes]
-        tokens = np.flatnonzero(frequent[contexts] if learnt is None else frequent[contexts] & possible & learnt)
-        word_bits = n_words.bit_length()
+        frequent, word_bits = self._counts >= level.min_count, n_words.bit_length()
+        tokens = np.flatnonzero(frequent[contexts])
         keys = contexts[tokens].astype(np.int64) << word_bits
-        keys |= np.where(possible, self._word_codes, n_words - 1)[tokens]
-        keys, tokens = _sorted_together(keys, tokens)
-        uses = run_offsets(keys)
-        keys = keys[uses[:-1]]
-        contexts, words = keys >> word_bits, keys & (1 << word_bits) - 1
+        keys |= np.where(frequent[self._codes], self._word_codes, n_words - 1)[tokens]
+        sort_together(keys, tokens)
+        is_first = np.ones(len(keys), bool)
+        is_first[1:] = keys[1:] != keys[:-1]
+        keys = keys[is_first]
 
-        homes, spans = level.homes(self._ids, self._counts)
-        salts = (mix(self._word_ids) >> np.uint64(32)).astype(np.int64)
-        wrapped = np.tile(np.arange(level.n_shards, dtype=np.min_scalar_type(level.n_shards)), 2)
-        shards = wrapped[homes[contexts] + (salts[words] * spans[contexts] >> 32)]
+        shards = self._shards(level, keys >> word_bits, keys & (1 << word_bits) - 1)
         order = np.argsort(shards, kind="stable")
         places, codes = np.empty(len(order), np.int32), np.full(len(self._codes), -1, np.int32)
-        places[order] = np.arange(len(order))
-        codes[tokens] = np.repeat(places, np.diff(uses))
+        places[order] = np.arange(len(order), dtype=np.int32)
+        codes[tokens] = places[np.cumsum(is_first) - 1]
         shards, keys = shards[order], keys[order]
-        contexts, words = keys >> word_bits, self._word_ids[keys & (1 << word_bits) - 1]
-        runs, examples = run_offsets(shards, contexts), None if learnt is None else tokens[uses[order]]
-        return Grams(codes, examples, words, runs, contexts[runs[:-1]], shards[runs[:-1]])
+        del tokens, order, places
+        contexts, words = (keys >> word_bits).astype(np.int32), (keys & (1 << word_bits) - 1).astype(np.int32)
+        runs = run_offsets(shards, contexts)
+        return Grams(codes, words, runs, contexts[runs[:-1]], shards[runs[:-1]])
+
+    def _shards(self, level: Level, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The shard of each n-gram: its context's home, or if that is spread, one that its word picks."""
+        homes, spans = level.homes(self._ids, self._counts)
+        shards = homes.astype(np.min_scalar_type(level.n_shards))[contexts]
+        spread = np.flatnonzero((spans > 1)[contexts])
+        contexts, salts = contexts[spread], (mix(self._word_ids) >> np.uint64(32)).astype(np.int64)[words[spread]]
+        shards[spread] = (homes[contexts] + (salts * spans[contexts] >> 32)) % level.n_shards
+        return shards
 
     def _parcels(
         self, grams: Grams, per_run: Sequence[np.ndarray] = (), per_gram: Sequence[np.ndarray] = ()
     ) -> Iterator[tuple[int, bytes]]:
         """A block with nothing to send sends one empty parcel, so that every block has an answer at every order."""
-        contexts, lengths = self._ids[grams.contexts], np.diff(grams.runs)
         for first, end in list(pairwise(run_offsets(grams.shards).tolist())) or [(0, 0)]:
             runs, own = slice(first, end), slice(grams.runs[first], grams.runs[end])
+            contexts, lengths = self._ids[grams.contexts[runs]], np.diff(grams.runs[first : end + 1])
             extras = [column for a, b in zip(per_run, per_gram, strict=True) for column in (a[runs], b[own])]
-            yield int(grams.shards[first]) if end else 0, pack(contexts[runs], lengths[runs], grams.words[own], *extras)
-
-
-def _sorted_together(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Both by ascending key. Where key and value fit one integer, sorting those is several times faster."""
-    key_bits, value_bits = (int(column.max(initial=0)).bit_length() for column in (keys, values))
-    if key_bits + value_bits > 63:
-        order = np.argsort(keys)
-        return keys[order], values[order]
-    both = np.sort(keys << value_bits | values)
-    return both >> value_bits, both & (1 << value_bits) - 1
+            parcel = pack(contexts, lengths, self._word_ids[grams.words[own]], *extras)
+            yield int(grams.shards[first]) if end else 0, parcel

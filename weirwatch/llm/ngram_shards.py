@@ -5,18 +5,20 @@ An n-gram is a pair of ids: that of its context, which is an n-gram of the order
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from weirwatch.llm.arrays import mix, offsets_of, owners, reduce_rows, run_offsets
+from weirwatch.llm.arrays import mix, offsets_of, owners, reduce_rows, run_offsets, sort_together
 from weirwatch.llm.parcels import pack, unpack
 
 # Single words have one empty context, and stand for themselves by a hash of this many bits.
 HASH_BITS = 63
 _WORD_ID_BITS = 38
+# The columns of a block's tallies. A request has only the first three.
+_CONTEXTS, _LENGTHS, _WORDS, _TOTALS, _COUNTS, _LOWER_DENOMINATORS, _LOWER_COUNTS = range(7)
 
 
 @dataclass(frozen=True)
@@ -81,25 +83,42 @@ class Shard(NamedTuple):
         return pack(*self)
 
     @classmethod
-    def tally(cls, parcels: Iterable[bytes], level: Level, below: Level | None) -> tuple[Shard, np.ndarray]:
-        """Add up what the blocks counted. Also gives all counts, with those too low to be kept."""
-        columns = zip(*map(unpack, parcels), strict=True)
-        contexts, lengths, words, totals, counts, lower_denominators, lower_counts = map(np.concatenate, columns)
-        contexts, first, ranks = np.unique(contexts, return_index=True, return_inverse=True)
-        ranks = np.repeat(ranks, lengths)
-        keys = (ranks << _WORD_ID_BITS) + words
-        order = np.argsort(keys)
-        grams = run_offsets(keys[order])
-        counts = reduce_rows(np.add, counts[order], grams)
-        kept = order[grams[:-1][counts >= level.min_count]]
-        offsets = run_offsets(ranks[kept])
-        used = ranks[kept[offsets[:-1]]]
-        covered = np.zeros(len(used))
+    def tally(
+        cls, parcels: Sequence[bytes], level: Level, below: Level | None
+    ) -> tuple[Shard, np.ndarray, list[bytes]]:
+        """Add up what the blocks counted, unpacking one column at a time.
+
+        Also gives all counts, with those too low to be kept, and what ``locate`` would make of each parcel.
+        """
+
+        def column(number: int) -> np.ndarray:
+            return np.concatenate([unpack(parcel, slice(number, number + 1))[0] for parcel in parcels])
+
+        contexts, ranks = _distinct(column(_CONTEXTS))
+        examples = np.empty(len(contexts), np.int32)
+        examples[ranks] = np.arange(len(ranks), dtype=np.int32)
+        keys = column(_WORDS)
+        word_bits = int(keys.max(initial=0)).bit_length()
+        keys |= np.repeat(ranks.astype(np.int64) << word_bits, column(_LENGTHS))
+        keys, grams = _distinct(keys)
+        counts, lower_counts = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+        np.add.at(counts, grams, column(_COUNTS))
+        # A block that only asks for an n-gram sends zero for it.
+        np.maximum.at(lower_counts, grams, column(_LOWER_COUNTS))
+        kept = counts >= level.min_count
+        keys, lower_counts = keys[kept], lower_counts[kept]
+        places = list(_all_places(parcels, np.where(kept, np.cumsum(kept, dtype=np.int32) - 1, -1)[grams]))
+        del ranks, grams
+
+        offsets = run_offsets(keys >> word_bits)
+        used = keys[offsets[:-1]] >> word_bits
+        contexts, examples, covered = contexts[used], examples[used], np.zeros(len(used))
         if below:
-            covered = reduce_rows(np.add, below.discounted(lower_counts[kept]), offsets)
-            covered /= lower_denominators[first[used]]
-        columns = (contexts[used], totals[first[used]], np.diff(offsets), covered, words[kept])
-        return cls(*columns, counts[counts >= level.min_count], *[np.zeros(0, np.int64)] * 3), counts
+            covered = reduce_rows(np.add, below.discounted(lower_counts), offsets)
+            covered /= column(_LOWER_DENOMINATORS)[examples]
+        keys &= (1 << word_bits) - 1
+        columns = (contexts, column(_TOTALS)[examples], np.diff(offsets), covered, keys, counts[kept])
+        return cls(*columns, *[np.zeros(0, np.int64)] * 3), counts, places
 
     def masses(self, level: Level) -> dict[str, np.ndarray]:
         """Per context its ``total``, and three sums over its words here, which add up across its shards."""
@@ -117,31 +136,71 @@ class Shard(NamedTuple):
 
         A context that discounting leaves nothing to give away counts as seen once more, so that no word is impossible.
         """
-        whole = level.homes(self.contexts, self.totals)[1] == 1
-        contexts, totals, stored, freed, covered = (
-            np.concatenate([own[whole], spread[name]]) for name, own in self.masses(level).items()
-        )
-        spare = totals - stored + freed
-        denominators, order = totals + (spare == 0), np.argsort(contexts)
-        backoffs = np.where(spare == 0, 1.0, spare) / denominators / (1 - covered)
+        whole, masses = level.homes(self.contexts, self.totals)[1] == 1, self.masses(level)
+
+        def column(name: str) -> np.ndarray:
+            return np.concatenate([masses.pop(name)[whole], spread[name]])
+
+        denominators = column("total")
+        backoffs = denominators - column("stored") + column("freed")
+        denominators += backoffs == 0
+        backoffs[backoffs == 0] = 1.0
+        backoffs /= denominators
+        backoffs /= 1 - column("covered")
+        contexts = column("context")
+        order = np.argsort(contexts, kind="stable")
         weights = {"weighted": contexts[order], "denominators": denominators[order], "backoffs": backoffs[order]}
-        return self._replace(totals=totals[:0], covered=covered[:0], **weights)
+        return self._replace(totals=np.zeros(0, np.int64), covered=np.zeros(0), **weights)
 
-    def answers(self, requests: Iterable[bytes], with_rows: bool) -> Iterable[bytes]:
-        """Per request the count and row of its n-grams, and the denominator and backoff of its contexts.
+    def locate(self, requests: Iterable[bytes]) -> Iterator[bytes]:
+        """Per request, the places of its n-grams here. They are much smaller than the request, and stand in for it."""
+        keys = np.append((owners(offsets_of(self.lengths)) << _WORD_ID_BITS) + self.words, -1)
+        own = np.append(self.contexts, -1)
+        for contexts, lengths, words in map(unpack, requests):
+            rows = _find(keys, (np.repeat(_find(own, contexts), lengths) << _WORD_ID_BITS) + words)
+            yield _places(contexts, lengths, np.where(rows < len(self.words), rows, -1))
+
+    def answers(self, places: Iterable[bytes], with_rows: bool) -> Iterator[bytes]:
+        """Per located request the count and row of its n-grams, and the denominator and backoff of its contexts.
 
         What the asking block will not need is left out. A context that is not here has the denominator zero.
         """
-        keys = np.append((owners(offsets_of(self.lengths)) << _WORD_ID_BITS) + self.words, -1)
-        all_counts, all_denominators = np.append(self.counts, 0), np.append(self.denominators, 0)
-        own, weighted = np.append(self.contexts, -1), np.append(self.weighted, -1)
-        for contexts, lengths, words in map(unpack, requests):
-            ranks = np.repeat(_find(own, contexts), lengths)
-            rows = _find(keys, (ranks << _WORD_ID_BITS) + words)
-            counts, entries = all_counts[rows], _find(weighted, contexts)
+        weighted, all_denominators = np.append(self.weighted, -1), np.append(self.denominators, 0)
+        entry_of_row = np.repeat(_find(weighted, self.contexts).astype(np.int32), self.lengths)
+        for lengths, missing, rows, strangers in map(unpack, places):
+            runs = owners(offsets_of(lengths))
+            found = np.delete(np.arange(len(runs)), missing)
+            counts, entries = np.zeros(len(runs), np.int64), np.full(len(lengths), -1)
+            counts[found], entries[runs[found]] = self.counts[rows], entry_of_row[rows]
+            entries[entries < 0] = _find(weighted, strangers)
             denominators = all_denominators[entries]
-            backs_off = (reduce_rows(np.minimum, counts, offsets_of(lengths)) == 0) & (denominators > 0)
-            yield pack(counts, rows[(counts > 0) & with_rows], denominators, self.backoffs[entries[backs_off]])
+            backs_off = (np.bincount(runs[missing], minlength=len(lengths)) > 0) & (denominators > 0)
+            yield pack(counts, rows if with_rows else rows[:0], denominators, self.backoffs[entries[backs_off]])
+
+
+def _places(contexts: np.ndarray, lengths: np.ndarray, rows: np.ndarray) -> bytes:
+    """Pack the row of each n-gram, -1 for a missing one. Only a context without any row has to be named."""
+    found, strange = rows >= 0, np.ones(len(contexts), bool)
+    strange[owners(offsets_of(lengths))[found]] = False
+    return pack(lengths, np.flatnonzero(~found), rows[found], contexts[strange])
+
+
+def _all_places(parcels: Iterable[bytes], rows: np.ndarray) -> Iterator[bytes]:
+    """``_places`` of each parcel, from the rows of all their n-grams end to end."""
+    for parcel in parcels:
+        contexts, lengths = unpack(parcel, slice(_WORDS))
+        own, rows = np.split(rows, [lengths.sum()])
+        yield _places(contexts, lengths, own)
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending distinct keys, and which of them every key is. Overwrites ``keys``."""
+    order, ranks = np.arange(len(keys), dtype=np.int32), np.empty(len(keys), np.int32)
+    sort_together(keys, order)
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = keys[1:] != keys[:-1]
+    ranks[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return keys[is_first], ranks
 
 
 def _find(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:

@@ -33,14 +33,18 @@ def pack(*columns: np.ndarray) -> bytes:
     return b"".join(parts)
 
 
-def unpack(parcel: bytes) -> list[np.ndarray]:
-    columns, position, codec = [], 0, pa.Codec("zstd")
+def unpack(parcel: bytes, wanted: slice = slice(None)) -> list[np.ndarray]:
+    """The ``wanted`` columns. The others are not decompressed."""
+    found, position, codec = [], 0, pa.Codec("zstd")
     while position < len(parcel):
-        kind, width, count, size = struct.unpack_from(_HEADER, parcel, position)
+        *shape, size = struct.unpack_from(_HEADER, parcel, position)
         position += struct.calcsize(_HEADER) + size
-        planes = np.frombuffer(codec.decompress(parcel[position - size : position], width * count), np.uint8)
+        found.append((*shape, memoryview(parcel)[position - size : position]))
+    columns = []
+    for kind, width, count, compressed in found[wanted]:
+        planes = np.frombuffer(codec.decompress(compressed, width * count), np.uint8)
         values = np.zeros(count, "<f8" if kind == _FLOAT else "<i8")
         for byte, plane in enumerate(planes.reshape(width, count)):
             values.view(np.uint8)[byte::8] = plane
-        columns.append(np.cumsum(values) if kind == _ASCENDING else values)
+        columns.append(np.cumsum(values, out=values) if kind == _ASCENDING else values)
     return columns
