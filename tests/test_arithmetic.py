@@ -156,3 +156,19 @@ def test_a_convolution_in_tiles_equals_the_sum_over_its_taps(width, n_positions)
     found = arithmetic._convolve_in_tiles(x, kernel)
     np.testing.assert_allclose(found, expected, rtol=0, atol=1e-11)
     assert (found[-1] == found[0]).all() and (arithmetic._convolve(x, kernel) == found).all()
+
+
+@pytest.mark.parametrize("branch_widths", [(1, 3, 5), (2, 4), (3,)])
+def test_scoring_convolves_few_rows_at_a_time_and_all_branches_at_once(monkeypatch, branch_widths):
+    rng, convolved, convolve = np.random.default_rng(6), [], arithmetic._convolve
+    architecture = presets.multi_kernel_cnn(9, "abc", filters=2, branch_widths=branch_widths, dense_widths=(5,))
+    tensors, x = architecture.tensors(rng.normal(0, 0.5, architecture.n_weights)), rng.normal(size=(19, 9))
+    expected = arithmetic.forward(architecture, tensors, x)[architecture.output]
+
+    def noting_rows(rows, *kernel):
+        convolved.append(len(rows))
+        return convolve(rows, *kernel)
+
+    monkeypatch.setattr(arithmetic, "_convolve", noting_rows)
+    np.testing.assert_allclose(arithmetic.final_output(architecture, tensors, x), expected, rtol=0, atol=1e-12)
+    assert convolved == [8, 8, 8, 8, 3, 3]

@@ -6,7 +6,7 @@ A training row holds the scaled inputs. For a classifier one more value follows,
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cache
 
 import numpy as np
@@ -53,15 +53,20 @@ def _windows(x: np.ndarray, width: int, left: int) -> np.ndarray:
     return views.reshape(n_rows * n_positions, width * n_channels)
 
 
-def _convolve(x: np.ndarray, kernel: np.ndarray) -> np.ndarray:
+def _suits_tiles(kernel: np.ndarray) -> bool:
+    width, n_channels, n_filters = kernel.shape
+    return n_channels > n_filters and _TILE < width <= len(_POINTS) + 2 - _TILE
+
+
+def _convolve(x: np.ndarray, kernel: np.ndarray, taps: np.ndarray | None = None) -> np.ndarray:
     """Zero-padded cross-correlation. The shifting is done on the side with fewer channels, which moves less memory."""
     n_rows, n_positions, n_channels = x.shape
     width, _, n_filters = kernel.shape
     left = (width - 1) // 2
     if n_channels <= n_filters:
         return (_windows(x, width, left) @ kernel.reshape(-1, n_filters)).reshape(n_rows, n_positions, n_filters)
-    if x.dtype == np.float64 and _TILE < width <= len(_POINTS) + 2 - _TILE:
-        return _convolve_in_tiles(x, kernel)
+    if x.dtype == np.float64 and _suits_tiles(kernel):
+        return _convolve_in_tiles(x, kernel, taps)
     total = np.zeros((n_rows, n_positions + width - 1, n_filters), x.dtype)
     for shift, tap in enumerate(kernel[::-1]):
         total[:, shift : shift + n_positions] += x @ tap
@@ -78,17 +83,22 @@ def _tile_transforms(width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.linalg.inv(inputs.T), kernel, outputs.T.copy()
 
 
-def _convolve_in_tiles(x: np.ndarray, kernel: np.ndarray) -> np.ndarray:
+def _tile_taps(kernel: np.ndarray) -> np.ndarray:
+    return np.tensordot(_tile_transforms(len(kernel))[1], kernel, 1)
+
+
+def _convolve_in_tiles(x: np.ndarray, kernel: np.ndarray, taps: np.ndarray | None = None) -> np.ndarray:
     """``_convolve`` by minimal filtering (Lavin and Gray, 2016): four outputs of seven taps take 10 products, not 28.
 
-    That costs about two digits, which only double precision can spare.
+    That costs about two digits, which only double precision can spare. Pass the kernel's ``taps`` if they are at hand.
     """
     n_rows, n_positions, n_channels = x.shape
     width, _, n_filters = kernel.shape
     left, n_tiles = (width - 1) // 2, -(-n_positions // _TILE)
-    of_inputs, of_kernel, of_outputs = _tile_transforms(width)
-    taps, size = np.tensordot(of_kernel, kernel, 1), len(of_inputs)
-    padded = np.zeros((_TILED_ROWS, n_tiles * _TILE + width - 1, n_channels))
+    of_inputs, _, of_outputs = _tile_transforms(width)
+    taps, size = _tile_taps(kernel) if taps is None else taps, len(of_inputs)
+    padded = np.empty((_TILED_ROWS, n_tiles * _TILE + width - 1, n_channels))
+    padded[:, :left] = padded[:, left + n_positions :] = padded[n_rows:] = 0
     tiles = np.lib.stride_tricks.sliding_window_view(padded, size, axis=1)[:, ::_TILE].swapaxes(2, 3)
     result = np.empty((-(-n_rows // _TILED_ROWS), _TILED_ROWS * n_tiles, _TILE, n_filters))
     for start, out in zip(range(0, n_rows, _TILED_ROWS), result, strict=True):
@@ -111,7 +121,7 @@ def forward(
             z = source @ tensors[number, "kernel"]
             z += tensors[number, "bias"]
         elif layer.op == "conv1d":
-            z = _convolve(np.atleast_3d(source), tensors[number, "kernel"])
+            z = _convolve(np.atleast_3d(source), tensors[number, "kernel"], tensors.get((number, "taps")))
             z += tensors[number, "bias"]
         elif layer.op == "concat":
             z = np.concatenate([outputs[each] for each in layer.inputs], axis=-1)
@@ -123,6 +133,53 @@ def forward(
     return outputs
 
 
+def _joined_branches(architecture: Architecture, tensors: Tensors) -> tuple[int, Callable[[np.ndarray], np.ndarray]]:
+    """The layer that joins side-by-side convolutions of the input, and one convolution that gives its output.
+
+    For a network that starts otherwise, that is the input layer itself.
+    """
+    layers = architecture.layers
+    join = next((number for number, layer in enumerate(layers) if layer.op == "concat"), 0)
+    branches, activation = tuple(range(1, join)), layers[1].activation
+    alike = {(layer.op, layer.inputs, layer.activation) for layer in layers[1:join]} == {("conv1d", (0,), activation)}
+    if not alike or layers[join].inputs != branches or _is_bypassed(architecture, join):
+        return 0, lambda x: x
+    kernels = [tensors[number, "kernel"] for number in branches]
+    reach = max(map(len, kernels)) // 2
+    margins = [((reach - (len(own) - 1) // 2, reach - len(own) // 2), (0, 0), (0, 0)) for own in kernels]
+    kernel = np.concatenate(list(map(np.pad, kernels, margins)), axis=-1)
+    bias = np.concatenate([tensors[number, "bias"] for number in branches])
+
+    def convolve(x: np.ndarray) -> np.ndarray:
+        z = _convolve(np.atleast_3d(x), kernel)
+        z += bias
+        return _ACTIVATIONS[activation](z)
+
+    return join, convolve
+
+
+def _is_bypassed(architecture: Architecture, number: int) -> bool:
+    return any(min(layer.inputs) < number for layer in architecture.layers[number + 1 :])
+
+
+def final_output(architecture: Architecture, tensors: Tensors, x: np.ndarray) -> np.ndarray:
+    """The last layer's output alone.
+
+    Convolutions have large activations and dense layers large kernels. So the layers up to a flattening take as few
+    rows at a time as the cache holds, and those after it take all rows at once.
+    """
+    layers = architecture.layers
+    cut = next((number for number, layer in enumerate(layers) if layer.op == "flatten"), 0)
+    if not cut or _is_bypassed(architecture, cut):
+        return forward(architecture, tensors, x)[architecture.output]
+    kernels = {number: tensors[number, "kernel"] for number in range(cut) if layers[number].op == "conv1d"}
+    tensors = tensors | {(number, "taps"): _tile_taps(own) for number, own in kernels.items() if _suits_tiles(own)}
+    first, start = _joined_branches(architecture, tensors)
+    parts = np.split(x, range(_TILED_ROWS, len(x), _TILED_ROWS))
+    flat = np.concatenate([forward(architecture, tensors, start(rows), first, cut)[cut] for rows in parts])
+    return forward(architecture, tensors, flat, first=cut)[architecture.output]
+
+
 def squared_differences(architecture: Architecture, tensors: Tensors, x: np.ndarray) -> np.ndarray:
     """Per row and feature, the squared difference between the input and its reconstruction."""
     return np.square(forward(architecture, tensors, x)[architecture.output] - x)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions import keys, vectors
-from weirwatch.models.arithmetic import Tensors, forward, squared_differences
+from weirwatch.models.arithmetic import Tensors, final_output, forward, squared_differences
 from weirwatch.models.network import Architecture, Model
 from weirwatch.operators.batches import to_matrix, to_vectors
 from weirwatch.runtime import share
@@ -22,8 +22,7 @@ from weirwatch.runtime import share
 BatchFunction = Callable[[Architecture, Tensors, np.ndarray], np.ndarray]
 
 # Rows per matrix product: few enough for the activations to stay in the processor's cache.
-_DENSE_ROWS = 192
-_CONVOLUTION_ROWS = 48
+_SLICE_ROWS = 192
 
 
 def in_slices(compute: BatchFunction, architecture: Architecture, weights: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -33,8 +32,7 @@ def in_slices(compute: BatchFunction, architecture: Architecture, weights: np.nd
     bit according to where in a batch they fall.
     """
     tensors = architecture.tensors(weights)
-    size = _CONVOLUTION_ROWS if any(layer.op == "conv1d" for layer in architecture.layers) else _DENSE_ROWS
-    padded = np.zeros((max(-(-len(x) // size), 1), size, x.shape[1]))
+    padded = np.zeros((max(-(-len(x) // _SLICE_ROWS), 1), _SLICE_ROWS, x.shape[1]))
     padded.reshape(-1, x.shape[1])[: len(x)] = x
     return np.concatenate([compute(architecture, tensors, rows) for rows in padded])[: len(x)]
 
@@ -43,10 +41,6 @@ def mean_squared_error(architecture: Architecture, tensors: Tensors, x: np.ndarr
     return squared_differences(architecture, tensors, x).mean(axis=1)
 
 
-def _output(architecture: Architecture, tensors: Tensors, x: np.ndarray) -> np.ndarray:
-    return forward(architecture, tensors, x)[architecture.output]
-
-
 def _computed(
     df: DataFrame, col: str, model: Model, compute: BatchFunction, returns: str = "array<double>", layer: int = 0
 ) -> Column:
@@ -91,7 +85,7 @@ def decode(df: DataFrame, col: str, model: Model, output: str = "reconstruction"
 
 def reconstruct(df: DataFrame, col: str, model: Model, output: str = "reconstruction") -> DataFrame:
     """Add the model's output, which for an autoencoder equals encoding and then decoding."""
-    return df.withColumn(output, _computed(df, col, model, _output))
+    return df.withColumn(output, _computed(df, col, model, final_output))
 
 
 def score_errors(df: DataFrame, col: str, models: Model | Mapping[str, Model]) -> DataFrame:
