@@ -29,6 +29,11 @@ def as_numbers(columns: Sequence[str]) -> Column:
     return F.expr("array(" + ", ".join(f"try_cast({quoted(name)} AS double)" for name in columns) + ")")
 
 
+def texts_as_numbers(columns: Sequence[str]) -> Column:
+    """``as_numbers`` of columns that are all text, by a single cast."""
+    return F.expr(f"try_cast(array({', '.join(map(quoted, columns))}) AS array<double>)")
+
+
 def stripped(text: Column) -> Column:
     """The text without ASCII white space around it."""
     return F.btrim(text, F.lit(WHITE_SPACE))

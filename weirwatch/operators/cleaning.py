@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.functions import cells
+from weirwatch.functions import cells, vectors
 
 
 def _replace(df: DataFrame, columns: Sequence[str] | None, change: Callable[[Column], Column]) -> DataFrame:
@@ -102,8 +103,13 @@ def unpivot_cells(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFram
 def clean_features(df: DataFrame, columns: Sequence[str], output: str = "features") -> DataFrame:
     """Add the cleaned values of text columns as one vector.
 
-    The result equals ``clean_table`` followed by ``assemble_features``. It is about twice as fast on wide tables, where
-    a branch per column makes the generated code too large for the JVM to compile.
+    The result equals ``clean_table`` followed by ``assemble_features``. It is much faster on wide tables, where a cast
+    or branch per column makes the generated code too large for the JVM to compile. Text is read in one loop per row,
+    and only rows with a missing or infinite value go through ``transform``, which Spark interprets.
     """
     require_columns(df, columns)
-    return df.withColumn(output, F.transform(cells.as_numbers(columns), cells.cleaned))
+    types, numbers = dict(df.dtypes), F.col(cells.quoted(output))
+    read = cells.texts_as_numbers if all(types[name] == "string" for name in columns) else cells.as_numbers
+    is_clean = vectors.all_between(numbers, -math.inf, math.inf)
+    cleaned = F.when(is_clean, numbers).otherwise(F.transform(numbers, cells.cleaned))
+    return df.withColumn(output, read(columns)).withColumn(output, cleaned)
