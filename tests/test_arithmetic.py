@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -172,3 +174,16 @@ def test_scoring_convolves_few_rows_at_a_time_and_all_branches_at_once(monkeypat
     monkeypatch.setattr(arithmetic, "_convolve", noting_rows)
     np.testing.assert_allclose(arithmetic.final_output(architecture, tensors, x), expected, rtol=0, atol=1e-12)
     assert convolved == [8, 8, 8, 8, 3, 3]
+
+
+def test_a_training_step_needs_little_memory_beyond_its_activations():
+    rng, architecture = np.random.default_rng(7), presets.autoencoder("deep_sigmoid", 64)
+    weights, rows = architecture.initial_weights(rng), rng.random((256, 64))
+    tensors, gradient = architecture.tensors(weights), architecture.tensors(np.empty_like(weights))
+    tracemalloc.start()
+    try:
+        arithmetic.backpropagate(architecture, tensors, rows, gradient)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.4 * len(rows) * rows.itemsize * sum(layer.units for layer in architecture.layers[1:])

@@ -31,6 +31,13 @@ def sigmoid(z: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-z))
 
 
+def _sigmoid_in_place(z: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        np.exp(np.negative(z, out=z), out=z)
+    z += 1
+    return np.divide(1, z, out=z)
+
+
 def _softmax(z: np.ndarray) -> np.ndarray:
     powers = np.exp(z - z.max(axis=1, keepdims=True))
     return powers / powers.sum(axis=1, keepdims=True)
@@ -41,7 +48,7 @@ def _relu(z: np.ndarray) -> np.ndarray:
     return np.maximum(z, np.zeros(z.shape[1:], z.dtype), out=z)
 
 
-_ACTIVATIONS = {"linear": lambda z: z, "relu": _relu, "sigmoid": sigmoid, "softmax": _softmax}
+_ACTIVATIONS = {"linear": lambda z: z, "relu": _relu, "sigmoid": _sigmoid_in_place, "softmax": _softmax}
 
 
 def _windows(x: np.ndarray, width: int, left: int) -> np.ndarray:
@@ -200,7 +207,9 @@ def _loss_and_slope(architecture: Architecture, rows: np.ndarray, output: np.nda
     """The mean loss and its derivative by the output, or for a softmax by the logits."""
     if not architecture.class_names:
         difference = output - rows
-        return float(np.vdot(difference, difference)) / difference.size, difference * (2 / difference.size)
+        loss = float(np.vdot(difference, difference)) / difference.size
+        difference *= 2 / difference.size
+        return loss, difference
     truth = np.arange(len(rows)), rows[:, -1].astype(np.intp)
     slope = output.copy()
     slope[truth] -= 1
@@ -220,11 +229,8 @@ def backpropagate(architecture: Architecture, tensors: Tensors, rows: np.ndarray
     loss, slope = _loss_and_slope(architecture, rows, outputs[architecture.output])
     slopes = {architecture.output: slope}
     for number in range(architecture.output, 0, -1):
-        layer, slope, output = architecture.layers[number], slopes.pop(number), outputs[number]
-        if layer.activation == "relu":
-            slope = slope * (output > 0)
-        elif layer.activation == "sigmoid":
-            slope = _flush(slope * output * (1 - output))
+        layer = architecture.layers[number]
+        slope = _through_activation(layer.activation, slopes.pop(number), outputs.pop(number))
         sources = [outputs[each] for each in layer.inputs]
         if layer.op == "concat":
             earlier = np.split(slope, np.cumsum([source.shape[-1] for source in sources])[:-1], axis=-1)
@@ -240,6 +246,18 @@ def backpropagate(architecture: Architecture, tensors: Tensors, rows: np.ndarray
     return loss
 
 
+def _through_activation(activation: str, slope: np.ndarray, output: np.ndarray) -> np.ndarray:
+    """The slope before an activation. It takes the place of the given one, so that a step stays within the cache."""
+    slope = np.ascontiguousarray(slope)
+    if activation == "relu":
+        slope *= output > 0
+    elif activation == "sigmoid":
+        slope *= output
+        slope *= np.subtract(1, output, out=output)
+        _flush(slope)
+    return slope
+
+
 def _dense_backward(x: np.ndarray, slope: np.ndarray, out: np.ndarray, kernel: np.ndarray | None) -> list[np.ndarray]:
     np.matmul(x.T, slope, out=out)
     return [] if kernel is None else [slope @ kernel.T]
@@ -299,7 +317,7 @@ class Adam:
         gradient = np.empty_like(self.weights)
         tensors, slopes = architecture.tensors(self.weights), architecture.tensors(gradient)
         for batch in batches:
-            backpropagate(architecture, tensors, rows[batch], slopes)
+            backpropagate(architecture, tensors, rows.take(batch, axis=0), slopes)
             if max_norm is not None:
                 clip_norm(gradient, max_norm)
             self.step(gradient)
