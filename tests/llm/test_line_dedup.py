@@ -123,3 +123,12 @@ def test_bands_travel_as_one_row_per_task_and_still_meet():
     joined = [rows for task in range(3) for rows in line_search._join([line_search._unnested(banded[task : task + 1])])]
     links = [(row["root"], row["entry"]) for rows in joined for row in rows.to_pylist() if row["root"] != row["entry"]]
     assert sorted(links) == sorted(4 * list(zip(entries[:30], entries[200:])))
+
+
+def test_the_bands_are_staged_in_columns_that_a_pass_can_read_alone(spark):
+    signed = line_search.signatures(pa.array([prose(1, 60)[:length] for length in (5, 38, 100)]), 0.8)
+    entries = line_search.band_entries(spark.createDataFrame(pa.table({"line": [0, 1, 2], "signatures": signed})))
+    parts = [name for name in entries.columns if name.startswith("minima")]
+    rows = entries.orderBy("line", "place").collect()
+    assert len(parts) == line_search._MAX_PASSES and [row["place"] for row in rows] == [0, 0, 1, 0]
+    assert [b"".join(row[name] for name in parts) for row in rows] == signed.flatten().field("minima").to_pylist()

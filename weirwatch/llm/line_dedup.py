@@ -17,7 +17,7 @@ from weirwatch.llm.arrays import from_binaries, offsets_of, owners, ranges, run_
 from weirwatch.llm.components import connected_components, smallest_reachable
 from weirwatch.llm.edit_distance import Spellings
 from weirwatch.llm.frames import document_key, let, settle, spare_name, task_count, with_fields
-from weirwatch.llm.line_search import SIGNATURES, alike, alike_groups, signatures, sketch_words
+from weirwatch.llm.line_search import SIGNATURES, alike, alike_groups, band_entries, signatures, sketch_words
 from weirwatch.llm.texts import Texts, by_size, per_text, text_of
 from weirwatch.runtime import release
 
@@ -50,7 +50,7 @@ def dedup_lines(
     texts = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
     schema = f"array<struct<number int, digest binary, signatures {SIGNATURES}>>"
     described = per_text("text", lambda column: _describe_lines(column, match), schema)
-    signed = settle(
+    signed = band_entries(
         texts.select("doc", F.inline_outer(described))
         .where(F.col("number").isNotNull())
         .groupBy("digest")
@@ -58,7 +58,7 @@ def dedup_lines(
         .select(F.monotonically_increasing_id().alias("line"), "signatures", "first")
     )
     # The signatures are as large as the texts, so they go before those are shuffled.
-    groups, lines = alike_groups(signed), settle(signed.drop("signatures"))
+    groups, lines = alike_groups(signed), settle(signed.where(F.col("place") == 0).select("line", "first"))
     release(signed)
     candidates = _candidates(lines, groups, texts, match)
     linked = _labelled(candidates.select("line", "first"), _link(candidates, match))

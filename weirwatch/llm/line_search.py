@@ -38,6 +38,7 @@ _BUCKET_ROWS = 100_000
 _SMALL_GROUP, _LONGEST_CHAIN = 16, 8192
 _LINES_PER_PASS, _MAX_PASSES = 50_000, 8
 _ENTRIES_PER_TASK = 400_000
+_HASH_COLUMNS = {"parquet.enable.dictionary": "false"}
 _BANDED = "task int, buckets array<bigint>, entries array<bigint>, sketches binary"
 _MEMBERS = "group bigint, size bigint, entry bigint, root bigint, sketch binary"
 
@@ -90,18 +91,31 @@ def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return sum(np.bitwise_count(differing).T) <= (1 - _MIN_AGREEMENT) * _N_HASHES
 
 
+def band_entries(lines: DataFrame) -> DataFrame:
+    """Stage rows of ``line`` and ``signatures`` for ``alike_groups``, one row per signature. Other columns are kept.
+
+    ``place`` numbers a line's rows from 0. The bands lie in several columns, so that a pass reads only its own.
+    """
+    size = 2 * _N_HASHES // _MAX_PASSES
+    parts = (F.substring("own.minima", part * size + 1, size).alias(f"minima_{part}") for part in range(_MAX_PASSES))
+    others = lines.drop("signatures").columns
+    entries = lines.select(*others, F.posexplode("signatures").alias("place", "own"))
+    return settle(entries.select(*others, "place", "own.tier", "own.sketch", *parts), **_HASH_COLUMNS)
+
+
 def alike_groups(lines: DataFrame) -> DataFrame:
-    """Group rows of ``line`` and ``signatures`` such that any two that share a band and are ``alike`` share a group.
+    """Group the lines of ``band_entries`` such that any two that share a band and are ``alike`` share a group.
 
     One row per ``group`` and ``line``, with its ``sketch``. Groups overlap, most of all those with one ``home``. Many
     lines are searched a few bands at a time, so that the shuffle files of all bands never exist together.
     """
     entry = (F.col("line") * len(GRAM_WIDTHS) + F.col("tier")).alias("entry")
-    entries = lines.select("line", F.inline("signatures")).select(entry, "minima", "sketch")
     n_lines, found = lines.count(), []
     n_passes = min(n_lines // _LINES_PER_PASS + 1, _MAX_PASSES)
     for first in range(n_passes):
-        bands = np.arange(first, N_BANDS, n_passes)
+        parts = range(first, _MAX_PASSES, n_passes)
+        bands = np.arange(N_BANDS).reshape(_MAX_PASSES, -1)[parts].ravel()
+        entries = lines.select(entry, F.concat(*(f"minima_{part}" for part in parts)).alias("minima"), "sketch")
         n_tasks = task_count(lines, n_lines * len(bands), _ENTRIES_PER_TASK)
         banded = entries.mapInArrow(partial(_banded, bands=bands, n_tasks=n_tasks), _BANDED)
         members = banded.repartitionById(n_tasks, "task").mapInArrow(lambda own: _join(map(_unnested, own)), _MEMBERS)
@@ -133,11 +147,15 @@ def _merged(members: DataFrame) -> DataFrame:
 
 
 def _banded(batches: Iterator[pa.RecordBatch], bands: np.ndarray, n_tasks: int) -> Iterator[pa.RecordBatch]:
-    """Every entry's bucket in each band, listed by the task that joins it. A row for each costs more than the join."""
-    for batch in batches:
+    """Every entry's bucket in each band, listed by the task that joins it. A row for each costs more than the join.
+
+    The ``minima`` start with those of these ``bands``.
+    """
+    for batch in filter(len, batches):
         entries, sketches = batch["entry"].to_numpy(), sketch_words(from_binaries(batch["sketch"])[0])
         keys = np.empty((len(batch), len(bands), BAND_HASHES + 1), np.uint16)
-        keys[..., :-1] = from_binaries(batch["minima"], np.uint16)[0].reshape(-1, N_BANDS, BAND_HASHES)[:, bands]
+        minima = from_binaries(batch["minima"], np.uint16)[0].reshape(len(batch), -1, BAND_HASHES)
+        keys[..., :-1] = minima[:, : len(bands)]
         keys[..., -1] = entries[:, None] % len(GRAM_WIDTHS) * N_BANDS + bands
         buckets = keys.view(np.int64).ravel()
         tasks = (mix(buckets) % np.uint64(n_tasks)).astype(np.min_scalar_type(n_tasks))
