@@ -14,7 +14,7 @@ from weirwatch.models.network import Bounds, Model
 from weirwatch.operators import client_logistic, client_models, federation, shards, skew, sums, training
 from weirwatch.operators.shards import Examples
 from weirwatch.operators.training import Recipe
-from weirwatch.plans import uploads, uploads_sql
+from weirwatch.plans import flow_training, uploads, uploads_sql
 from weirwatch.sources.folders import Folder
 
 BOUNDS = Bounds.uniform("abcde")
@@ -225,3 +225,34 @@ def test_a_single_epoch_caches_nothing(unlabelled, monkeypatch):
         expected = training.fit_distributed(cached, MODEL, recipe)[-1]
     monkeypatch.setattr(shards, "kept", lambda df: pytest.fail("rows that are read once were cached"))
     assert (training.fit_network(unlabelled, MODEL, recipe).weights == expected.weights).all()
+
+
+def test_a_relay_of_small_states_writes_no_table_per_leg(unlabelled, monkeypatch):
+    recipe, staged = Recipe(epochs=3, batch_size=16, window_batches=3), []
+    monkeypatch.setattr(federation, "stage", lambda df: staged.append(df) or runtime.stage(df))
+    assert federation.local_update(unlabelled.by_client("site", 100, recipe.order), MODEL, recipe).count() == 4
+    assert len(staged) == 2
+
+
+def test_a_relay_in_pieces_equals_a_relay_of_whole_shards_through_tables(unlabelled, monkeypatch):
+    monkeypatch.setattr(shards, "_BLOCK_BYTES", X[:7].nbytes)
+    recipe = Recipe(epochs=2, batch_size=8, window_batches=3)
+    with unlabelled.by_client("site", 100, recipe.order).cached() as clients:
+        sizes = clients.legs[0].fold(lambda piece: np.empty(0), lambda piece, seen: np.append(seen, len(piece.rows)))
+        in_pieces = federation.fit_per_client(clients, MODEL.architecture, recipe).orderBy("client").collect()
+        monkeypatch.setattr(federation, "RELAY_BROADCAST_BYTES", 0)
+        whole = federation.fit_per_client(clients, MODEL.architecture, recipe).orderBy("client").collect()
+    assert sizes["state"].to_pylist() == [[24] * 4] * 2
+    assert [row["weights"] for row in in_pieces] == [row["weights"] for row in whole]
+
+
+def test_sensor_autoencoders_read_each_cell_once(spark, table):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(vector):
+        read.add(1)
+        return str(vector[0])
+
+    flows = runtime.stage(table).select("id", "site", F.udf(counting)("features")).toDF("flow_id", "sensor_id", "size")
+    fitted = flow_training.train_sensor_autoencoders(flows, Recipe()).collect()
+    assert read.value == sum(row["n_rows"] for row in fitted) == len(X)

@@ -1,17 +1,20 @@
 """Training at the clients: local updates, independent models, and federated averaging (McMahan et al., 2017).
 
 A client that fits one shard trains in one task. A larger client is never gathered in one place. No step can start
-before the previous one ends, so its shards run as a relay, each handing the optimizer's state on through the shared
-folder. The result is that of one sequential pass whatever the size of the shards, and a failure repeats one leg.
+before the previous one ends, so its shards run as a relay, each handing the optimizer's state on to the next.
+The result is that of one sequential pass whatever the size of the shards, and a failure repeats one leg.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,11 @@ from weirwatch.operators.training import Recipe, mean_losses, require_fit
 from weirwatch.runtime import release, share, shared_for_now, stage
 
 StartingWeights = Callable[[Shard], np.ndarray]
+# One epoch of a relay: from some rows and the state before them to the state after them.
+Lap = Callable[[Shard, np.ndarray], np.ndarray]
+
+# Up to this size of all split clients' states together, they are broadcast from leg to leg.
+RELAY_BROADCAST_BYTES = 16 << 20
 
 
 def local_update(clients: Shards, model: Model, recipe: Recipe) -> DataFrame:
@@ -85,26 +93,56 @@ def _at_leg(states: DataFrame, number: int) -> DataFrame:
 
 
 def _train_as_relay(
-    legs: Sequence[Shards], architecture: Architecture, starts: StartingWeights, recipe: Recipe, epochs: range
+    legs: Sequence[Shards],
+    architecture: Architecture,
+    starts: StartingWeights,
+    recipe: Recipe,
+    epochs: range,
+    n_models: int = 1,
 ) -> DataFrame:
     """Each split client's final ``state``, handed from each of its shards to the next.
 
-    ``starts`` gives one row of weights per model to train, and the state is their Adam states end to end.
+    ``starts`` gives one row of weights for each of ``n_models``, and the state is their Adam states end to end.
     """
 
-    def run_leg(leg: Shards, states: DataFrame | None, epoch: int) -> DataFrame:
-        def go_on(shard: Shard, state: np.ndarray) -> np.ndarray:
-            each = state.reshape(-1, 3 * architecture.n_weights + 1)
-            return np.concatenate([recipe.train(architecture, own, shard, [epoch]).state for own in each])
+    def fresh(shard: Shard) -> np.ndarray:
+        return np.concatenate([Adam.fresh_state(own) for own in starts(shard)])
+
+    def go_on(shard: Shard, state: np.ndarray, epoch: int) -> np.ndarray:
+        each = state.reshape(n_models, -1)
+        return np.concatenate([recipe.train(architecture, own, shard, [epoch]).state for own in each])
+
+    state_bytes = 8 * legs[0].n_split * n_models * (3 * architecture.n_weights + 1)
+    relay = _relay_by_broadcast if state_bytes <= RELAY_BROADCAST_BYTES else _relay_by_tables
+    return relay(legs, fresh, [partial(go_on, epoch=epoch) for epoch in epochs])
+
 
+def _relay_by_broadcast(legs: Sequence[Shards], fresh: StartingWeights, laps: Sequence[Lap]) -> DataFrame:
+    """For a few small states. A leg is one job that trains on its rows as they stream by, and writes nothing."""
+    spark, states = legs[0].spark, None
+    for lap, (number, leg) in product(laps, enumerate(legs)):
         if states is None:
-            return leg.map(lambda shard: go_on(shard, np.array([Adam.fresh_state(own) for own in starts(shard)])))
-        return leg.map_with(states, go_on)
+            states = leg.fold(fresh, lap)
+            continue
+        running = states["n_shards"].to_numpy() > number
+        with shared_for_now(spark, states.filter(running)) as handed:
+            states = pa.concat_tables([leg.fold(partial(_own_state, handed), lap), states.filter(~running)])
+    return stage(spark.createDataFrame(states))
 
+
+def _own_state(states: Broadcast, shard: Shard) -> np.ndarray:
+    return np.array(states.value["state"][states.value["client"].to_pylist().index(shard.client)].values)
+
+
+def _relay_by_tables(legs: Sequence[Shards], fresh: StartingWeights, laps: Sequence[Lap]) -> DataFrame:
+    """For states of any number and size. They pass through the shared folder, and are shuffled to their shards."""
     states = None
-    for epoch in epochs:
+    for lap in laps:
         for number, leg in enumerate(legs):
-            arrived = run_leg(leg, None if states is None else _at_leg(states, number), epoch)
+            if states is None:
+                arrived = leg.map(lambda shard: laps[0](shard, fresh(shard)))
+            else:
+                arrived = leg.map_with(_at_leg(states, number), lap)
             arrived = arrived.select("client", "n_shards", "client_rows", F.col("result").alias("state"))
             if states is None:
                 states = stage(arrived)
@@ -164,7 +202,7 @@ def federated_round_of_each(
 
         sums = cached.total(contribution, len(models) * (1 + n_weights)).reshape(len(models), -1)
         if cached.legs:
-            states = _train_as_relay(cached.legs, architecture, lambda shard: starts.value, recipe, epochs)
+            states = _train_as_relay(cached.legs, architecture, lambda shard: starts.value, recipe, epochs, len(models))
             for number, by_rows in enumerate(weighted):
                 own = F.slice("state", number * (3 * n_weights + 1) + 1, n_weights).alias("weights")
                 finished = states.select(own, F.col("client_rows").alias("n_rows"))
