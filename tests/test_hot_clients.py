@@ -256,3 +256,15 @@ def test_sensor_autoencoders_read_each_cell_once(spark, table):
     flows = runtime.stage(table).select("id", "site", F.udf(counting)("features")).toDF("flow_id", "sensor_id", "size")
     fitted = flow_training.train_sensor_autoencoders(flows, Recipe()).collect()
     assert read.value == sum(row["n_rows"] for row in fitted) == len(X)
+
+
+def test_an_epoch_sends_one_sum_per_core_until_tasks_would_grow_too_large(spark, unlabelled, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    recipe, n_tasks, weights = Recipe(batch_size=4, shard_rows=10), [], []
+    for limit in (X.nbytes, X.nbytes // 5, 1):
+        monkeypatch.setattr(shards, "SHARD_BYTES", limit)
+        even = unlabelled.evenly(recipe.shard_rows)
+        n_tasks.append(even.blocks.rdd.getNumPartitions())
+        weights.append(training.fit_distributed(even, MODEL, recipe)[-1].weights)
+    assert n_tasks == [2, 6, 16]
+    np.testing.assert_allclose(weights[:-1], weights[1:], rtol=0, atol=1e-12)
