@@ -12,6 +12,7 @@ from tests.llm.graphs import smallest_linked
 from weirwatch.llm import line_search
 from weirwatch.llm.edit_distance import Spellings, levenshtein, similar
 from weirwatch.llm.line_dedup import LineMatch, dedup_lines
+from weirwatch.runtime import setting
 
 
 @given(st.text("abcé", max_size=30), st.text("abcé", max_size=30))
@@ -132,3 +133,21 @@ def test_the_bands_are_staged_in_columns_that_a_pass_can_read_alone(spark):
     rows = entries.orderBy("line", "place").collect()
     assert len(parts) == line_search._MAX_PASSES and [row["place"] for row in rows] == [0, 0, 1, 0]
     assert [b"".join(row[name] for name in parts) for row in rows] == signed.flatten().field("minima").to_pylist()
+
+
+def test_a_pass_over_many_small_files_does_not_start_a_task_for_each(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    n_tasks, banded = spark.sparkContext.accumulator(0), line_search._banded
+
+    def counting(batches, **arguments):
+        n_tasks.add(1)
+        return banded(batches, **arguments)
+
+    monkeypatch.setattr(line_search, "_banded", counting)
+    signed = line_search.signatures(pa.array([prose(seed % 12, 40) for seed in range(24)]), 1.0)
+    lines = spark.createDataFrame(pa.table({"line": range(24), "signatures": signed})).repartition(12)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
+        members = line_search.alike_groups(line_search.band_entries(lines))
+    groups = members.groupBy("group").agg({"line": "collect_list"}).collect()
+    assert sorted(sorted(own) for _, own in groups) == [[line, line + 12] for line in range(12)]
+    assert n_tasks.value == 2

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from weirwatch.llm.arrays import from_binaries, offsets_of, owners, ranges, run_offsets, to_binaries, to_lists
 from weirwatch.llm.components import connected_components, smallest_reachable
 from weirwatch.llm.edit_distance import Spellings
-from weirwatch.llm.frames import document_key, let, settle, spare_name, task_count, with_fields
+from weirwatch.llm.frames import document_key, in_large_tasks, let, settle, spare_name, task_count, with_fields
 from weirwatch.llm.line_search import SIGNATURES, alike, alike_groups, band_entries, signatures, sketch_words
 from weirwatch.llm.texts import Texts, by_size, per_text, text_of
 from weirwatch.runtime import release
@@ -58,7 +58,8 @@ def dedup_lines(
         .select(F.monotonically_increasing_id().alias("line"), "signatures", "first")
     )
     # The signatures are as large as the texts, so they go before those are shuffled.
-    groups, lines = alike_groups(signed), settle(signed.where(F.col("place") == 0).select("line", "first"))
+    groups = alike_groups(signed)
+    lines = settle(in_large_tasks(signed).where(F.col("place") == 0).select("line", "first"))
     release(signed)
     candidates = _candidates(lines, groups, texts, match)
     linked = _labelled(candidates.select("line", "first"), _link(candidates, match))

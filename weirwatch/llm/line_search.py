@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from weirwatch.llm.arrays import from_binaries, mix, offsets_of, owners, run_offsets, to_binaries, to_lists
 from weirwatch.llm.components import connected_components, smallest_reachable
-from weirwatch.llm.frames import settle, task_count
+from weirwatch.llm.frames import in_large_tasks, settle, task_count
 from weirwatch.llm.texts import by_size
 from weirwatch.operators.skew import attach
 from weirwatch.runtime import release, setting
@@ -110,6 +110,8 @@ def alike_groups(lines: DataFrame) -> DataFrame:
     lines are searched a few bands at a time, so that the shuffle files of all bands never exist together.
     """
     entry = (F.col("line") * len(GRAM_WIDTHS) + F.col("tier")).alias("entry")
+    # A pass reads so little of each file that a task per file would cost more to start than to run.
+    lines = in_large_tasks(lines)
     n_lines, found = lines.count(), []
     n_passes = min(n_lines // _LINES_PER_PASS + 1, _MAX_PASSES)
     for first in range(n_passes):
@@ -121,7 +123,7 @@ def alike_groups(lines: DataFrame) -> DataFrame:
         members = banded.repartitionById(n_tasks, "task").mapInArrow(lambda own: _join(map(_unnested, own)), _MEMBERS)
         with setting(lines.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"):
             found.append(settle(members))
-    groups = _merged(reduce(DataFrame.union, found))
+    groups = _merged(in_large_tasks(reduce(DataFrame.union, found)))
     release(*found)
     return groups
 
