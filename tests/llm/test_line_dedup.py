@@ -9,9 +9,11 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.llm.graphs import smallest_linked
-from weirwatch.llm import line_search
+from weirwatch.llm import edit_distance, line_dedup, line_search
+from weirwatch.llm.arrays import mix, to_binaries
 from weirwatch.llm.edit_distance import Spellings, levenshtein, similar
 from weirwatch.llm.line_dedup import LineMatch, dedup_lines
+from weirwatch.llm.texts import Texts
 from weirwatch.runtime import setting
 
 
@@ -151,3 +153,83 @@ def test_a_pass_over_many_small_files_does_not_start_a_task_for_each(spark, monk
     groups = members.groupBy("group").agg({"line": "collect_list"}).collect()
     assert sorted(sorted(own) for _, own in groups) == [[line, line + 12] for line in range(12)]
     assert n_tasks.value == 2
+
+
+def test_sketches_stay_behind_where_a_line_is_alone_and_no_group_is_lost(spark, monkeypatch):
+    # Made up for the test: random digits, of which a few recur with another ending.
+    lines = [random.Random(seed).randbytes(50).hex() for seed in range(3000)]
+    lines += [f"{lines[number % 100]} {number}" for number in range(250)]
+    table = pa.table({"line": range(len(lines)), "signatures": line_search.signatures(pa.array(lines), 1.0)})
+    entries = line_search.band_entries(spark.createDataFrame(table))
+    unfiltered = sorted(line_search.alike_groups(entries).collect())
+    n_sent, unnested = spark.sparkContext.accumulator(0), line_search._unnested
+
+    def counting(banded):
+        n_sent.add(len(banded["entries"].flatten()))
+        return unnested(banded)
+
+    monkeypatch.setattr(line_search, "_unnested", counting)
+    monkeypatch.setattr(line_search, "_LINES_PER_PASS", 100)
+    assert sorted(line_search.alike_groups(entries).collect()) == unfiltered
+    assert {row["line"] for row in unfiltered} == {*range(100), *range(3000, 3250)}
+    assert n_sent.value < 0.2 * len(lines) * line_search.N_BANDS
+    assert line_search.alike_groups(entries.where("line < 200")).collect() == []
+
+
+def test_lines_that_only_share_a_passage_are_told_apart_by_their_beginnings(monkeypatch):
+    lines = [f"{prose(seed, 60)} {prose(100, 60)} {prose(200 + seed, 20)}"[:600] for seed in range(12)]
+    n_columns, distances = [], Spellings._distances
+
+    def counting(self, a, b, reach):
+        n_columns.append(np.minimum(a[1], b[1]).sum())
+        return distances(self, a, b, reach)
+
+    monkeypatch.setattr(Spellings, "_distances", counting)
+    a, b = np.triu_indices(len(lines), 1)
+    assert not Spellings(lines).similar(a, b, 0.8).any()
+    assert 0 < sum(n_columns) < 0.4 * len(a) * max(map(len, lines))
+
+
+@pytest.mark.parametrize("alphabet", ["ab", "abcdefgh ", "".join(map(chr, range(0x4E00, 0x5000)))], ids=len)
+@pytest.mark.parametrize("least", [0.3, 0.8, 0.95])
+def test_pairs_compared_side_by_side_equal_pairs_compared_alone(monkeypatch, alphabet, least):
+    monkeypatch.setattr(edit_distance, "_CROWD", 1)
+    monkeypatch.setattr(edit_distance, "_VERY_LONG", 680)
+    rng, lines = random.Random(5), []
+    for length in (3, 10, 40, 130, 700):
+        # Made up for the test: random letters, in which ever more stretches are replaced.
+        line = "".join(rng.choices(alphabet, k=length))
+        for _ in range(25):
+            start, (n_old, n_new) = rng.randint(0, len(line)), rng.choices(range(length // 15 + 2), k=2)
+            line = line[:start] + "".join(rng.choices(alphabet, k=n_new)) + line[start + n_old :]
+            lines.append(line)
+    a, b = np.triu_indices(len(lines))
+    assert Spellings(lines).similar(a, b, least).tolist() == [similar(lines[i], lines[j], least) for i, j in zip(a, b)]
+
+
+@given(st.lists(st.text("aé7語 ,\n—\0", max_size=12), min_size=1, max_size=6))
+@settings(deadline=None, database=None)
+def test_normalised_lines_are_their_words_between_single_spaces(lines):
+    found = line_dedup._normalised(Texts.of(pa.array(lines)))
+    expected = [" ".join(regex.findall(r"\w+", line)).encode() for line in lines]
+    assert to_binaries(found.data, found.offsets).to_pylist() == expected
+
+
+@pytest.mark.parametrize("width", [width for _, width in line_search.GRAM_WIDTHS])
+def test_min_hashes_equal_their_definition(width):
+    lines, factors = ["a", "é語 b", prose(1, 20)], line_search._MULTIPLIERS
+    for line, found in zip(lines, line_search._min_hashes(pa.array(lines), np.array([*map(len, lines)]), width)):
+        points = [*[0] * (width - 1), *map(ord, line), *[0] * (width - 1)]
+        grams = [points[start : start + width][::-1] for start in range(len(points) - width + 1)]
+        hashes = mix(np.array([sum(x * factors[0] ** i for i, x in enumerate(gram)) % 2**32 for gram in grams]))
+        least = [min(value * factor % 2**32 for value in hashes.tolist()) for factor in factors]
+        assert found.tolist() == mix(np.array(least)).astype(np.uint16).tolist()
+
+
+@pytest.mark.parametrize("n_bytes", [1, 200, 1 << 20])
+def test_tiles_stay_whole_however_their_rows_arrive(monkeypatch, n_bytes):
+    monkeypatch.setattr(line_dedup, "_BYTES_AT_ONCE", n_bytes)
+    rows = pa.record_batch({"group": np.repeat(np.arange(6), [1, 20, 2, 3, 9, 5]), "tile": [0] * 40})
+    stretches = [own["group"].to_pylist() for own in line_dedup._whole_tiles(rows[i : i + 4] for i in range(0, 44, 4))]
+    assert [group for own in stretches for group in own] == rows["group"].to_pylist()
+    assert sum(len(set(own)) for own in stretches) == 6

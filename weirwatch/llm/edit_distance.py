@@ -16,7 +16,15 @@ from weirwatch.llm.arrays import offsets_of, run_offsets
 # Near copies are cut about every ``_PIECE`` characters where they share ``_ANCHOR`` in a row. A piece is aligned within
 # ``_DRIFT`` spare diagonals, unless it is so long that the lines have nothing in common there.
 _PIECE, _ANCHOR, _DRIFT, _LONGEST_PIECE = 60, 10, 12, 500
-_BITS_AT_ONCE, _CHARACTERS_AT_ONCE, _COLUMNS_AT_ONCE = 1 << 15, 1 << 21, 32
+# From which length pieces are cheaper than the whole band, and from which cheaper even than its beginning.
+_LONG, _VERY_LONG = 600, 3000
+# Unrelated text uses up one allowed edit within about this many characters.
+_CHARACTERS_PER_EDIT = 1.5
+_BITS_AT_ONCE, _CHARACTERS_AT_ONCE, _CELLS_AT_ONCE = 1 << 15, 1 << 21, 1 << 18
+# As much padding as costs about the same as one more loop over the columns.
+_SPARE_BITS = 3000
+# The fewest and the most diagonals, of all pairs together, that are computed side by side.
+_CROWD, _LARGEST_CROWD = 1 << 15, 1 << 19
 
 
 def similar(a: str, b: str, min_similarity: float) -> bool:
@@ -52,25 +60,56 @@ class Spellings:
         points = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4")
         used = np.zeros(int(points.max(initial=0)) + 1, bool)
         used[points] = True
-        self._codes = np.cumsum(used, dtype=np.min_scalar_type(used.sum()))[points]
         self._lines, lengths = lines, np.fromiter(map(len, lines), np.int64, len(lines))
-        self._spans = np.array([offsets_of(lengths)[:-1], lengths])
+        # Room for the widest window that is read around a line.
+        margin = 4 * int(lengths.max(initial=0)) + 64
+        self._codes = np.pad(np.cumsum(used, dtype=np.min_scalar_type(used.sum()))[points], margin)
+        self._code_bits = max(int(used.sum()).bit_length(), 1)
+        self._spans = np.array([margin + offsets_of(lengths)[:-1], lengths])
 
     def similar(self, a: np.ndarray, b: np.ndarray, min_similarity: float) -> np.ndarray:
         """``similar`` for every pair of line numbers.
 
         An alignment with ``k`` edits stays within ``k + 1`` diagonals of the table, so only those are computed.
-        Aligning piece by piece can only overstate the distance. That comes first, and settles most near copies.
+        Two cheaper bounds settle most pairs before that. Aligning piece by piece can only overstate the distance, and
+        cutting equally much off both lines can only understate it.
         """
-        lengths = self._spans[1]
-        allowed = np.floor((1 - min_similarity) * np.maximum(lengths[a], lengths[b]) + 1e-9).astype(np.int64)
-        possible, found = np.abs(lengths[a] - lengths[b]) <= allowed, np.zeros(len(a), bool)
-        long = possible & (lengths[a] > 3 * _PIECE)
-        found[long] = self._piecewise(a[long], b[long]) <= allowed[long]
-        left = possible & ~found
-        found[left] = self._distances(self._spans[:, a[left]], self._spans[:, b[left]], allowed[left]) <= allowed[left]
+        ours, theirs = self._spans[:, a], self._spans[:, b]
+        allowed = np.floor((1 - min_similarity) * np.maximum(ours[1], theirs[1]) + 1e-9).astype(np.int64)
+        surplus = np.abs(ours[1] - theirs[1])
+        self._trim_common_ends(ours, theirs)
+        shorter = np.minimum(ours[1], theirs[1])
+        found = shorter + surplus <= allowed
+        left = ~found & (surplus <= allowed)
+
+        some = left & (shorter > _VERY_LONG)
+        found[some] = self._piecewise(a[some], b[some]) <= allowed[some]
+        cut = np.outer([0, 1], shorter - (_CHARACTERS_PER_EDIT * (allowed + 4)).astype(np.int64) + surplus)
+        some = left & ~found & (3 * cut[1] > shorter)
+        left[some] = self._distances((ours - cut)[:, some], (theirs - cut)[:, some], allowed[some]) <= allowed[some]
+        some = left & (shorter > _LONG) & (shorter <= _VERY_LONG)
+        found[some] = self._piecewise(a[some], b[some]) <= allowed[some]
+        left &= ~found
+        found[left] = self._distances(ours[:, left], theirs[:, left], allowed[left]) <= allowed[left]
         return found
 
+    def _trim_common_ends(self, ours: np.ndarray, theirs: np.ndarray) -> None:
+        """Shorten the spans in place by what each pair starts or ends with, which leaves its distance as it is."""
+        for backwards in (False, True):
+            pairs, size = np.arange(ours.shape[1]), 16
+            while len(pairs):
+                windows, longer = sliding_window_view(self._codes, size), []
+                for some in np.array_split(pairs, len(pairs) * size // _CHARACTERS_AT_ONCE + 1):
+                    x, y = (windows[own[0, some] + backwards * (own[1, some] - size)] for own in (ours, theirs))
+                    differs = np.ones((len(some), size + 1), bool)
+                    differs[:, :-1] = (x != y)[:, :: -1 if backwards else 1]
+                    shared = np.minimum.reduce([differs.argmax(axis=1), ours[1, some], theirs[1, some]])
+                    for own in (ours, theirs):
+                        own[0, some] += 0 if backwards else shared
+                        own[1, some] -= shared
+                    longer.append(some[shared == size])
+                pairs, size = np.concatenate(longer), 2 * size
+
     def _piecewise(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         pairs = enumerate(zip(a.tolist(), b.tolist(), strict=True))
         pieces = [(pair, *piece) for pair, (i, j) in pairs for piece in _unequal_pieces(self._lines[i], self._lines[j])]
@@ -86,19 +125,43 @@ class Spellings:
         """Upper bounds, exact up to ``reach``, of the distances between spans given as starts and lengths."""
         longer, shorter = np.where(a[1] >= b[1], [a, b], [b, a])
         lengths, distances = shorter[1], np.empty(len(reach), np.int64)
-        # Pairs of about the same shape are computed together, so widths are rounded up to two leading bits of bytes.
-        scales = np.frexp(lengths)[1]
-        needed = np.maximum(reach, scales) + 2
-        unit = 1 << np.maximum(np.frexp(needed)[1] - 2, 3)
-        widths = -(-needed // unit) * unit
-        order = np.lexsort((lengths, widths))
-        for start, end in pairwise(run_offsets(widths[order], scales[order]).tolist()):
-            width, longest = int(widths[order[start]]), int(lengths[order[end - 1]])
-            step = max(min(_BITS_AT_ONCE // width, _CHARACTERS_AT_ONCE // (longest + 1)), 1)
-            for some in np.split(order[start:end], range(step, end - start, step)):
-                distances[some] = self._in_band(longer[:, some], shorter[:, some], width)
+        widths = -(-(np.maximum(reach, np.frexp(lengths)[1] + 1) + 2) // 8) * 8
+        alone = np.ones(len(reach), bool)
+        for some in _crowds(lengths, widths):
+            distances[some] = self._side_by_side(longer[:, some], shorter[:, some], int(widths[some].max()) - 1)
+            alone[some] = False
+        for some in _similar_shapes(np.flatnonzero(alone), lengths, widths):
+            distances[some] = self._in_band(longer[:, some], shorter[:, some], int(widths[some].max()))
         return distances
 
+    def _side_by_side(self, longer: np.ndarray, shorter: np.ndarray, width: int) -> np.ndarray:
+        """The distances within ``width`` diagonals, with one bit of every word for each pair. This pays for hundreds.
+
+        Each row of the table keeps its last step from the row above, and each column that from the column before. The
+        cells of an antidiagonal do not depend on each other, so they are computed at once.
+        """
+        surplus, n_columns = longer[1] - shorter[1], int(shorter[1].max())
+        above, n_rows = (width - surplus) // 2, n_columns + width - 1
+        rows = _bit_planes(self._padded(longer, above, n_rows), self._code_bits)
+        columns = _bit_planes(self._padded(shorter, np.zeros_like(above), n_columns)[:, ::-1], self._code_bits)
+        downs = np.packbits(np.arange(n_rows)[:, None] < above, axis=1)
+        fallings = np.zeros_like(columns[0])
+        ups, risings = ~downs, ~fallings
+        for turn in range(n_rows + n_columns - 1):
+            first, end = max((turn - width) // 2 + 1, 0), min(turn // 2 + 1, n_columns)
+            i, j = slice(turn - end + 1, turn - first + 1), slice(n_columns - end, n_columns - first)
+            up, down, rising, falling = ups[i], downs[i], risings[j], fallings[j]
+            level = ~np.bitwise_or.reduce(rows[:, i] ^ columns[:, j]) | down | falling
+            steps = falling | ~(level | rising), level & rising, down | ~(level | up), level & up
+            up[:], down[:], rising[:], falling[:] = steps
+
+        def signed(plus: np.ndarray, minus: np.ndarray) -> np.ndarray:
+            return np.subtract(*np.unpackbits([plus, minus], axis=2, count=len(above)).view(np.int8))
+
+        # From the origin down to the lowest diagonal, along it to the last column, and up to the corner.
+        back = signed(ups[n_columns:], downs[n_columns:]) * (np.arange(width - 1)[:, None] >= above + surplus)
+        return n_rows - above + signed(risings, fallings).sum(axis=0) - back.sum(axis=0)
+
     def _in_band(self, longer: np.ndarray, shorter: np.ndarray, width: int) -> np.ndarray:
         """Hyyrö's (2003) diagonal form of Myers' algorithm, with ``width`` bits of the same integers for each pair.
 
@@ -111,11 +174,11 @@ class Spellings:
         columns = self._padded(shorter, np.zeros_like(above), n_columns).T[:, :, None]
         masks = bits < width - 1, bits == width - 1, bits < above[:, None], bits == (above + surplus)[:, None]
         inside, guards, down, corner = (int.from_bytes(np.packbits(on, bitorder="little"), "little") for on in masks)
-        up, free = inside ^ down, 0
-        for start in range(0, n_columns, _COLUMNS_AT_ONCE):
-            some = slice(start, min(start + _COLUMNS_AT_ONCE, n_columns))
+        up, free, step = inside ^ down, 0, _CELLS_AT_ONCE // bits.size + 1
+        for start in range(0, n_columns, step):
+            some = slice(start, min(start + step, n_columns))
             equal = np.equal(rows[some], columns[some], order="C")
-            for packed in np.packbits(equal.reshape(len(equal), -1), axis=1, bitorder="little"):
+            for packed in np.packbits(equal, bitorder="little").view(f"V{bits.size // 8}").tolist():
                 match = int.from_bytes(packed, "little") | down
                 level = (((match & up) + up ^ up) | match) & inside
                 rising, next_level = down | inside ^ (level | up), level >> 1 & inside
@@ -126,13 +189,44 @@ class Spellings:
         return surplus + n_columns - counts @ 256 ** np.arange(counts.shape[1])
 
     def _padded(self, spans: np.ndarray, indents: np.ndarray, size: int) -> np.ndarray:
-        places = np.arange(size) - indents[:, None]
-        filled = (places >= 0) & (places < spans[1, :, None])
-        padded = np.zeros(places.shape, self._codes.dtype)
-        padded[filled] = self._codes[(places + spans[0, :, None])[filled]]
+        padded = sliding_window_view(self._codes, size)[spans[0] - indents]
+        before = sliding_window_view(np.arange(2 * size) < size, size)[::-1]
+        padded *= before[np.minimum(indents + spans[1], size)] ^ before[indents]
         return padded
 
 
+def _bit_planes(codes: np.ndarray, n_bits: int) -> np.ndarray:
+    """From a row of codes per pair: for each bit and position, that bit of all pairs."""
+    turned = codes.T.copy()
+    return np.array([np.packbits(turned & 1 << bit, axis=1) for bit in range(n_bits)])
+
+
+def _crowds(lengths: np.ndarray, widths: np.ndarray) -> Iterator[np.ndarray]:
+    """Large sets of pairs with about the same length and width."""
+    shapes = [np.floor(np.log2(sizes + 16) * 1.5) for sizes in (lengths, widths)]
+    order = np.lexsort((lengths, *shapes))
+    for pairs in np.split(order, run_offsets(*(shape[order] for shape in shapes))[1:-1]):
+        n_diagonals = widths[pairs].sum()
+        n_parts = max(n_diagonals // _LARGEST_CROWD, lengths[pairs].sum() // _CHARACTERS_AT_ONCE) + 1
+        if n_diagonals >= _CROWD and len(pairs) >= 8 * n_parts:
+            yield from np.array_split(pairs, n_parts)
+
+
+def _similar_shapes(pairs: np.ndarray, lengths: np.ndarray, widths: np.ndarray) -> Iterator[np.ndarray]:
+    """These pairs, in sets that need little padding to be computed together."""
+    order = pairs[np.argsort(lengths[pairs])]
+    ascending, bits, start = lengths[order], offsets_of(widths[order]), 0
+    while start < len(order):
+        longest = 2 * ascending[start] + 1
+        end = min(np.searchsorted(ascending, longest, "right"), np.searchsorted(bits, bits[start] + 4 * _BITS_AT_ONCE))
+        pairs = order[start:end][np.argsort(-widths[order[start:end]])]
+        while len(pairs):
+            own = widths[pairs[: max(min(_BITS_AT_ONCE // widths[pairs[0]], _CHARACTERS_AT_ONCE // longest), 1)]]
+            some, pairs = np.split(pairs, [np.searchsorted(np.cumsum(own[0] - own), _SPARE_BITS)])
+            yield some
+        start = end
+
+
 def _unequal_pieces(a: str, b: str) -> Iterator[tuple[int, int, int, int]]:
     """Cut both lines into as many pieces. Gives the start and length on either side of those that differ."""
     i = j = 0

@@ -19,6 +19,8 @@ LARGE_ROWS = {
     "parquet.page.size.row.check.max": "16",
     "parquet.enable.dictionary": "false",
 }
+# For columns of hashes or texts, on which the writer would start a dictionary only to give it up.
+UNIQUE_VALUES = {"parquet.enable.dictionary": "false"}
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +16,25 @@ from pyspark.sql import functions as F
 from weirwatch.llm.arrays import from_binaries, offsets_of, owners, ranges, run_offsets, to_binaries, to_lists
 from weirwatch.llm.components import connected_components, smallest_reachable
 from weirwatch.llm.edit_distance import Spellings
-from weirwatch.llm.frames import document_key, in_large_tasks, let, settle, spare_name, task_count, with_fields
+from weirwatch.llm.frames import (
+    UNIQUE_VALUES,
+    document_key,
+    in_large_tasks,
+    let,
+    settle,
+    spare_name,
+    task_count,
+    with_fields,
+)
 from weirwatch.llm.line_search import SIGNATURES, alike, alike_groups, band_entries, signatures, sketch_words
-from weirwatch.llm.texts import Texts, by_size, per_text, text_of
-from weirwatch.runtime import release
+from weirwatch.llm.texts import Kind, Texts, by_size, per_text, text_of
+from weirwatch.operators.skew import attach
+from weirwatch.runtime import release, setting
 
 _N_ENVOYS = 16
 _ROWS_PER_TASK = 40_000
-_PAIRS_AT_ONCE, _SKETCHES_AT_ONCE = 1 << 21, 1 << 12
+_LISTS_AT_ONCE = 1 << 16
+_BYTES_AT_ONCE, _PAIRS_AT_ONCE, _SKETCHES_AT_ONCE = 1 << 24, 1 << 21, 1 << 12
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 
 
@@ -64,14 +75,16 @@ def dedup_lines(
     candidates = _candidates(lines, groups, texts, match)
     linked = _labelled(candidates.select("line", "first"), _link(candidates, match))
     winners = linked.groupBy("label").agg(F.min("first").alias("first")).select("first")
-    firsts = lines.join(candidates, "line", "left_anti").select("first").union(winners)
+    firsts = lines.join(candidates.hint("shuffle_hash"), "line", "left_anti").select("first").union(winners)
     key, numbers = spare_name(docs, "key"), spare_name(docs, "numbers")
-    kept = settle(firsts.groupBy(F.col("first.doc").alias(key)).agg(F.collect_list("first.number").alias(numbers)))
+    kept = firsts.select("first.*").repartition("doc").groupBy("doc").agg(F.collect_list("number"))
+    kept = _settle_lists(kept.toDF(key, numbers))
     release(lines, groups, candidates)
 
     def rebuild(parts: Column) -> Column:
-        wordless = F.filter(F.sequence(F.lit(0), F.array_size(parts) - 1), lambda i: ~parts[i].rlike(_WORD_CHARACTER))
-        staying = F.sort_array(F.array_union(wordless, F.coalesce(numbers, F.array())))
+        own = F.coalesce(numbers, F.array())
+        others = F.array_except(F.sequence(F.lit(0), F.array_size(parts) - 1), own)
+        staying = F.sort_array(F.array_union(own, F.filter(others, lambda i: ~parts[i].rlike(_WORD_CHARACTER))))
         return let(
             F.transform(staying, lambda i: parts[i]),
             lambda left: F.struct(
@@ -80,12 +93,25 @@ def dedup_lines(
             ),
         )
 
-    joined = docs.withColumn(key, document_key(id_col, text_col)).join(kept, key, "left")
+    joined = docs.withColumn(key, document_key(id_col, text_col)).join(kept.hint("shuffle_hash"), key, "left")
     return with_fields(joined, let(F.split(text_col, "\n"), rebuild)).drop(key, numbers)
 
 
+def _settle_lists(df: DataFrame) -> DataFrame:
+    """``settle`` a table that collects a short list per document. By default Spark sorts the rows beyond 128 lists."""
+    with setting(df.sparkSession, "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", str(_LISTS_AT_ONCE)):
+        return settle(df, **UNIQUE_VALUES)
+
+
 def _normalised(lowered: Texts) -> Texts:
-    return lowered.letters_and_digits().joined()[0]
+    """The runs of letters and digits, with single spaces between them."""
+    inside = lowered.kinds() <= Kind.DIGIT.value
+    after_word = np.append(False, inside)
+    after_word[lowered.offsets] = False
+    keep = inside | after_word[:-1]
+    spaced = (lowered.data ^ 0x20) * inside.view(np.uint8) ^ 0x20
+    offsets = lowered.offsets - np.searchsorted(np.flatnonzero(~keep), lowered.offsets)
+    return Texts.of(pc.ascii_rtrim(to_binaries(spaced[keep], offsets).view(pa.string()), " "))
 
 
 def _describe_lines(column: pa.Array, match: LineMatch) -> pa.Array:
@@ -108,17 +134,20 @@ def _candidates(lines: DataFrame, groups: DataFrame, texts: DataFrame, match: Li
 
     Only these few are fetched from the documents. A group of more than a tile has ``n_slices`` above one.
     """
-    sizes = settle(groups.groupBy("group").agg(F.ceil(F.count("*") / match.tile_size).alias("n_slices")))
-    member = F.struct("home", "group", "n_slices", "line", "sketch", "first")
-    wanted = lines.join(groups.join(sizes, "group"), "line")
-    wanted = wanted.groupBy("first.doc").agg(F.collect_list(member).alias("members"))
+    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / match.tile_size).alias("n_slices"))
+    sized = attach(groups, sizes.where(F.col("n_slices") > 1), ["group"], spread_by="line", how="left")
+    member = F.struct("home", "group", F.coalesce("n_slices", F.lit(1)).alias("n_slices"), "line", "sketch", "first")
+    # A document's lines are scattered, so collecting them before the shuffle would save nothing.
+    wanted = lines.join(sized.hint("shuffle_hash"), "line").withColumn("doc", F.col("first.doc")).repartition("doc")
+    wanted = wanted.groupBy(F.col("doc").alias("owner")).agg(F.collect_list(member).alias("members"))
     with_text = let(
         F.split(text_of("text"), "\n"),
         lambda parts: F.transform("members", lambda own: own.withField("text", parts[own["first"]["number"]])),
     )
-    candidates = settle(texts.join(wanted, "doc").select(F.inline(with_text)).distinct())
-    release(sizes)
-    return candidates
+    # Copies of a document lie together after the join, so dropping them there takes no shuffle of its own.
+    fetched = texts.join(wanted.hint("shuffle_hash"), F.col("doc") == F.col("owner"))
+    fetched = fetched.select("owner", with_text.alias("members")).dropDuplicates(["owner"])
+    return _settle_lists(fetched.select(F.inline("members")))
 
 
 def _link(candidates: DataFrame, match: LineMatch) -> DataFrame:
@@ -184,14 +213,15 @@ def _tile_offsets(rows: pa.RecordBatch) -> np.ndarray:
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut sorted rows anew, between tiles, into stretches with a bounded number of pairs."""
-    rest = []
-    for batch in filter(len, batches):
-        rows = pa.Table.from_batches([*rest, batch]).combine_chunks().to_batches()[0]
-        edges = _tile_offsets(rows)[:-1]
-        cuts = edges[run_offsets(np.cumsum(np.diff(edges) ** 2 // 2) // _PAIRS_AT_ONCE)]
-        yield from (rows[start:end] for start, end in pairwise(cuts))
-        rest = [rows[edges[-1] :]]
-    yield from rest
+    held = []
+    for batch, following in pairwise(chain(filter(len, batches), [None])):
+        held.append(batch)
+        if following is None or sum(rows.nbytes for rows in held) >= _BYTES_AT_ONCE:
+            rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            edges = _tile_offsets(rows)[: None if following is None else -1]
+            held = [rows[edges[-1] :]]
+            cuts = edges[run_offsets(np.cumsum(np.diff(edges) ** 2 // 2) // _PAIRS_AT_ONCE)]
+            yield from (rows[start:end] for start, end in pairwise(cuts))
 
 
 def _alike_pairs(rows: pa.RecordBatch) -> np.ndarray:

@@ -8,40 +8,47 @@ for the same edit distance, so such a pair can be missed.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.llm.arrays import from_binaries, mix, offsets_of, owners, run_offsets, to_binaries, to_lists
+from weirwatch.llm.arrays import from_binaries, mix, offsets_of, owners, ranges, run_offsets, to_binaries, to_lists
 from weirwatch.llm.components import connected_components, smallest_reachable
-from weirwatch.llm.frames import in_large_tasks, settle, task_count
+from weirwatch.llm.frames import UNIQUE_VALUES, in_large_tasks, settle, task_count
+from weirwatch.llm.recurring import SECTION_BITS, Recurring, is_marked
 from weirwatch.llm.texts import by_size
 from weirwatch.operators.skew import attach
-from weirwatch.runtime import release, setting
+from weirwatch.runtime import BROADCAST_BYTES, release, setting, shared_for_now
 
 N_BANDS, BAND_HASHES = 32, 3
 # Up to which length lines have which gram width. Unrelated long lines have most of their short grams in common.
 GRAM_WIDTHS = ((16, 2), (40, 3), (160, 5), (640, 7), (2560, 9), (math.inf, 14))
 SIGNATURES = "array<struct<tier int, minima binary, sketch binary>>"
 _N_HASHES = N_BANDS * BAND_HASHES
-_MULTIPLIERS = mix(np.arange(1, _N_HASHES + 1)).astype(np.uint32) | np.uint32(1)
+_MULTIPLIERS = (mix(np.arange(1, _N_HASHES + 1)).astype(np.uint32) | np.uint32(1)).tolist()
+# Each multiplier over the one before it, so that one array can take all the products in turn.
+_RATIOS = np.uint32([new * pow(old, -1, 1 << 32) % (1 << 32) for old, new in pairwise([1, *_MULTIPLIERS])])
 # What a quarter of the grams in common gives, with chance agreement. Below that, lines seldom share a band anyway.
 _MIN_AGREEMENT = 0.3
 # Few enough characters for their hashes to stay in the processor's cache.
-_HASHED_AT_ONCE = 1 << 16
+_HASHED_AT_ONCE, _MIXED_AT_ONCE = 1 << 17, 1 << 14
+_JOINED_AT_ONCE, _SKETCHES_AT_ONCE = 1 << 15, 1 << 12
 _BUCKET_ROWS = 100_000
 _SMALL_GROUP, _LONGEST_CHAIN = 16, 8192
-_LINES_PER_PASS, _MAX_PASSES = 50_000, 8
+_LINES_PER_PASS, _MAX_PASSES = 50_000, 1 << SECTION_BITS
 _ENTRIES_PER_TASK = 400_000
-_HASH_COLUMNS = {"parquet.enable.dictionary": "false"}
-_BANDED = "task int, buckets array<bigint>, entries array<bigint>, sketches binary"
+_BANDED = "task int, buckets binary, entries array<bigint>, sketches binary"
 _MEMBERS = "group bigint, size bigint, entry bigint, root bigint, sketch binary"
 
+_BucketFilter = Callable[[np.ndarray], np.ndarray]
+
 
 def signatures(lines: pa.Array, min_similarity: float) -> pa.Array:
     """Per line its MinHashes in the ``tier`` of its length, and in those of longer lines that it could be similar to.
@@ -54,27 +61,44 @@ def signatures(lines: pa.Array, min_similarity: float) -> pa.Array:
     minima = np.empty((len(rows), _N_HASHES), np.uint16)
     for tier, (_, width) in enumerate(GRAM_WIDTHS):
         places = np.flatnonzero(tiers == tier)
-        own = lines.take(rows[places])
-        for some in by_size(own, _HASHED_AT_ONCE):
-            minima[places[some]] = _min_hashes(own[some].to_pylist(), width)
+        minima[places] = _min_hashes(lines.take(rows[places]), lengths[rows[places], 0], width)
     sketches, edges = (minima[:, ::2] << 4 | minima[:, 1::2] & 15).astype(np.uint8), np.arange(len(rows) + 1)
     packed = [to_binaries(values.ravel(), edges * values.shape[1]) for values in (minima, sketches)]
     signed = pa.StructArray.from_arrays([tiers.astype(np.int32), *packed], ["tier", "minima", "sketch"])
     return to_lists(signed, offsets_of(wanted.sum(axis=1)))
 
 
-def _min_hashes(lines: list[str], width: int) -> np.ndarray:
+def _min_hashes(lines: pa.Array, lengths: np.ndarray, width: int) -> np.ndarray:
     # Padding gives the characters at either end as many grams as the others.
     gap = "\0" * (width - 1)
-    points = np.frombuffer(gap.join(["", *lines, ""]).encode("utf-32-le"), "<u4")
-    starts = offsets_of([len(line) + len(gap) for line in lines])
-    grams = np.zeros(starts[-1], np.uint32)
-    for shift in range(width):
-        grams *= _MULTIPLIERS[0]
-        grams += points[shift : shift + len(grams)]
-    hashes = mix(grams).astype(np.uint32)
-    minima = [np.minimum.reduceat(np.multiply(hashes, factor, out=grams), starts[:-1]) for factor in _MULTIPLIERS]
-    return mix(np.array(minima).T).astype(np.uint16)
+    data, offsets = from_binaries(pc.binary_join_element_wise(lines, "", gap))
+    minima = np.empty((_N_HASHES, len(lines)), np.uint32)
+    for some in by_size(lines, _HASHED_AT_ONCE):
+        text = gap + str(data[offsets[some.start] : offsets[some.stop]], "utf-8")
+        hashes = _gram_hashes(np.frombuffer(text.encode("utf-32-le"), "<u4"), width)
+        starts = offsets_of(lengths[some] + len(gap))[:-1]
+        for ratio, least in zip(_RATIOS, minima[:, some], strict=True):
+            hashes *= ratio
+            np.minimum.reduceat(hashes, starts, out=least)
+    return mix(minima).astype(np.uint16).T
+
+
+def _gram_hashes(points: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` code points in a row. Their polynomial is built up by doubling."""
+    grams, size = points, 1
+    for digit in f"{width:b}"[1:]:
+        doubled = grams[:-size] * np.uint32(pow(_MULTIPLIERS[0], size, 1 << 32))
+        doubled += grams[size:]
+        grams, size = doubled, 2 * size
+        if digit == "1":
+            grams = grams[:-1]
+            grams *= np.uint32(_MULTIPLIERS[0])
+            grams += points[size:]
+            size += 1
+    for start in range(0, len(grams), _MIXED_AT_ONCE):
+        some = grams[start : start + _MIXED_AT_ONCE]
+        some[:] = mix(some)
+    return grams
 
 
 def sketch_words(sketches: np.ndarray | bytes) -> np.ndarray:
@@ -100,34 +124,68 @@ def band_entries(lines: DataFrame) -> DataFrame:
     parts = (F.substring("own.minima", part * size + 1, size).alias(f"minima_{part}") for part in range(_MAX_PASSES))
     others = lines.drop("signatures").columns
     entries = lines.select(*others, F.posexplode("signatures").alias("place", "own"))
-    return settle(entries.select(*others, "place", "own.tier", "own.sketch", *parts), **_HASH_COLUMNS)
+    return settle(entries.select(*others, "place", "own.tier", "own.sketch", *parts), **UNIQUE_VALUES)
 
 
 def alike_groups(lines: DataFrame) -> DataFrame:
     """Group the lines of ``band_entries`` such that any two that share a band and are ``alike`` share a group.
 
     One row per ``group`` and ``line``, with its ``sketch``. Groups overlap, most of all those with one ``home``. Many
-    lines are searched a few bands at a time, so that the shuffle files of all bands never exist together.
+    lines are searched a few bands at a time, so that the shuffle files of all bands never exist together. Their buckets
+    then go ahead without the much larger sketches, which need not follow where a line is alone in its bucket.
     """
-    entry = (F.col("line") * len(GRAM_WIDTHS) + F.col("tier")).alias("entry")
     # A pass reads so little of each file that a task per file would cost more to start than to run.
     lines = in_large_tasks(lines)
-    n_lines, found = lines.count(), []
-    n_passes = min(n_lines // _LINES_PER_PASS + 1, _MAX_PASSES)
-    for first in range(n_passes):
-        parts = range(first, _MAX_PASSES, n_passes)
-        bands = np.arange(N_BANDS).reshape(_MAX_PASSES, -1)[parts].ravel()
-        entries = lines.select(entry, F.concat(*(f"minima_{part}" for part in parts)).alias("minima"), "sketch")
-        n_tasks = task_count(lines, n_lines * len(bands), _ENTRIES_PER_TASK)
-        banded = entries.mapInArrow(partial(_banded, bands=bands, n_tasks=n_tasks), _BANDED)
-        members = banded.repartitionById(n_tasks, "task").mapInArrow(lambda own: _join(map(_unnested, own)), _MEMBERS)
-        with setting(lines.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"):
-            found.append(settle(members))
+    n_entries = lines.count() * N_BANDS
+    with setting(lines.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"):
+        few = n_entries < _LINES_PER_PASS * N_BANDS
+        found = [_search(lines, range(_MAX_PASSES), n_entries)] if few else _search_in_passes(lines, n_entries)
     groups = _merged(in_large_tasks(reduce(DataFrame.union, found)))
     release(*found)
     return groups
 
 
+def _entry_and_minima(parts: range) -> list[Column]:
+    entry = (F.col("line") * len(GRAM_WIDTHS) + F.col("tier")).alias("entry")
+    return [entry, F.concat(*(f"minima_{part}" for part in parts)).alias("minima")]
+
+
+def _search(lines: DataFrame, parts: range, n_entries: int, wanted: _BucketFilter | None = None) -> DataFrame:
+    """The members of the groups in these ``parts`` of the bands, whose ``wanted`` buckets hold about ``n_entries``."""
+    bands = np.arange(N_BANDS).reshape(_MAX_PASSES, -1)[parts].ravel()
+    entries = lines.select(*_entry_and_minima(parts), "sketch")
+    n_tasks = task_count(lines, n_entries, _ENTRIES_PER_TASK)
+    banded = entries.mapInArrow(partial(_banded, bands=bands, n_tasks=n_tasks, wanted=wanted), _BANDED)
+    members = banded.repartitionById(n_tasks, "task").mapInArrow(lambda own: _join(map(_unnested, own)), _MEMBERS)
+    return settle(members, **UNIQUE_VALUES)
+
+
+def _search_in_passes(lines: DataFrame, n_entries: int) -> list[DataFrame]:
+    """``_search`` the buckets that recur, in as few passes as shuffle at most an eighth of all entries each."""
+    entries, bands = lines.select(*_entry_and_minima(range(_MAX_PASSES))), np.arange(N_BANDS)
+    recurring = Recurring.among(entries, lambda batch: _hashes(_buckets(batch, bands)), n_entries)
+    n_wanted, found, n_parts = n_entries - recurring.count_unmarked(), [], _MAX_PASSES
+    while n_parts > max(min(n_entries / max(n_wanted, 1), _MAX_PASSES * BROADCAST_BYTES / recurring.n_bytes), 1):
+        n_parts //= 2
+    for first in range(0, _MAX_PASSES, n_parts):
+        parts = range(first, first + n_parts)
+        with shared_for_now(lines.sparkSession, recurring.bitmap(parts)) as bitmap:
+            wanted = partial(_may_recur, bitmap=bitmap, place_bits=recurring.place_bits)
+            found.append(_search(lines, parts, n_wanted * n_parts // _MAX_PASSES, wanted))
+    release(recurring.pieces)
+    return found
+
+
+def _hashes(buckets: np.ndarray) -> np.ndarray:
+    """Hashes whose section is the part that the bucket's band lies in."""
+    bands = buckets.view(np.uint64) >> 16 * BAND_HASHES & N_BANDS - 1
+    return bands // (N_BANDS // _MAX_PASSES) << 64 - SECTION_BITS | mix(buckets) >> SECTION_BITS
+
+
+def _may_recur(buckets: np.ndarray, bitmap: Broadcast, place_bits: int) -> np.ndarray:
+    return is_marked(_hashes(buckets), bitmap.value, place_bits)
+
+
 def _merged(members: DataFrame) -> DataFrame:
     """Every band finds a slightly different part of a flood of near copies. Merged, the flood is verified only once.
 
@@ -148,25 +206,32 @@ def _merged(members: DataFrame) -> DataFrame:
     return groups
 
 
-def _banded(batches: Iterator[pa.RecordBatch], bands: np.ndarray, n_tasks: int) -> Iterator[pa.RecordBatch]:
-    """Every entry's bucket in each band, listed by the task that joins it. A row for each costs more than the join.
+def _buckets(batch: pa.RecordBatch, bands: np.ndarray) -> np.ndarray:
+    """Entry by entry, its bucket in each band. The ``minima`` start with those of these ``bands``."""
+    keys = np.empty((len(batch), len(bands), BAND_HASHES + 1), np.uint16)
+    minima = from_binaries(batch["minima"], np.uint16)[0].reshape(len(batch), -1, BAND_HASHES)
+    for place in range(BAND_HASHES):
+        keys[..., place] = minima[:, : len(bands), place]
+    keys[..., -1] = batch["entry"].to_numpy()[:, None] % len(GRAM_WIDTHS) * N_BANDS + bands
+    return keys.view(np.int64).ravel()
 
-    The ``minima`` start with those of these ``bands``.
-    """
+
+def _banded(
+    batches: Iterator[pa.RecordBatch], bands: np.ndarray, n_tasks: int, wanted: _BucketFilter | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The entries' ``wanted`` buckets, listed by the task that joins them. A row for each costs more than the join."""
     for batch in filter(len, batches):
         entries, sketches = batch["entry"].to_numpy(), sketch_words(from_binaries(batch["sketch"])[0])
-        keys = np.empty((len(batch), len(bands), BAND_HASHES + 1), np.uint16)
-        minima = from_binaries(batch["minima"], np.uint16)[0].reshape(len(batch), -1, BAND_HASHES)
-        keys[..., :-1] = minima[:, : len(bands)]
-        keys[..., -1] = entries[:, None] % len(GRAM_WIDTHS) * N_BANDS + bands
-        buckets = keys.view(np.int64).ravel()
+        buckets = _buckets(batch, bands)
+        places = np.flatnonzero(wanted(buckets)) if wanted else np.arange(len(buckets))
+        buckets = buckets[places]
         tasks = (mix(buckets) % np.uint64(n_tasks)).astype(np.min_scalar_type(n_tasks))
         order = np.argsort(tasks, kind="stable")
-        edges, rows = run_offsets(tasks[order]), order // len(bands)
+        edges, rows = run_offsets(tasks[order]), places[order] // len(bands)
         yield pa.record_batch(
             {
                 "task": tasks[order[edges[:-1]]].astype(np.int32),
-                "buckets": to_lists(buckets[order], edges),
+                "buckets": to_binaries(buckets[order], edges),
                 "entries": to_lists(entries[rows], edges),
                 "sketches": to_binaries(sketches.take(rows, axis=0).ravel(), edges * sketches.shape[1]),
             }
@@ -176,7 +241,7 @@ def _banded(batches: Iterator[pa.RecordBatch], bands: np.ndarray, n_tasks: int)
 def _unnested(banded: pa.RecordBatch) -> pa.RecordBatch:
     words = sketch_words(from_binaries(banded["sketches"])[0])
     sketches = to_binaries(words.ravel(), np.arange(len(words) + 1) * words.shape[1])
-    columns = [banded["buckets"].flatten(), banded["entries"].flatten(), sketches]
+    columns = [from_binaries(banded["buckets"], np.int64)[0], banded["entries"].flatten(), sketches]
     return pa.record_batch(columns, ["bucket", "entry", "sketch"])
 
 
@@ -191,21 +256,22 @@ def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held.append(batch)
         room -= len(batch)
         if room < 0:
-            rows = _together(held)
-            buckets, sizes = np.unique(rows["bucket"].to_numpy(), return_counts=True)
-            for bucket in buckets[sizes > _BUCKET_ROWS].tolist():
+            buckets = np.sort(np.concatenate([rows["bucket"].to_numpy() for rows in held]))
+            for bucket in np.unique(buckets[_BUCKET_ROWS:][buckets[_BUCKET_ROWS:] == buckets[:-_BUCKET_ROWS]]).tolist():
+                rows = _together(held)
                 inside = rows["bucket"].to_numpy() == bucket
                 crowds[bucket] = inside.sum(), rows["entry"].to_numpy()[inside].min()
                 yield _members(rows.filter(inside), bucket, *crowds[bucket])
-                rows = rows.filter(~inside)
-            held, room = [rows], max(2 * len(rows), _BUCKET_ROWS)
+                held = [rows.filter(~inside)]
+            room = max(2 * sum(map(len, held)), _BUCKET_ROWS)
     if any(map(len, held)):
         rows = _together(held)
         held.clear()
         order = np.argsort(rows["bucket"].to_numpy())
         sizes = np.diff(run_offsets(rows["bucket"].to_numpy()[order]))
-        if sizes.max() > 1:
-            yield _join_buckets(rows.take(order[np.repeat(sizes > 1, sizes)]))
+        order, edges = order[np.repeat(sizes > 1, sizes)], offsets_of(sizes[sizes > 1])
+        for start, end in pairwise(edges[run_offsets(edges[:-1] // _JOINED_AT_ONCE)]):
+            yield _join_buckets(rows.take(order[start:end]))
 
 
 def _together(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -225,7 +291,7 @@ def _join_buckets(rows: pa.RecordBatch) -> pa.RecordBatch:
         heads = np.flatnonzero(roots == np.arange(len(rows)))
         together = bucket_of[heads[:-step]] == bucket_of[heads[step:]]
         a, b = heads[:-step][together], heads[step:][together]
-        near = crowded[a] | alike(sketches[a], sketches[b])
+        near = crowded[a] | alike(sketches.take(a, axis=0), sketches.take(b, axis=0))
         roots = smallest_reachable(len(rows), a[near], b[near])[roots]
 
     order = np.lexsort((roots, np.bincount(roots)[roots], bucket_of))
@@ -233,10 +299,14 @@ def _join_buckets(rows: pa.RecordBatch) -> pa.RecordBatch:
     left, links, step = np.flatnonzero(labels != labels[ends - 1]), [np.empty((2, 0), np.intp)], 1
     n_links = 0
     while len(left := left[left + step < ends[left]]):
-        apart = left[labels[left] != labels[left + step]]
-        near = apart[alike(sketches.take(apart, axis=0), sketches.take(apart + step, axis=0))]
-        links.append([labels[near], labels[near + step]])
-        step, n_links = step + 1, n_links + len(near)
+        n_steps = max(_SKETCHES_AT_ONCE // len(left), 1)
+        counts = np.minimum(ends[left] - left - step, n_steps)
+        a, b = np.repeat(left, counts), ranges(left + step, counts)
+        apart = labels[a] != labels[b]
+        a, b = a[apart], b[apart]
+        near = np.flatnonzero(alike(sketches.take(a, axis=0), sketches.take(b, axis=0)))
+        links.append([labels[a[near]], labels[b[near]]])
+        step, n_links = step + n_steps, n_links + len(near)
         if n_links > len(rows):
             roots = smallest_reachable(len(rows), *np.hstack(links))[roots]
             labels, links, n_links = roots[order], links[:1], 0
