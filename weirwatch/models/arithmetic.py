@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 
@@ -21,8 +21,15 @@ BETA_2 = 0.999
 EPSILON = 1e-7
 
 _LOSS_ROWS = 1024
+# Few enough weights to stay in the cache, with their moments, throughout an update.
+_UPDATED_AT_ONCE = 1 << 15
 # For convolving in tiles: their positions, the points of interpolation, and as many rows as the cache holds.
 _TILE, _POINTS, _TILED_ROWS = 4, (0, 1, -1, 2, -2, 0.5, -0.5, 1.5, -2 / 3), 8
+# Up to so many multiplications, OpenBLAS with AVX-512 reads both factors where they lie instead of copying them first.
+_DIRECT_PRODUCT = 10**6
+_BLOCK_ROWS, _BLOCK_COLUMNS = 32, 64
+# The floats in a cache line.
+_STRIP = 16
 
 
 def sigmoid(z: np.ndarray) -> np.ndarray:
@@ -276,6 +283,95 @@ def _convolve_backward(
     return [(windows @ kernel[::-1].swapaxes(1, 2).reshape(-1, n_channels)).reshape(x.shape)]
 
 
+def aligned(shape: int | tuple[int, ...], dtype: np.typing.DTypeLike, values: np.ndarray | float = 0) -> np.ndarray:
+    """A new array that starts at a cache line, so that no vector instruction has to read two."""
+    size = int(np.prod(shape)) * np.dtype(dtype).itemsize
+    room = np.empty(size + 64, np.uint8)
+    array = room[-room.ctypes.data % 64 :][:size].view(dtype).reshape(shape)
+    array[...] = values
+    return array
+
+
+@cache
+def _has_direct_products() -> bool:
+    config = np.show_config(mode="dicts")
+    blas, simd = config.get("Build Dependencies", {}).get("blas", {}), config.get("SIMD Extensions", {})
+    return "openblas" in blas.get("name", "") and not {"AVX512_SKX", "X86_V4"}.isdisjoint(simd.get("found", ()))
+
+
+def _product_in_blocks(a: np.ndarray, b: np.ndarray, out: np.ndarray) -> Callable[[], np.ndarray]:
+    """A call that writes ``a @ b`` into ``out``, whatever these hold by then, as a stack of direct products."""
+    n_rows, depth, n_columns = math.gcd(len(a), _BLOCK_ROWS), len(b), math.gcd(b.shape[1], _BLOCK_COLUMNS)
+    strips, panels = a.reshape(-1, n_rows, depth), b.reshape(depth, -1, 1, n_columns).transpose(1, 2, 0, 3)
+    return partial(np.matmul, strips, panels, out=out.reshape(len(strips), n_rows, -1, n_columns).transpose(2, 0, 1, 3))
+
+
+class DenseChain:
+    """``backpropagate`` for an autoencoder of dense layers, over batches of one size and in arrays that are made once.
+
+    With a few hundred units, BLAS spends a third of a whole product on copying its factors. Small blocks avoid that.
+    """
+
+    @staticmethod
+    def suits(architecture: Architecture, n_rows: int) -> bool:
+        layers = architecture.layers
+        sizes = [n_rows, *(layer.units for layer in layers)]
+        return (
+            all(size % _STRIP == 0 and 0 < size * _BLOCK_ROWS * _BLOCK_COLUMNS <= _DIRECT_PRODUCT for size in sizes)
+            and all((layer.op, layer.inputs) == ("dense", (number,)) for number, layer in enumerate(layers[1:]))
+            and all(layer.activation == "relu" for layer in layers[1:-1])
+            and layers[-1].activation != "softmax"
+            and not architecture.class_names
+            and _has_direct_products()
+        )
+
+    def __init__(self, architecture: Architecture, tensors: Tensors, gradient: Tensors, n_rows: int):
+        self.n_rows, self._activation = n_rows, architecture.layers[-1].activation
+        self._tensors, self._gradient = tensors, gradient
+        dtype, widths = tensors[1, "kernel"].dtype, [layer.units for layer in architecture.layers]
+        self._outputs = outputs = [aligned((n_rows, width), dtype) for width in widths]
+        # One layer's slopes and turned kernel are needed at a time. Sharing their room keeps a step in the cache.
+        room, spare = aligned(n_rows * max(widths), dtype), aligned(max(map(np.size, tensors.values())), dtype)
+        self._slopes = slopes = [room[: n_rows * width].reshape(n_rows, width) for width in widths]
+        self._zeros, self._ones, self._biases = (aligned(_STRIP * max(n_rows, *widths), dtype, x) for x in (0, 1, 0))
+        self._turned, self._to_output, self._to_gradient, self._to_slope = {}, {}, {}, {}
+        for n in range(1, len(widths)):
+            kernel = tensors[n, "kernel"]
+            self._turned[n] = spare[: kernel.size].reshape(kernel.T.shape)
+            self._to_output[n] = _product_in_blocks(outputs[n - 1], kernel, outputs[n])
+            self._to_gradient[n] = _product_in_blocks(outputs[n - 1].T, outputs[n], gradient[n, "kernel"])
+            self._to_slope[n] = _product_in_blocks(outputs[n], self._turned[n], slopes[n - 1])
+
+    def backpropagate(self, rows: np.ndarray) -> None:
+        """Write the gradient of the rows' mean squared error. On the way back, slopes take the place of outputs."""
+        outputs, slopes, last = self._outputs, self._slopes, len(self._outputs) - 1
+        # NumPy starts a loop for every row that it broadcasts over, so several rows are taken as one.
+        strips = [output.reshape(self.n_rows // _STRIP, -1) for output in outputs]
+        outputs[0][:] = rows
+        for n in range(1, last + 1):
+            self._to_output[n]()
+            biases = self._biases[: strips[n].shape[1]]
+            biases.reshape(_STRIP, -1)[:] = self._tensors[n, "bias"]
+            strips[n] += biases
+            if n < last:
+                np.maximum(strips[n], self._zeros[: len(biases)], out=strips[n])
+        np.subtract(_ACTIVATIONS[self._activation](outputs[last]), rows, out=slopes[last])
+        slopes[last] *= 2 / rows.size
+        outputs[last][:] = _through_activation(self._activation, slopes[last], outputs[last])
+        # With one row of ones, BLAS would add up the slopes in another order than ``sum`` does.
+        ones = self._ones[: 2 * self.n_rows].reshape(2, -1)
+        for n in range(last, 0, -1):
+            self._gradient[n, "bias"][:] = (ones @ outputs[n])[0]
+            self._to_gradient[n]()
+            if n > 1:
+                self._turned[n][:] = self._tensors[n, "kernel"].T
+                self._to_slope[n]()
+                # The derivative of relu, without the detour through booleans.
+                np.minimum(strips[n - 1], self._ones[: strips[n - 1].shape[1]], out=strips[n - 1])
+                np.ceil(outputs[n - 1], out=outputs[n - 1])
+                outputs[n - 1] *= slopes[n - 1]
+
+
 class Adam:
     """Weights under training. Weights, both moments and the step count share the one vector ``state``.
 
@@ -295,18 +391,22 @@ class Adam:
         """Take one step. ``gradient`` is used as scratch space."""
         self.state[-1] += 1
         steps = float(self.state[-1])
-        gradient *= 1 - BETA_1
-        self._mean *= BETA_1
-        self._mean += gradient
-        np.square(gradient, out=gradient)
-        gradient *= (1 - BETA_2) / (1 - BETA_1) ** 2
-        self._square *= BETA_2
-        self._square += gradient
-        np.sqrt(self._square, out=gradient)
-        gradient += EPSILON
-        np.divide(self._mean, gradient, out=gradient)
-        gradient *= self.rate * math.sqrt(1 - BETA_2**steps) / (1 - BETA_1**steps)
-        self.weights -= gradient
+        rate = self.rate * math.sqrt(1 - BETA_2**steps) / (1 - BETA_1**steps)
+        for start in range(0, len(gradient), _UPDATED_AT_ONCE):
+            some = slice(start, start + _UPDATED_AT_ONCE)
+            change, mean, square = gradient[some], self._mean[some], self._square[some]
+            change *= 1 - BETA_1
+            mean *= BETA_1
+            mean += change
+            np.square(change, out=change)
+            change *= (1 - BETA_2) / (1 - BETA_1) ** 2
+            square *= BETA_2
+            square += change
+            np.sqrt(square, out=change)
+            change += EPSILON
+            np.divide(mean, change, out=change)
+            change *= rate
+            self.weights[some] -= change
         if int(steps) % 64 == 0:
             _flush(self._mean)
 
@@ -314,10 +414,15 @@ class Adam:
         self, architecture: Architecture, rows: np.ndarray, batches: Iterable[np.ndarray], max_norm: float | None = None
     ) -> None:
         """Take one step for each batch, given as positions in ``rows``, with gradients no longer than ``max_norm``."""
-        gradient = np.empty_like(self.weights)
+        gradient, chain = aligned(len(self.weights), self.weights.dtype), None
         tensors, slopes = architecture.tensors(self.weights), architecture.tensors(gradient)
         for batch in batches:
-            backpropagate(architecture, tensors, rows.take(batch, axis=0), slopes)
+            if chain is None and rows.dtype == gradient.dtype and DenseChain.suits(architecture, len(batch)):
+                chain = DenseChain(architecture, tensors, slopes, len(batch))
+            if chain and len(batch) == chain.n_rows:
+                chain.backpropagate(rows.take(batch, axis=0))
+            else:
+                backpropagate(architecture, tensors, rows.take(batch, axis=0), slopes)
             if max_norm is not None:
                 clip_norm(gradient, max_norm)
             self.step(gradient)

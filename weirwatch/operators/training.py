@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 from pyspark.sql import DataFrame
 
-from weirwatch.models.arithmetic import Adam, backpropagate, summed_loss
+from weirwatch.models.arithmetic import Adam, aligned, backpropagate, summed_loss
 from weirwatch.models.network import Architecture, Model
 from weirwatch.operators.shards import Examples, Order, Shard, Shards
 from weirwatch.runtime import share, shared_for_now, small_table
@@ -64,7 +64,7 @@ class Recipe:
 
     def train(self, architecture: Architecture, state: np.ndarray, shard: Shard, epochs: Iterable[int]) -> Adam:
         """Go on from an Adam state, which is left as it is, over the shard's batches in the given epochs."""
-        optimizer = Adam(state.astype(shard.rows.dtype), self.rate)
+        optimizer = Adam(aligned(len(state), shard.rows.dtype, state), self.rate)
         batches = (batch for epoch in epochs for batch in self.batches(shard, epoch))
         optimizer.run(architecture, shard.rows, batches, self.max_gradient_norm)
         return optimizer
